@@ -1,0 +1,40 @@
+"""What the products of one print run share."""
+
+from dataclasses import dataclass
+from datetime import datetime
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from tallydesk.functions.times import run_label
+from tallydesk.session import output_folder
+from tallydesk.sinks.documents import document_name
+from tallydesk.sources import wire_feed
+from tallydesk.sources.tables import default_run_time, read_table
+
+
+@dataclass(frozen=True)
+class PrintRun:
+    """The entries of one wire poll, and where and under which label their products are written."""
+
+    entries: DataFrame
+    data_dir: str
+    folder: str
+    label: str
+
+    @classmethod
+    def start(
+        cls, spark: SparkSession, data_dir: str, job: str, out_dir: str | None, run_time: datetime | None
+    ) -> Self:
+        """Take the current poll. The run is labelled with that poll's time unless `run_time` is given."""
+        records = wire_feed.read_records(spark, data_dir)
+        poll_time = default_run_time(records)
+        folder = output_folder(spark, out_dir, job)
+        return cls(wire_feed.poll_entries(records, poll_time), data_dir, folder, run_label(run_time or poll_time))
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.entries.sparkSession, self.data_dir, name)
+
+    def document(self, product: str, *area: Column) -> Column:
+        """A product's document, like `senate_county_sheet_QV_20201104-14-35`."""
+        return document_name(product, *area, self.label)
