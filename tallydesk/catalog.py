@@ -13,10 +13,10 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """Every job: the functions that the job packages and their subpackages list in `__all__`."""
-    names = [streaming.__name__, *[info.name for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]]
-    packages = map(importlib.import_module, names)
-    return dict(sorted((name, getattr(package, name)) for package in packages for name in package.__all__))
+    """Every job, as `streaming` and the packages under `plans` export them."""
+    under_plans = [each.name for each in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.") if each.ispkg]
+    packages = [*map(importlib.import_module, under_plans), streaming]
+    return {name: getattr(package, name) for package in packages for name in package.__all__}
 
 
 def purpose(job: Job) -> str:

@@ -1,6 +1,6 @@
 """Translating and hashing codes."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,9 +23,9 @@ def wire_party(state_party: Column) -> Column:
     return recode(state_party, {STATE_DEM: WIRE_DEM, STATE_GOP: WIRE_GOP})
 
 
-def row_hash(*values: Column) -> Column:
+def row_hash(expressions: Iterable[str]) -> Column:
     """A 64-bit hash in which null is a value: xxhash64 alone confuses (null, x) with (x, null)."""
-    return F.xxhash64(*[part for value in values for part in (value.isNull(), value)])
+    return F.expr(f"xxhash64({', '.join(f'isnull({each}), {each}' for each in expressions)})")
 
 
 def composite_key(*parts: Column) -> Column:

@@ -28,4 +28,5 @@ def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")

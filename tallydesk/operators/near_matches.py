@@ -29,12 +29,12 @@ def near_matches(
     )
     # Some surviving piece has at most as many edits before it as there are pieces before it, and likewise
     # after it. That bounds how far it can have moved, seen from either end.
-    growth = F.length(left_text) - length
+    own_length = F.length(left_text)
     probes = (
-        left.withColumn("_length", F.explode(F.sequence(F.length(left_text) - max_edits, F.length(left_text) + max_edits)))
+        left.withColumn("_length", F.explode(F.sequence(own_length - max_edits, own_length + max_edits)))
         .withColumn("_piece_no", each_piece)
         .withColumn("_shift", F.explode(F.sequence(-piece_no, piece_no)))
-        .where((length >= 0) & (start + shift >= 0) & (F.abs(growth - shift) <= max_edits - piece_no))
+        .where((length >= 0) & (start + shift >= 0) & (F.abs(own_length - length - shift) <= max_edits - piece_no))
         .withColumn("_piece", F.col(left_text).substr(start + shift + 1, width))
     )
     return (

@@ -1,74 +1,147 @@
-"""Averaging over the nodes that share a border with each node."""
+"""Spreading values over a map, from the areas that have one to those that don't."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.operators.materialize import pin
+from tallydesk.session import ROWS_PER_SLICE
 
-# On a sound map a border has two sides. Up to this many, its members are simply listed in pairs.
+# On a sound map a border has two sides. Up to this many, its areas are simply listed in pairs.
 MOST_SIDES_PAIRED = 8
 
+# Means taken in another order may differ by this much without being a change.
+_ROUNDING = 1e-13
+
 
 @dataclass(frozen=True)
 class Neighborhoods:
     """Who neighbors whom, in a form that stays small even if a faulty map puts thousands on one border.
 
-    Members of crowded borders are not paired. Nodes that lie on exactly the same crowded borders form a
-    *crowd*, and values are summed per crowd and passed on between the crowds that share a border. `pairs`
+    The areas on a crowded border are not paired. Areas that lie on exactly the same crowded borders form
+    a *crowd*, and values are summed per crowd and passed on between the crowds that share a border. `pairs`
     holds the remaining neighbors, so that each neighbor counts exactly once.
     """
 
-    node: str
-    pairs: DataFrame  # node, neighbor
-    crowds: DataFrame | None = None  # node, crowd
+    pairs: DataFrame  # area_id, neighbor
+    crowds: DataFrame | None = None  # area_id, crowd
     crowd_pairs: DataFrame | None = None  # crowd, near_crowd
 
     @classmethod
-    def of(cls, memberships: DataFrame, node: str, border: str) -> Self:
-        """From distinct rows of a `node` and a `border` that it lies on."""
-        sizes = memberships.groupBy(border).agg((F.count("*") > MOST_SIDES_PAIRED).alias("is_crowded"))
-        memberships = pin(memberships.join(sizes, border))
-        ordinary, crowded = memberships.where("NOT is_crowded"), memberships.where("is_crowded")
-        pairs = _sharing(ordinary, border, node, "neighbor").where(F.col(node) != F.col("neighbor"))
+    def of(cls, borders: DataFrame) -> Self:
+        """From distinct rows of an `area_id` and an `arc` around it."""
+        sizes = borders.groupBy("arc").agg((F.count("*") > MOST_SIDES_PAIRED).alias("is_crowded"))
+        borders = pin(borders.join(sizes, "arc"))
+        ordinary, crowded = borders.where("NOT is_crowded"), borders.where("is_crowded")
+        pairs = _sharing_an_arc(ordinary, "area_id", "neighbor").where("area_id <> neighbor")
         if crowded.isEmpty():
-            return cls(node, pin(pairs))
+            return cls(pin(pairs))
 
-        own_borders = F.sort_array(F.collect_list(border)).cast("string")
-        crowds = pin(crowded.groupBy(node).agg(F.sha2(own_borders, 256).alias("crowd")))
-        crowd_borders = crowded.join(crowds, node).select(border, "crowd").distinct()
-        crowd_pairs = pin(_sharing(crowd_borders, border, "crowd", "near_crowd"))
+        own_arcs = F.sort_array(F.collect_list("arc")).cast("string")
+        crowds = pin(crowded.groupBy("area_id").agg(F.sha2(own_arcs, 256).alias("crowd")))
+        crowd_borders = crowded.join(crowds, "area_id").select("arc", "crowd").distinct()
+        crowd_pairs = pin(_sharing_an_arc(crowd_borders, "crowd", "near_crowd"))
         apart = (
-            pairs.join(crowds, node, "left")
+            pairs.join(crowds, "area_id", "left")
             .join(crowds.toDF("neighbor", "near_crowd"), "neighbor", "left")
             .join(crowd_pairs, ["crowd", "near_crowd"], "left_anti")
         )
-        return cls(node, pin(apart.select(node, "neighbor")), crowds, crowd_pairs)
-
-    def mean(self, valued: DataFrame, series: Sequence[str], value: str) -> DataFrame:
-        """For each `series` and each node next to a valued one, the mean `value` of its valued neighbors.
+        return cls(pin(apart.select("area_id", "neighbor")), crowds, crowd_pairs)
 
-        The result is meant for the nodes that have no value: one that has may count itself.
-        """
-        total = F.col(value).alias("total")
-        parts = valued.join(self.pairs, self.node).select(*series, "neighbor", total, F.lit(1).alias("n"))
+    def offers(self, valued: DataFrame, series: str) -> DataFrame:
+        """What areas with a `value` in a `ring` pass to each neighbor: the next ring, a `total` and its `n`."""
+        offered = valued.selectExpr(series, "area_id", "ring + 1 AS ring", "value AS total", "1L AS n")
+        passed = offered.join(self.pairs, "area_id").drop("area_id")
         if self.crowds is not None:
-            by_crowd = valued.join(self.crowds, self.node).groupBy(*series, "crowd")
-            around = (
-                by_crowd.agg(F.sum(value).alias("total"), F.count("*").alias("n"))
-                .join(self.crowd_pairs, "crowd")
-                .groupBy(*series, "near_crowd")
-                .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
-                .join(self.crowds.toDF("neighbor", "near_crowd"), "near_crowd")
-            )
-            parts = parts.unionByName(around.drop("near_crowd"))
-        mean = (F.sum("total") / F.sum("n")).alias(value)
-        return parts.groupBy(*series, F.col("neighbor").alias(self.node)).agg(mean)
-
-
-def _sharing(memberships: DataFrame, border: str, member: str, other: str) -> DataFrame:
-    others = memberships.select(border, F.col(member).alias(other))
-    return memberships.join(others, border).select(member, other).distinct()
+            per_crowd = _pooled(offered.join(self.crowds, "area_id"), [series, "crowd"])
+            around = _pooled(per_crowd.join(self.crowd_pairs, "crowd"), [series, "near_crowd"])
+            members = self.crowds.toDF("neighbor", "near_crowd")
+            passed = passed.unionByName(around.join(members, "near_crowd").drop("near_crowd"))
+        return passed.withColumnRenamed("neighbor", "area_id")
+
+
+def spread(cells: DataFrame, series: str, neighborhoods: Neighborhoods) -> DataFrame:
+    """Fill the null `value`s of the cells (`series`, `area_id`), and add the `ring` in which each was set.
+
+    A cell's ring is its distance from the nearest given value, and it takes the mean of its neighbors in the
+    ring before. A Spark job per ring would be slow on a wide map, so the blank cells are cut into tiles of
+    nearby ids, and a task works through all rings of its tile. Tiles then exchange the values along their
+    edges and work again, until nothing changes: there is a pass per tile crossed, not per ring.
+    """
+    cells = pin(cells)
+    given = cells.where("value IS NOT NULL").withColumn("ring", F.lit(0))
+    blank = cells.where("value IS NULL").withColumn("ring", F.lit(None).cast("int"))
+    areas = blank.select("area_id").distinct()
+    n_tiles = max(1, math.ceil(areas.count() / ROWS_PER_SLICE.of(cells.sparkSession)))
+    tiles = pin(areas.repartitionByRange(n_tiles, "area_id").withColumn("tile", F.spark_partition_id()))
+
+    pairs = neighborhoods.pairs.join(tiles, "area_id").join(tiles.toDF("neighbor", "near_tile"), "neighbor")
+    in_tile = pairs.where("tile = near_tile").groupBy("area_id").agg(F.collect_list("neighbor").alias("near"))
+    layout = tiles.join(in_tile, "area_id", "left")
+    across_tiles = replace(neighborhoods, pairs=pairs.where("tile <> near_tile").select("area_id", "neighbor"))
+    is_self_contained = n_tiles == 1 and neighborhoods.crowds is None
+
+    cell = [series, "area_id"]
+    from_given = neighborhoods.offers(given, series).join(blank, cell, "left_semi")
+    if not is_self_contained:
+        from_given, layout = pin(from_given), pin(layout)
+        across_tiles = replace(across_tiles, pairs=pin(across_tiles.pairs))
+    offers = from_given
+    while True:
+        offer = F.min(F.struct("ring", "total", "n")).alias("offer")
+        offered = blank.join(layout, "area_id").join(_pooled(offers, cell).groupBy(*cell).agg(offer), cell, "left")
+        filled = pin(_fill_tiles(offered, series))
+        blank = filled.drop("has_changed")
+        if is_self_contained or filled.where("has_changed").isEmpty():
+            return given.unionByName(blank)
+        offers = from_given.unionByName(across_tiles.offers(blank.where("value IS NOT NULL"), series))
+
+
+def _fill_tiles(cells: DataFrame, series: str) -> DataFrame:
+    """Fill each tile anew, ring by ring, from the `offer`s that reach it from outside."""
+
+    # Nested, so that it travels with the task and executors don't need this package installed.
+    def fill(tile: pa.Table) -> pa.Table:
+        areas = tile["area_id"].to_pylist()
+        near = dict(zip(areas, tile["near"].to_pylist()))
+        waiting = defaultdict(dict)
+        for area, offer in zip(areas, tile["offer"].to_pylist()):
+            if offer:
+                waiting[offer["ring"]][area] = offer["total"], offer["n"]
+        rings, values = {}, {}
+        while waiting:
+            ring = min(waiting)
+            for area, (total, n) in waiting.pop(ring).items():
+                if area in near and area not in rings:
+                    rings[area], values[area] = ring, total / n
+                    for neighbor in near[area] or ():
+                        so_far, count = waiting[ring + 1].get(neighbor, (0.0, 0))
+                        waiting[ring + 1][neighbor] = so_far + values[area], count + 1
+        tile = tile.select([series, "area_id", "value", "ring"])
+        tile = tile.append_column("new_value", pa.array(map(values.get, areas), pa.float64()))
+        return tile.append_column("new_ring", pa.array(map(rings.get, areas), pa.int32()))
+
+    schema = cells.select(series, "area_id", "value", "ring").schema.toNullable().toDDL()
+    filled = cells.groupBy(series, "tile").applyInArrow(fill, f"{schema}, new_value double, new_ring int")
+    return filled.selectExpr(
+        series,
+        "area_id",
+        "new_value AS value",
+        "new_ring AS ring",
+        f"new_ring IS DISTINCT FROM ring OR abs(new_value - value) > {_ROUNDING} AS has_changed",
+    )
+
+
+def _pooled(offers: DataFrame, receiver: Sequence[str]) -> DataFrame:
+    return offers.groupBy(*receiver, "ring").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+
+
+def _sharing_an_arc(borders: DataFrame, member: str, other: str) -> DataFrame:
+    others = borders.select("arc", F.col(member).alias(other))
+    return borders.join(others, "arc").select(member, other).distinct()

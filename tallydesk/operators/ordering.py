@@ -49,8 +49,9 @@ class OrderedGroups:
     @classmethod
     def by_sequence(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], sequence: str) -> Self:
         """Slice without sampling, when one column of the order is a `sequence` such as a line number."""
-        block = F.floor(F.col(sequence) / ROWS_PER_SLICE.of(rows.sparkSession)).alias("block")
-        return cls(rows.withColumn(_SLICE, F.struct(*order[: order.index(sequence)], block)), group, order)
+        leading = [F.struct(F.isnull(name).alias("is_null"), name) for name in order[: order.index(sequence)]]
+        block = F.floor(F.col(sequence) / ROWS_PER_SLICE.of(rows.sparkSession))
+        return cls(rows.withColumn(_SLICE, F.struct(*leading, block)), group, order)
 
     @property
     def rows(self) -> DataFrame:

@@ -11,7 +11,8 @@ WITH entries AS (
     QUALIFY heading IS DISTINCT FROM lag(heading) OVER (PARTITION BY statepostal, feed ORDER BY race_no)
     UNION ALL
     SELECT statepostal, feed, race_no, 0, format(
-        '@Elex_Precinct:{:,} of {:,} precincts ({}%)', r, t, coalesce(round_even(100 * (r / nullif(t, 0)), 0), 0)::BIGINT
+        '@Elex_Precinct:{:,} of {:,} precincts ({}%)', r, t,
+        coalesce(round_even(100 * (r / nullif(t, 0)), 0), 0)::BIGINT
     )
     FROM entries WHERE place_no = 1
     UNION ALL

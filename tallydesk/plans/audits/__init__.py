@@ -1,11 +1,6 @@
 """Checks that tell the desk where not to trust the numbers."""
 
-from tallydesk.plans.audits.feeds import (
-    approx_feed_profile,
-    feed_freshness,
-    race_arithmetic_audit,
-    vote_drop_alerts,
-)
+from tallydesk.plans.audits.feeds import approx_feed_profile, feed_freshness, race_arithmetic_audit, vote_drop_alerts
 from tallydesk.plans.audits.lookups import linked_county_groups, lookup_coverage_audit
 from tallydesk.plans.audits.reconciliation import source_reconciliation, wire_level_reconciliation
 

@@ -61,7 +61,7 @@ def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     precinct = [F.col(name) for name in PRECINCT]
     distinct = {
-        "approx_races": row_hash(*map(F.col, RACE)),
+        "approx_races": row_hash(RACE),
         "approx_precincts": F.when(F.concat(*precinct).isNotNull(), F.xxhash64(*precinct)),
         "approx_names": F.when(F.col("full_name").isNotNull(), F.xxhash64("full_name")),
     }

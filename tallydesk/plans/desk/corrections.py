@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallydesk.functions.names import looks_garbled
 from tallydesk.functions.numbers import or_false
 from tallydesk.operators.materialize import broadcast_if_small
-from tallydesk.plans.printing.run import PrintRun
+from tallydesk.operators.ordering import OrderedGroups
+from tallydesk.plans.poll_run import PollRun
 from tallydesk.sinks.documents import JSON, write_documents
 from tallydesk.sources import state_feed, wire_feed
 from tallydesk.sources.overrides import newest_overrides, read_overrides
@@ -68,7 +69,7 @@ def zeroed_results_template(
 
     Pages show this file before the count begins, when the wire still carries test numbers.
     """
-    run = PrintRun.start(spark, data_dir, "zeroed_results_template", out_dir, run_time)
+    run = PollRun.start(spark, data_dir, "zeroed_results_template", out_dir, run_time)
     count, fraction = F.lit(0).cast("bigint"), F.lit(0.0)
     columns = [
         *wire_feed.CANDIDATE,
@@ -82,6 +83,14 @@ def zeroed_results_template(
         fraction.alias("precinctsreportingpct"),
         F.lit(TEMPLATE_TIME).alias("lastupdated"),
     ]
-    document = run.document("zeroed_results")
-    write_documents(run.entries, run.folder, JSON, name=document, position="record_no", columns=columns)
-    return run.entries.select(*columns)
+    template = OrderedGroups.by_range(run.entries.select("record_no", *columns), [], ["record_no"])
+    zeroed = template.rows.drop("record_no")
+    write_documents(
+        template.with_row_number("position").rows,
+        run.folder,
+        JSON,
+        name=run.document("zeroed_results"),
+        position="position",
+        columns=zeroed.columns,
+    )
+    return zeroed

@@ -3,7 +3,8 @@ WITH entries AS (
         AND count(*) OVER (PARTITION BY fetched_at, raceid, reportingunitid ORDER BY votes DESC) = 1 AS leads
     FROM wire_general WHERE unit_level = 'state'
 ), seats AS (
-    SELECT fetched_at, officename, if(officename LIKE 'U.S.%', 'US', statepostal) AS area, party, winner, leads, 0 AS held
+    SELECT fetched_at, officename, if(officename LIKE 'U.S.%', 'US', statepostal) AS area, party, winner, leads,
+        0 AS held
     FROM entries WHERE officename IN ('U.S. Senate', 'U.S. House', 'State Senate', 'State House') AND party IS NOT NULL
     UNION ALL
     SELECT DISTINCT fetched_at, officename, 'US', holdovers.party, false, false, held

@@ -40,10 +40,11 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new, previous_at, next_at = map(F.col, ("old", "new", "previous_at", "next_at"))
     absent = F.when(F.lit(False), new)
     was_there = F.col("seen_before_at").eqNullSafe(previous_at)
+    stays = F.col("seen_again_at").eqNullSafe(next_at)
     differences = F.array(
         F.when(~was_there, _difference("added", "previous_at", "fetched_at", absent, new)),
         F.when(was_there & (old != new), _difference("changed", "previous_at", "fetched_at", old, new)),
-        F.when(~F.col("seen_again_at").eqNullSafe(next_at), _difference("removed", "fetched_at", "next_at", new, absent)),
+        F.when(~stays, _difference("removed", "fetched_at", "next_at", new, absent)),
     )
     listed = entries.select(*CANDIDATE, F.inline(differences)).where(F.col("change_kind").isNotNull())
     return listed.select(*DOWNLOAD, *listed.drop(*DOWNLOAD).columns)

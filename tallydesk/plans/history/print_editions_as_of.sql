@@ -1,6 +1,7 @@
 WITH downloads AS (
     SELECT * FROM (
-        SELECT statepostal, fetched_at, max(landed_at) AS on_hand_at FROM state_lines WHERE feed = 'precinct' GROUP BY ALL
+        SELECT statepostal, fetched_at, max(landed_at) AS on_hand_at FROM state_lines WHERE feed = 'precinct'
+        GROUP BY ALL
     ) JOIN (
         SELECT statepostal, fetched_at, sum(if(office_id = '0101' AND party = 'DFL', votes, 0))::BIGINT AS dem_votes,
             sum(if(office_id = '0101' AND party = 'R', votes, 0))::BIGINT AS gop_votes

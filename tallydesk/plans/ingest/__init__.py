@@ -2,12 +2,7 @@
 
 from tallydesk.plans.ingest.gates import feed_file_gates, poll_feed_gates
 from tallydesk.plans.ingest.lookups import supporting_tables_load
-from tallydesk.plans.ingest.readers import (
-    read_county_files,
-    read_map_files,
-    read_result_files,
-    read_wire_files,
-)
+from tallydesk.plans.ingest.readers import read_county_files, read_map_files, read_result_files, read_wire_files
 
 __all__ = [
     "feed_file_gates",

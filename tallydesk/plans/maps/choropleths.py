@@ -12,7 +12,7 @@ from tallydesk.operators import verdicts
 from tallydesk.operators.ordering import OrderedGroups
 from tallydesk.operators.ranking import gap
 from tallydesk.operators.verdicts import EVEN, NO_VOTES, NO_WINNER, area_standings
-from tallydesk.plans.printing.run import PrintRun
+from tallydesk.plans.poll_run import PollRun
 from tallydesk.sinks.documents import JSON, write_documents
 from tallydesk.sources.wire_feed import presidential, rank_order
 
@@ -40,7 +40,7 @@ def electoral_map(
 
     States are matched to shapes by name. One without a shape has a null `feature_no` and is reported.
     """
-    return write_electoral_map(PrintRun.start(spark, data_dir, "electoral_map", out_dir, run_time))
+    return write_electoral_map(PollRun.start(spark, data_dir, "electoral_map", out_dir, run_time))
 
 
 def state_county_map(
@@ -51,14 +51,14 @@ def state_county_map(
     Counties are matched to shapes by name in any case. One without a shape has a null `feature_no` and is
     reported. County records repeat the state's call, so here a call never overrides the county's count.
     """
-    return write_state_county_maps(PrintRun.start(spark, data_dir, "state_county_map", out_dir, run_time))
+    return write_state_county_maps(PollRun.start(spark, data_dir, "state_county_map", out_dir, run_time))
 
 
 def national_county_map(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Write the map of all counties that have results, matched by FIPS code and shaded by margin."""
-    run = PrintRun.start(spark, data_dir, "national_county_map", out_dir, run_time)
+    run = PollRun.start(spark, data_dir, "national_county_map", out_dir, run_time)
     entries = _nominees(run, "county").where(F.col("fipscode").isNotNull())
     counties = area_standings(entries, ["fipscode"], rank_order()).withColumn("band", verdicts.margin_band(True))
     features = _layer(run, "counties", F.col("area_id").alias("fipscode"), "area_name")
@@ -76,7 +76,7 @@ def national_county_map(
     return _write(shaded, run, "national_county_map", "fipscode")
 
 
-def write_electoral_map(run: PrintRun) -> DataFrame:
+def write_electoral_map(run: PollRun) -> DataFrame:
     names = run.table("state_votes").select(F.col("abbreviation").alias("statepostal"), "state_name")
     colored = (
         area_standings(_nominees(run, "state"), ["statepostal"], rank_order())
@@ -97,7 +97,7 @@ def write_electoral_map(run: PrintRun) -> DataFrame:
     return _write(colored, run, "electoral_map", "statepostal")
 
 
-def write_state_county_maps(run: PrintRun) -> DataFrame:
+def write_state_county_maps(run: PollRun) -> DataFrame:
     entries = _nominees(run, "county").withColumnRenamed("reportingunitname", "county").dropna(subset="county")
     features = _layer(run, "counties", "statepostal", F.lower("area_name").alias("lower_name"))
     colored = (
@@ -118,11 +118,11 @@ def write_state_county_maps(run: PrintRun) -> DataFrame:
     return _write(colored, run, "state_county_map", "county", per=["statepostal"])
 
 
-def _nominees(run: PrintRun, level: str) -> DataFrame:
+def _nominees(run: PollRun, level: str) -> DataFrame:
     return run.entries.where(presidential(level) & F.col("last_name").isin(*NOMINEES))
 
 
-def _layer(run: PrintRun, layer: str, *columns: Column | str) -> DataFrame:
+def _layer(run: PollRun, layer: str, *columns: Column | str) -> DataFrame:
     return run.table("map_features").where(F.col("layer") == layer).select("feature_no", *_SHAPE, *columns)
 
 
@@ -130,7 +130,7 @@ def _fill(verdict: Column, colors: Mapping[str, str]) -> Column:
     return recode(verdict, colors).alias("fill_color")
 
 
-def _write(areas: DataFrame, run: PrintRun, product: str, area: str, per: Sequence[str] = ()) -> DataFrame:
+def _write(areas: DataFrame, run: PollRun, product: str, area: str, per: Sequence[str] = ()) -> DataFrame:
     """Write one map, or one for each value of `per`. Areas that have no shape go to a report beside it."""
     name = F.when(F.col("feature_no").isNull(), "without_shape")
     areas = areas.withColumn("document", run.document(product, *map(F.col, per), name))

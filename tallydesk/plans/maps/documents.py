@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallydesk.election import DEM_NOMINEE, GOP_NOMINEE, NOMINEES
 from tallydesk.operators.materialize import pin
 from tallydesk.operators.verdicts import EVEN, NO_VOTES
-from tallydesk.plans.printing.run import PrintRun
+from tallydesk.plans.poll_run import PollRun
 from tallydesk.sinks.documents import JSON, write_documents
 from tallydesk.sources import topology
 from tallydesk.sources.downloads import newest_per_file, read_downloads
@@ -21,7 +21,7 @@ def pack_map_collections(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Pack each state's county shapes, with the two main candidates' votes, into one JSON collection."""
-    run = PrintRun.start(spark, data_dir, "pack_map_collections", out_dir, run_time)
+    run = PollRun.start(spark, data_dir, "pack_map_collections", out_dir, run_time)
     votes = (
         run.entries.where(presidential("county"))
         .groupBy(F.col("fipscode").alias("area_id"))
@@ -61,7 +61,7 @@ def rebuild_map_documents(
     Only the counties that have results are kept. The frame and the shared arcs stay as they were, so the
     written documents are TopoJSON again.
     """
-    run = PrintRun.start(spark, data_dir, "rebuild_map_documents", out_dir, run_time)
+    run = PollRun.start(spark, data_dir, "rebuild_map_documents", out_dir, run_time)
     sound = read_downloads(spark, data_dir, "topology").where(topology.is_document())
     documents = pin(newest_per_file(sound))
 
@@ -93,7 +93,7 @@ def _county_leaders(entries: DataFrame) -> DataFrame:
     )
 
 
-def _write_topologies(rebuilt: DataFrame, run: PrintRun) -> None:
+def _write_topologies(rebuilt: DataFrame, run: PollRun) -> None:
     geometries = F.transform(
         "shapes",
         lambda shape: F.struct(

@@ -8,7 +8,8 @@ WITH states AS (
     GROUP BY statepostal
 )
 SELECT s.statepostal, feature_no, state_name, coalesce(undecided, ranked[1].last_name) AS leader,
-    if(ranked[1].winner, ranked[1].last_name || '_winner', coalesce(undecided, leader || '_leader')) AS winner_or_leading,
+    if(ranked[1].winner, ranked[1].last_name || '_winner', coalesce(undecided, leader || '_leader'))
+        AS winner_or_leading,
     if(len(called) = 1, called[1], 'no-winner') AS winner_only,
     coalesce(ranked[1].votepct, 0) - coalesce(ranked[2].votepct, 0) AS winner_margin,
     CASE winner_only WHEN 'Tervane' THEN '#115E9B' WHEN 'Okravel' THEN '#AE191C' ELSE '#CFCFCF' END AS fill_color

@@ -7,7 +7,8 @@ WITH counties AS (
     GROUP BY fipscode
 )
 SELECT feature_no, fipscode, area_name, coalesce(undecided, ranked[1].last_name) AS leader,
-    if(ranked[1].winner, ranked[1].last_name || '_winner', coalesce(undecided, leader || '_leader')) AS winner_or_leading,
+    if(ranked[1].winner, ranked[1].last_name || '_winner', coalesce(undecided, leader || '_leader'))
+        AS winner_or_leading,
     coalesce(ranked[1].votepct, 0) - coalesce(ranked[2].votepct, 0) AS winner_margin,
     CASE WHEN undecided = 'no-votes' THEN 'no-votes' WHEN winner_margin <= 0 THEN 'even' ELSE ranked[1].last_name
         || CASE WHEN winner_margin < 0.1 THEN '_narrow' WHEN winner_margin < 0.25 THEN '_mid' ELSE '_wide' END

@@ -1,15 +1,12 @@
 """Work on the map's graph: counties are neighbors if their shapes share a border arc."""
 
-import functools
-import itertools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.election import DEM_NOMINEE, GOP_NOMINEE
 from tallydesk.operators.components import links_through, with_component
 from tallydesk.operators.materialize import pin
-from tallydesk.operators.neighborhoods import Neighborhoods
+from tallydesk.operators.neighborhoods import Neighborhoods, spread
 from tallydesk.sources import wire_feed
 from tallydesk.sources.tables import read_table
 
@@ -50,25 +47,12 @@ def neighbor_share_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     records = wire_feed.read_records(spark, data_dir)
     votes = _county_votes(wire_feed.entries(records))
     both = F.col("dem_votes") + F.col("gop_votes")
-    counted = votes.where(both > 0).select(*_CELL, (F.col("dem_votes") / both).alias("dem_share"))
+    counted = votes.where(both > 0).select(*_CELL, (F.col("dem_votes") / both).alias("value"))
     poll_times = records.select("fetched_at").distinct().agg(F.collect_list("fetched_at")).scalar()
     areas = _counties(spark, data_dir).select("area_id").distinct().withColumn("poll_times", poll_times)
-    cells = pin(areas.select(F.explode("poll_times").alias("fetched_at"), "area_id").join(counted, _CELL, "left"))
-
-    has_share = F.col("dem_share").isNotNull()
-    blank = cells.where(~has_share).select(*_CELL)
-    neighborhoods = Neighborhoods.of(_borders(spark, data_dir), "area_id", "arc")
-    rings = [cells.where(has_share).withColumn("fill_round", F.lit(0))]
-    for fill_round in itertools.count(1):
-        # A ring's neighbors lie in the ring before it, in itself or in the next, so no older one is read.
-        reached = neighborhoods.mean(rings[-1], ["fetched_at"], "dem_share")
-        ring = reached.join(functools.reduce(DataFrame.unionByName, rings[-2:]), _CELL, "left_anti")
-        ring = pin(ring.withColumn("fill_round", F.lit(fill_round)))
-        if ring.isEmpty():
-            break
-        rings.append(ring)
-    filled = functools.reduce(DataFrame.unionByName, rings[1:], ring)
-    return rings[0].unionByName(blank.join(filled, _CELL, "left"))
+    cells = areas.select(F.explode("poll_times").alias("fetched_at"), "area_id").join(counted, _CELL, "left")
+    filled = spread(cells, "fetched_at", Neighborhoods.of(_borders(spark, data_dir)))
+    return filled.withColumnsRenamed({"value": "dem_share", "ring": "fill_round"})
 
 
 def _counties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the products of one print run share."""
+"""What the files made from one wire poll have in common."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,7 +14,7 @@ from tallydesk.sources.tables import default_run_time, read_table
 
 
 @dataclass(frozen=True)
-class PrintRun:
+class PollRun:
     """The entries of one wire poll, and where and under which label their products are written."""
 
     entries: DataFrame

@@ -5,11 +5,7 @@ from tallydesk.plans.precincts.rollups import (
     precinct_county_rollup,
     precinct_district_rollup,
 )
-from tallydesk.plans.precincts.scrutiny import (
-    precinct_check_sample,
-    precinct_outliers,
-    split_ticket_precincts,
-)
+from tallydesk.plans.precincts.scrutiny import precinct_check_sample, precinct_outliers, split_ticket_precincts
 
 __all__ = [
     "approx_precinct_quantiles",

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 from tallydesk.election import CHAMBERS, PRESIDENT
 from tallydesk.operators.materialize import no_rows, pin
 from tallydesk.plans.maps import choropleths
+from tallydesk.plans.poll_run import PollRun
 from tallydesk.plans.printing import sheets, topline
-from tallydesk.plans.printing.run import PrintRun
 from tallydesk.session import run_side_by_side
 from tallydesk.sinks.documents import JSON, SEMICOLON_CSV, TEXT
 
@@ -36,7 +36,7 @@ def print_bundle_export(
     The current poll is read once, so the products agree with one another. Earlier runs' folders are left
     alone, and running the same run again gives the same files. Without a poll nothing is written.
     """
-    run = PrintRun.start(spark, data_dir, "print_bundle_export", out_dir, run_time)
+    run = PollRun.start(spark, data_dir, "print_bundle_export", out_dir, run_time)
     run = replace(run, entries=pin(run.entries.where(F.col("officename").isin(PRESIDENT, *CHAMBERS))))
     if run.entries.isEmpty():
         return no_rows(spark, StructType.fromDDL(MANIFEST_SCHEMA))
@@ -44,7 +44,7 @@ def print_bundle_export(
     return reduce(DataFrame.unionByName, listed)
 
 
-def _write_product(run: PrintRun, product: str) -> DataFrame:
+def _write_product(run: PollRun, product: str) -> DataFrame:
     write, file_format = PRODUCTS[product]
     folder = f"{run.folder}/{run.label}/{product}"
     n_rows = write(replace(run, folder=folder)).count()

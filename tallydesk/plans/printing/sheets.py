@@ -10,7 +10,7 @@ from tallydesk.election import NOMINEES, PRESIDENT, US_SENATE, WIRE_DEM, WIRE_GO
 from tallydesk.functions.formats import dash_if_zero, thousands, whole_percent
 from tallydesk.functions.numbers import or_zero
 from tallydesk.operators.ordering import OrderedGroups
-from tallydesk.plans.printing.run import PrintRun
+from tallydesk.plans.poll_run import PollRun
 from tallydesk.sinks.documents import SEMICOLON_CSV, write_documents
 from tallydesk.sources.wire_feed import presidential
 
@@ -22,32 +22,32 @@ def president_county_sheet(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Write each state's table of the two main presidential candidates' votes by county, with a total."""
-    return write_president_sheets(PrintRun.start(spark, data_dir, "president_county_sheet", out_dir, run_time))
+    return write_president_sheets(PollRun.start(spark, data_dir, "president_county_sheet", out_dir, run_time))
 
 
 def senate_county_sheet(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Write each state's table of the major-party U.S. Senate candidates' votes by county, with a total."""
-    return write_senate_sheets(PrintRun.start(spark, data_dir, "senate_county_sheet", out_dir, run_time))
+    return write_senate_sheets(PollRun.start(spark, data_dir, "senate_county_sheet", out_dir, run_time))
 
 
 def electoral_vote_sheet(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Write the table of the two main candidates' electoral and popular votes by state, with totals."""
-    return write_electoral_sheet(PrintRun.start(spark, data_dir, "electoral_vote_sheet", out_dir, run_time))
+    return write_electoral_sheet(PollRun.start(spark, data_dir, "electoral_vote_sheet", out_dir, run_time))
 
 
-def write_president_sheets(run: PrintRun) -> DataFrame:
+def write_president_sheets(run: PollRun) -> DataFrame:
     return _write_county_sheets(run, "president_county_sheet", PRESIDENT, "last_name", NOMINEES)
 
 
-def write_senate_sheets(run: PrintRun) -> DataFrame:
+def write_senate_sheets(run: PollRun) -> DataFrame:
     return _write_county_sheets(run, "senate_county_sheet", US_SENATE, "party", (WIRE_DEM, WIRE_GOP))
 
 
-def write_electoral_sheet(run: PrintRun) -> DataFrame:
+def write_electoral_sheet(run: PollRun) -> DataFrame:
     names = run.table("state_votes").select(F.col("abbreviation").alias("statepostal"), "state_name")
     states = _side_by_side(run.entries.where(presidential("state")), ["statepostal"], "last_name", NOMINEES)
     order = ["state_name", "statepostal", "fraction"]
@@ -67,7 +67,7 @@ def write_electoral_sheet(run: PrintRun) -> DataFrame:
     return sheet
 
 
-def _write_county_sheets(run: PrintRun, product: str, office: str, told_by: str, sides: Sequence[str]) -> DataFrame:
+def _write_county_sheets(run: PollRun, product: str, office: str, told_by: str, sides: Sequence[str]) -> DataFrame:
     in_county = F.col("fipscode").isNotNull() & F.col("reportingunitname").isNotNull()
     entries = run.entries.where((F.col("officename") == office) & in_county)
     entries = entries.withColumnRenamed("reportingunitname", "county")
@@ -111,6 +111,6 @@ def _total_cells(label_column: str) -> list[Column]:
     return [(F.count("*") + 1).alias("row_no"), F.lit(TOTAL).alias(label_column), *votes]
 
 
-def _write(sheets: DataFrame, run: PrintRun, document: Column) -> None:
+def _write(sheets: DataFrame, run: PollRun, document: Column) -> None:
     printed = [name for name in sheets.columns if name not in ("statepostal", "row_no")]
     write_documents(sheets, run.folder, SEMICOLON_CSV, name=document, position="row_no", columns=printed)

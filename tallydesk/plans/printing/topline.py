@@ -11,7 +11,7 @@ from tallydesk.functions.formats import tenths_percent, text, thousands
 from tallydesk.functions.times import newsroom_time
 from tallydesk.operators.ordering import OrderedGroups
 from tallydesk.operators.ranking import last_per_key
-from tallydesk.plans.printing.run import PrintRun
+from tallydesk.plans.poll_run import PollRun
 from tallydesk.sinks.documents import TEXT, write_documents
 from tallydesk.sources.wire_feed import at_level, chamber_area, presidential
 
@@ -27,10 +27,10 @@ def topline_report(
 
     The U.S. Senate's figures include the seats that are not up, so they give the balance of power.
     """
-    return write_topline(PrintRun.start(spark, data_dir, "topline_report", out_dir, run_time))
+    return write_topline(PollRun.start(spark, data_dir, "topline_report", out_dir, run_time))
 
 
-def write_topline(run: PrintRun) -> DataFrame:
+def write_topline(run: PollRun) -> DataFrame:
     office_no = recode(F.col("officename"), {name: number for number, name in enumerate((PRESIDENT, *CHAMBERS))})
     figures = (
         _president(run.entries)

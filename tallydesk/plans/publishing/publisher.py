@@ -125,11 +125,8 @@ def publish(draft: Draft, out_dir: str | None) -> Publication:
 
 def _content_digest(schema: StructType) -> Column:
     """Aggregate over published rows. Empty text counts as null, since CSV can't keep the two apart."""
-    values = [
-        F.nullif(field.name, F.lit("")) if field.dataType == StringType() else F.col(field.name)
-        for field in schema
-    ]
-    return F.bit_xor(row_hash(*values))
+    values = [f"nullif({f.name}, '')" if f.dataType == StringType() else f.name for f in schema]
+    return F.bit_xor(row_hash(values))
 
 
 def _summarize(draft: Draft, rows: DataFrame) -> DataFrame:
@@ -138,7 +135,7 @@ def _summarize(draft: Draft, rows: DataFrame) -> DataFrame:
     figures = rows.groupBy(*VERSION).agg(
         F.count("*").alias("n_rows"),
         F.bool_or((F.col("position") == 1) & opening).alias("opens_right"),
-        F.bit_xor(row_hash(*map(F.col, ["position", *draft.watched]))).alias("watched_digest"),
+        F.bit_xor(row_hash(["position", *draft.watched])).alias("watched_digest"),
         _content_digest(rows.select(*draft.columns).schema).alias("content_digest"),
     )
     fault = F.when(F.col("n_rows").isNull(), "no rows").when(~F.col("opens_right"), "unexpected first row")

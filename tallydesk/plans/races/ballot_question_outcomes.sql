@@ -1,6 +1,7 @@
 WITH questions AS (
     SELECT statepostal, feed, county_id_sos, precinct_id, office_id, district,
-        sum(if(full_name = 'YES', votes, 0))::BIGINT AS yes_votes, sum(if(full_name = 'NO', votes, 0))::BIGINT AS no_votes
+        sum(if(full_name = 'YES', votes, 0))::BIGINT AS yes_votes,
+        sum(if(full_name = 'NO', votes, 0))::BIGINT AS no_votes
     FROM state_current WHERE feed IN ('county', 'local', 'school') AND contains(race_seat, 'QUESTION') GROUP BY ALL
 )
 SELECT * EXCLUDE (yes_votes, no_votes), (

@@ -9,7 +9,8 @@ WITH contests AS (
     FROM contests
 )
 SELECT raceid, reportingunitid, coalesce(undecided, ranked[1].last_name) AS leader, ranked[2].last_name AS runner_up,
-    if(ranked[1].winner, ranked[1].last_name || '_winner', coalesce(undecided, leader || '_leader')) AS winner_or_leading,
+    if(ranked[1].winner, ranked[1].last_name || '_winner', coalesce(undecided, leader || '_leader'))
+        AS winner_or_leading,
     if(len(called) = 1, called[1], 'no-winner') AS winner_only, vote_gap, winner_margin,
     CASE WHEN all_zero THEN 'no-votes' WHEN winner_margin <= 0 THEN 'even' WHEN winner_margin < 0.1 THEN 'narrow'
         WHEN winner_margin < 0.25 THEN 'mid' ELSE 'wide' END AS band

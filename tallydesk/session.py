@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     # Repeated snapshots compress to a few bytes per row, so splits must be small in bytes.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
+    # Recording the Python line of every column expression costs more than many of these jobs' stages.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallydesk.operators.materialize import no_rows
 from tallydesk.session import ROWS_PER_FILE
-from tallydesk.sinks.files import Folder
+from tallydesk.sinks.files import Folder, open_folder
 
 
 @dataclass(frozen=True)
@@ -88,29 +88,28 @@ def write_documents(
         .sortWithinPartitions("_file", "_position")
         .drop("_document", "_part", "_position")
     )
-    folder = Folder(spark, path)
+    folder = open_folder(spark, path)
     with folder.staging() as staging:
-        by_file.write.partitionBy("_file").save(
-            staging.path,
+        by_file.write.partitionBy("_file").options(**folder.write_options, **file_format.options).save(
+            f"{folder.path}/{staging}",
             file_format.source,
             compression="gzip" if file_format.is_compressed else "none",
             maxRecordsPerFile=0,
-            **file_format.options,
         )
-        _move_into_place(staging, folder, file_format)
+        _move_into_place(folder, staging, file_format)
 
 
-def _move_into_place(staging: Folder, folder: Folder, file_format: FileFormat) -> None:
+def _move_into_place(folder: Folder, staging: str, file_format: FileFormat) -> None:
     staged = {}
-    for subfolder in staging.names():
+    for subfolder in folder.names(staging):
         if subfolder.startswith("_file="):
             part, document = unquote(subfolder.removeprefix("_file=")).split("-", 1)
-            (file,) = staging.names(subfolder)
-            staged[document, int(part)] = f"{subfolder}/{file}"
+            (file,) = folder.names(f"{staging}/{subfolder}")
+            staged[document, int(part)] = f"{staging}/{subfolder}/{file}"
     for subfolder in {posixpath.dirname(document) for document, _ in staged}:
         folder.create(subfolder)
     for (document, part), file in staged.items():
-        folder.take(staging, file, file_format.file_name(document, part))
+        folder.move(file, file_format.file_name(document, part))
         if (document, part + 1) not in staged:
             _blank_parts_after(folder, file_format, document, part)
 
@@ -125,7 +124,7 @@ def _blank_parts_after(folder: Folder, file_format: FileFormat, document: str, l
 
 def read_documents(spark: SparkSession, path: str, file_format: FileFormat, schema: StructType) -> DataFrame:
     """The rows of all documents in a folder, as far as they can be read."""
-    if not Folder(spark, path).holds(""):
+    if not open_folder(spark, path).holds(""):
         return no_rows(spark, schema)
     multi_line = file_format.source == "csv"
     return spark.read.load(

@@ -1,59 +1,103 @@
 """The few file operations that Spark's writers lack, on whatever file system the session can reach."""
 
 import contextlib
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from pathlib import Path
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def open_folder(spark: SparkSession, path: str) -> "Folder":
+    folder = Folder(spark, path)
+    return MountedFolder(spark, path) if folder.scheme == "file" else folder
+
+
 class Folder:
-    """A folder on a Hadoop file system. Only names pass through here, never the data in the files."""
+    """A folder on a Hadoop file system. Only names pass through here, never the results in the files."""
+
+    # Options for Spark's writers when they write files that are to be moved with `move`.
+    write_options: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path_class = self._hadoop.Path
-        self._fs = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path_class = self._hadoop_class("Path")
+        self._fs = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def scheme(self) -> str:
+        return self._fs.getUri().getScheme()
 
     def names(self, subfolder: str = "") -> list[str]:
         """What lies in the folder or in a subfolder of it; nothing if that doesn't exist."""
-        path = self._path(subfolder)
-        if not self._fs.exists(path):
+        if not self.holds(subfolder):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(subfolder)))
 
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
-    def create(self, subfolder: str = "") -> None:
+    def create(self, subfolder: str) -> None:
         self._fs.mkdirs(self._path(subfolder))
 
     def write_bytes(self, name: str, content: bytes) -> None:
         with contextlib.closing(self._fs.create(self._path(name))) as stream:
             stream.write(content)
 
-    def take(self, source: "Folder", source_name: str, name: str) -> None:
-        """Move a finished file in. If the name is taken, readers see the old content or the new."""
-        origin, target = source._path(source_name), self._path(name)
-        if self._fs.exists(target):
-            option = self._hadoop.Options.Rename
+    def move(self, source: str, target: str) -> None:
+        """Give a finished file its name. If the name is taken, readers see the old content or the new."""
+        if self.holds(target):
+            option = self._hadoop_class("Options$Rename")
             options = self._spark.sparkContext._gateway.new_array(option, 1)
             options[0] = option.OVERWRITE
-            context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
-            context.rename(origin, target, options)
-        elif not self._fs.rename(origin, target):
-            raise OSError(f"could not move {origin} to {target}")
+            context = self._hadoop_class("FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(self._path(source), self._path(target), options)
+        elif not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target} in {self.path}")
 
     @contextlib.contextmanager
-    def staging(self) -> Iterator["Folder"]:
-        """A new hidden subfolder that is removed afterwards. Nothing else is ever removed."""
+    def staging(self) -> Iterator[str]:
+        """The name of a new hidden subfolder, which is removed afterwards. Nothing else is ever removed."""
         name = f"_staging-{uuid.uuid4().hex}"
         try:
-            yield Folder(self._spark, f"{self.path}/{name}")
+            yield name
         finally:
             self._fs.delete(self._path(name), True)
 
-    def _path(self, name: str):
+    def _path(self, name: str) -> JavaObject:
         return self._path_class(f"{self.path}/{name}")
+
+    def _hadoop_class(self, name: str) -> JavaObject:
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+class MountedFolder(Folder):
+    """A folder on a mounted disk, where the operating system does the same work many times faster."""
+
+    # Without these, Hadoop writes a hidden checksum file beside every file.
+    write_options = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._root = Path(self._fs.makeQualified(self._path("")).toUri().getPath())
+
+    def names(self, subfolder: str = "") -> list[str]:
+        return sorted(os.listdir(self._root / subfolder)) if self.holds(subfolder) else []
+
+    def holds(self, name: str) -> bool:
+        return (self._root / name).exists()
+
+    def create(self, subfolder: str) -> None:
+        (self._root / subfolder).mkdir(parents=True, exist_ok=True)
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        (self._root / name).write_bytes(content)
+
+    def move(self, source: str, target: str) -> None:
+        os.replace(self._root / source, self._root / target)

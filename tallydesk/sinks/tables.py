@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallydesk.operators.materialize import no_rows
-from tallydesk.sinks.files import Folder
+from tallydesk.sinks.files import Folder, open_folder
 
 # After this many batches of changes, a keyed table is written out whole so that reads stay cheap.
 CHANGES_PER_SNAPSHOT = 16
@@ -36,7 +36,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()):
         self._spark = spark
-        self._folder = Folder(spark, path)
+        self._folder = open_folder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key = list(key)
 
@@ -65,8 +65,8 @@ class StoredTable:
         _write_batch(self._stamped(rows, batch), self._folder, batch, "snapshot")
 
     def _stamped(self, rows: DataFrame, batch: int) -> DataFrame:
-        typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        return rows.select(*typed, F.lit(batch).cast("bigint").alias("_batch"))
+        typed = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self._schema]
+        return rows.selectExpr(*typed, f"{batch}L AS _batch")
 
     def _load(self, batches: Sequence[_Batch]) -> DataFrame:
         schema = StructType(list(self._schema)).add("_batch", "long")
@@ -92,14 +92,14 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 def save_json(rows: DataFrame, path: str) -> None:
     """Store the rows as the newest snapshot of a table of JSON lines."""
-    folder = Folder(rows.sparkSession, path)
+    folder = open_folder(rows.sparkSession, path)
     _write_batch(rows, folder, _next_number(folder), "snapshot", "json", ignoreNullFields="false")
 
 
 def save_model(model: MLWritable, path: str) -> None:
     """Store a fitted Spark ML model as the newest snapshot under the path."""
     writer = model.write()
-    folder = Folder(writer.sparkSession, path)
+    folder = open_folder(writer.sparkSession, path)
     name = _batch_name(_next_number(folder), "snapshot")
     writer.save(f"{folder.path}/{name}")
     folder.write_bytes(f"{name}/_SUCCESS", b"")
@@ -107,7 +107,7 @@ def save_model(model: MLWritable, path: str) -> None:
 
 def newest_snapshot(spark: SparkSession, path: str) -> str:
     """The folder that the last `save_table`, `save_json` or `save_model` to this path wrote."""
-    batches = _live_batches(Folder(spark, path))
+    batches = _live_batches(open_folder(spark, path))
     if not batches:
         raise FileNotFoundError(f"nothing has been saved to {path}")
     return batches[0].path

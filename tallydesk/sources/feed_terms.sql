@@ -3,7 +3,8 @@ WITH state_lines AS (
     SELECT DISTINCT * FROM state_results
 ), typed_lines AS (
     SELECT * REPLACE (
-            if(precinctsreporting SIMILAR TO ' *[0-9]{1,9} *', try_cast(precinctsreporting AS BIGINT), NULL) AS precinctsreporting,
+            if(precinctsreporting SIMILAR TO ' *[0-9]{1,9} *', try_cast(precinctsreporting AS BIGINT), NULL)
+                AS precinctsreporting,
             if(precinctstotal SIMILAR TO ' *[0-9]{1,9} *', try_cast(precinctstotal AS BIGINT), NULL) AS precinctstotal,
             if(votecount SIMILAR TO ' *[0-9]{1,9} *', try_cast(votecount AS BIGINT), NULL) AS votecount,
             if(votes_office SIMILAR TO ' *[0-9]{1,9} *', try_cast(votes_office AS BIGINT), NULL) AS votes_office,

@@ -8,11 +8,9 @@ from tallydesk.sources.downloads import utf8_text
 
 LAYERS = ("counties", "states")
 
-# A shape's arcs nest to a depth that depends on its type, so they stay a variant.
-_SHAPE = "struct<type: string, id: string, arcs: variant, properties: map<string, string>>"
-_OBJECTS = ", ".join(f"{layer}: struct<geometries: array<{_SHAPE}>>" for layer in LAYERS)
-SHAPES_SCHEMA = f"objects struct<{_OBJECTS}>"
-FRAME_SCHEMA = "type string, bbox array<double>, transform string, arcs array<array<array<bigint>>>"
+# Nested values are read as JSON text and parsed in a step of their own, so a mistyped one spoils only itself.
+SHAPE_SCHEMA = "type string, id string, arcs string, properties string"
+FRAME_SCHEMA = "type string, bbox string, transform string, arcs string"
 
 
 def is_document() -> Column:
@@ -21,28 +19,37 @@ def is_document() -> Column:
 
 def shapes(documents: DataFrame) -> DataFrame:
     """One row per shape of each layer of the downloads, with `arcs` as JSON text."""
-    parsed = documents.select("file_id", F.from_json(utf8_text(), SHAPES_SCHEMA)["objects"].alias("objects"))
     layers = [
-        F.struct(F.lit(layer).alias("layer"), F.col(f"objects.{layer}.geometries").alias("geometries"))
+        F.struct(
+            F.lit(layer).alias("layer"),
+            F.get_json_object(utf8_text(), f"$.objects.{layer}.geometries").alias("geometries"),
+        )
         for layer in LAYERS
     ]
-    shape = F.col("shape")
     return (
-        parsed.select("file_id", F.inline(F.array(*layers)))
-        .select("file_id", "layer", F.posexplode("geometries").alias("index", "shape"))
+        documents.select("file_id", F.inline(F.array(*layers)))
+        .select("file_id", "layer", F.posexplode(F.from_json("geometries", "array<string>")).alias("index", "shape"))
+        .withColumn("shape", F.from_json("shape", SHAPE_SCHEMA))
+        .withColumn("properties", F.from_json("shape.properties", "map<string, string>"))
         .select(
             "file_id",
             "layer",
             (F.col("index").cast("bigint") + 1).alias("shape_no"),
-            shape["id"].alias("area_id"),
-            F.coalesce(shape["properties"]["name"], shape["properties"]["NAME"]).alias("area_name"),
-            shape["type"].alias("geom_type"),
-            F.to_json(shape["arcs"]).alias("arcs"),
+            F.col("shape.id").alias("area_id"),
+            F.coalesce(F.col("properties")["name"], F.col("properties")["NAME"]).alias("area_name"),
+            F.col("shape.type").alias("geom_type"),
+            "shape.arcs",
         )
     )
 
 
 def frames(documents: DataFrame) -> DataFrame:
     """What each document holds besides its shapes, with `transform` as JSON text."""
-    parsed = documents.select("file_id", "file_name", F.from_json(utf8_text(), FRAME_SCHEMA).alias("frame"))
-    return parsed.select("file_id", "file_name", "frame.*")
+    return documents.withColumn("frame", F.from_json(utf8_text(), FRAME_SCHEMA)).select(
+        "file_id",
+        "file_name",
+        "frame.type",
+        F.from_json("frame.bbox", "array<double>").alias("bbox"),
+        "frame.transform",
+        F.from_json("frame.arcs", "array<array<array<bigint>>>").alias("arcs"),
+    )
