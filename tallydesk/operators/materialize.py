@@ -1,4 +1,6 @@
-"""Computing a result once, and broadcasting it only if it has proved to be small."""
+"""Rows that are there already: computed once, proved small enough to broadcast, or constant."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,15 @@ def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS.of(rows.sparkSession) else rows
 
 
+def constant_rows(spark: SparkSession, rows: Sequence[Sequence[str | int]], schema: str) -> DataFrame:
+    """A few rows as literals in the plan, which unlike `createDataFrame` starts no Python workers."""
+    fields = StructType.fromDDL(schema)
+    if not rows:
+        return no_rows(spark, fields)
+    literals = F.array(*[F.struct(*map(F.lit, row)).cast(fields) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(literals))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]

@@ -63,12 +63,12 @@ def agate_general_export(
     row per state and sheet with its file name and how many races and lines it prints.
     """
     folder = output_folder(spark, out_dir, "agate_general_export")
-    lines = _read_lines(spark, data_dir, LAYOUTS)
-    run_time = run_time or default_run_time(lines)
-    races = pin(_typeset(lines, data_dir, LAYOUTS, folder).select(*SHEET, "lines", "last_line"))
+    races = pin(_typeset(spark, data_dir, LAYOUTS, folder).select(*SHEET, "lines", "last_line"))
+    lines = state_feed.read_lines(spark, data_dir)
+    states = pin(lines.groupBy("statepostal").agg(F.max("fetched_at").alias("fetched_at")))
+    run_time = run_time or default_run_time(states)
 
     names = [sheet for layout in LAYOUTS for sheet in layout.sheets]
-    states = state_feed.read_lines(spark, data_dir).select("statepostal").distinct()
     sizes = races.groupBy(*SHEET).agg(F.count("*").alias("n_races"), F.max("last_line").alias("n_lines"))
     sheets = pin(states.withColumn("sheet", F.explode(F.lit(names))).join(sizes, SHEET, "left").fillna(0))
     blanks = sheets.where("n_lines = 0").select(*SHEET, F.lit(1).alias("line_no"), F.lit("").alias("line_text"))
@@ -133,27 +133,23 @@ def agate_school_question_sheet(
     return _printed_entries(races, "question")
 
 
-def _read_lines(spark: SparkSession, data_dir: str, layouts: Sequence[Layout]) -> DataFrame:
-    return state_feed.read_lines(spark, data_dir, sorted({feed for layout in layouts for feed in layout.feeds}))
-
-
 def _export(
     spark: SparkSession, data_dir: str, layout: Layout, job: str, out_dir: str | None, run_time: datetime | None
 ) -> DataFrame:
     folder = output_folder(spark, out_dir, job)
-    lines = _read_lines(spark, data_dir, [layout])
-    races = _typeset(lines, data_dir, [layout], folder)
-    typesetting.write_sheets(typesetting.numbered_lines(races), folder, run_time or default_run_time(lines))
+    races = _typeset(spark, data_dir, [layout], folder)
+    typesetting.write_sheets(typesetting.numbered_lines(races), folder, run_time or default_run_time(races))
     return races
 
 
-def _typeset(lines: DataFrame, data_dir: str, layouts: Sequence[Layout], folder: str) -> DataFrame:
+def _typeset(spark: SparkSession, data_dir: str, layouts: Sequence[Layout], folder: str) -> DataFrame:
     """One row per printed race, numbered in its sheet and with its lines of text."""
-    entries = state_feed.entries(state_feed.current_lines(lines))
+    feeds = sorted({feed for layout in layouts for feed in layout.feeds})
+    entries = state_feed.read_current_entries(spark, data_dir, feeds)
     races = state_feed.races(entries, ["full_name", "party", "incumbent", "votes", "votepct"])
     if len(layouts) > 1:
         races = pin(races)
-    lookups = functools.partial(read_table, lines.sparkSession, data_dir)
+    lookups = functools.partial(read_table, spark, data_dir)
     labelled = pin(functools.reduce(DataFrame.unionByName, [_label(races, each, lookups) for each in layouts]))
     problems = labelled.where("problem IS NOT NULL").select("sheet", *state_feed.RACE, "seatname", "problem")
     save_table(problems, f"{folder}/problems")
@@ -174,7 +170,7 @@ def _label(races: DataFrame, layout: Layout, lookups: labels.Lookups) -> DataFra
     unset = {name: F.lit(None).cast("string") for name in _LABELS if name not in labelled.columns}
     counts = [or_zero(name).alias(name) for name in _PRECINCT_COUNTS]
     ballot = _printed_ballot(layout).alias("ballot")
-    return labelled.withColumns(unset).select(*state_feed.RACE, "seatname", *_LABELS, *counts, ballot)
+    return labelled.withColumns(unset).select(*state_feed.RACE, "fetched_at", "seatname", *_LABELS, *counts, ballot)
 
 
 def _printed_ballot(layout: Layout) -> Column:

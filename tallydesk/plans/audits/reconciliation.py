@@ -58,8 +58,7 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("wire_party", wire_party(F.col("party")))
     )
     from_wire = (
-        wire_feed.entries(records)
-        .where(wire_feed.presidential("county"))
+        wire_feed.entries_where(records, wire_feed.presidential("county"))
         .groupBy(F.col("fetched_at").alias("wire_at"), "fipscode", F.col("party").alias("wire_party"))
         .agg(F.sum("votes").alias("wire_votes"))
     )

@@ -1,8 +1,9 @@
 """The results desk's own work on the feeds: corrections, indexes and one view of both sources."""
 
 from tallydesk.plans.desk.both_sources import candidate_name_matching, unified_results
-from tallydesk.plans.desk.corrections import manual_winner_overrides, repair_candidate_names, zeroed_results_template
+from tallydesk.plans.desk.corrections import manual_winner_overrides, repair_candidate_names
 from tallydesk.plans.desk.indexes import parse_seat_names, question_index
+from tallydesk.plans.desk.templates import zeroed_local_template, zeroed_results_template
 
 __all__ = [
     "candidate_name_matching",
@@ -11,5 +12,6 @@ __all__ = [
     "question_index",
     "repair_candidate_names",
     "unified_results",
+    "zeroed_local_template",
     "zeroed_results_template",
 ]

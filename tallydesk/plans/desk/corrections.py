@@ -1,22 +1,14 @@
 """Overruling the feeds."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.names import looks_garbled
 from tallydesk.functions.numbers import or_false
 from tallydesk.operators.materialize import broadcast_if_small
-from tallydesk.operators.ordering import OrderedGroups
-from tallydesk.plans.poll_run import PollRun
-from tallydesk.sinks.documents import JSON, write_documents
 from tallydesk.sources import state_feed, wire_feed
 from tallydesk.sources.overrides import newest_overrides, read_overrides
 
-# The update time that pages show until the polls close.
-TEMPLATE_TIME = "2020-10-30 12:00:00"
-
 
 def manual_winner_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the desk's decisions on calls to the current wire results.
@@ -60,37 +52,3 @@ def repair_candidate_names(spark: SparkSession, data_dir: str) -> DataFrame:
             "n_lines",
         )
     )
-
-
-def zeroed_results_template(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_time: datetime | None = None
-) -> DataFrame:
-    """Write the current wire results with every count at zero and nobody called.
-
-    Pages show this file before the count begins, when the wire still carries test numbers.
-    """
-    run = PollRun.start(spark, data_dir, "zeroed_results_template", out_dir, run_time)
-    count, fraction = F.lit(0).cast("bigint"), F.lit(0.0)
-    columns = [
-        *wire_feed.CANDIDATE,
-        *("officename", "seatname", "statepostal", "unit_level", "first_name", "last_name", "party"),
-        count.alias("votecount"),
-        fraction.alias("votepct"),
-        count.alias("electvotes"),
-        F.lit(False).alias("winner"),
-        count.alias("precinctsreporting"),
-        "precinctstotal",
-        fraction.alias("precinctsreportingpct"),
-        F.lit(TEMPLATE_TIME).alias("lastupdated"),
-    ]
-    template = OrderedGroups.by_range(run.entries.select("record_no", *columns), [], ["record_no"])
-    zeroed = template.rows.drop("record_no")
-    write_documents(
-        template.with_row_number("position").rows,
-        run.folder,
-        JSON,
-        name=run.document("zeroed_results"),
-        position="position",
-        columns=zeroed.columns,
-    )
-    return zeroed

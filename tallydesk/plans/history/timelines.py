@@ -82,7 +82,7 @@ def electoral_vote_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     records = wire_feed.read_records(spark, data_dir)
     electors = read_table(spark, data_dir, "state_votes").withColumnRenamed("abbreviation", "statepostal")
     states = standings(
-        wire_feed.entries(records).where(wire_feed.presidential("state")),
+        wire_feed.entries_where(records, wire_feed.presidential("state")),
         ["fetched_at", "statepostal"],
         rank_order(),
         ["last_name", "votes"],
@@ -147,8 +147,7 @@ def outstanding_vote_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     it has, can't be; it is taken as it stands and counted in `n_unprojected`.
     """
     counties = (
-        read_entries(spark, data_dir)
-        .where(wire_feed.presidential("county"))
+        wire_feed.entries_where(wire_feed.read_records(spark, data_dir), wire_feed.presidential("county"))
         .groupBy(*_BALLOT)
         .agg(
             wire_feed.of_first_ranked(F.struct("statepostal", "precinctsreporting", "precinctstotal")).alias("first"),

@@ -1,14 +1 @@
-SELECT file_id, record_no,
-    try_cast(r ->> 'raceid' AS BIGINT) AS raceid, try_cast(r ->> 'candidateid' AS BIGINT) AS candidateid,
-    r ->> 'officename' AS officename, r ->> 'seatname' AS seatname, r ->> 'statepostal' AS statepostal,
-    r ->> 'level' AS unit_level, r ->> 'fipscode' AS fipscode, r ->> 'first' AS first_name,
-    r ->> 'last' AS last_name, r ->> 'party' AS party,
-    try_cast(r ->> 'incumbent' AS BOOLEAN) AS incumbent, try_cast(r ->> 'uncontested' AS BOOLEAN) AS uncontested,
-    try_cast(r ->> 'votecount' AS BIGINT) AS votecount, try_cast(r ->> 'votepct' AS DOUBLE) AS votepct,
-    try_cast(r ->> 'electwon' AS BIGINT) AS electwon, try_cast(r ->> 'winner' AS BOOLEAN) AS winner,
-    try_cast(r ->> 'precinctsreporting' AS BIGINT) AS precinctsreporting,
-    try_cast(r ->> 'precinctstotal' AS BIGINT) AS precinctstotal,
-    try_cast(r ->> 'precinctsreportingpct' AS DOUBLE) AS precinctsreportingpct, r ->> 'lastupdated' AS lastupdated
-FROM json_files, unnest(json_extract(document, '$[*]')) WITH ORDINALITY AS records(r, record_no)
-WHERE kind = 'wire' AND json_type(document) = 'ARRAY'
-QUALIFY bool_and(json_type(r) IS NOT DISTINCT FROM 'OBJECT') OVER (PARTITION BY file_id)
+SELECT * EXCLUDE (r, fetched_at) FROM wire_file_records

@@ -3,38 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydesk.functions.json_text import count_numbers, is_json_array, is_json_object, typed_value
+from tallydesk.functions.json_text import count_numbers, is_json_object
 from tallydesk.operators.materialize import pin
 from tallydesk.session import output_folder
 from tallydesk.sinks.tables import save_table
-from tallydesk.sources import topology
+from tallydesk.sources import topology, wire_files
 from tallydesk.sources.downloads import read_downloads, read_folder, result_lines, text_lines, utf8_text
 from tallydesk.sources.tables import text_schema
 
-# The keys of a wire record with their types, and the keys whose column has another name.
-WIRE_KEYS = {
-    "raceid": "bigint",
-    "candidateid": "bigint",
-    "officename": "string",
-    "seatname": "string",
-    "statepostal": "string",
-    "level": "string",
-    "fipscode": "string",
-    "first": "string",
-    "last": "string",
-    "party": "string",
-    "incumbent": "boolean",
-    "uncontested": "boolean",
-    "votecount": "bigint",
-    "votepct": "double",
-    "electwon": "bigint",
-    "winner": "boolean",
-    "precinctsreporting": "bigint",
-    "precinctstotal": "bigint",
-    "precinctsreportingpct": "double",
-    "lastupdated": "string",
-}
-WIRE_COLUMNS = {"level": "unit_level", "first": "first_name", "last": "last_name"}
+WIRE_COLUMNS = (
+    *("raceid", "candidateid", "officename", "seatname", "statepostal", "unit_level", "fipscode"),
+    *("first_name", "last_name", "party", "incumbent", "uncontested", "votecount", "votepct", "electwon", "winner"),
+    *("precinctsreporting", "precinctstotal", "precinctsreportingpct", "lastupdated"),
+)
 
 COUNTY_SCHEMA = text_schema(["county_name", "fips", "county_id_sos"])
 
@@ -65,28 +46,11 @@ def read_wire_files(
     gives no records and is quarantined. `files_dir` reads a folder of such files instead of the archive.
     """
     folder = output_folder(spark, out_dir, "read_wire_files")
-    downloads = _downloads(spark, data_dir, files_dir, "wire").withColumn("text", utf8_text())
-    records = F.from_json("text", f"array<struct<{text_schema(WIRE_KEYS)}>>")
-    parsed = downloads.withColumn("records", F.when(is_json_array(F.col("text")), records))
-    is_sound = F.coalesce(F.forall("records", lambda record: record.isNotNull()), F.lit(False))
-    parsed = pin(
-        parsed.select(
-            "file_id",
-            "file_name",
-            "records",
-            is_sound.alias("is_sound"),
-            F.when(~is_sound, F.col("payload")).alias("payload"),
-        )
-    )
-    save_table(parsed.where("NOT is_sound").select("file_id", "file_name", "payload"), f"{folder}/quarantine")
-
-    exploded = parsed.where("is_sound").select("file_id", F.posexplode("records").alias("index", "record"))
-    cells = [
-        typed_value(F.col("record")[key], type_name).alias(WIRE_COLUMNS.get(key, key))
-        for key, type_name in WIRE_KEYS.items()
-    ]
-    record_no = (F.col("index").cast("bigint") + 1).alias("record_no")
-    return save_table(exploded.select("file_id", record_no, *cells), f"{folder}/records")
+    parsed = wire_files.with_records(_downloads(spark, data_dir, files_dir, "wire"), WIRE_COLUMNS)
+    is_broken = F.col("records").isNull()
+    parsed = pin(parsed.withColumn("payload", F.when(is_broken, F.col("payload"))))
+    save_table(parsed.where(is_broken).select("file_id", "file_name", "payload"), f"{folder}/quarantine")
+    return save_table(wire_files.typed_records(parsed, WIRE_COLUMNS, "file_id"), f"{folder}/records")
 
 
 def read_county_files(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

@@ -9,10 +9,12 @@ from tallydesk.election import DEM_NOMINEE, GOP_NOMINEE, NOMINEES
 from tallydesk.operators.materialize import pin
 from tallydesk.operators.verdicts import EVEN, NO_VOTES
 from tallydesk.plans.poll_run import PollRun
+from tallydesk.session import output_folder
 from tallydesk.sinks.documents import JSON, write_documents
+from tallydesk.sinks.tables import save_json
 from tallydesk.sources import topology
 from tallydesk.sources.downloads import newest_per_file, read_downloads
-from tallydesk.sources.wire_feed import nominee_votes, presidential
+from tallydesk.sources.wire_feed import nominee_votes, presidential, read_current_entries
 
 COLLECTION = "GeometryCollection"
 
@@ -53,15 +55,13 @@ def pack_map_collections(
     return collections
 
 
-def rebuild_map_documents(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_time: datetime | None = None
-) -> DataFrame:
+def rebuild_map_documents(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Put each county's presidential leader into the newest sound download of every base map.
 
-    Only the counties that have results are kept. The frame and the shared arcs stay as they were, so the
-    written documents are TopoJSON again.
+    Only the counties that have results are kept. The frame and the shared arcs stay as they were, so each
+    line of the `documents` table is TopoJSON again, with its `file_name` added.
     """
-    run = PollRun.start(spark, data_dir, "rebuild_map_documents", out_dir, run_time)
+    folder = output_folder(spark, out_dir, "rebuild_map_documents")
     sound = read_downloads(spark, data_dir, "topology").where(topology.is_document())
     documents = pin(newest_per_file(sound))
 
@@ -69,13 +69,13 @@ def rebuild_map_documents(
     led_shapes = (
         topology.shapes(documents)
         .where(F.col("layer") == "counties")
-        .join(_county_leaders(run.entries), "area_id")
+        .join(_county_leaders(read_current_entries(spark, data_dir)), "area_id")
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_list(shape)).alias("shapes"))
     )
     rebuilt = topology.frames(documents).join(led_shapes, "file_id", "left")
     rebuilt = pin(rebuilt.withColumn("shapes", F.coalesce("shapes", F.array())))
-    _write_topologies(rebuilt, run)
+    save_json(_as_topologies(rebuilt), f"{folder}/documents")
     geometries = F.transform("shapes", lambda each: each.dropFields("shape_no", "geom_type", "arcs"))
     return rebuilt.select(
         "file_name", "file_id", "bbox", F.col("arcs").alias("shared_arcs"), geometries.alias("geometries")
@@ -93,7 +93,7 @@ def _county_leaders(entries: DataFrame) -> DataFrame:
     )
 
 
-def _write_topologies(rebuilt: DataFrame, run: PollRun) -> None:
+def _as_topologies(rebuilt: DataFrame) -> DataFrame:
     geometries = F.transform(
         "shapes",
         lambda shape: F.struct(
@@ -104,17 +104,6 @@ def _write_topologies(rebuilt: DataFrame, run: PollRun) -> None:
         ),
     )
     counties = F.struct(F.lit(COLLECTION).alias("type"), geometries.alias("geometries"))
-    write_documents(
-        rebuilt,
-        run.folder,
-        JSON,
-        name=run.document("map", F.col("file_name")),
-        position=F.lit(1),
-        columns=[
-            "type",
-            "bbox",
-            F.try_parse_json("transform").alias("transform"),
-            F.struct(counties.alias("counties")).alias("objects"),
-            "arcs",
-        ],
-    )
+    objects = F.struct(counties.alias("counties")).alias("objects")
+    transform = F.try_parse_json("transform").alias("transform")
+    return rebuilt.select("file_name", "type", "bbox", transform, objects, "arcs")

@@ -19,7 +19,7 @@ def contiguous_leader_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     Tied counties and those without results belong to no region and connect none. A region is named after
     its smallest area id; `region_lead` is its leader's advantage in votes.
     """
-    votes = _county_votes(wire_feed.read_current_entries(spark, data_dir))
+    votes = _county_votes(wire_feed.read_current_entries(spark, data_dir).where(wire_feed.presidential("county")))
     lead = F.col("dem_votes") - F.col("gop_votes")
     led = pin(
         votes.where(lead != 0)
@@ -45,7 +45,7 @@ def neighbor_share_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     have one. `fill_round` is the ring, 0 for a county's own count. Counties out of reach keep null.
     """
     records = wire_feed.read_records(spark, data_dir)
-    votes = _county_votes(wire_feed.entries(records))
+    votes = _county_votes(wire_feed.entries_where(records, wire_feed.presidential("county")))
     both = F.col("dem_votes") + F.col("gop_votes")
     counted = votes.where(both > 0).select(*_CELL, (F.col("dem_votes") / both).alias("value"))
     poll_times = records.select("fetched_at").distinct().agg(F.collect_list("fetched_at")).scalar()
@@ -68,5 +68,4 @@ def _borders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _county_votes(entries: DataFrame) -> DataFrame:
-    in_counties = entries.where(wire_feed.presidential("county")).withColumnRenamed("fipscode", "area_id")
-    return in_counties.groupBy(*_CELL).agg(*wire_feed.nominee_votes())
+    return entries.withColumnRenamed("fipscode", "area_id").groupBy(*_CELL).agg(*wire_feed.nominee_votes())

@@ -56,8 +56,7 @@ def _unfinished_counts(records: DataFrame) -> DataFrame:
     progress = F.coalesce("precinctsreportingpct", F.try_divide("precinctsreporting", "precinctstotal"))
     is_final = F.col("fetched_at") == time_literal(newest_fetch(records))
     return (
-        wire_feed.entries(records)
-        .where(wire_feed.presidential("county"))
+        wire_feed.entries_where(records, wire_feed.presidential("county"))
         .groupBy(*CONTEST, "fetched_at")
         .agg(*wire_feed.nominee_votes(), F.max(progress).alias("progress"))
         .where((dem > 0) & (gop > 0))

@@ -50,7 +50,7 @@ def _early_leads(lines: DataFrame) -> DataFrame:
         state_feed.entry_figures(lines),
         [*RACE, "fetched_at"],
         state_feed.rank_order(),
-        ["cand_order", "votes", "precinctsreporting", "precinctstotal"],
+        ["cand_order", "votes", "votes_office", "precinctsreporting", "precinctstotal"],
     )
     has_leader = F.col("second").isNotNull() & (gap("votes") > 0)
     is_current = F.col("fetched_at") == F.col("newest_at")
@@ -63,17 +63,23 @@ def _early_leads(lines: DataFrame) -> DataFrame:
             *(*RACE, "fetched_at", "first.cand_order"),
             F.substring("statepostal", 1, 1).isin(*TEST_INITIALS).alias("is_test"),
             or_false(F.col("ending") == lead).alias("lead_held"),
-            gap("votes").alias("vote_gap"),
-            (F.col("first.votes") + F.col("second.votes")).alias("top_two_votes"),
+            F.col("first.votes").alias("leader_votes"),
+            F.col("second.votes").alias("runner_up_votes"),
+            F.coalesce("first.votes_office", "second.votes_office").alias("stated_total"),
             F.try_divide("first.precinctsreporting", "first.precinctstotal").alias("progress"),
         )
     )
 
 
 def _features() -> Column:
-    margin = F.col("vote_gap") / F.col("top_two_votes")
+    """The lead, what is left to count, and signs that the download has lost the real leader's line."""
+    leader, runner_up = F.col("leader_votes"), F.col("runner_up_votes")
+    total = F.greatest("stated_total", leader + runner_up)
+    margin = F.sqrt((leader - runner_up) / total)
     outstanding = 1 - F.least(F.coalesce("progress", F.lit(0.5)), F.lit(1.0))
-    return array_to_vector(F.array(F.sqrt(margin), F.log("vote_gap"), outstanding, outstanding * F.sqrt(margin)))
+    rest_is_larger = total - leader - runner_up > leader
+    doubts = [leader / total, rest_is_larger.cast("double"), F.isnull("cand_order").cast("double")]
+    return array_to_vector(F.array(margin, F.log(leader - runner_up), outstanding, outstanding * margin, *doubts))
 
 
 def _report(held_out: DataFrame, path: str) -> None:

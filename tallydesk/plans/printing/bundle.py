@@ -2,14 +2,13 @@
 
 from dataclasses import replace
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallydesk.election import CHAMBERS, PRESIDENT
-from tallydesk.operators.materialize import no_rows, pin
+from tallydesk.operators.materialize import constant_rows, pin
 from tallydesk.plans.maps import choropleths
 from tallydesk.plans.poll_run import PollRun
 from tallydesk.plans.printing import sheets, topline
@@ -38,16 +37,11 @@ def print_bundle_export(
     """
     run = PollRun.start(spark, data_dir, "print_bundle_export", out_dir, run_time)
     run = replace(run, entries=pin(run.entries.where(F.col("officename").isin(PRESIDENT, *CHAMBERS))))
-    if run.entries.isEmpty():
-        return no_rows(spark, StructType.fromDDL(MANIFEST_SCHEMA))
-    listed = run_side_by_side(spark, [partial(_write_product, run, product) for product in PRODUCTS])
-    return reduce(DataFrame.unionByName, listed)
+    steps = [partial(_write_product, run, product) for product in PRODUCTS]
+    return constant_rows(spark, [] if run.entries.isEmpty() else run_side_by_side(spark, steps), MANIFEST_SCHEMA)
 
 
-def _write_product(run: PollRun, product: str) -> DataFrame:
+def _write_product(run: PollRun, product: str) -> tuple[str, str, str, int, str]:
     write, file_format = PRODUCTS[product]
     folder = f"{run.folder}/{run.label}/{product}"
-    n_rows = write(replace(run, folder=folder)).count()
-    cells = zip(StructType.fromDDL(MANIFEST_SCHEMA), (product, run.label, file_format.extension, n_rows, folder))
-    one_row = run.entries.sparkSession.range(1, numPartitions=1)
-    return one_row.select(*[F.lit(value).cast(field.dataType).alias(field.name) for field, value in cells])
+    return product, run.label, file_format.extension, write(replace(run, folder=folder)).count(), folder

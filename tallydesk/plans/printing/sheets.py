@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydesk.election import NOMINEES, PRESIDENT, US_SENATE, WIRE_DEM, WIRE_GOP
@@ -88,11 +88,10 @@ def _side_by_side(entries: DataFrame, area: Sequence[str], told_by: str, sides:
     If an area's entries disagree on the fraction, the area has a row for each, and the totals count both.
     """
     figures = F.struct("record_no", "votecount", "votepct", "electwon")
-    pivoted = entries.groupBy(*area).agg(
+    per_fraction = entries.groupBy(*area, F.col("precinctsreportingpct").alias("fraction")).agg(
         *[F.max(F.when(F.col(told_by) == value, figures)).alias(side) for side, value in zip(SIDES, sides)]
     )
-    fractions = entries.select(*area, F.col("precinctsreportingpct").alias("fraction")).distinct()
-    return fractions.join(pivoted, list(area))
+    return per_fraction.withColumns({side: F.max(side).over(Window.partitionBy(*area)) for side in SIDES})
 
 
 def _vote_cells() -> list[Column]:

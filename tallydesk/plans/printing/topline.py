@@ -9,8 +9,8 @@ from tallydesk.election import CHAMBERS, NATION, NOMINEES, PRESIDENT, SENATE_HOL
 from tallydesk.functions.codes import recode
 from tallydesk.functions.formats import tenths_percent, text, thousands
 from tallydesk.functions.times import newsroom_time
+from tallydesk.operators.materialize import constant_rows
 from tallydesk.operators.ordering import OrderedGroups
-from tallydesk.operators.ranking import last_per_key
 from tallydesk.plans.poll_run import PollRun
 from tallydesk.sinks.documents import TEXT, write_documents
 from tallydesk.sources.wire_feed import at_level, chamber_area, presidential
@@ -32,12 +32,7 @@ def topline_report(
 
 def write_topline(run: PollRun) -> DataFrame:
     office_no = recode(F.col("officename"), {name: number for number, name in enumerate((PRESIDENT, *CHAMBERS))})
-    figures = (
-        _president(run.entries)
-        .unionByName(_chambers(run.entries), allowMissingColumns=True)
-        .withColumns({"updated": newsroom_time(F.col("updated_at")), "office_no": office_no})
-        .withColumn("is_state", F.col("area") != NATION)
-    )
+    figures = _figures(run.entries).withColumns({"office_no": office_no, "is_state": F.col("area") != NATION})
     section = F.struct(*_SECTION)
     in_order = OrderedGroups.by_range(figures, [], ["is_state", "area", "office_no", "caption"])
     paragraphs = in_order.with_row_number("position").with_previous("previous_section", section).rows
@@ -49,57 +44,53 @@ def write_topline(run: PollRun) -> DataFrame:
         position="position",
         columns=[_paragraph(opens_section=~section.eqNullSafe(F.col("previous_section"))).alias("text")],
     )
-    return in_order.rows.select(*_SECTION, "caption", "figure", "popular_votes", "popular_pct", "updated")
-
-
-def _president(entries: DataFrame) -> DataFrame:
-    nominees = entries.where(presidential("national") & F.col("last_name").isin(*NOMINEES))
-    return last_per_key(nominees, ["last_name"], "record_no").select(
-        "officename",
-        F.lit(NATION).alias("area"),
-        F.col("last_name").alias("caption"),
-        F.col("electwon").alias("figure"),
-        thousands("votes").alias("popular_votes"),
-        tenths_percent(F.col("votepct")).alias("popular_pct"),
-        F.min_by("updated_at", "record_no").over(Window.partitionBy("officename")).alias("updated_at"),
-    )
-
-
-def _chambers(entries: DataFrame) -> DataFrame:
-    is_counted = F.col("winner") & F.col("lastupdated").isNotNull() & F.col("party").isNotNull()
-    is_listed = (F.col("officename") != US_SENATE) | F.col("party").isin(*SENATE_HOLDOVERS)
-    seats = entries.where(at_level("state") & F.col("officename").isin(*CHAMBERS)).select(
-        "officename",
-        chamber_area().alias("area"),
-        F.when(is_counted & is_listed, F.col("party")).alias("party"),
+    return in_order.rows.drop("office_no", "is_state")
+
+
+def _figures(entries: DataFrame) -> DataFrame:
+    """One row per section and caption: a presidential candidate, or a party with called seats."""
+    office, party = F.col("officename"), F.col("party")
+    is_president = office == PRESIDENT
+    is_nominee = presidential("national") & F.col("last_name").isin(*NOMINEES)
+    is_listed = (office != US_SENATE) | party.isin(*SENATE_HOLDOVERS)
+    adds_a_seat = F.col("winner") & F.col("lastupdated").isNotNull() & is_listed
+    counted = entries.where(is_nominee | (at_level("state") & office.isin(*CHAMBERS))).select(
+        office,
+        F.when(is_president, NATION).otherwise(chamber_area()).alias("area"),
+        F.when(is_president, F.col("last_name")).when(adds_a_seat, party).alias("caption"),
         F.lit(1).alias("n_seats"),
         "updated_at",
+        F.when(is_president, F.struct("record_no", "updated_at", "electwon", "votes", "votepct")).alias("nominee"),
     )
-    holdovers = entries.sparkSession.range(1, numPartitions=1).select(
-        F.lit(US_SENATE).alias("officename"),
-        F.lit(NATION).alias("area"),
-        F.explode(F.map_from_arrays(F.lit(list(SENATE_HOLDOVERS)), F.lit(list(SENATE_HOLDOVERS.values())))).alias(
-            "party", "n_seats"
-        ),
+    captions = (
+        counted.unionByName(_holdovers(entries.sparkSession), allowMissingColumns=True)
+        .groupBy(*_SECTION, "caption")
+        .agg(F.sum("n_seats").alias("n_seats"), *[F.max(name).alias(name) for name in ("updated_at", "nominee")])
     )
-    # Entries that add no seat gather under a null party; that row is kept only if its chamber has no other.
-    chamber = Window.partitionBy(*_SECTION)
-    has_party = F.col("party").isNotNull()
+
+    # Entries that add no seat gather under a null caption; that row is kept only if its chamber has no other.
+    section, has_caption = Window.partitionBy(*_SECTION), F.col("caption").isNotNull()
+    updated_at = F.when(is_president, F.min("nominee").over(section).updated_at)
     return (
-        seats.unionByName(holdovers, allowMissingColumns=True)
-        .groupBy(*_SECTION, "party")
-        .agg(F.sum("n_seats").alias("n_seats"), F.max("updated_at").alias("updated_at"))
-        .withColumns({"updated_at": F.max("updated_at").over(chamber), "n_parties": F.count("party").over(chamber)})
-        .where(has_party | (F.col("n_parties") == 0))
+        captions.withColumn("updated_at", updated_at.otherwise(F.max("updated_at").over(section)))
+        .withColumn("n_captions", F.count("caption").over(section))
+        .where(has_caption | (F.col("n_captions") == 0))
         .select(
             *_SECTION,
-            F.coalesce("party", F.lit(NOTHING_CALLED)).alias("caption"),
-            F.when(has_party, F.col("n_seats")).alias("figure"),
-            "updated_at",
+            F.coalesce("caption", F.lit(NOTHING_CALLED)).alias("caption"),
+            F.when(is_president, F.col("nominee.electwon")).when(has_caption, F.col("n_seats")).alias("figure"),
+            thousands("nominee.votes").alias("popular_votes"),
+            tenths_percent(F.col("nominee.votepct")).alias("popular_pct"),
+            newsroom_time(F.col("updated_at")).alias("updated"),
         )
     )
 
 
+def _holdovers(spark: SparkSession) -> DataFrame:
+    rows = [(US_SENATE, NATION, party, n_seats) for party, n_seats in SENATE_HOLDOVERS.items()]
+    return constant_rows(spark, rows, "officename string, area string, caption string, n_seats int")
+
+
 def _paragraph(opens_section: Column) -> Column:
     def shown(name: str) -> Column:
         return F.coalesce(F.col(name).cast("string"), F.lit("unknown"))

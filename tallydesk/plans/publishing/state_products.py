@@ -18,10 +18,14 @@ from tallydesk.plans.publishing.publisher import Draft, publish
 from tallydesk.sinks.documents import CSV, JSON, FileFormat
 from tallydesk.sources.overrides import newest_overrides, read_overrides
 from tallydesk.sources.state_feed import COUNTY, PRECINCT, full_downloads, read_lines, with_numbers
-from tallydesk.sources.tables import read_table
+from tallydesk.sources.tables import RESULT_FIELDS, read_table
 
 POLL = ["statepostal", "fetched_at"]
 
+_JOINED_FIELDS = tuple(name for name in RESULT_FIELDS if name not in ("precinct_id", "cand_order"))
+JOINED_COLUMNS = ("officename", "line_no", "lookup_line", *_JOINED_FIELDS, "location_name", "precinctsreportingpct")
+JOINED_ORDER = ("feed_no", "line_no", "lookup_line")
+
 _VOTES = ("votecount_text",)
 _VOTES_AND_PRECINCTS = ("votecount_text", "reporting_text")
 _RESULT = ("full_name", "party", "votecount", "votepct")
@@ -87,24 +91,26 @@ def precinct_president_flat_publish(
     return publish(president_flat_draft(read_lines(spark, data_dir), precincts, counties), out_dir).rows
 
 
-def joined_draft(lines: DataFrame, cities: DataFrame, schools: DataFrame) -> Draft:
-    copied = ("county_id_sos", "office_id", "seatname", "district", "full_name", "suffix", "incumbent", "party")
-    figures = (*_PRECINCT_COUNTS, "votecount", "votepct", "votes_office")
+def joined_rows(lines: DataFrame, cities: DataFrame, schools: DataFrame) -> DataFrame:
+    """The court and local lines but for write-ins, once for each lookup row of their city or school district."""
     places = _places(cities, "local", "fips_code").unionByName(_places(schools, "school", "school_dist_num"))
     is_placed = F.col("lookup_line").isNotNull()
-    rows = (
-        _local_rows(lines.where(~F.col("full_name").eqNullSafe(WRITE_IN)), [*copied, *figures])
+    return (
+        _local_rows(lines.where(~F.col("full_name").eqNullSafe(WRITE_IN)), _JOINED_FIELDS)
         .join(places, ["statepostal", "feed", "district"], "left")
         .withColumn("county_id_sos", F.when(is_placed, F.col("place_county")).otherwise(F.col("county_id_sos")))
     )
+
+
+def joined_draft(lines: DataFrame, cities: DataFrame, schools: DataFrame) -> Draft:
     return _draft(
         "local_results_joined_publish",
         CSV,
         _polls(lines, required_feeds=list(LOCAL_FEEDS)),
-        rows,
-        ["officename", "line_no", "lookup_line", *copied, *figures, "location_name", "precinctsreportingpct"],
-        order=["feed_no", "line_no", "lookup_line"],
-        opening=F.col("feed_no") == 0,
+        joined_rows(lines, cities, schools),
+        JOINED_COLUMNS,
+        order=JOINED_ORDER,
+        opening=F.col("officename") == LOCAL_FEEDS["high_court"],
     )
 
 

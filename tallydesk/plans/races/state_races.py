@@ -26,8 +26,7 @@ def race_bundles(
 
     Races are numbered in the order of their file. Entries without a name are left out.
     """
-    lines = state_feed.read_lines(spark, data_dir)
-    entries = state_feed.entries(state_feed.current_lines(lines))
+    entries = read_current_entries(spark, data_dir)
     named = F.filter("ballot", lambda entry: entry.full_name != "")
     races = (
         state_feed.races(entries, ["full_name", "party", "votecount", "votepct"])
@@ -37,7 +36,7 @@ def race_bundles(
     )
     numbered = OrderedGroups.by_range(races, FEED, ["first_line"]).with_row_number("race_no").rows
     bundles = numbered.select(*RACE, "race_no", "seatname", "precinctsreporting", "precinctstotal", "candidates")
-    document = document_name("races", *map(F.col, FEED), run_label(run_time or default_run_time(lines)))
+    document = document_name("races", *map(F.col, FEED), run_label(run_time or default_run_time(numbered)))
     folder = output_folder(spark, out_dir, "race_bundles")
     write_documents(bundles, folder, JSON, name=document, position="race_no", columns=bundles.columns)
     return bundles

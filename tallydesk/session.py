@@ -73,10 +73,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def output_root(spark: SparkSession, out_dir: str | None) -> str:
+    """`out_dir`, or without one a new folder in the shared folder."""
+    return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/runs/{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    """Where `job` writes: its subfolder of `out_dir`, or else of a new folder in the shared folder."""
-    root = out_dir or f"{shared_folder(spark)}/runs/{uuid.uuid4().hex}"
-    return f"{root.rstrip('/')}/{job}"
+    return f"{output_root(spark, out_dir)}/{job}"
 
 
 def run_side_by_side(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:

@@ -2,11 +2,11 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,6 +59,12 @@ class StoredTable:
             merged = self._newest_per_key(self._load(earlier).unionByName(changes))
             _write_batch(merged, self._folder, batch, "snapshot")
 
+    def merge(self, rows: DataFrame, batch: int, **combine: Callable[[str], Column]) -> None:
+        """Fold the rows into those stored under their keys, with an aggregate for each other column."""
+        both = rows.withColumn("_is_new", F.lit(True)).unionByName(self.read(before=batch), allowMissingColumns=True)
+        combined = [aggregate(name).alias(name) for name, aggregate in combine.items()]
+        self.upsert(both.groupBy(*self._key).agg(*combined, F.max("_is_new").alias("_is_new")).where("_is_new"), batch)
+
     def replace(self, rows: DataFrame) -> None:
         """Store the rows as the table's whole content."""
         batch = self.next_batch()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.operators.ranking import last_per_key
 from tallydesk.sources.state_feed import SHORT_DOWNLOAD, with_numbers
-from tallydesk.sources.tables import LOOKUP_FIELDS, RESULT_FIELDS, read_table
+from tallydesk.sources.tables import LOOKUP_FIELDS, RESULT_FIELDS, file_stream, read_table
 
 RESULT_FILE_FIELDS = ("statepostal", *RESULT_FIELDS)
 
@@ -18,8 +18,18 @@ def read_downloads(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame
 
 
 def read_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """The files under a folder as downloads of one kind. A file's id follows from its path and time."""
-    files = spark.read.option("recursiveFileLookup", True).format("binaryFile").load(folder)
+    """The files under a folder as downloads of one kind."""
+    return _as_downloads(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), kind)
+
+
+def stream_folder(spark: SparkSession, folder: str, kind: str, files_per_batch: int | None = None) -> DataFrame:
+    """`read_folder` as a stream of the files that land."""
+    reader = file_stream(spark, "path string, modificationTime timestamp, length long, content binary", files_per_batch)
+    return _as_downloads(reader.load(folder, "binaryFile", recursiveFileLookup=True), kind)
+
+
+def _as_downloads(files: DataFrame, kind: str) -> DataFrame:
+    """A file counts as fetched when it was last modified; its id follows from that time and its path."""
     since_epoch = F.unix_micros("modificationTime")
     return files.select(
         F.xxhash64("path", since_epoch).alias("file_id"),
@@ -72,15 +82,17 @@ def text_lines(downloads: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def result_lines(downloads: DataFrame) -> DataFrame:
-    """The typed lines of result files. One with the wrong number of fields is kept whole in `bad_line`."""
-    lines = text_lines(downloads.select("file_id", "file_name", "payload"), latin1_text())
-    fields = F.col("fields")
-    is_good = F.size(fields) == len(RESULT_FILE_FIELDS)
-    cells = [
-        F.when(is_good & (F.get(fields, index) != ""), F.get(fields, index)).alias(name)
+def result_fields(downloads: DataFrame) -> DataFrame:
+    """The lines of result files, split into text fields. One with the wrong number is kept whole in `bad_line`."""
+    lines = text_lines(downloads, latin1_text()).withColumn("fields", fields_of(F.col("line")))
+    is_good = F.size("fields") == len(RESULT_FILE_FIELDS)
+    cells = {
+        name: F.when(is_good, F.nullif(F.get("fields", index), F.lit("")))
         for index, name in enumerate(RESULT_FILE_FIELDS)
-    ]
-    split = lines.withColumn("fields", fields_of(F.col("line")))
-    bad_line = F.when(~is_good, F.col("line")).alias("bad_line")
-    return with_numbers(split.select("file_id", "file_name", "line_no", *cells, bad_line))
+    }
+    return lines.withColumns({**cells, "bad_line": F.when(~is_good, F.col("line"))}).drop("line", "fields")
+
+
+def result_lines(downloads: DataFrame) -> DataFrame:
+    """`result_fields` with the numbers read."""
+    return with_numbers(result_fields(downloads.select("file_id", "file_name", "payload")))

@@ -93,11 +93,11 @@ def races(download_entries: DataFrame, fields: Iterable[str]) -> DataFrame:
     The seat name and the precinct counts are those of the first-ranked entry.
     """
     of_race = ("seatname", "precinctsreporting", "precinctstotal")
-    nested = download_entries.groupBy(*RACE).agg(
+    nested = download_entries.groupBy(*RACE, "fetched_at").agg(
         F.min_by(F.struct(*of_race), rank_key()).alias("leader"),
         F.sort_array(F.collect_list(F.struct(rank_key().alias("rank"), "line_no", *fields))).alias("ballot"),
     )
-    return nested.select(*RACE, "leader.*", "ballot")
+    return nested.select(*RACE, "fetched_at", "leader.*", "ballot")
 
 
 def downloads(lines: DataFrame) -> DataFrame:

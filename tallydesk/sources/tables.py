@@ -8,9 +8,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tallydesk.functions.times import time_literal
 from tallydesk.operators.materialize import broadcast_if_small, pin
+from tallydesk.sinks.files import open_folder
 
 # The fields of a state's result file after the first one, which is the state.
 RESULT_FIELDS = (
@@ -102,19 +105,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark skips a file whose modification time is a week behind the newest one's.
-    reader = reader.option("maxFileAge", "36500d")
-    # A file stream insists on a folder unless it is given a pattern; this one matches a file as well.
+    # The schema is taken from a batch read so that a wrong path fails instead of waiting forever.
+    reader = file_stream(spark, read_table(spark, data_dir, name).schema, files_per_batch)
+    if open_folder(spark, data_dir).holds(f"{name}.parquet/_spark_metadata"):
+        return reader.parquet(f"{data_dir}/{name}.parquet")
+    # Unless another stream writes the table, it may be a single file, which only a pattern can name.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark skips a file whose modification time is a week behind the newest one's.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def newest_fetch(rows: DataFrame) -> datetime | None:
     """The latest `fetched_at`, or None if there are no rows."""
     return rows.agg(F.max("fetched_at")).first()[0]

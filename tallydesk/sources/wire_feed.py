@@ -32,6 +32,18 @@ def entries(records: DataFrame) -> DataFrame:
     return last_per_key(records, [*CANDIDATE, *POLL], "record_no").withColumns({**flags, **fractions, **added})
 
 
+def entries_where(records: DataFrame, condition: Column) -> DataFrame:
+    """The entries that meet the condition, for conditions that few races or units meet.
+
+    The condition can't be applied to the records, since a later record that fails it still replaces an
+    earlier one. But repeats share their contest, so the scan can be held to the range of contests that meet it.
+    """
+    ranges = [F.struct(F.min(name), F.max(name)) for name in CONTEST]
+    for name, (lowest, highest) in zip(CONTEST, records.where(condition).agg(*ranges).first()):
+        records = records.where(F.col(name).between(F.lit(lowest), F.lit(highest)))
+    return entries(records).where(condition)
+
+
 def poll_entries(records: DataFrame, fetched_at: datetime | None) -> DataFrame:
     """The entries of one poll. Its time goes to the scan as a filter, so other polls' files are skipped."""
     return entries(records.where(F.col("fetched_at") == time_literal(fetched_at)))

@@ -7,6 +7,7 @@ No job sets a watermark. Returns are corrected hours later and rows land out of
 dropped; state is therefore kept per key for the length of the election, which RocksDB holds on disk.
 """
 
+from tallydesk.streaming.archiving import archive_result_files, archive_wire_files
 from tallydesk.streaming.comparison import stream_source_comparison
 from tallydesk.streaming.live import live_results_loop, live_state_summary_loop
 from tallydesk.streaming.states import stream_county_totals, stream_file_ingest
@@ -18,6 +19,8 @@ from tallydesk.streaming.wire import (
 )
 
 __all__ = [
+    "archive_result_files",
+    "archive_wire_files",
     "live_results_loop",
     "live_state_summary_loop",
     "stream_county_totals",

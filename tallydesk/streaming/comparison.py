@@ -10,6 +10,7 @@ from tallydesk.functions.numbers import readable_count
 from tallydesk.functions.times import period_number, seconds_between
 from tallydesk.session import output_folder
 from tallydesk.sinks.tables import StoredTable
+from tallydesk.streaming.repeats import distinct_for_join
 from tallydesk.streaming.runner import CATCH_UP, Pace, run_stateful
 
 PAIRING_MINUTES = 30
@@ -26,32 +27,27 @@ def stream_source_comparison(
     its time and not its candidate's whole night. `vote_gap` is the state's count minus the wire's.
     """
     folder = output_folder(spark, out_dir, "stream_source_comparison")
-    period = period_number(F.col("state_at"), PAIRING_MINUTES)
-    from_states = (
-        pace.read(spark, data_dir, "state_results")
-        .where(F.col("feed").isin("state_senate", "state_house"))
-        .select(
-            *("statepostal", "feed", F.col("fetched_at").alias("state_at"), "line_no", "district", "party"),
-            recode(F.col("feed"), DISTRICT_FEEDS).alias("officename"),
-            text("District ", F.col("district")).alias("seatname"),
-            wire_party(F.col("party")).alias("wire_party"),
-            readable_count(F.col("votecount")).alias("state_votes"),
-        )
-        .dropna()
-        .dropDuplicates(["statepostal", "feed", "state_at", "line_no"])
-        .withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
+    lines = pace.read(spark, data_dir, "state_results").where(F.col("feed").isin("state_senate", "state_house"))
+    records = pace.read(spark, data_dir, "wire_results").where(
+        (F.col("election") == GENERAL)
+        & F.col("officename").isin(STATE_SENATE, STATE_HOUSE)
+        & F.col("party").isin(WIRE_DEM, WIRE_GOP)
     )
-    from_wire = (
-        pace.read(spark, data_dir, "wire_results")
-        .where((F.col("election") == GENERAL) & F.col("officename").isin(STATE_SENATE, STATE_HOUSE))
-        .where(F.col("party").isin(WIRE_DEM, WIRE_GOP))
-        .select(
-            *("statepostal", "officename", "seatname", F.col("party").alias("wire_party")),
-            *(F.col("fetched_at").alias("wire_at"), "record_no", "votecount"),
-            period_number(F.col("fetched_at"), PAIRING_MINUTES).alias("period"),
-        )
-        .dropna()
-        .dropDuplicates(["wire_at", "record_no"])
+    of_line = [
+        *("statepostal", "feed", F.col("fetched_at").alias("state_at"), "line_no", "district", "party"),
+        recode(F.col("feed"), DISTRICT_FEEDS).alias("officename"),
+        text("District ", F.col("district")).alias("seatname"),
+        wire_party(F.col("party")).alias("wire_party"),
+        readable_count(F.col("votecount")).alias("state_votes"),
+    ]
+    of_record = [
+        *("statepostal", "officename", "seatname", F.col("party").alias("wire_party")),
+        *(F.col("fetched_at").alias("wire_at"), "record_no", "votecount"),
+    ]
+    period = period_number(F.col("state_at"), PAIRING_MINUTES)
+    from_states = distinct_for_join(lines, of_line).withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
+    from_wire = distinct_for_join(records, of_record).withColumn(
+        "period", period_number(F.col("wire_at"), PAIRING_MINUTES)
     )
     paired = (
         from_states.join(from_wire, _MATCH)

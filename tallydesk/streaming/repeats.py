@@ -1,0 +1,37 @@
+"""Dropping repeats from a stream.
+
+A stream's `dropDuplicates` sends every copy of a row to one task, however many there are. These don't.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SALTS = 4096
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. For streams in update mode.
+
+    This is an aggregation, so copies are combined before the shuffle. Within a stream the current time is
+    that of the batch, which makes a row new if all its sightings have the same one.
+    """
+    batch_time = F.col("_batch_time")
+    return (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
+def distinct_for_join(landed: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    """The distinct `columns` of a file stream's rows where none is null, for use where no aggregation may be.
+
+    Copies are first spread over tasks by their place in the file, so only a bounded number of them meet.
+    """
+    salt = F.col("_metadata.row_index") % _SALTS
+    salted = landed.select(*columns, salt.alias("_salt")).dropna()
+    return salted.dropDuplicates().drop("_salt").dropDuplicates()

@@ -48,14 +48,8 @@ def stream_county_totals(
             *_IN_COUNTY,
             (F.col("votes") - or_zero("former")).alias("votes"),
             F.col("former").isNull().cast("bigint").alias("n_precincts"),
-            F.lit(True).alias("is_change"),
         )
-        moved = (
-            differences.unionByName(totals.read(before=batch), allowMissingColumns=True)
-            .groupBy(*_IN_COUNTY)
-            .agg(*[F.sum(name).alias(name) for name in ("votes", "n_precincts")], F.max("is_change").alias("has_moved"))
-        )
-        totals.upsert(moved.where("has_moved"), batch)
+        totals.merge(differences, batch, votes=F.sum, n_precincts=F.sum)
         counts.upsert(changed, batch)
 
     run_stateful(in_force, folder, pace, store, "update")

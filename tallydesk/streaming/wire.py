@@ -8,12 +8,16 @@ from tallydesk.functions.times import period_number, seconds_between, update_tim
 from tallydesk.session import output_folder
 from tallydesk.sinks.tables import StoredTable
 from tallydesk.sources.wire_feed import CANDIDATE, CONTEST, at_level
+from tallydesk.streaming.repeats import first_sightings
 from tallydesk.streaming.runner import CATCH_UP, Pace, run_stateful
 
 SESSION_GAP_MINUTES = 60
 
 _CANDIDATE = ["election", *CANDIDATE]
 _UNIT = ["statepostal", "reportingunitid"]
+_WINDOW_SCHEMA = """
+    statepostal string, window_start timestamp_ntz, window_end timestamp_ntz, n_updates bigint,
+    last_update_at timestamp_ntz"""
 _SESSION_SCHEMA = """
     statepostal string, reportingunitid string, first_update_at timestamp_ntz, last_update_at timestamp_ntz,
     n_updates bigint"""
@@ -74,20 +78,21 @@ def stream_update_windows(
 ) -> DataFrame:
     """Count the contests' fresh updates per state and quarter hour of the wire's own clock."""
     folder = output_folder(spark, out_dir, "stream_update_windows")
-    counts = (
-        _distinct_updates(_records(spark, data_dir, pace), ["statepostal", *CONTEST])
-        .groupBy("statepostal", F.window("updated_at", "15 minutes"))
-        .agg(F.count("*").alias("n_updates"), F.max("updated_at").alias("last_update_at"))
-        .select(
+    quarter = ["statepostal", "window_start", "window_end"]
+    windows = StoredTable(spark, f"{folder}/windows", _WINDOW_SCHEMA, quarter)
+
+    def store(updates: DataFrame, batch: int) -> None:
+        added = updates.withColumn("window", F.window("updated_at", "15 minutes")).select(
             "statepostal",
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
-            "n_updates",
-            "last_update_at",
+            F.lit(1).alias("n_updates"),
+            F.col("updated_at").alias("last_update_at"),
         )
-    )
-    windows = StoredTable(spark, f"{folder}/windows", counts.schema, ["statepostal", "window_start"])
-    run_stateful(counts, folder, pace, windows.upsert, "update")
+        windows.merge(added, batch, n_updates=F.sum, last_update_at=F.max)
+
+    updates = _new_updates(_records(spark, data_dir, pace), ["statepostal", *CONTEST])
+    run_stateful(updates, folder, pace, store, "update")
     return windows.read()
 
 
@@ -110,7 +115,7 @@ def stream_reporting_sessions(
         earlier = sessions.read(before=batch).join(updates, _UNIT, "left_semi")
         sessions.upsert(_merge_spans(moments.drop("updated_at").unionByName(earlier)), batch)
 
-    run_stateful(_distinct_updates(records, _UNIT), folder, pace, store)
+    run_stateful(_new_updates(records, _UNIT), folder, pace, store, "update")
     return sessions.read()
 
 
@@ -118,9 +123,8 @@ def _records(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return pace.read(spark, data_dir, "wire_results").withColumn("updated_at", update_time(F.col("lastupdated")))
 
 
-def _distinct_updates(records: DataFrame, of: list[str]) -> DataFrame:
-    """Each update time once, the first time that it is seen."""
-    return records.select(*of, "updated_at").dropna(subset="updated_at").dropDuplicates()
+def _new_updates(records: DataFrame, of: list[str]) -> DataFrame:
+    return first_sightings(records.select(*of, "updated_at").dropna(subset="updated_at"))
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

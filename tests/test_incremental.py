@@ -1,10 +1,13 @@
 """Jobs that keep state end with the same result however their input arrives, and wherever they stop."""
 
+import json
+import os
 import random
+from datetime import UTC
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tallydesk import streaming
 from tallydesk.catalog import jobs
@@ -157,3 +160,31 @@ def test_a_late_row_can_withdraw_a_version_and_bring_the_one_before_back(spark,
 
 def test_loops_refresh_every_twenty_seconds_by_default():
     assert Pace().trigger == {"processingTime": "20 seconds"}
+
+
+def test_raw_files_reach_a_published_version_through_the_archives(spark, tmp_path, out):
+    fetched, tables = tmp_path / "fetched", str(tmp_path / "tables")
+
+    def fetch(name, content, minute):
+        (fetched / name).parent.mkdir(parents=True, exist_ok=True)
+        (fetched / name).write_bytes(content)
+        os.utime(fetched / name, (0, at(minute).replace(tzinfo=UTC).timestamp()))
+
+    for minute, content in enumerate([RESULT_FILE, RESULT_FILE.replace(b"120", b"121")]):
+        fetch(f"results/QV/local-{minute}.txt", content, minute)
+        streaming.archive_result_files(spark, tables, out_dir=tables, files_dir=str(fetched / "results"))
+        log = streaming.live_state_summary_loop(spark, tables, out_dir=str(out))
+    assert values(log.where("statepostal = 'QV'"), "fetched_at", "n_rows", "outcome") == [
+        (at(0), 1, "published"),
+        (at(1), 1, "published"),
+    ]
+
+    about = {"raceid": 0, "officename": "President", "statepostal": "QV", "level": "state"}
+    fetch("wire/poll.json", json.dumps([about, {**about, "candidateid": 1, "last": "Ek"}]).encode(), 3)
+    records = streaming.archive_wire_files(spark, tables, out_dir=tables, files_dir=str(fetched / "wire"))
+    assert values(records, "fetched_at", "record_no", "reportingunitid", "last_name") == [(at(3), 2, "state-QV", "Ek")]
+
+
+def test_a_stream_on_a_missing_table_fails(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        streaming.stream_latest_results(spark, str(tmp_path))

@@ -103,9 +103,10 @@ def test_a_rebuilt_document_keeps_its_frame(spark, two_counties, out):
     sound, newer_but_cut = download(1, "topology", json.dumps(document).encode()), download(2, "topology", b"{", 9)
     two_counties.add("feed_files", [sound, newer_but_cut])
     maps.rebuild_map_documents(spark, two_counties.path, out_dir=str(out))
-    (file,) = (out / "rebuild_map_documents").iterdir()
+    (file,) = out.glob("rebuild_map_documents/documents/*/part-*.json")
     led = {**shape, "properties": {"name": "Bee", "leader": GOP}}
-    assert json_lines(file) == [{**frame, "objects": {"counties": {"type": "GeometryCollection", "geometries": [led]}}}]
+    objects = {"counties": {"type": "GeometryCollection", "geometries": [led]}}
+    assert json_lines(file) == [{"file_name": "QV/file", **frame, "objects": objects}]
 
 
 def test_collections_bundles_and_the_template_are_written_as_json(spark, two_counties, out):
@@ -116,7 +117,7 @@ def test_collections_bundles_and_the_template_are_written_as_json(spark, two_cou
     assert (collection["type"], collection["geometries"][0]["dem_votes"]) == ("GeometryCollection", 1200)
     (bundle,) = json_lines(out / "race_bundles/races_QV_local_20201104-02-00.json")
     assert [candidate["full_name"] for candidate in bundle["candidates"]] == ["Ben", "Ada"]
-    template = json_lines(out / "zeroed_results_template/zeroed_results_20201104-02-00.json")
+    template = json_lines(out / "zeroed_results_template/zeroed_results.json")
     assert [entry["votecount"] for entry in template] == [0] * 5
 
 
