@@ -5,10 +5,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydesk.operators.materialize import pin
+from tallydesk.operators.materialize import pin, splittable
 from tallydesk.session import ROWS_PER_SLICE
 
 
@@ -17,7 +17,7 @@ def links_through(memberships: DataFrame, node: str, shared: Sequence[str]) -> D
 
     Each node is tied to the smallest one only, so a crowded value gives one link per member, not all pairs.
     """
-    hubs = memberships.groupBy(*shared).agg(F.min(node).alias("a"))
+    hubs = splittable(memberships.groupBy(*shared).agg(F.min(node).alias("a")))
     return memberships.join(hubs, list(shared)).select("a", F.col(node).alias("b")).where("a <> b").distinct()
 
 
@@ -50,10 +50,17 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
     return _follow(nodes, node, labels, name)
 
 
+def with_component_totals(nodes: DataFrame, node: str, links: DataFrame, **totals: Column) -> DataFrame:
+    """Add the named aggregates over each node's component, which may well hold most of the graph."""
+    members = pin(with_component(nodes, node, links, "_component"))
+    components = members.groupBy("_component").agg(*[total.alias(name) for name, total in totals.items()])
+    return members.join(splittable(components), "_component").drop("_component")
+
+
 def _follow(rows: DataFrame, node: str, parents: DataFrame, name: str) -> DataFrame:
     """Set `name` to the parent of `node`, or to the node itself if it has none."""
     parents = parents.select(F.col("node").alias(node), F.col("parent").alias("_parent"))
-    return rows.join(parents, node, "left").withColumn(name, F.coalesce("_parent", node)).drop("_parent")
+    return rows.join(splittable(parents), node, "left").withColumn(name, F.coalesce("_parent", node)).drop("_parent")
 
 
 def _local_roots(links: DataFrame, n_slices: int, seed: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Rows that are there already: computed once, proved small enough to broadcast, or constant."""
+"""Putting rows where a plan needs them: pinned, broadcast, spread out, or written into the plan itself."""
 
 from collections.abc import Sequence
 
@@ -28,6 +28,15 @@ def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS.of(rows.sparkSession) else rows
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare a per-key aggregate for being joined, on that key, to rows among which one key may be hot.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and an aggregate
+    that is already partitioned by the key would not. This makes Spark forget that partitioning.
+    """
+    return summary.hint("rebalance")
+
+
 def constant_rows(spark: SparkSession, rows: Sequence[Sequence[str | int]], schema: str) -> DataFrame:
     """A few rows as literals in the plan, which unlike `createDataFrame` starts no Python workers."""
     fields = StructType.fromDDL(schema)

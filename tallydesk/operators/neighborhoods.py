@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.operators.materialize import pin
+from tallydesk.operators.materialize import pin, splittable
 from tallydesk.session import ROWS_PER_SLICE
 
 # On a sound map a border has two sides. Up to this many, its areas are simply listed in pairs.
@@ -37,7 +37,7 @@ class Neighborhoods:
     def of(cls, borders: DataFrame) -> Self:
         """From distinct rows of an `area_id` and an `arc` around it."""
         sizes = borders.groupBy("arc").agg((F.count("*") > MOST_SIDES_PAIRED).alias("is_crowded"))
-        borders = pin(borders.join(sizes, "arc"))
+        borders = pin(borders.join(splittable(sizes), "arc"))
         ordinary, crowded = borders.where("NOT is_crowded"), borders.where("is_crowded")
         pairs = _sharing_an_arc(ordinary, "area_id", "neighbor").where("area_id <> neighbor")
         if crowded.isEmpty():
@@ -62,7 +62,7 @@ class Neighborhoods:
             per_crowd = _pooled(offered.join(self.crowds, "area_id"), [series, "crowd"])
             around = _pooled(per_crowd.join(self.crowd_pairs, "crowd"), [series, "near_crowd"])
             members = self.crowds.toDF("neighbor", "near_crowd")
-            passed = passed.unionByName(around.join(members, "near_crowd").drop("near_crowd"))
+            passed = passed.unionByName(splittable(around).join(members, "near_crowd").drop("near_crowd"))
         return passed.withColumnRenamed("neighbor", "area_id")
 
 

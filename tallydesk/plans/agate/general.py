@@ -2,7 +2,8 @@
 
 All sheets print contested races only, and write-ins only where they lead. Each job writes one text file
 per state and sheet, named by the sheet and `run_time`, which is the newest download's time unless given.
-Races whose seat name doesn't parse or whose wording is missing are listed in the `problems` table.
+The `problems` table holds the races set aside because their seat name doesn't parse, and the questions
+that had to be printed without their wording.
 """
 
 import functools
@@ -35,21 +36,23 @@ class Layout:
     sheets: Sequence[str]
     feeds: Sequence[str]
     label: Callable[[DataFrame, labels.Lookups], DataFrame]
-    has_answers: bool = False  # prints YES and NO as Yes and No
-    yes_first: bool = False  # orders entries by name, descending, instead of by votes
 
 
 _LEGISLATIVE_FEEDS = ("us_senate", *DISTRICT_FEEDS)
 
 LEGISLATIVE = Layout(_LEGISLATIVE_FEEDS, _LEGISLATIVE_FEEDS, labels.legislative)
 COURTS = Layout(["courts"], COURT_FEEDS, labels.courts)
-COUNTIES = Layout(["counties"], ["county"], labels.counties, has_answers=True)
+COUNTIES = Layout(["counties"], ["county"], labels.counties)
 CITIES = Layout(["cities"], ["local"], labels.city_offices)
 SCHOOLS = Layout(["schools"], ["school"], labels.school_offices)
-CITY_QUESTIONS = Layout(["city_questions"], ["local"], labels.city_questions, True, yes_first=True)
-SCHOOL_QUESTIONS = Layout(["school_questions"], ["school"], labels.school_questions, True, yes_first=True)
+CITY_QUESTIONS = Layout(["city_questions"], ["local"], labels.city_questions)
+SCHOOL_QUESTIONS = Layout(["school_questions"], ["school"], labels.school_questions)
 LAYOUTS = (LEGISLATIVE, COURTS, COUNTIES, CITIES, SCHOOLS, CITY_QUESTIONS, SCHOOL_QUESTIONS)
 
+# Sheets that put Yes before No whichever leads, and sheets on which there can be a Yes and a No at all.
+_QUESTION_SHEETS = (*CITY_QUESTIONS.sheets, *SCHOOL_QUESTIONS.sheets)
+_SHEETS_WITH_ANSWERS = (*COUNTIES.sheets, *_QUESTION_SHEETS)
+
 _LABELS = ("sheet", "section", "heading", "subheading", "question", "open_seats", "problem")
 _PRECINCT_COUNTS = ("precinctsreporting", "precinctstotal")
 
@@ -149,8 +152,9 @@ def _typeset(spark: SparkSession, data_dir: str, layouts: Sequence[Layout], fold
     races = state_feed.races(entries, ["full_name", "party", "incumbent", "votes", "votepct"])
     if len(layouts) > 1:
         races = pin(races)
-    lookups = functools.partial(read_table, spark, data_dir)
-    labelled = pin(functools.reduce(DataFrame.unionByName, [_label(races, each, lookups) for each in layouts]))
+    lookups = functools.cache(functools.partial(read_table, spark, data_dir))
+    labelled = functools.reduce(DataFrame.unionByName, [_label(races, layout, lookups) for layout in layouts])
+    labelled = pin(labelled.withColumn("ballot", _printed_ballot()).fillna(0, _PRECINCT_COUNTS))
     problems = labelled.where("problem IS NOT NULL").select("sheet", *state_feed.RACE, "seatname", "problem")
     save_table(problems, f"{folder}/problems")
 
@@ -167,24 +171,19 @@ def _typeset(spark: SparkSession, data_dir: str, layouts: Sequence[Layout], fold
 
 def _label(races: DataFrame, layout: Layout, lookups: labels.Lookups) -> DataFrame:
     labelled = layout.label(races.where(F.col("feed").isin(*layout.feeds)), lookups)
-    unset = {name: F.lit(None).cast("string") for name in _LABELS if name not in labelled.columns}
-    counts = [or_zero(name).alias(name) for name in _PRECINCT_COUNTS]
-    ballot = _printed_ballot(layout).alias("ballot")
-    return labelled.withColumns(unset).select(*state_feed.RACE, "fetched_at", "seatname", *_LABELS, *counts, ballot)
-
-
-def _printed_ballot(layout: Layout) -> Column:
-    ballot = F.col("ballot")
-    if layout.yes_first:
-        keyed = F.transform(ballot, lambda entry: F.struct(entry.full_name, -entry.line_no, entry.alias("entry")))
-        ballot = F.sort_array(keyed, asc=False)["entry"]
-    ballot = F.filter(ballot, lambda entry, index: (index == 0) | ~entry.full_name.eqNullSafe(WRITE_IN))
-    if layout.has_answers:
-        answers = {"YES": "Yes", "NO": "No"}
-        ballot = F.transform(
-            ballot, lambda entry: entry.withField("full_name", recode(entry.full_name, answers, entry.full_name))
-        )
-    return ballot
+    given = [name if name in labelled.columns else f"string(NULL) AS {name}" for name in _LABELS]
+    return labelled.selectExpr(*races.columns, *given)
+
+
+def _printed_ballot() -> Column:
+    def with_answer(entry: Column) -> Column:
+        return entry.withField("full_name", recode(entry.full_name, {"YES": "Yes", "NO": "No"}, entry.full_name))
+
+    sheet = F.col("sheet")
+    keyed = F.transform("ballot", lambda entry: F.struct(entry.full_name, -entry.line_no, entry.alias("entry")))
+    ordered = F.when(sheet.isin(*_QUESTION_SHEETS), F.sort_array(keyed, asc=False)["entry"]).otherwise(F.col("ballot"))
+    kept = F.filter(ordered, lambda entry, index: (index == 0) | ~entry.full_name.eqNullSafe(WRITE_IN))
+    return F.when(sheet.isin(*_SHEETS_WITH_ANSWERS), F.transform(kept, with_answer)).otherwise(kept)
 
 
 def _race_lines() -> Column:

@@ -14,6 +14,7 @@ from tallydesk.functions import seats
 from tallydesk.functions.codes import recode
 from tallydesk.functions.formats import text
 from tallydesk.functions.seats import matched_group, replace_each
+from tallydesk.operators.materialize import splittable
 from tallydesk.operators.ranking import last_per_key
 from tallydesk.sources.state_feed import COUNTY
 
@@ -134,7 +135,7 @@ def _in_metro(places: DataFrame, lookups: Lookups) -> DataFrame:
 def _place_names(places: DataFrame, key: Column) -> DataFrame:
     """One name (`section`) per place, so that a place which spans counties doesn't multiply its races."""
     named = places.where(F.col("location_name").isNotNull())
-    return named.groupBy("statepostal", key).agg(F.min_by("location_name", "line_no").alias("section"))
+    return splittable(named.groupBy("statepostal", key).agg(F.min_by("location_name", "line_no").alias("section")))
 
 
 def _in_metro_cities(races: DataFrame, lookups: Lookups) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.numbers import or_zero
 from tallydesk.functions.seats import school_key_of_lookup
-from tallydesk.operators.components import links_through, with_component
-from tallydesk.operators.materialize import pin
+from tallydesk.operators.components import links_through, with_component_totals
 from tallydesk.sources.state_feed import COUNTY, read_current_entries
 from tallydesk.sources.tables import read_table
 
@@ -85,10 +84,6 @@ def linked_county_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     memberships = cities.unionByName(schools).dropna().distinct().join(counties, COUNTY)
     links = links_through(memberships, "fipscode", ["statepostal", "kind", "place"])
-    members = pin(with_component(counties.select("fipscode", "statepostal", "metro"), "fipscode", links, "component"))
-    groups = members.groupBy("component").agg(
-        F.min("fipscode").alias("group_id"),
-        F.count("*").alias("n_counties"),
-        F.bool_or("metro").alias("touches_metro"),
-    )
-    return members.join(groups, "component").drop("component", "metro")
+    totals = {"group_id": F.min("fipscode"), "n_counties": F.count("*"), "touches_metro": F.bool_or("metro")}
+    nodes = counties.select("fipscode", "statepostal", "metro")
+    return with_component_totals(nodes, "fipscode", links, **totals).drop("metro")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.election import DEM_NOMINEE, GOP_NOMINEE
-from tallydesk.operators.components import links_through, with_component
+from tallydesk.operators.components import links_through, with_component_totals
 from tallydesk.operators.materialize import pin
 from tallydesk.operators.neighborhoods import Neighborhoods, spread
 from tallydesk.sources import wire_feed
@@ -31,11 +31,8 @@ def contiguous_leader_regions(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     links = links_through(_borders(spark, data_dir).join(led, "area_id"), "area_id", ["arc", "leader"])
-    areas = pin(with_component(led, "area_id", links, "component"))
-    regions = areas.groupBy("component").agg(
-        F.min("area_id").alias("region_id"), F.count("*").alias("n_areas"), F.sum("lead").alias("region_lead")
-    )
-    return areas.join(regions, "component").select("area_id", "leader", "region_id", "n_areas", "region_lead")
+    totals = {"region_id": F.min("area_id"), "n_areas": F.count("*"), "region_lead": F.sum("lead")}
+    return with_component_totals(led, "area_id", links, **totals).drop("lead")
 
 
 def neighbor_share_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python line of every column expression costs more than many of these jobs' stages.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A live loop runs the same few hundred generated classes in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

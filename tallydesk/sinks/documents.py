@@ -3,6 +3,7 @@
 import gzip
 import posixpath
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from typing import Self
 from urllib.parse import unquote
@@ -104,15 +105,20 @@ def _move_into_place(folder: Folder, staging: str, file_format: FileFormat) -> N
     for subfolder in folder.names(staging):
         if subfolder.startswith("_file="):
             part, document = unquote(subfolder.removeprefix("_file=")).split("-", 1)
-            (file,) = folder.names(f"{staging}/{subfolder}")
-            staged[document, int(part)] = f"{staging}/{subfolder}/{file}"
-    for subfolder in {posixpath.dirname(document) for document, _ in staged}:
-        folder.create(subfolder)
-    for (document, part), file in staged.items():
-        folder.move(file, file_format.file_name(document, part))
+            staged[document, int(part)] = f"{staging}/{subfolder}"
+
+    def move(document: str, part: int) -> None:
+        (file,) = folder.names(staged[document, part])
+        folder.move(f"{staged[document, part]}/{file}", file_format.file_name(document, part))
         if (document, part + 1) not in staged:
             _blank_parts_after(folder, file_format, document, part)
 
+    for subfolder in {posixpath.dirname(document) for document, _ in staged}:
+        folder.create(subfolder)
+    with ThreadPoolExecutor(folder.concurrent_moves) as pool:
+        for moving in [pool.submit(move, *each) for each in staged]:
+            moving.result()
+
 
 def _blank_parts_after(folder: Folder, file_format: FileFormat, document: str, last_part: int) -> None:
     """A document that became shorter must not go on in the parts of its former self."""

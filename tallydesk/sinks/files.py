@@ -20,6 +20,8 @@ class Folder:
 
     # Options for Spark's writers when they write files that are to be moved with `move`.
     write_options: Mapping[str, str] = {}
+    # A move is a request to another machine, and on an object store a slow one.
+    concurrent_moves = 32
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -82,6 +84,7 @@ class MountedFolder(Folder):
         "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "fs.file.impl.disable.cache": "true",
     }
+    concurrent_moves = 1
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallydesk.operators.components import links_through, with_component
-from tallydesk.operators.materialize import broadcast_if_small
+from tallydesk.operators.materialize import broadcast_if_small, splittable
 from tallydesk.operators.near_matches import near_matches
 from tallydesk.operators.neighborhoods import Neighborhoods, spread
 from tallydesk.operators.ordering import OrderedGroups, as_of
@@ -71,6 +71,18 @@ def test_copies_are_collapsed_before_the_shuffle(spark):
     assert plan.index("Exchange") < plan.index("Partial")
 
 
+def test_a_hot_key_joined_to_its_own_aggregate_is_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    rows = session.range(100_000, numPartitions=8).withColumn("key", F.least("id", F.lit(1_000)))
+    joined = rows.join(splittable(rows.groupBy("key").count()), "key").agg(F.sum("id"), F.max("count"))
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
 def test_only_a_checked_size_is_marked_for_broadcast(spark, strained):
     def is_marked(session):
         return "broadcast" in broadcast_if_small(session.range(5))._jdf.queryExecution().analyzed().toString()
