@@ -67,7 +67,7 @@ def _local_roots(links: DataFrame, n_slices: int, seed: int) -> DataFrame:
     """For each node of each slice, the lowest-priority node that it reaches inside that slice."""
 
     # Nested, so that it travels with the task and executors don't need this package installed.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
@@ -91,5 +91,5 @@ def _local_roots(links: DataFrame, n_slices: int, seed: int) -> DataFrame:
     return (
         both_ways.repartitionByRange(n_slices, "a", "b")
         .withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in "ab"})
-        .mapInArrow(contract, f"node {id_type}, root {id_type}, priority bigint")
+        .mapInArrow(find_roots, f"node {id_type}, root {id_type}, priority bigint")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.operators.materialize import pin, splittable
+from tallydesk.operators.ranking import first_per_key
 from tallydesk.session import ROWS_PER_SLICE
 
 # On a sound map a border has two sides. Up to this many, its areas are simply listed in pairs.
@@ -75,45 +76,49 @@ def spread(cells: DataFrame, series: str, neighborhoods: Neighborhoods) -> DataF
     edges and work again, until nothing changes: there is a pass per tile crossed, not per ring.
     """
     cells = pin(cells)
-    given = cells.where("value IS NOT NULL").withColumn("ring", F.lit(0))
-    blank = cells.where("value IS NULL").withColumn("ring", F.lit(None).cast("int"))
-    areas = blank.select("area_id").distinct()
-    n_tiles = max(1, math.ceil(areas.count() / ROWS_PER_SLICE.of(cells.sparkSession)))
-    tiles = pin(areas.repartitionByRange(n_tiles, "area_id").withColumn("tile", F.spark_partition_id()))
-
-    pairs = neighborhoods.pairs.join(tiles, "area_id").join(tiles.toDF("neighbor", "near_tile"), "neighbor")
-    in_tile = pairs.where("tile = near_tile").groupBy("area_id").agg(F.collect_list("neighbor").alias("near"))
-    layout = tiles.join(in_tile, "area_id", "left")
-    across_tiles = replace(neighborhoods, pairs=pairs.where("tile <> near_tile").select("area_id", "neighbor"))
-    is_self_contained = n_tiles == 1 and neighborhoods.crowds is None
-
     cell = [series, "area_id"]
+    given = cells.where("value IS NOT NULL").withColumn("ring", F.lit(0))
+    blank = cells.where("value IS NULL").select(*cell)
+    tiles, across_tiles = _tiling(blank.select("area_id").distinct(), neighborhoods)
+    tiled = blank.join(tiles, "area_id")
     from_given = neighborhoods.offers(given, series).join(blank, cell, "left_semi")
-    if not is_self_contained:
-        from_given, layout = pin(from_given), pin(layout)
-        across_tiles = replace(across_tiles, pairs=pin(across_tiles.pairs))
-    offers = from_given
+    if across_tiles is None:
+        return given.unionByName(_fill_tiles(tiled, from_given, series))
+
+    tiled, from_given = pin(tiled), pin(from_given)
+    crossing = from_given.limit(0)
     while True:
-        offer = F.min(F.struct("ring", "total", "n")).alias("offer")
-        offered = blank.join(layout, "area_id").join(_pooled(offers, cell).groupBy(*cell).agg(offer), cell, "left")
-        filled = pin(_fill_tiles(offered, series))
-        blank = filled.drop("has_changed")
-        if is_self_contained or filled.where("has_changed").isEmpty():
-            return given.unionByName(blank)
-        offers = from_given.unionByName(across_tiles.offers(blank.where("value IS NOT NULL"), series))
+        filled = pin(_fill_tiles(tiled, from_given.unionByName(crossing), series))
+        before = crossing.select(*cell, F.struct("ring", "total", "n").alias("before"))
+        crossing = pin(_nearest(across_tiles.offers(filled.where("value IS NOT NULL"), series), cell))
+        is_settled = F.expr(f"ring = before.ring AND n = before.n AND abs(total - before.total) <= n * {_ROUNDING}")
+        if crossing.join(before, cell, "left").where(~is_settled.eqNullSafe(True)).isEmpty():
+            return given.unionByName(filled)
 
 
-def _fill_tiles(cells: DataFrame, series: str) -> DataFrame:
-    """Fill each tile anew, ring by ring, from the `offer`s that reach it from outside."""
+def _tiling(areas: DataFrame, neighborhoods: Neighborhoods) -> tuple[DataFrame, Neighborhoods | None]:
+    """Each area's `tile` and the neighbors `near` it there; and the neighborhoods left over, if there can be any."""
+    n_tiles = max(1, math.ceil(areas.count() / ROWS_PER_SLICE.of(areas.sparkSession)))
+    tiles = pin(areas.repartitionByRange(n_tiles, "area_id").withColumn("tile", F.spark_partition_id()))
+    pairs = neighborhoods.pairs.join(tiles, "area_id").join(tiles.toDF("neighbor", "near_tile"), "neighbor")
+    inside = pairs.where("tile = near_tile").groupBy("area_id").agg(F.collect_list("neighbor").alias("near"))
+    tiles = tiles.join(inside, "area_id", "left")
+    if n_tiles == 1 and neighborhoods.crowds is None:
+        return tiles, None
+    return tiles, replace(neighborhoods, pairs=pin(pairs.where("tile <> near_tile").select("area_id", "neighbor")))
+
+
+def _fill_tiles(tiled: DataFrame, offers: DataFrame, series: str) -> DataFrame:
+    """Fill each tile ring by ring from the offers that reach it from outside."""
 
     # Nested, so that it travels with the task and executors don't need this package installed.
     def fill(tile: pa.Table) -> pa.Table:
         areas = tile["area_id"].to_pylist()
         near = dict(zip(areas, tile["near"].to_pylist()))
         waiting = defaultdict(dict)
-        for area, offer in zip(areas, tile["offer"].to_pylist()):
-            if offer:
-                waiting[offer["ring"]][area] = offer["total"], offer["n"]
+        for area, ring, total, n in zip(areas, *[tile[name].to_pylist() for name in ("ring", "total", "n")]):
+            if ring is not None:
+                waiting[ring][area] = total, n
         rings, values = {}, {}
         while waiting:
             ring = min(waiting)
@@ -123,19 +128,17 @@ def _fill_tiles(cells: DataFrame, series: str) -> DataFrame:
                     for neighbor in near[area] or ():
                         so_far, count = waiting[ring + 1].get(neighbor, (0.0, 0))
                         waiting[ring + 1][neighbor] = so_far + values[area], count + 1
-        tile = tile.select([series, "area_id", "value", "ring"])
-        tile = tile.append_column("new_value", pa.array(map(values.get, areas), pa.float64()))
-        return tile.append_column("new_ring", pa.array(map(rings.get, areas), pa.int32()))
-
-    schema = cells.select(series, "area_id", "value", "ring").schema.toNullable().toDDL()
-    filled = cells.groupBy(series, "tile").applyInArrow(fill, f"{schema}, new_value double, new_ring int")
-    return filled.selectExpr(
-        series,
-        "area_id",
-        "new_value AS value",
-        "new_ring AS ring",
-        f"new_ring IS DISTINCT FROM ring OR abs(new_value - value) > {_ROUNDING} AS has_changed",
-    )
+        filled = tile.select([series, "area_id"]).append_column("value", pa.array(map(values.get, areas), pa.float64()))
+        return filled.append_column("ring", pa.array(map(rings.get, areas), pa.int32()))
+
+    cell = [series, "area_id"]
+    schema = f"{tiled.select(*cell).schema.toNullable().toDDL()}, value double, ring int"
+    return tiled.join(_nearest(offers, cell), cell, "left").groupBy(series, "tile").applyInArrow(fill, schema)
+
+
+def _nearest(offers: DataFrame, receiver: Sequence[str]) -> DataFrame:
+    """Each receiver's offers of its earliest ring, as one."""
+    return first_per_key(_pooled(offers, receiver), receiver, ["ring"])
 
 
 def _pooled(offers: DataFrame, receiver: Sequence[str]) -> DataFrame:

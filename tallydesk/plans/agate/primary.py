@@ -50,8 +50,8 @@ def _contested(entries: DataFrame) -> DataFrame:
             F.col("officename").alias("sheet"),
             F.coalesce(F.nullif("seatname", F.lit("")), "officename").alias("seat"),
             party_code(F.col("party")).alias("party"),
-            *("record_no", "first_name", "last_name", "incumbent", "winner", "votes", "votepct"),
-            *("precinctsreporting", "precinctstotal", "precinctsreportingpct"),
+            "record_no", "first_name", "last_name", "incumbent", "winner", "votes", "votepct",
+            "precinctsreporting", "precinctstotal", "precinctsreportingpct",
         )
         .where(F.col("party").isin("D", "R"))
     )

@@ -46,9 +46,11 @@ def with_lines(blocks: OrderedGroups, lines: Column) -> DataFrame:
 
 def numbered_lines(blocks: DataFrame) -> DataFrame:
     """One row per line of the blocks that `with_lines` made, numbered from 1 in each sheet."""
-    first_line = (F.col("last_line") - F.size("lines") + 1).alias("first_line")
-    lines = blocks.select(*SHEET, first_line, F.posexplode("lines").alias("offset", "line_text"))
-    return lines.select(*SHEET, (F.col("first_line") + F.col("offset")).alias("line_no"), "line_text")
+    return (
+        blocks.withColumn("first_line", F.col("last_line") - F.size("lines") + 1)
+        .select(*SHEET, "first_line", F.posexplode("lines").alias("offset", "line_text"))
+        .select(*SHEET, (F.col("first_line") + F.col("offset")).alias("line_no"), "line_text")
+    )
 
 
 def sheet_document(run_time: datetime) -> Column:

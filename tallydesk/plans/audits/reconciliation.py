@@ -68,7 +68,7 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(read_table(spark, data_dir, "county_lookup"), COUNTY, "left")
         .join(from_wire, ["wire_at", "fipscode", "wire_party"], "left")
         .select(
-            *("statepostal", "fetched_at", "county_id_sos", "party", "precinct_votes", "wire_at", "wire_votes"),
+            "statepostal", "fetched_at", "county_id_sos", "party", "precinct_votes", "wire_at", "wire_votes",
             (F.col("precinct_votes") - F.col("wire_votes")).alias("vote_gap"),
         )
     )

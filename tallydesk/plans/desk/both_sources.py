@@ -38,9 +38,9 @@ def unified_results(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     columns = [
-        *("origin", "statepostal", "seq_no", "officename", "seatname", "unit_level", "full_name"),
+        "origin", "statepostal", "seq_no", "officename", "seatname", "unit_level", "full_name",
         party_code(F.col("party")).alias("party_code"),
-        *("votecount", "votefrac", "winner", "updated_at"),
+        "votecount", "votefrac", "winner", "updated_at",
     ]
     return from_wire.select(*columns).unionByName(from_states.select(*columns))
 

@@ -25,7 +25,7 @@ def manual_winner_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(decisions, race, "left")
         .select(
             *wire_feed.CANDIDATE,
-            *("statepostal", "last_name", "votecount"),
+            "statepostal", "last_name", "votecount",
             F.col("winner").alias("wire_winner"),
             (F.col("winner") & F.col("is_uncalled").isNull()).alias("winner"),
             or_false(F.col("last_name") == F.col("target_name")).alias("manual_winner"),

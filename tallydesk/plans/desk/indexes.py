@@ -34,7 +34,7 @@ def question_index(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(hidden, key)
         .select(
             *key,
-            *("line_no", "fips_code", "question_num", "question_title"),
+            "line_no", "fips_code", "question_num", "question_title",
             seats.question_wording(F.col("question_body")).alias("question_text"),
             "n_lines",
             "n_bodies",

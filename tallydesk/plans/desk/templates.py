@@ -30,9 +30,9 @@ TEMPLATE_TIME = "2020-10-30 12:00:00"
 def zeroed_results_template(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write the current wire results as JSON with every count at zero and nobody called."""
     columns = [
-        *(*wire_feed.CANDIDATE, "officename", "seatname", "statepostal", "unit_level", "first_name", "last_name"),
-        *("party", "votecount", "votepct", "electvotes", "winner"),
-        *("precinctsreporting", "precinctstotal", "precinctsreportingpct", "lastupdated"),
+        *wire_feed.CANDIDATE, "officename", "seatname", "statepostal", "unit_level", "first_name", "last_name",
+        "party", "votecount", "votepct", "electvotes", "winner",
+        "precinctsreporting", "precinctstotal", "precinctsreportingpct", "lastupdated",
     ]
     entries = wire_feed.read_current_entries(spark, data_dir).withColumnRenamed("electwon", "electvotes")
     folder = output_folder(spark, out_dir, "zeroed_results_template")

@@ -70,7 +70,7 @@ def race_call_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
             *CANDIDATE,
             "fetched_at",
             F.when(F.col("winner"), "called").otherwise("retracted").alias("event_kind"),
-            *("statepostal", "officename", "last_name", "votes"),
+            "statepostal", "officename", "last_name", "votes",
             (F.col("votes") - or_zero("rival.votes")).alias("vote_lead"),
             "precinctsreportingpct",
         )

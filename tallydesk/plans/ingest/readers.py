@@ -12,9 +12,9 @@ from tallydesk.sources.downloads import read_downloads, read_folder, result_line
 from tallydesk.sources.tables import text_schema
 
 WIRE_COLUMNS = (
-    *("raceid", "candidateid", "officename", "seatname", "statepostal", "unit_level", "fipscode"),
-    *("first_name", "last_name", "party", "incumbent", "uncontested", "votecount", "votepct", "electwon", "winner"),
-    *("precinctsreporting", "precinctstotal", "precinctsreportingpct", "lastupdated"),
+    "raceid", "candidateid", "officename", "seatname", "statepostal", "unit_level", "fipscode",
+    "first_name", "last_name", "party", "incumbent", "uncontested", "votecount", "votepct", "electwon", "winner",
+    "precinctsreporting", "precinctstotal", "precinctsreportingpct", "lastupdated",
 )
 
 COUNTY_SCHEMA = text_schema(["county_name", "fips", "county_id_sos"])

@@ -39,7 +39,7 @@ def final_share_forecast(spark: SparkSession, data_dir: str, *, out_dir: str | N
         predicted = model.transform(examples)
 
     forecast = predicted.select(
-        *(*CONTEST, "fetched_at", "is_test", "share_now", "final_share"),
+        *CONTEST, "fetched_at", "is_test", "share_now", "final_share",
         _clamped(F.col("share_now") + F.col("prediction")).alias("predicted_share"),
     )
     scores = forecast.where("is_test").agg(

@@ -60,7 +60,7 @@ def _early_leads(lines: DataFrame) -> DataFrame:
         .withColumn("ending", F.max(F.when(is_current, lead)).over(Window.partitionBy(*RACE)))
         .where(has_leader & ~is_current & F.col("ending").isNotNull())
         .select(
-            *(*RACE, "fetched_at", "first.cand_order"),
+            *RACE, "fetched_at", "first.cand_order",
             F.substring("statepostal", 1, 1).isin(*TEST_INITIALS).alias("is_test"),
             or_false(F.col("ending") == lead).alias("lead_held"),
             F.col("first.votes").alias("leader_votes"),

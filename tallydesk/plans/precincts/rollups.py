@@ -52,8 +52,8 @@ def precinct_district_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_precinct_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of precinct size and Democratic share, by state and nationally, for map legends."""
     metrics = F.create_map(
-        *(F.lit("total_votes"), F.col("total_votes").cast("double")),
-        *(F.lit("dem_share"), F.col("dem_votes") / F.col("total_votes")),
+        F.lit("total_votes"), F.col("total_votes").cast("double"),
+        F.lit("dem_share"), F.col("dem_votes") / F.col("total_votes"),
     )
     estimates = F.percentile_approx("value", [point / 100 for point in QUANTILE_POINTS], QUANTILE_ACCURACY)
     by_point = F.map_from_arrays(F.lit(list(QUANTILE_POINTS)), "estimates")

@@ -99,8 +99,8 @@ def _paragraph(opens_section: Column) -> Column:
     spacing = F.when(F.col("position") > 1, "\n\n").otherwise("")
     opening = text(spacing, title, "\nLast updated: ", shown("updated"), "\n")
     candidate = text(
-        *(F.col("caption"), ":\nElectoral votes: ", shown("figure")),
-        *("\nPopular votes: ", shown("popular_votes"), "\nPopular pct: ", shown("popular_pct"), "\n"),
+        F.col("caption"), ":\nElectoral votes: ", shown("figure"),
+        "\nPopular votes: ", shown("popular_votes"), "\nPopular pct: ", shown("popular_pct"), "\n",
     )
     party = F.concat_ws(": ", "caption", F.col("figure").cast("string"))
     body = F.when(F.col("officename") == PRESIDENT, candidate).otherwise(party)

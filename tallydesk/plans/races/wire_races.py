@@ -36,7 +36,7 @@ def closest_races(spark: SparkSession, data_dir: str, *, per_office: int = 10) -
         is_called=F.bool_or("winner"),
     )
     contested = contests.where(F.col("second").isNotNull() & (F.col("total_votes") > 0)).select(
-        *("first.statepostal", "first.officename", *CONTEST, "first.seatname"),
+        "first.statepostal", "first.officename", *CONTEST, "first.seatname",
         F.col("first.last_name").alias("leader_name"),
         F.col("second.last_name").alias("runner_up_name"),
         gap("votes").alias("vote_gap"),
@@ -61,7 +61,7 @@ def incumbents_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     deficit = F.col("rival.votes") - F.col("votes")
     standing = F.when(F.col("rival.winner"), "defeated").when(deficit > 0, "trailing")
     return entries.where(F.col("incumbent") & ~F.col("winner") & standing.isNotNull()).select(
-        *("election", *wire_feed.CANDIDATE, "statepostal", "officename", "seatname", "last_name", "party"),
+        "election", *wire_feed.CANDIDATE, "statepostal", "officename", "seatname", "last_name", "party",
         F.col("rival.last_name").alias("rival_name"),
         deficit.alias("deficit"),
         standing.alias("standing"),

@@ -34,15 +34,15 @@ def stream_source_comparison(
         & F.col("party").isin(WIRE_DEM, WIRE_GOP)
     )
     of_line = [
-        *("statepostal", "feed", F.col("fetched_at").alias("state_at"), "line_no", "district", "party"),
+        "statepostal", "feed", F.col("fetched_at").alias("state_at"), "line_no", "district", "party",
         recode(F.col("feed"), DISTRICT_FEEDS).alias("officename"),
         text("District ", F.col("district")).alias("seatname"),
         wire_party(F.col("party")).alias("wire_party"),
         readable_count(F.col("votecount")).alias("state_votes"),
     ]
     of_record = [
-        *("statepostal", "officename", "seatname", F.col("party").alias("wire_party")),
-        *(F.col("fetched_at").alias("wire_at"), "record_no", "votecount"),
+        "statepostal", "officename", "seatname", F.col("party").alias("wire_party"),
+        F.col("fetched_at").alias("wire_at"), "record_no", "votecount",
     ]
     period = period_number(F.col("state_at"), PAIRING_MINUTES)
     from_states = distinct_for_join(lines, of_line).withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
@@ -53,7 +53,7 @@ def stream_source_comparison(
         from_states.join(from_wire, _MATCH)
         .where(F.abs(seconds_between(F.col("state_at"), F.col("wire_at"))) <= 60 * PAIRING_MINUTES)
         .select(
-            *("statepostal", "feed", "state_at", "line_no", "wire_at", "record_no", "district", "party"),
+            "statepostal", "feed", "state_at", "line_no", "wire_at", "record_no", "district", "party",
             (F.col("state_votes") - F.col("votecount")).alias("vote_gap"),
         )
     )

@@ -66,8 +66,8 @@ _DAMAGE = {
 
 _NEVER_CHANGED = {"feed", "election", "fetched_at", "landed_at", "line_no", "record_no", "feature_no", "override_id"}
 _NEVER_NULL = {
-    *("statepostal", "raceid", "reportingunitid", "candidateid", "officename", "unit_level"),
-    *("layer", "entered_at", "kind"),
+    "statepostal", "raceid", "reportingunitid", "candidateid", "officename", "unit_level",
+    "layer", "entered_at", "kind",
 }
 _INTACT_TABLES = {"county_lookup", "state_votes", "feed_files"}
 

@@ -116,8 +116,8 @@ def headings(lines):
 
 def test_the_high_court_comes_first(export):
     assert headings(export[1]["courts"][1]) == [
-        *("SUPREME COURT", "ASSOCIATE JUSTICE - SEAT 4"),
-        *("4TH DISTRICT COURT", "JUDGE - SEAT 12"),
+        "SUPREME COURT", "ASSOCIATE JUSTICE - SEAT 4",
+        "4TH DISTRICT COURT", "JUDGE - SEAT 12",
     ]
 
 

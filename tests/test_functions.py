@@ -99,9 +99,9 @@ def test_json_checks_agree_with_a_strict_parser(spark):
 
     # Made-up documents, most of them broken on purpose.
     texts = [
-        *('{"a": [1, {"b": null}]}', ' \n{"a": 1, "a": 2}\r\n', "{}", "[]", '[{"a": "\\u00e9"}]', "3", '"{"'),
-        *(None, "", '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, 2', '{}]}', "[1],[2]", '[], "x"]}'),
-        *("{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": [1,]}', '{"a": "\t"}', '{"a": "\\x"}', "<html></html>"),
+        '{"a": [1, {"b": null}]}', ' \n{"a": 1, "a": 2}\r\n', "{}", "[]", '[{"a": "\\u00e9"}]', "3", '"{"',
+        None, "", '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, 2', '{}]}', "[1],[2]", '[], "x"]}',
+        "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": [1,]}', '{"a": "\t"}', '{"a": "\\x"}', "<html></html>",
     ]
     assert apply(spark, json_text.is_json_object, texts) == [isinstance(parsed(text), dict) for text in texts]
     assert apply(spark, json_text.is_json_array, texts) == [isinstance(parsed(text), list) for text in texts]

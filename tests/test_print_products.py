@@ -48,10 +48,10 @@ def test_topline_report_file(spark, landing, out):
     printing.topline_report(spark, landing.path, out_dir=str(out))
     report = file_text(out / "topline_report/topline_report_20201104-02-00.txt")
     assert [text for text in report.splitlines() if text] == [
-        *("PRESIDENT", "Last updated: Nov  3, 08:05 PM"),
-        *("Tervane:", "Electoral votes: 7", "Popular votes: 1,204", "Popular pct: 48.0%"),
-        *("U.S. SENATE", "Last updated: Nov  3, 08:05 PM", "Dem: 35", "GOP: 33", "Ind: 2"),
-        *("QV STATE HOUSE", "Last updated: unknown", "No winners called yet"),
+        "PRESIDENT", "Last updated: Nov  3, 08:05 PM",
+        "Tervane:", "Electoral votes: 7", "Popular votes: 1,204", "Popular pct: 48.0%",
+        "U.S. SENATE", "Last updated: Nov  3, 08:05 PM", "Dem: 35", "GOP: 33", "Ind: 2",
+        "QV STATE HOUSE", "Last updated: unknown", "No winners called yet",
     ]
 
 
