@@ -18,7 +18,7 @@ _CARRY = "_carry"
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups, each ordered by some columns, ascending with nulls last.
+    """Rows in groups, each ordered by some columns with nulls last. A name like `-votes` orders downwards.
 
     A plain window gives a whole state or poll to one task. Here a group is cut into consecutive slices
     of bounded size. The window runs inside each slice, and what it needs from earlier slices is carried
@@ -42,13 +42,13 @@ class OrderedGroups:
         n_slices = math.ceil(rows.count() / ROWS_PER_SLICE.of(rows.sparkSession))
         if n_slices <= 1:
             return cls(rows.withColumn(_SLICE, F.lit(0)), group, order, is_split=False)
-        ranged = rows.repartitionByRange(n_slices, *group, *map(F.asc_nulls_last, order))
+        ranged = rows.repartitionByRange(n_slices, *group, *_sort_columns(order))
         # Pinned again because a second evaluation could sample other boundaries.
         return cls(pin(ranged.withColumn(_SLICE, F.spark_partition_id())), group, order)
 
     @classmethod
     def by_sequence(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], sequence: str) -> Self:
-        """Slice without sampling, when one column of the order is a `sequence` such as a line number."""
+        """Slice without sampling, when the order is upwards and has a `sequence` such as a line number."""
         leading = [F.struct(F.isnull(name).alias("is_null"), name) for name in order[: order.index(sequence)]]
         block = F.floor(F.col(sequence) / ROWS_PER_SLICE.of(rows.sparkSession))
         return cls(rows.withColumn(_SLICE, F.struct(*leading, block)), group, order)
@@ -79,7 +79,7 @@ class OrderedGroups:
         if not self.is_split:
             return self.with_column(name, in_slice)
         known = self.sliced.withColumn(_CARRY, value).where(F.col(_CARRY).isNotNull())
-        endings = first_per_key(known, self._slice_key, [F.desc_nulls_first(c) for c in self.order])
+        endings = first_per_key(known, self._slice_key, _sort_columns(self.order, backwards=True))
         slices = self.sliced.select(*self._slice_key).distinct().join(endings, self._slice_key, "left")
         before = F.last(_CARRY, ignorenulls=True).over(self._earlier_slices())
         carried = slices.select(*self._slice_key, before.alias(_CARRY))
@@ -98,7 +98,7 @@ class OrderedGroups:
         return [*self.group, _SLICE]
 
     def _in_slice(self, last_row: int) -> WindowSpec:
-        window = Window.partitionBy(*self._slice_key).orderBy(*map(F.asc_nulls_last, self.order))
+        window = Window.partitionBy(*self._slice_key).orderBy(*_sort_columns(self.order))
         return window.rowsBetween(Window.unboundedPreceding, last_row)
 
     def _earlier_slices(self) -> WindowSpec:
@@ -109,6 +109,11 @@ class OrderedGroups:
         return replace(self, sliced=joined.withColumn(name, value).drop(_CARRY))
 
 
+def _sort_columns(order: Sequence[str], backwards: bool = False) -> list[Column]:
+    up, down = (F.desc_nulls_first, F.asc_nulls_first) if backwards else (F.asc_nulls_last, F.desc_nulls_last)
+    return [down(name[1:]) if name.startswith("-") else up(name) for name in order]
+
+
 def as_of(moments: DataFrame, moment: str, events: DataFrame, event: str) -> DataFrame:
     """Pair each distinct `moment` with the latest `event` time at or before it, null if there is none.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 Order = Sequence[Column | str]
 
 
-def top_per_key(rows: DataFrame, key: Sequence[str], order: Order, n: int, place: str) -> DataFrame:
+def top_per_key(rows: DataFrame, key: Sequence[Column | str], order: Order, n: int, place: str) -> DataFrame:
     """Each key's first `n` rows, numbered in `place`.
 
     Spark applies the limit in every task before the shuffle, so a hot key costs `n` rows per task.
@@ -28,21 +28,26 @@ def last_per_key(rows: DataFrame, key: Sequence[str], *sequence: str) -> DataFra
 
 
 def standings(
-    entries: DataFrame, ballot: Sequence[str], order: Order, fields: Sequence[str], **totals: Column
+    entries: DataFrame,
+    ballot: Sequence[str],
+    order: Order,
+    fields: Sequence[str],
+    kinds: Sequence[Column | str] = (),
+    **findings: Column,
 ) -> DataFrame:
-    """One row per ballot with the `fields` of its `first` and `second` entry, and any named aggregates.
+    """One row per ballot with the `fields` of its `first` and `second` entry; `second` is null if unopposed.
 
-    `second` is null for an unopposed candidate.
+    Only the best two entries of each of the `kinds` reach the shuffle, however long a ballot is. The named
+    `findings` are aggregates over those, so they can tell whether a kind has no entry, one or several.
     """
-    place = F.col("_place")
-    ranked = entries.withColumn("_place", F.row_number().over(Window.partitionBy(*ballot).orderBy(*order)))
-    if not totals:
-        ranked = ranked.where(place <= 2)
+    contenders = top_per_key(entries, [*ballot, *kinds], order, 2, "_place")
+    if kinds:
+        contenders = contenders.withColumn("_place", F.row_number().over(Window.partitionBy(*ballot).orderBy(*order)))
     entry = F.struct(*fields)
-    return ranked.groupBy(*ballot).agg(
-        F.first(F.when(place == 1, entry), ignorenulls=True).alias("first"),
-        F.first(F.when(place == 2, entry), ignorenulls=True).alias("second"),
-        *[total.alias(name) for name, total in totals.items()],
+    return contenders.groupBy(*ballot).agg(
+        F.first(F.when(F.col("_place") == 1, entry), ignorenulls=True).alias("first"),
+        F.first(F.when(F.col("_place") == 2, entry), ignorenulls=True).alias("second"),
+        *[finding.alias(name) for name, finding in findings.items()],
     )
 
 
@@ -51,15 +56,6 @@ def gap(field: str) -> Column:
     return F.zeroifnull(F.col("first")[field]) - F.zeroifnull(F.col("second")[field])
 
 
-def with_rival(entries: DataFrame, ballot: Sequence[str], order: Order, fields: Sequence[str]) -> DataFrame:
-    """Add `rival`: the `fields` of the best other entry on the same ballot, null if there is none."""
-    window = Window.partitionBy(*ballot).orderBy(*order)
-    entry = F.struct(*fields)
-    best = F.first(entry).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rival = F.when(F.row_number().over(window) == 1, F.lead(entry).over(window)).otherwise(best)
-    return entries.withColumn("rival", rival)
-
-
-def leads(votes: Column, rival_votes: Column) -> Column:
-    """Whether a candidate has votes, and strictly more than the best rival if there is one."""
-    return votes > F.greatest(rival_votes, F.lit(0))
+def has_leader() -> Column:
+    """In `standings` by votes: whether the first entry has any, and strictly more than the second."""
+    return F.col("first.votes") > F.greatest("second.votes", F.lit(0))

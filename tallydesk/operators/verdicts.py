@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.formats import text
-from tallydesk.operators.ranking import Order, gap, standings, top_per_key
+from tallydesk.operators.ranking import Order, gap, standings
 
 NO_VOTES = "no-votes"
 EVEN = "even"
@@ -17,18 +17,14 @@ NARROW_BELOW, MID_BELOW = 0.1, 0.25
 
 
 def area_standings(entries: DataFrame, area: Sequence[str], order: Order) -> DataFrame:
-    """The first two wire entries of each area, with what the verdicts need to know about the rest.
-
-    A wrong code or name can gather any number of entries under one area. Before the shuffle they are thinned
-    to the best two of each kind, called or not and negative or not, which changes no verdict.
-    """
-    kinds = entries.withColumn("is_negative", F.col("votes") < 0)
+    """The first two wire entries of each area, with what the verdicts need to know about the rest."""
     called_name = F.when(F.col("winner"), F.col("last_name"))
     return standings(
-        top_per_key(kinds, [*area, "winner", "is_negative"], order, 2, "place_in_kind"),
+        entries,
         area,
         order,
         ["last_name", "votes", "votepct", "winner"],
+        kinds=["winner", F.col("votes") < 0],
         all_zero=F.bool_and(F.col("votes") == 0),
         only_called=F.when(F.count_if("winner") == 1, F.max(called_name)),
     )

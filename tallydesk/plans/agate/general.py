@@ -6,55 +6,21 @@ The `problems` table holds the races set aside because their seat name doesn't p
 that had to be printed without their wording.
 """
 
-import functools
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydesk.election import COURT_FEEDS, DISTRICT_FEEDS, NONPARTISAN, WRITE_IN, WRITE_IN_PARTY
-from tallydesk.functions.codes import party_code, recode
 from tallydesk.functions.formats import text, whole
 from tallydesk.functions.numbers import or_zero
 from tallydesk.operators.materialize import pin
-from tallydesk.operators.ordering import OrderedGroups
-from tallydesk.plans.agate import labels, typesetting
+from tallydesk.plans.agate import layouts, typesetting
+from tallydesk.plans.agate.layouts import PRECINCT_COUNTS, Layout, compose
 from tallydesk.plans.agate.typesetting import SHEET
 from tallydesk.session import output_folder
 from tallydesk.sinks.documents import TEXT
-from tallydesk.sinks.tables import save_table
 from tallydesk.sources import state_feed
-from tallydesk.sources.tables import default_run_time, read_table
-
-
-@dataclass(frozen=True)
-class Layout:
-    """One way of setting races, and the sheets that are set that way."""
-
-    sheets: Sequence[str]
-    feeds: Sequence[str]
-    label: Callable[[DataFrame, labels.Lookups], DataFrame]
-
-
-_LEGISLATIVE_FEEDS = ("us_senate", *DISTRICT_FEEDS)
-
-LEGISLATIVE = Layout(_LEGISLATIVE_FEEDS, _LEGISLATIVE_FEEDS, labels.legislative)
-COURTS = Layout(["courts"], COURT_FEEDS, labels.courts)
-COUNTIES = Layout(["counties"], ["county"], labels.counties)
-CITIES = Layout(["cities"], ["local"], labels.city_offices)
-SCHOOLS = Layout(["schools"], ["school"], labels.school_offices)
-CITY_QUESTIONS = Layout(["city_questions"], ["local"], labels.city_questions)
-SCHOOL_QUESTIONS = Layout(["school_questions"], ["school"], labels.school_questions)
-LAYOUTS = (LEGISLATIVE, COURTS, COUNTIES, CITIES, SCHOOLS, CITY_QUESTIONS, SCHOOL_QUESTIONS)
-
-# Sheets that put Yes before No whichever leads, and sheets on which there can be a Yes and a No at all.
-_QUESTION_SHEETS = (*CITY_QUESTIONS.sheets, *SCHOOL_QUESTIONS.sheets)
-_SHEETS_WITH_ANSWERS = (*COUNTIES.sheets, *_QUESTION_SHEETS)
-
-_LABELS = ("sheet", "section", "heading", "subheading", "question", "open_seats", "problem")
-_PRECINCT_COUNTS = ("precinctsreporting", "precinctstotal")
+from tallydesk.sources.tables import default_run_time
 
 
 def agate_general_export(
@@ -66,16 +32,16 @@ def agate_general_export(
     row per state and sheet with its file name and how many races and lines it prints.
     """
     folder = output_folder(spark, out_dir, "agate_general_export")
-    races = pin(_typeset(spark, data_dir, LAYOUTS, folder).select(*SHEET, "lines", "last_line"))
+    printed = pin(compose(spark, data_dir, layouts.ALL, folder).select(*SHEET, "race_no", "lines", "last_line"))
     lines = state_feed.read_lines(spark, data_dir)
     states = pin(lines.groupBy("statepostal").agg(F.max("fetched_at").alias("fetched_at")))
     run_time = run_time or default_run_time(states)
 
-    names = [sheet for layout in LAYOUTS for sheet in layout.sheets]
-    sizes = races.groupBy(*SHEET).agg(F.count("*").alias("n_races"), F.max("last_line").alias("n_lines"))
+    names = [sheet for layout in layouts.ALL for sheet in layout.sheets]
+    sizes = printed.groupBy(*SHEET).agg(F.max("race_no").alias("n_races"), F.max("last_line").alias("n_lines"))
     sheets = pin(states.withColumn("sheet", F.explode(F.lit(names))).join(sizes, SHEET, "left").fillna(0))
     blanks = sheets.where("n_lines = 0").select(*SHEET, F.lit(1).alias("line_no"), F.lit("").alias("line_text"))
-    typesetting.write_sheets(typesetting.numbered_lines(races).unionByName(blanks), folder, run_time)
+    typesetting.write_sheets(typesetting.numbered_lines(printed).unionByName(blanks), folder, run_time)
     file_name = text(typesetting.sheet_document(run_time), f".{TEXT.extension}").alias("file_name")
     return sheets.select(*SHEET, file_name, "n_races", "n_lines")
 
@@ -84,134 +50,69 @@ def agate_legislative_sheets(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Set the U.S. Senate, U.S. House and both legislative sheets; returns their lines of tagged text."""
-    races = _export(spark, data_dir, LEGISLATIVE, "agate_legislative_sheets", out_dir, run_time)
-    return typesetting.numbered_lines(races).withColumnRenamed("sheet", "feed")
+    printed = _export(spark, data_dir, layouts.LEGISLATIVE, "agate_legislative_sheets", out_dir, run_time)
+    return typesetting.numbered_lines(printed).withColumnRenamed("sheet", "feed")
 
 
 def agate_court_sheet(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Set the sheet of high court and district court races; returns one row per printed candidate."""
-    races = _export(spark, data_dir, COURTS, "agate_court_sheet", out_dir, run_time)
-    return _printed_entries(races, "subheading", *_PRECINCT_COUNTS)
+    printed = _export(spark, data_dir, layouts.COURTS, "agate_court_sheet", out_dir, run_time)
+    return _listing(printed, "subheading", *PRECINCT_COUNTS)
 
 
 def agate_county_sheet(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Set the sheet of the metro counties' races and questions; returns one row per printed entry."""
-    races = _export(spark, data_dir, COUNTIES, "agate_county_sheet", out_dir, run_time)
-    return _printed_entries(races, "subheading", *_PRECINCT_COUNTS)
+    printed = _export(spark, data_dir, layouts.COUNTIES, "agate_county_sheet", out_dir, run_time)
+    return _listing(printed, "subheading", *PRECINCT_COUNTS)
 
 
 def agate_city_sheet(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Set the sheet of the metro cities' mayor and council races; returns one row per printed candidate."""
-    races = _export(spark, data_dir, CITIES, "agate_city_sheet", out_dir, run_time)
-    return _printed_entries(races, "subheading", "open_seats")
+    printed = _export(spark, data_dir, layouts.CITIES, "agate_city_sheet", out_dir, run_time)
+    return _listing(printed, "subheading", "open_seats")
 
 
 def agate_school_sheet(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Set the sheet of the metro districts' school board races; returns one row per printed candidate."""
-    races = _export(spark, data_dir, SCHOOLS, "agate_school_sheet", out_dir, run_time)
-    return _printed_entries(races, "subheading", "open_seats")
+    printed = _export(spark, data_dir, layouts.SCHOOLS, "agate_school_sheet", out_dir, run_time)
+    return _listing(printed, "subheading", "open_seats")
 
 
 def agate_city_question_sheet(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Set the sheet of the metro cities' ballot questions with their wording; returns one row per answer."""
-    races = _export(spark, data_dir, CITY_QUESTIONS, "agate_city_question_sheet", out_dir, run_time)
-    return _printed_entries(races, "question")
+    printed = _export(spark, data_dir, layouts.CITY_QUESTIONS, "agate_city_question_sheet", out_dir, run_time)
+    return _listing(printed, "question")
 
 
 def agate_school_question_sheet(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Set the sheet of the metro school districts' questions with their wording; one row per answer."""
-    races = _export(spark, data_dir, SCHOOL_QUESTIONS, "agate_school_question_sheet", out_dir, run_time)
-    return _printed_entries(races, "question")
+    printed = _export(spark, data_dir, layouts.SCHOOL_QUESTIONS, "agate_school_question_sheet", out_dir, run_time)
+    return _listing(printed, "question")
 
 
 def _export(
     spark: SparkSession, data_dir: str, layout: Layout, job: str, out_dir: str | None, run_time: datetime | None
 ) -> DataFrame:
     folder = output_folder(spark, out_dir, job)
-    races = _typeset(spark, data_dir, [layout], folder)
-    typesetting.write_sheets(typesetting.numbered_lines(races), folder, run_time or default_run_time(races))
-    return races
-
-
-def _typeset(spark: SparkSession, data_dir: str, layouts: Sequence[Layout], folder: str) -> DataFrame:
-    """One row per printed race, numbered in its sheet and with its lines of text."""
-    feeds = sorted({feed for layout in layouts for feed in layout.feeds})
-    entries = state_feed.read_current_entries(spark, data_dir, feeds)
-    races = state_feed.races(entries, ["full_name", "party", "incumbent", "votes", "votepct"])
-    if len(layouts) > 1:
-        races = pin(races)
-    lookups = functools.cache(functools.partial(read_table, spark, data_dir))
-    labelled = functools.reduce(DataFrame.unionByName, [_label(races, layout, lookups) for layout in layouts])
-    labelled = pin(labelled.withColumn("ballot", _printed_ballot()).fillna(0, _PRECINCT_COUNTS))
-    problems = labelled.where("problem IS NOT NULL").select("sheet", *state_feed.RACE, "seatname", "problem")
-    save_table(problems, f"{folder}/problems")
-
-    printed = labelled.where(F.col("heading").isNotNull() & (F.size("ballot") > 1))
-    printed = printed.withColumn("first_line", F.get("ballot", 0)["line_no"])
-    numbered = (
-        OrderedGroups.by_range(printed, SHEET, ["section", "office_id", "district", "first_line"], is_pinned=True)
-        .with_row_number("race_no")
-        .with_previous("previous_heading", F.col("heading"))
-        .with_column("show_heading", ~F.col("heading").eqNullSafe(F.col("previous_heading")))
-    )
-    return typesetting.with_lines(numbered, _race_lines())
-
-
-def _label(races: DataFrame, layout: Layout, lookups: labels.Lookups) -> DataFrame:
-    labelled = layout.label(races.where(F.col("feed").isin(*layout.feeds)), lookups)
-    given = [name if name in labelled.columns else f"string(NULL) AS {name}" for name in _LABELS]
-    return labelled.selectExpr(*races.columns, *given)
-
+    printed = compose(spark, data_dir, [layout], folder)
+    typesetting.write_sheets(typesetting.numbered_lines(printed), folder, run_time or default_run_time(printed))
+    return printed
 
-def _printed_ballot() -> Column:
-    def with_answer(entry: Column) -> Column:
-        return entry.withField("full_name", recode(entry.full_name, {"YES": "Yes", "NO": "No"}, entry.full_name))
 
-    sheet = F.col("sheet")
-    keyed = F.transform("ballot", lambda entry: F.struct(entry.full_name, -entry.line_no, entry.alias("entry")))
-    ordered = F.when(sheet.isin(*_QUESTION_SHEETS), F.sort_array(keyed, asc=False)["entry"]).otherwise(F.col("ballot"))
-    kept = F.filter(ordered, lambda entry, index: (index == 0) | ~entry.full_name.eqNullSafe(WRITE_IN))
-    return F.when(sheet.isin(*_SHEETS_WITH_ANSWERS), F.transform(kept, with_answer)).otherwise(kept)
-
-
-def _race_lines() -> Column:
-    def candidate(entry: Column) -> Column:
-        party_mark = F.when(~entry.party.isin(WRITE_IN_PARTY, NONPARTISAN), text(" - ", party_code(entry.party)))
-        name = entry.full_name, typesetting.incumbent_mark(entry.incumbent == "True"), party_mark
-        return typesetting.candidate_line(name, entry.votes, entry.votepct, called=F.lit(False))
-
-    reporting, total = map(F.col, _PRECINCT_COUNTS)
-    head = F.array(
-        F.when(F.col("show_heading"), text(typesetting.HEADING, F.col("heading"))),
-        F.when(F.col("subheading") != "", text(typesetting.SUBHEADING, F.col("subheading"))),
-        text(typesetting.QUESTION, F.col("question")),
-        text(typesetting.NOTE, "Open seats: ", F.col("open_seats")),
-        typesetting.precinct_line(reporting, total, F.try_divide(reporting, total)),
-    )
-    return F.concat(F.array_compact(head), F.transform("ballot", candidate))
-
-
-def _printed_entries(races: DataFrame, *about_race: str) -> DataFrame:
-    of_race = ["heading", "show_heading", *about_race]
-    entries = races.select("statepostal", "race_no", *of_race, F.posexplode("ballot").alias("index", "entry"))
-    return entries.select(
-        "statepostal",
-        "race_no",
-        (F.col("index").cast("bigint") + 1).alias("place_no"),
-        *of_race,
-        "entry.full_name",
-        "entry.votes",
-        whole(or_zero("entry.votepct")).alias("pct"),
+def _listing(printed: DataFrame, *about_race: str) -> DataFrame:
+    pct = whole(or_zero("votepct")).alias("pct")
+    return printed.select(
+        "statepostal", "race_no", "place_no", "heading", "show_heading", *about_race, "full_name", "votes", pct
     )

@@ -32,11 +32,15 @@ def agate_primary_sheets(
     poll_time = default_run_time(records)
     entries = _contested(wire_feed.poll_entries(records, poll_time))
 
-    order = ["district_digits", "district_no", "seat_record", "party", "behind", "record_no"]
+    order = ["district_digits", "district_no", "seat_record", "party", "-votes", "record_no"]
     primary = F.struct("seat", "party")
-    in_order = OrderedGroups.by_range(entries, SHEET, order).with_previous("previous_primary", primary)
-    blocks = typesetting.with_lines(in_order, _entry_lines(~primary.eqNullSafe(F.col("previous_primary"))))
-    lines = typesetting.numbered_lines(blocks)
+    lines = typesetting.numbered_lines(
+        OrderedGroups.by_range(entries, SHEET, order)
+        .with_previous("previous_primary", primary)
+        .with_column("lines", _entry_lines(opens_primary=~primary.eqNullSafe(F.col("previous_primary"))))
+        .with_running_total("last_line", F.size("lines"))
+        .rows
+    )
     typesetting.write_sheets(lines, output_folder(spark, out_dir, "agate_primary_sheets"), run_time or poll_time)
     return lines.withColumnRenamed("sheet", "officename")
 
@@ -65,7 +69,7 @@ def _contested(entries: DataFrame) -> DataFrame:
         .where("n_entries > 1")
         .withColumns({"district_no": district_no, "district_digits": F.length(district_no)})
     )
-    return major.join(primaries, [*seat, "party"]).withColumn("behind", -F.col("votes"))
+    return major.join(primaries, [*seat, "party"])
 
 
 def _entry_lines(opens_primary: Column) -> Column:

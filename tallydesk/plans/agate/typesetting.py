@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallydesk.functions.formats import text, thousands, whole
 from tallydesk.functions.numbers import or_zero
 from tallydesk.functions.times import run_label
-from tallydesk.operators.ordering import OrderedGroups
 from tallydesk.sinks.documents import TEXT, document_name, write_documents
 
 # Paragraph style tags of the page system, and its code for a check mark.
@@ -39,13 +38,8 @@ def incumbent_mark(is_incumbent: Column) -> Column:
     return F.when(is_incumbent, " (i)")
 
 
-def with_lines(blocks: OrderedGroups, lines: Column) -> DataFrame:
-    """Give each block of a sheet its array of `lines`, and `last_line`, the sheet's line count so far."""
-    return blocks.with_column("lines", lines).with_running_total("last_line", F.size("lines")).rows
-
-
 def numbered_lines(blocks: DataFrame) -> DataFrame:
-    """One row per line of the blocks that `with_lines` made, numbered from 1 in each sheet."""
+    """One row per line, from rows that each have an array of `lines` and the number of their `last_line`."""
     return (
         blocks.withColumn("first_line", F.col("last_line") - F.size("lines") + 1)
         .select(*SHEET, "first_line", F.posexplode("lines").alias("offset", "line_text"))

@@ -88,19 +88,31 @@ def race_arithmetic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     total, reporting, n_precincts = F.col("votes_office"), F.col("precinctsreporting"), F.col("precinctstotal")
     ballot = [*RACE, "fetched_at"]
-    entries = state_feed.with_race_fields(
-        state_feed.entry_figures(read_lines(spark, data_dir)), "votes_office", "precinctsreporting", "precinctstotal"
-    )
-    percent_error = F.abs(F.col("votepct") - F.try_divide(100 * F.col("votecount"), total))
-    races = entries.groupBy(*ballot, total, reporting, n_precincts).agg(
-        F.sum("votes").alias("sum_votes"),
-        F.bool_or(F.col("votecount").isNull()).alias("unreadable_count"),
-        F.max(percent_error).alias("percent_error"),
+    count, percent = F.col("votecount"), F.col("votepct")
+    # Each entry's percentage fits a range of totals. If the stated total is outside any range, it is outside
+    # the one that starts highest or the one that ends lowest, so two entries can stand for the whole race.
+    range_start = 100 * count / (percent + PERCENT_TOLERANCE)
+    range_end = F.when(percent > PERCENT_TOLERANCE, F.try_divide(100 * count, percent - PERCENT_TOLERANCE))
+    races = (
+        state_feed.entry_figures(read_lines(spark, data_dir))
+        .groupBy(*ballot)
+        .agg(
+            F.sum("votes").alias("sum_votes"),
+            F.bool_or(count.isNull()).alias("unreadable_count"),
+            F.min_by(F.struct(total, reporting, n_precincts), state_feed.rank_key()).alias("stated"),
+            F.max_by(F.struct(count, percent), range_start).alias("starts_highest"),
+            F.min_by(F.struct(count, percent), range_end).alias("ends_lowest"),
+        )
+        .select("*", "stated.*")
     )
+    errors = [
+        F.abs(entry.votepct - F.try_divide(100 * entry.votecount, total))
+        for entry in (F.col("starts_highest"), F.col("ends_lowest"))
+    ]
     flags = {
         "unreadable_count": F.col("unreadable_count"),
         "total_mismatch": ~total.eqNullSafe(F.col("sum_votes")),
-        "pct_mismatch": or_false(F.col("percent_error") > PERCENT_TOLERANCE),
+        "pct_mismatch": or_false(F.greatest(*errors) > PERCENT_TOLERANCE),
         "bad_precincts": ~or_false((n_precincts > 0) & (reporting <= n_precincts)),
     }
     flagged = races.select(*ballot, "sum_votes", total, *[flag.alias(name) for name, flag in flags.items()])

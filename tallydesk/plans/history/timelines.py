@@ -7,7 +7,8 @@ from tallydesk.election import CHAMBERS, NOMINEES, SENATE_HOLDOVERS, US_SENATE
 from tallydesk.functions.codes import recode
 from tallydesk.functions.numbers import or_zero
 from tallydesk.functions.times import newsroom_time
-from tallydesk.operators.ranking import gap, leads, standings, with_rival
+from tallydesk.operators.materialize import pin, splittable
+from tallydesk.operators.ranking import gap, has_leader, standings
 from tallydesk.sources import wire_feed
 from tallydesk.sources.tables import read_table
 from tallydesk.sources.wire_feed import CANDIDATE, CONTEST, at_level, rank_order, read_entries
@@ -45,7 +46,7 @@ def lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     in_order = Window.partitionBy(*CONTEST).orderBy("fetched_at")
     return (
         standings(read_entries(spark, data_dir), _BALLOT, rank_order(), ["candidateid", "votes"])
-        .where(leads(F.col("first.votes"), F.col("second.votes")))
+        .where(has_leader())
         .withColumn("old_candidateid", F.lag("first.candidateid").over(in_order))
         .where(F.col("old_candidateid") != F.col("first.candidateid"))
         .select(
@@ -60,18 +61,23 @@ def lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_call_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every call and retraction, with the candidate's lead and the share of precincts in at that poll."""
+    shown = ["statepostal", "officename", "last_name", "votes"]
     entries = read_entries(spark, data_dir).where(at_level("state", "national"))
+    entries = pin(entries.select(*CANDIDATE, "fetched_at", "winner", *shown, "precinctsreportingpct"))
+    top_two = standings(entries, _BALLOT, [F.desc("votes")], ["votes"])
+    most = F.col("first.votes")
+    best_rival = F.when(F.col("votes") < most, most).otherwise(or_zero("second.votes"))
     was_called = F.lag("winner", default=False).over(Window.partitionBy(*CANDIDATE).orderBy("fetched_at"))
     return (
-        with_rival(entries, _BALLOT, rank_order(), ["votes"])
-        .withColumn("was_called", was_called)
+        entries.withColumn("was_called", was_called)
         .where("winner <> was_called")
+        .join(splittable(top_two), _BALLOT)
         .select(
             *CANDIDATE,
             "fetched_at",
             F.when(F.col("winner"), "called").otherwise("retracted").alias("event_kind"),
-            "statepostal", "officename", "last_name", "votes",
-            (F.col("votes") - or_zero("rival.votes")).alias("vote_lead"),
+            *shown,
+            (F.col("votes") - best_rival).alias("vote_lead"),
             "precinctsreportingpct",
         )
     )
@@ -81,17 +87,19 @@ def electoral_vote_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track both main candidates' electoral votes: called, and leading in the states not yet called."""
     records = wire_feed.read_records(spark, data_dir)
     electors = read_table(spark, data_dir, "state_votes").withColumnRenamed("abbreviation", "statepostal")
+    called_nominee = F.when(F.col("winner") & F.col("last_name").isin(*NOMINEES), F.col("last_name"))
     states = standings(
         wire_feed.entries_where(records, wire_feed.presidential("state")),
         ["fetched_at", "statepostal"],
         rank_order(),
         ["last_name", "votes"],
+        kinds=["winner", called_nominee],
         is_called=F.bool_or("winner"),
-        called_nominees=F.collect_set(F.when(F.col("winner") & F.col("last_name").isin(*NOMINEES), F.col("last_name"))),
+        called_nominees=F.collect_set(called_nominee),
     )
     each_nominee = F.explode(F.lit(list(NOMINEES)))
     name = F.col("last_name")
-    is_leading = (F.col("first.last_name") == name) & leads(F.col("first.votes"), F.col("second.votes"))
+    is_leading = (F.col("first.last_name") == name) & has_leader()
     tallies = (
         states.join(electors, "statepostal")
         .withColumn("last_name", each_nominee)
@@ -116,14 +124,19 @@ def electoral_vote_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_of_power_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each chamber's seats by party: called, leading where nobody is called, and not up for election."""
     chamber = ["fetched_at", "officename", "area"]
-    is_open = ~F.bool_or("winner").over(Window.partitionBy(*_BALLOT))
-    entries = with_rival(read_entries(spark, data_dir).where(at_level("state")), _BALLOT, rank_order(), ["votes"])
+    seat = ["officename", "area", "party"]
+    entries = read_entries(spark, data_dir).where(at_level("state")).withColumn("area", wire_feed.chamber_area())
+    entries = pin(entries.select(*_BALLOT, *seat, "winner", "votes"))
+    leaders = (
+        standings(entries, _BALLOT, [F.desc("winner"), F.desc("votes")], [*seat, "winner", "votes"])
+        .where(~F.col("first.winner") & has_leader())
+        .select("fetched_at", "first.*", F.lit(True).alias("is_leading"))
+    )
     parties = (
-        entries.withColumn("is_leading", is_open & leads(F.col("votes"), F.col("rival.votes")))
+        entries.unionByName(leaders, allowMissingColumns=True)
         .where(F.col("officename").isin(*CHAMBERS))
-        .withColumn("area", wire_feed.chamber_area())
         .groupBy(*chamber, F.col("party").alias("own_party"))
-        .agg(F.count_if("winner").alias("n_called"), F.count_if("is_leading").alias("n_leading"))
+        .agg(F.count_if("winner").alias("n_called"), F.count("is_leading").alias("n_leading"))
     )
 
     # Every Senate row also vouches for the parties with holdovers, which are listed even without candidates.

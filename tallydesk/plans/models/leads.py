@@ -52,13 +52,13 @@ def _early_leads(lines: DataFrame) -> DataFrame:
         state_feed.rank_order(),
         ["cand_order", "votes", "votes_office", "precinctsreporting", "precinctstotal"],
     )
-    has_leader = F.col("second").isNotNull() & (gap("votes") > 0)
+    is_led = F.col("second").isNotNull() & (gap("votes") > 0)
     is_current = F.col("fetched_at") == F.col("newest_at")
-    lead = F.struct(has_leader.alias("has_leader"), "first.cand_order")
+    lead = F.struct(is_led.alias("is_led"), "first.cand_order")
     return (
         races.join(newest, FEED)
         .withColumn("ending", F.max(F.when(is_current, lead)).over(Window.partitionBy(*RACE)))
-        .where(has_leader & ~is_current & F.col("ending").isNotNull())
+        .where(is_led & ~is_current & F.col("ending").isNotNull())
         .select(
             *RACE, "fetched_at", "first.cand_order",
             F.substring("statepostal", 1, 1).isin(*TEST_INITIALS).alias("is_test"),

@@ -9,8 +9,9 @@ from tallydesk.election import DISTRICT_FEEDS
 from tallydesk.functions.numbers import votes_where
 from tallydesk.functions.seats import is_question, matched_group
 from tallydesk.functions.times import run_label
+from tallydesk.operators.materialize import pin, splittable
 from tallydesk.operators.ordering import OrderedGroups
-from tallydesk.operators.ranking import last_per_key, leads, with_rival
+from tallydesk.operators.ranking import has_leader, last_per_key, standings, top_per_key
 from tallydesk.operators.verdicts import EVEN, NO_VOTES
 from tallydesk.session import output_folder
 from tallydesk.sinks.documents import JSON, document_name, write_documents
@@ -18,6 +19,9 @@ from tallydesk.sources import state_feed
 from tallydesk.sources.state_feed import FEED, RACE, read_current_entries
 from tallydesk.sources.tables import default_run_time, read_table
 
+# A seat name states its number of seats in three digits at most.
+MOST_SEATS = 999
+
 
 def race_bundles(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_time: datetime | None = None
@@ -26,16 +30,19 @@ def race_bundles(
 
     Races are numbered in the order of their file. Entries without a name are left out.
     """
-    entries = read_current_entries(spark, data_dir)
-    named = F.filter("ballot", lambda entry: entry.full_name != "")
+    candidate = F.struct("full_name", "party", "votecount", "votepct").alias("candidate")
+    named = F.when(F.col("full_name") != "", F.struct(state_feed.rank_key().alias("rank"), candidate))
     races = (
-        state_feed.races(entries, ["full_name", "party", "votecount", "votepct"])
-        .withColumn("first_line", F.array_min("ballot.line_no"))
-        .withColumn("candidates", F.transform(named, lambda entry: entry.dropFields("rank", "line_no")))
-        .drop("ballot")
+        read_current_entries(spark, data_dir)
+        .groupBy(*RACE, "fetched_at")
+        .agg(
+            state_feed.race_facts(),
+            F.min("line_no").alias("first_line"),
+            F.sort_array(F.collect_list(named))["candidate"].alias("candidates"),
+        )
     )
     numbered = OrderedGroups.by_range(races, FEED, ["first_line"]).with_row_number("race_no").rows
-    bundles = numbered.select(*RACE, "race_no", "seatname", "precinctsreporting", "precinctstotal", "candidates")
+    bundles = numbered.select(*RACE, "race_no", "facts.*", "candidates")
     document = document_name("races", *map(F.col, FEED), run_label(run_time or default_run_time(numbered)))
     folder = output_folder(spark, out_dir, "race_bundles")
     write_documents(bundles, folder, JSON, name=document, position="race_no", columns=bundles.columns)
@@ -47,22 +54,31 @@ def multi_seat_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A seat name like `(Elect 3)` gives the number of seats.
     """
-    entries = state_feed.with_race_fields(read_current_entries(spark, data_dir, ["local", "school"]), "seatname")
-    seatname = F.col("seatname")
-    n_seats = F.coalesce(matched_group(seatname, r"\(Elect (\d{1,3})\)").cast("int"), F.lit(1))
-    by_votes = Window.partitionBy(*RACE, "fetched_at").orderBy(F.desc("votes"))
-    n_ahead, n_level_or_ahead = F.rank().over(by_votes) - 1, F.count("*").over(by_votes)
+    entries = read_current_entries(spark, data_dir, ["local", "school"])
+    # The race is joined on as a struct, in which null equals null.
+    about_entry = ["cand_order", "full_name", "votes"]
+    entries = pin(entries.select(F.struct(*RACE).alias("race"), *about_entry, "seatname", "votecount", "line_no"))
+
+    # Each entry is measured against two cutoffs: the votes at the last seat, and those just behind it.
+    seatname = F.first("seatname").over(Window.partitionBy("race").orderBy("place"))
+    n_seats, votes = F.col("n_seats"), F.col("votes")
+    stated_seats = matched_group(F.col("seatname"), r"\(Elect (\d{1,3})\)").cast("int")
+    cutoffs = (
+        top_per_key(entries, ["race"], state_feed.rank_order(), MOST_SEATS + 1, "place")
+        .withColumn("seatname", seatname)
+        .where(~is_question(F.col("seatname")))
+        .groupBy("race", F.coalesce(stated_seats, F.lit(1)).alias("n_seats"))
+        .agg(F.sort_array(F.collect_list(votes), asc=False).alias("best"))
+        .withColumns({"last_in": F.get("best", n_seats - 1), "first_out": F.get("best", n_seats)})
+        .select("race", n_seats, F.get("best", 0).alias("most"), "last_in", "first_out")
+    )
     standing = (
-        F.when(F.max("votes").over(by_votes) == 0, NO_VOTES)
-        .when(n_level_or_ahead <= F.col("n_seats"), "in")
-        .when(n_ahead >= F.col("n_seats"), "out")
+        F.when(F.col("most") == 0, NO_VOTES)
+        .when(F.col("first_out").isNull() | (votes > F.col("first_out")), "in")
+        .when((n_seats == 0) | (votes < F.col("last_in")), "out")
         .otherwise("tied")
     )
-    return (
-        entries.where(~is_question(seatname))
-        .withColumn("n_seats", n_seats)
-        .select(*state_feed.CANDIDATE, "full_name", "votes", "n_seats", standing.alias("standing"))
-    )
+    return entries.join(splittable(cutoffs), "race").select("race.*", *about_entry, n_seats, standing.alias("standing"))
 
 
 def ballot_question_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,12 +115,14 @@ def _question_titles(on_file: DataFrame) -> DataFrame:
 
 def seats_and_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each party's share of a chamber's votes with its share of the seats in which someone leads."""
-    entries = with_rival(read_current_entries(spark, data_dir, DISTRICT_FEEDS), RACE, [F.desc("votes")], ["votes"])
-    in_race = entries.groupBy(*RACE, "party").agg(
-        F.bool_or(leads(F.col("votes"), F.col("rival.votes"))).alias("leads"), F.sum("votes").alias("votes")
-    )
-    parties = in_race.groupBy(*FEED, "party").agg(
-        F.count("*").alias("n_races"), F.count_if("leads").alias("n_led"), F.sum("votes").alias("votes")
+    entries = read_current_entries(spark, data_dir, DISTRICT_FEEDS)
+    entries = pin(entries.select(*RACE, "party", "votes"))
+    runs = entries.groupBy(*RACE, "party").agg(F.sum("votes").alias("votes"))
+    leaders = standings(entries, RACE, [F.desc("votes")], ["party", "votes"]).where(has_leader())
+    parties = (
+        runs.unionByName(leaders.select(*RACE, "first.party", F.lit(True).alias("leads")), allowMissingColumns=True)
+        .groupBy(*FEED, "party")
+        .agg(F.count("votes").alias("n_races"), F.count("leads").alias("n_led"), F.sum("votes").alias("votes"))
     )
     chamber = Window.partitionBy(*FEED)
     return parties.withColumns(

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.operators import verdicts
-from tallydesk.operators.ranking import gap, standings, top_per_key, with_rival
+from tallydesk.operators.materialize import pin, splittable
+from tallydesk.operators.ranking import first_per_key, gap, standings, top_per_key
 from tallydesk.sources import wire_feed
 from tallydesk.sources.tables import newest_fetches, read_table
 from tallydesk.sources.wire_feed import CONTEST, at_level, rank_order
@@ -27,14 +28,11 @@ def contest_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closest_races(spark: SparkSession, data_dir: str, *, per_office: int = 10) -> DataFrame:
     """Recount watch: each state's closest races for each office, by the lead's share of all votes."""
-    contests = standings(
-        wire_feed.read_current_entries(spark, data_dir).where(at_level("state")),
-        CONTEST,
-        rank_order(),
-        ["statepostal", "officename", "seatname", "last_name", "votes"],
-        total_votes=F.sum("votes"),
-        is_called=F.bool_or("winner"),
-    )
+    fields = ["statepostal", "officename", "seatname", "last_name", "votes"]
+    entries = wire_feed.read_current_entries(spark, data_dir).where(at_level("state"))
+    entries = pin(entries.select(*CONTEST, *fields, "winner", "record_no"))
+    totals = entries.groupBy(*CONTEST).agg(F.sum("votes").alias("total_votes"), F.bool_or("winner").alias("is_called"))
+    contests = standings(entries, CONTEST, rank_order(), fields).join(totals, CONTEST)
     contested = contests.where(F.col("second").isNotNull() & (F.col("total_votes") > 0)).select(
         "first.statepostal", "first.officename", *CONTEST, "first.seatname",
         F.col("first.last_name").alias("leader_name"),
@@ -52,17 +50,20 @@ def closest_races(spark: SparkSession, data_dir: str, *, per_office: int = 10) -
 def incumbents_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the incumbents of both elections who are `defeated` (a rival is called) or `trailing`."""
     newest = newest_fetches(read_table(spark, data_dir, "wire_results"), ["election"])
-    entries = with_rival(
-        wire_feed.entries(newest).where(at_level("state")),
-        ["election", *CONTEST],
-        [F.desc("winner"), F.desc("votes"), "record_no"],
-        ["last_name", "votes", "winner"],
-    )
+    contest = ["election", *CONTEST]
+    shown = [*contest, "candidateid", "statepostal", "officename", "seatname", "last_name", "party"]
+    entries = wire_feed.entries(newest).where(at_level("state"))
+    entries = pin(entries.select(*shown, "incumbent", "winner", "votes", "record_no"))
+
+    # An incumbent who heads the contest is neither, so only the head can be a rival that matters.
+    heads = first_per_key(entries, contest, [F.desc("winner"), F.desc("votes"), "record_no"])
+    rivals = heads.select(*contest, F.struct("last_name", "votes", "winner").alias("rival"))
     deficit = F.col("rival.votes") - F.col("votes")
     standing = F.when(F.col("rival.winner"), "defeated").when(deficit > 0, "trailing")
-    return entries.where(F.col("incumbent") & ~F.col("winner") & standing.isNotNull()).select(
-        "election", *wire_feed.CANDIDATE, "statepostal", "officename", "seatname", "last_name", "party",
-        F.col("rival.last_name").alias("rival_name"),
-        deficit.alias("deficit"),
-        standing.alias("standing"),
+    return (
+        entries.where(F.col("incumbent") & ~F.col("winner"))
+        .join(splittable(rivals), contest)
+        .withColumns({"rival_name": F.col("rival.last_name"), "deficit": deficit, "standing": standing})
+        .dropna(subset="standing")
+        .select(*shown, "rival_name", "deficit", "standing")
     )

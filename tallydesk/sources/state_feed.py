@@ -81,23 +81,9 @@ def major_party_votes() -> list[Column]:
     ]
 
 
-def with_race_fields(race_entries: DataFrame, *fields: str) -> DataFrame:
-    """Give every entry its race's value of the fields, which is that of the first-ranked entry."""
-    ballot = Window.partitionBy(*RACE, "fetched_at").orderBy(*rank_order())
-    return race_entries.withColumns({name: F.first(name).over(ballot) for name in fields})
-
-
-def races(download_entries: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """One row per race of a download, with the `fields` of its entries nested in rank order as `ballot`.
-
-    The seat name and the precinct counts are those of the first-ranked entry.
-    """
-    of_race = ("seatname", "precinctsreporting", "precinctstotal")
-    nested = download_entries.groupBy(*RACE, "fetched_at").agg(
-        F.min_by(F.struct(*of_race), rank_key()).alias("leader"),
-        F.sort_array(F.collect_list(F.struct(rank_key().alias("rank"), "line_no", *fields))).alias("ballot"),
-    )
-    return nested.select(*RACE, "fetched_at", "leader.*", "ballot")
+def race_facts() -> Column:
+    """Aggregate `facts`: a race's seat name and precinct counts, which are those of its first-ranked entry."""
+    return F.min_by(F.struct("seatname", "precinctsreporting", "precinctstotal"), rank_key()).alias("facts")
 
 
 def downloads(lines: DataFrame) -> DataFrame:

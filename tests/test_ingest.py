@@ -3,6 +3,7 @@
 import json
 
 from tallydesk.plans import ingest
+from tallydesk.plans.desk import question_index
 from tallydesk.sinks.tables import newest_snapshot
 from tests.building import download, values
 
@@ -94,6 +95,8 @@ def test_a_short_download_leaves_the_earlier_lookup_in_force(spark, landing, out
     assert values(ingest.supporting_tables_load(spark, landing.path, out_dir=str(out)), "lookup_key") == ["0711310011"]
     questions = spark.read.json(newest_snapshot(spark, str(out / "supporting_tables_load/question")))
     assert values(questions, "office_id", "fips_code", "question_title") == [("1131", "", "Levy")]
+    questions.replace("", None).write.parquet(str(out / "question_lookup.parquet"))
+    assert values(question_index(spark, str(out)), "lookup_key", "line_no", "fips_code") == [("0711310011", 1, None)]
     assert values(saved(spark, out / "supporting_tables_load/quarantine"), "line") == ["wrong;count"]
 
 

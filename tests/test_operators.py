@@ -12,7 +12,7 @@ from tallydesk.operators.materialize import broadcast_if_small, splittable
 from tallydesk.operators.near_matches import near_matches
 from tallydesk.operators.neighborhoods import Neighborhoods, spread
 from tallydesk.operators.ordering import OrderedGroups, as_of
-from tallydesk.operators.ranking import last_per_key
+from tallydesk.operators.ranking import last_per_key, standings
 from tests.building import values
 
 SESSIONS = ["spark", "strained"]
@@ -53,6 +53,13 @@ def test_ordered_groups_equal_a_plain_scan(session, slicing, request):
     assert values(result.rows, "n", "number", "total", "last_mark", "size") == sorted(expected)
 
 
+def test_a_downward_order_still_puts_nulls_last(strained):
+    rows = strained.range(60).withColumn("votes", F.nullif(F.col("id"), F.lit(7)))
+    groups = OrderedGroups.by_range(rows, [], ["-votes"]).with_row_number("place").with_previous("before", F.col("id"))
+    ids = [n for n in range(59, -1, -1) if n != 7] + [7]
+    assert values(groups.rows, "place", "id", "before") == list(zip(range(1, 61), ids, [None, *ids]))
+
+
 def test_a_hot_group_is_cut_into_slices_of_about_the_limit(strained):
     groups = OrderedGroups.by_range(strained.range(800).withColumn("g", F.lit("hot")), ["g"], ["id"])
     assert max(values(groups.sliced.groupBy("_slice").count(), "count")) <= 32
@@ -66,9 +73,11 @@ def test_as_of_takes_the_latest_event_at_or_before(session, request):
     assert values(paired) == [(t, None if t < 10 else 10 if t < 50 else 50) for t in range(70)]
 
 
-def test_copies_are_collapsed_before_the_shuffle(spark):
-    plan = plan_of(last_per_key(spark.range(10).withColumn("key", F.col("id") % 2), ["key"], "id"))
-    assert plan.index("Exchange") < plan.index("Partial")
+def test_groups_are_thinned_before_the_first_shuffle(spark):
+    rows = spark.range(10).withColumn("key", F.col("id") % 2)
+    for thinned in (last_per_key(rows, ["key"], "id"), standings(rows, ["key"], ["id"], ["id"], [F.col("id") > 4])):
+        plan = plan_of(thinned)
+        assert plan.rindex("Exchange") < plan.index("Partial")
 
 
 def test_a_hot_key_joined_to_its_own_aggregate_is_split(spark):
