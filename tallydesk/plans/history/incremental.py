@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tallydesk.functions.numbers import or_false
 from tallydesk.operators.materialize import broadcast_if_small, pin
 from tallydesk.operators.ranking import last_per_key
 from tallydesk.sinks.tables import StoredTable
@@ -36,7 +36,7 @@ class SnapshotFold:
         """Apply whatever is new in the archive, and return the whole table."""
         spark = archive.sparkSession
         ledger_schema = f"{text_schema(self.series)}, fetched_at timestamp_ntz, n_rows bigint, is_applied boolean"
-        ledger = StoredTable(spark, f"{folder}/snapshots", StructType.fromDDL(ledger_schema), self._snapshot)
+        ledger = StoredTable(spark, f"{folder}/snapshots", ledger_schema, self._snapshot)
         table = StoredTable(spark, f"{folder}/table", self.schema, self.key)
         if ledger.next_batch() > table.next_batch():
             self._apply(archive, ledger, table)
@@ -44,7 +44,7 @@ class SnapshotFold:
         on_hand = archive.groupBy(*self._snapshot).agg(F.count("*").alias("n_rows"))
         unseen = pin(on_hand.join(ledger.read(), on_hand.columns, "left_anti"))
         if not unseen.isEmpty():
-            ledger.upsert(self._judge(archive, unseen), table.next_batch())
+            ledger.upsert(self._with_verdict(archive, unseen), table.next_batch())
             self._apply(archive, ledger, table)
         return table.read()
 
@@ -52,27 +52,29 @@ class SnapshotFold:
     def _snapshot(self) -> list[str]:
         return [*self.series, "fetched_at"]
 
-    def _judge(self, archive: DataFrame, snapshots: DataFrame) -> DataFrame:
+    def _with_verdict(self, archive: DataFrame, snapshots: DataFrame) -> DataFrame:
         if self.usable is None:
             return snapshots.withColumn("is_applied", F.lit(True))
         usable = self.usable(rows_of(archive, snapshots.select(*self._snapshot)))
         return snapshots.join(usable.withColumn("is_applied", F.lit(True)), self._snapshot, "left").fillna(False)
 
+    def _work(self, ledger_before: DataFrame, ledger_after: DataFrame) -> DataFrame:
+        """The snapshots to apply: the new ones, or all those of a series that `starts_over`."""
+        applied = ledger_before.where("is_applied").select(*self._snapshot, F.col("n_rows").alias("n_applied"))
+        is_new = ~F.col("n_rows").eqNullSafe(F.col("n_applied"))
+        series = Window.partitionBy(*self.series)
+        first_new = F.min(F.when(is_new, F.col("fetched_at"))).over(series)
+        last_applied = F.max(F.when(F.col("n_applied").isNotNull(), F.col("fetched_at"))).over(series)
+        return (
+            ledger_after.where("is_applied")
+            .join(applied, self._snapshot, "left")
+            .withColumn("starts_over", or_false(first_new <= last_applied))
+            .where(F.col("starts_over") | is_new)
+        )
+
     def _apply(self, archive: DataFrame, ledger: StoredTable, table: StoredTable) -> None:
         batch = table.next_batch()
-        done = ledger.read(before=batch).withColumn("is_done", F.lit(True))
-        is_done, series = F.col("is_done").isNotNull(), Window.partitionBy(*self.series)
-        first_new = F.min(F.when(~is_done, F.col("fetched_at"))).over(series)
-        last_done = F.max(F.when(F.col("was_seen"), F.col("fetched_at"))).over(series)
-        seen = done.where("is_applied").select(*self._snapshot, F.lit(True).alias("was_seen"))
-        work = pin(
-            ledger.read()
-            .where("is_applied")
-            .join(done, [*self._snapshot, "n_rows", "is_applied"], "left")
-            .join(seen, self._snapshot, "left")
-            .withColumn("starts_over", F.coalesce(first_new <= last_done, F.lit(False)))
-            .where(F.col("starts_over") | ~is_done)
-        )
+        work = pin(self._work(ledger.read(before=batch), ledger.read()))
         n_snapshots, any_starts_over = work.agg(F.count("*"), F.bool_or("starts_over")).first()
 
         def series_where(condition: str) -> DataFrame:

@@ -51,7 +51,7 @@ class Draft:
     """What a product would publish for some polls, before any is judged.
 
     `polls` has a row per `area` and `version_at`, with a `reason` if the feed itself rules the poll out.
-    `rows` has `version_at`, the `columns` to publish, and whatever the remaining fields name.
+    `rows` has those two, the `columns` to publish, and whatever the remaining fields name.
     """
 
     product: str
@@ -59,7 +59,6 @@ class Draft:
     polls: DataFrame
     rows: DataFrame
     columns: Sequence[str]
-    area: Column  # a row's area, from its published columns
     order: Sequence[str]  # the order of a version's rows
     sequence: str  # the line or record number among the order columns
     watched: Sequence[str]  # a new version is due when the sequence of these values changes
@@ -90,9 +89,7 @@ def publish(draft: Draft, out_dir: str | None) -> Publication:
     folder = output_folder(spark, out_dir, draft.product)
     stored = publication_log(spark, folder)
 
-    in_order = OrderedGroups.by_sequence(
-        draft.rows.withColumn("area", draft.area), VERSION, draft.order, draft.sequence
-    )
+    in_order = OrderedGroups.by_sequence(draft.rows, VERSION, draft.order, draft.sequence)
     rows = pin(in_order.with_row_number("position").rows)
     log = pin(_with_documents(_judge(_summarize(draft, rows), stored.read()), draft.product))
     to_write = F.size("documents") > 0
@@ -207,8 +204,12 @@ def _verify_latest(log: DataFrame, draft: Draft, folder: str) -> DataFrame:
     schema = draft.rows.select(*draft.columns).schema
     found = (
         read_documents(log.sparkSession, f"{folder}/latest", draft.file_format, schema)
-        .groupBy(draft.area.alias("area"))
+        .groupBy("document")
         .agg(F.count("*").alias("n_found"), _content_digest(schema).alias("found_digest"))
     )
     matches = (F.col("n_found") == F.col("n_rows")) & (F.col("found_digest") == F.col("content_digest"))
-    return log.join(found, "area", "left").withColumn("is_verified", F.col("is_latest") & or_false(matches))
+    return (
+        log.withColumn("document", document_name(draft.product, F.col("area")))
+        .join(found, "document", "left")
+        .withColumn("is_verified", F.col("is_latest") & or_false(matches))
+    )

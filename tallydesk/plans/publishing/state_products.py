@@ -5,6 +5,7 @@ alone doesn't make one.
 """
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import quote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tallydesk.functions.codes import recode
 from tallydesk.functions.formats import text
 from tallydesk.functions.numbers import two_decimal_ratio
 from tallydesk.functions.seats import office_class
-from tallydesk.plans.publishing.publisher import Draft, publish
+from tallydesk.plans.publishing.publisher import VERSION, Draft, publish
 from tallydesk.sinks.documents import CSV, JSON, FileFormat
 from tallydesk.sources.overrides import newest_overrides, read_overrides
 from tallydesk.sources.state_feed import COUNTY, PRECINCT, full_downloads, read_lines, with_numbers
@@ -135,7 +136,7 @@ def city_draft(lines: DataFrame, parties: DataFrame, city: str) -> Draft:
         .withColumns({"party_orig": F.col("party"), "party": F.coalesce("new_value", F.lit(""))})
     )
     return _draft(
-        f"city_results_publish_{''.join(letter if letter.isalnum() else '-' for letter in city)}",
+        f"city_results_publish_{quote_plus(city)}",
         JSON,
         _polls(lines),
         _uncalled(rows, "local"),
@@ -237,14 +238,13 @@ def _draft(
     opening: Column | None = None,
 ) -> Draft:
     columns = ["statepostal", "lastupdated", *shown]
-    stamped = rows.withColumns({"version_at": F.col("fetched_at"), "lastupdated": F.col("fetched_at")})
+    stamped = rows.selectExpr("*", "statepostal AS area", "fetched_at AS version_at", "fetched_at AS lastupdated")
     return Draft(
         product=product,
         file_format=file_format.compressed(),
         polls=polls.withColumnsRenamed({"statepostal": "area", "fetched_at": "version_at"}),
-        rows=stamped.select(*dict.fromkeys(["version_at", *columns, *order, *watched])),
+        rows=stamped.select(*dict.fromkeys([*VERSION, *columns, *order, *watched])),
         columns=columns,
-        area=F.col("statepostal"),
         order=order,
         sequence="line_no",
         watched=watched,

@@ -111,9 +111,8 @@ def _draft(product: str, records: DataFrame, keep: Column, shown: Sequence[str],
         product=product,
         file_format=JSON.compressed(),
         polls=polls.withColumn("reason", F.lit(None).cast("string")),
-        rows=records.where(keep).select(*columns).distinct(),
+        rows=records.where(keep).select(*columns).distinct().withColumn("area", area),
         columns=columns,
-        area=area,
         order=["record_no"],
         sequence="record_no",
         watched=watched,

@@ -2,6 +2,7 @@
 
 import gzip
 import posixpath
+import re
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
@@ -129,10 +130,14 @@ def _blank_parts_after(folder: Folder, file_format: FileFormat, document: str, l
 
 
 def read_documents(spark: SparkSession, path: str, file_format: FileFormat, schema: StructType) -> DataFrame:
-    """The rows of all documents in a folder, as far as they can be read."""
+    """The rows of all documents in a folder, as far as they can be read, each with its `document`."""
     if not open_folder(spark, path).holds(""):
-        return no_rows(spark, schema)
+        return no_rows(spark, StructType(list(schema)).add("document", "string"))
     multi_line = file_format.source == "csv"
-    return spark.read.load(
+    rows = spark.read.load(
         path, file_format.source, schema, multiLine=multi_line, ignoreCorruptFiles=True, **file_format.options
     )
+    # Spark reports a file's name with its percent signs encoded once more.
+    file_name = F.replace("_metadata.file_name", F.lit("%25"), F.lit("%"))
+    ending = rf"(_part\d{{6,}})?{re.escape(file_format.file_name(''))}\z"
+    return rows.withColumn("document", F.regexp_replace(file_name, ending, ""))

@@ -100,10 +100,11 @@ def test_one_short_feed_blocks_the_joined_product_and_is_named(spark, landing, o
 
 
 def test_another_city_gets_its_own_product_with_the_desks_parties(spark, landing, out):
-    in_ulm = [line(n, f"N{n}", 1, seatname="Mayor (St. Ulm)") for n in (2, 3)]
+    in_ulm = [line(n, f"N{n}", 1, seatname="Mayor (St. Ülm)") for n in (2, 3)]
     landing.add("state_results", [line(1, "Ada", 1), *in_ulm])
     override = {"kind": "party", "statepostal": "QV", "target_name": "N2", "entered_at": at(0)}
     landing.add("desk_overrides", [{**override, "override_id": n, "new_value": f"P{n}"} for n in (2, 1)])
-    published = publishing.city_results_publish(spark, landing.path, out_dir=str(out), city="St. Ulm")
+    published = publishing.city_results_publish(spark, landing.path, out_dir=str(out), city="St. Ülm")
     assert values(published, "full_name", "party_orig", "party") == [("N2", "NP", "P2"), ("N3", "NP", "")]
-    assert [path.name for path in out.iterdir()] == ["city_results_publish_St--Ulm"]
+    log = publication_log(spark, str(out / "city_results_publish_St.+%C3%9Clm")).read()
+    assert values(log, "is_verified") == [True]

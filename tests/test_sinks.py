@@ -54,8 +54,10 @@ def test_documents_read_back_exactly(spark, out, file_format):
         [(text, n, n / 3, at(n / 7)) for n, text in enumerate(texts, 1)],
         "text string, n long, x double, t timestamp_ntz",
     )
-    write_documents(rows, str(out), file_format, name=F.lit("doc"), position="n", columns=rows.columns)
-    assert values(read_documents(spark, str(out), file_format, rows.schema)) == values(rows)
+    name = document_name("doc", F.col("text"))
+    write_documents(rows, str(out), file_format, name=name, position="n", columns=rows.columns)
+    read_back = read_documents(spark, str(out), file_format, rows.schema)
+    assert values(read_back) == values(rows.withColumn("document", name))
 
 
 @pytest.fixture
