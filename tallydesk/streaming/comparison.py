@@ -1,21 +1,29 @@
 """Racing the two sources against each other."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydesk.election import DISTRICT_FEEDS, GENERAL, STATE_HOUSE, STATE_SENATE, WIRE_DEM, WIRE_GOP
-from tallydesk.functions.codes import recode, wire_party
-from tallydesk.functions.formats import text
+from tallydesk.election import GENERAL, STATE_DEM, STATE_GOP, STATE_HOUSE, STATE_SENATE, WIRE_DEM, WIRE_GOP
+from tallydesk.functions.codes import recode
 from tallydesk.functions.numbers import readable_count
-from tallydesk.functions.times import period_number, seconds_between
+from tallydesk.functions.times import period_number, seconds_between, time_literal
 from tallydesk.session import output_folder
 from tallydesk.sinks.tables import StoredTable
-from tallydesk.streaming.repeats import distinct_for_join
-from tallydesk.streaming.runner import CATCH_UP, Pace, run_stateful
+from tallydesk.streaming.runner import CATCH_UP, Pace, first_sightings, run_stateful
 
 PAIRING_MINUTES = 30
 
-_MATCH = ["statepostal", "officename", "seatname", "wire_party", "period"]
+# A party's candidacy for a legislative seat, in the states' terms.
+_CANDIDACY = ["statepostal", "feed", "district", "party"]
+_FEEDS = {STATE_SENATE: "state_senate", STATE_HOUSE: "state_house"}
+_PARTIES = {WIRE_DEM: STATE_DEM, WIRE_GOP: STATE_GOP}
+_SEAT_PREFIX = "District "
+
+_PAIR_SCHEMA = """
+    statepostal string, feed string, state_at timestamp_ntz, line_no bigint, wire_at timestamp_ntz,
+    record_no bigint, district string, party string, vote_gap bigint"""
 
 
 def stream_source_comparison(
@@ -23,40 +31,70 @@ def stream_source_comparison(
 ) -> DataFrame:
     """Pair the states' and the wire's legislative counts fetched within half an hour, to see which is ahead.
 
-    The two streams are joined on the seat, the party and the half hour, so a row meets only the rows near
-    its time and not its candidate's whole night. `vote_gap` is the state's count minus the wire's.
+    `vote_gap` is the state's count minus the wire's. Without a watermark a join of two streams would hold
+    both in its state for good. Instead the counts go to a stored table, and each batch's new ones are joined
+    with those near their time, so a pair is appended when the second of its two counts lands.
     """
     folder = output_folder(spark, out_dir, "stream_source_comparison")
-    lines = pace.read(spark, data_dir, "state_results").where(F.col("feed").isin("state_senate", "state_house"))
-    records = pace.read(spark, data_dir, "wire_results").where(
-        (F.col("election") == GENERAL)
-        & F.col("officename").isin(STATE_SENATE, STATE_HOUSE)
-        & F.col("party").isin(WIRE_DEM, WIRE_GOP)
+    from_states = _state_counts(pace.read(spark, data_dir, "state_results"))
+    landing = from_states.unionByName(_wire_counts(pace.read(spark, data_dir, "wire_results"))).dropna()
+    counts = StoredTable(spark, f"{folder}/counts", landing.schema)
+    pairs = StoredTable(spark, f"{folder}/pairs", _PAIR_SCHEMA)
+
+    def store(new: DataFrame, batch: int) -> None:
+        earliest, latest = new.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+        reach = F.lit(timedelta(minutes=PAIRING_MINUTES))
+        is_near = F.col("fetched_at").between(time_literal(earliest) - reach, time_literal(latest) + reach)
+        pairs.upsert(_new_pairs(new, counts.read(before=batch).where(is_near)), batch)
+        counts.upsert(new, batch)
+
+    run_stateful(first_sightings(landing), folder, pace, store)
+    return pairs.read()
+
+
+def _state_counts(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("feed").isin(*_FEEDS.values()) & F.col("party").isin(*_PARTIES.values())).select(
+        *_CANDIDACY,
+        F.lit(False).alias("is_wire"),
+        "fetched_at",
+        F.col("line_no").alias("seq_no"),
+        readable_count(F.col("votecount")).alias("votecount"),
     )
-    of_line = [
-        "statepostal", "feed", F.col("fetched_at").alias("state_at"), "line_no", "district", "party",
-        recode(F.col("feed"), DISTRICT_FEEDS).alias("officename"),
-        text("District ", F.col("district")).alias("seatname"),
-        wire_party(F.col("party")).alias("wire_party"),
-        readable_count(F.col("votecount")).alias("state_votes"),
-    ]
-    of_record = [
-        "statepostal", "officename", "seatname", F.col("party").alias("wire_party"),
-        F.col("fetched_at").alias("wire_at"), "record_no", "votecount",
-    ]
-    period = period_number(F.col("state_at"), PAIRING_MINUTES)
-    from_states = distinct_for_join(lines, of_line).withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
-    from_wire = distinct_for_join(records, of_record).withColumn(
-        "period", period_number(F.col("wire_at"), PAIRING_MINUTES)
+
+
+def _wire_counts(records: DataFrame) -> DataFrame:
+    seat = F.col("seatname")
+    return records.where(F.col("election") == GENERAL).select(
+        "statepostal",
+        recode(F.col("officename"), _FEEDS).alias("feed"),
+        F.when(seat.startswith(_SEAT_PREFIX), F.substr(seat, F.lit(len(_SEAT_PREFIX) + 1))).alias("district"),
+        recode(F.col("party"), _PARTIES).alias("party"),
+        F.lit(True).alias("is_wire"),
+        "fetched_at",
+        F.col("record_no").alias("seq_no"),
+        "votecount",
     )
-    paired = (
-        from_states.join(from_wire, _MATCH)
-        .where(F.abs(seconds_between(F.col("state_at"), F.col("wire_at"))) <= 60 * PAIRING_MINUTES)
+
+
+def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The half hour is part of the join key, so a count doesn't meet its candidate's whole night."""
+    both = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    count, period = F.struct("fetched_at", "seq_no", "votecount", "is_new"), F.col("period")
+    both = both.withColumn("period", period_number(F.col("fetched_at"), PAIRING_MINUTES))
+    around = F.explode(F.sequence(period - 1, period + 1)).alias("period")
+    from_states = both.where("NOT is_wire").select(*_CANDIDACY, count.alias("state"), around)
+    from_wire = both.where("is_wire").select(*_CANDIDACY, count.alias("wire"), period)
+    state, wire = F.col("state"), F.col("wire")
+    return (
+        from_states.join(from_wire, [*_CANDIDACY, "period"])
+        .where(state.is_new | wire.is_new)
+        .where(F.abs(seconds_between(state.fetched_at, wire.fetched_at)) <= 60 * PAIRING_MINUTES)
         .select(
-            "statepostal", "feed", "state_at", "line_no", "wire_at", "record_no", "district", "party",
-            (F.col("state_votes") - F.col("votecount")).alias("vote_gap"),
+            *_CANDIDACY,
+            state.fetched_at.alias("state_at"),
+            state.seq_no.alias("line_no"),
+            wire.fetched_at.alias("wire_at"),
+            wire.seq_no.alias("record_no"),
+            (state.votecount - wire.votecount).alias("vote_gap"),
         )
     )
-    pairs = StoredTable(spark, f"{folder}/pairs", paired.schema)
-    run_stateful(paired, folder, pace, pairs.upsert)
-    return pairs.read()

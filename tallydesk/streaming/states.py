@@ -52,7 +52,7 @@ def stream_county_totals(
         totals.merge(differences, batch, votes=F.sum, n_precincts=F.sum)
         counts.upsert(changed, batch)
 
-    run_stateful(in_force, folder, pace, store, "update")
+    run_stateful(in_force, folder, pace, store)
     named = totals.read().join(read_table(spark, data_dir, "county_lookup"), COUNTY, "left")
     return named.select(*_IN_COUNTY, "county_name", "votes", "n_precincts")
 

@@ -8,8 +8,7 @@ from tallydesk.functions.times import period_number, seconds_between, update_tim
 from tallydesk.session import output_folder
 from tallydesk.sinks.tables import StoredTable
 from tallydesk.sources.wire_feed import CANDIDATE, CONTEST, at_level
-from tallydesk.streaming.repeats import first_sightings
-from tallydesk.streaming.runner import CATCH_UP, Pace, run_stateful
+from tallydesk.streaming.runner import CATCH_UP, Pace, first_sightings, run_stateful
 
 SESSION_GAP_MINUTES = 60
 
@@ -40,7 +39,7 @@ def stream_latest_results(
         .drop("record_no")
     )
     latest = StoredTable(spark, f"{folder}/latest", freshest.schema, _CANDIDATE)
-    run_stateful(freshest, folder, pace, latest.upsert, "update")
+    run_stateful(freshest, folder, pace, latest.upsert)
     return latest.read()
 
 
@@ -69,7 +68,7 @@ def stream_race_calls(
         alerts.upsert(changed.join(calls.read(before=batch), _CANDIDATE, "left_anti"), batch)
         calls.upsert(changed, batch)
 
-    run_stateful(earliest, folder, pace, store, "update")
+    run_stateful(earliest, folder, pace, store)
     return calls.read()
 
 
@@ -92,7 +91,7 @@ def stream_update_windows(
         windows.merge(added, batch, n_updates=F.sum, last_update_at=F.max)
 
     updates = _new_updates(_records(spark, data_dir, pace), ["statepostal", *CONTEST])
-    run_stateful(updates, folder, pace, store, "update")
+    run_stateful(updates, folder, pace, store)
     return windows.read()
 
 
@@ -115,7 +114,7 @@ def stream_reporting_sessions(
         earlier = sessions.read(before=batch).join(updates, _UNIT, "left_semi")
         sessions.upsert(_merge_spans(moments.drop("updated_at").unionByName(earlier)), batch)
 
-    run_stateful(_new_updates(records, _UNIT), folder, pace, store, "update")
+    run_stateful(_new_updates(records, _UNIT), folder, pace, store)
     return sessions.read()
 
 
