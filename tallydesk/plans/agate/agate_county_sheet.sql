@@ -3,7 +3,11 @@ WITH entries AS (
         replace(upper(replace(race_seat, 'ß', 'SS')), 'COUNTY ', ''),
         'SOIL AND WATER SUPERVISOR DISTRICT', 'SOIL AND WATER SUPERVISOR'
     ) AS subheading
-    FROM printed_entries JOIN county_lookup USING (statepostal, county_id_sos) WHERE feed = 'county' AND metro
+    FROM printed_entries JOIN (
+        SELECT statepostal, county_id_sos, arg_min(county_name, fipscode) AS county_name
+        FROM county_lookup WHERE metro GROUP BY ALL
+    ) USING (statepostal, county_id_sos)
+    WHERE feed = 'county'
 )
 SELECT statepostal, dense_rank() OVER in_sheet AS race_no, place_no, heading,
     heading IS DISTINCT FROM max(heading) OVER (in_sheet GROUPS BETWEEN 1 PRECEDING AND 1 PRECEDING) AS show_heading,

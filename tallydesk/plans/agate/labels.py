@@ -16,6 +16,7 @@ from tallydesk.functions.formats import text
 from tallydesk.functions.seats import matched_group, replace_each
 from tallydesk.operators.materialize import splittable
 from tallydesk.operators.ranking import last_per_key
+from tallydesk.sources.counties import one_per_code
 from tallydesk.sources.state_feed import COUNTY
 
 UNPARSED_SEAT = "seat name doesn't parse"
@@ -50,7 +51,7 @@ def counties(races: DataFrame, lookups: Lookups) -> DataFrame:
         ("COUNTY ", ""),
         ("SOIL AND WATER SUPERVISOR DISTRICT", "SOIL AND WATER SUPERVISOR"),
     )
-    return races.join(_metro_counties(lookups), COUNTY).withColumns(
+    return races.join(one_per_code(_metro_counties(lookups)), COUNTY).withColumns(
         {
             "sheet": F.lit("counties"),
             "section": F.col("county_name"),
@@ -125,7 +126,7 @@ def _questions(races: DataFrame, sheet: str, on_file: DataFrame, place_code: str
 
 
 def _metro_counties(lookups: Lookups) -> DataFrame:
-    return lookups("county_lookup").where("metro").select(*COUNTY, "county_name")
+    return lookups("county_lookup").where("metro")
 
 
 def _in_metro(places: DataFrame, lookups: Lookups) -> DataFrame:

@@ -8,8 +8,8 @@ from tallydesk.functions.codes import wire_party
 from tallydesk.operators.materialize import broadcast_if_small
 from tallydesk.operators.ordering import as_of
 from tallydesk.sources import state_feed, wire_feed
+from tallydesk.sources.counties import read_counties
 from tallydesk.sources.state_feed import COUNTY
-from tallydesk.sources.tables import read_table
 from tallydesk.sources.wire_feed import at_level
 
 
@@ -65,7 +65,7 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     polls_in_force = as_of(lines, "fetched_at", records.withColumnRenamed("fetched_at", "wire_at"), "wire_at")
     return (
         from_state.join(broadcast_if_small(polls_in_force), "fetched_at")
-        .join(read_table(spark, data_dir, "county_lookup"), COUNTY, "left")
+        .join(read_counties(spark, data_dir), COUNTY, "left")
         .join(from_wire, ["wire_at", "fipscode", "wire_party"], "left")
         .select(
             "statepostal", "fetched_at", "county_id_sos", "party", "precinct_votes", "wire_at", "wire_votes",

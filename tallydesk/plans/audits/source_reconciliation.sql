@@ -10,7 +10,7 @@ WITH totals AS (
 )
 SELECT t.*, sum(w.votes)::BIGINT AS wire_votes, (max(precinct_votes) - sum(w.votes))::BIGINT AS vote_gap
 FROM timed t
-LEFT JOIN county_lookup c USING (statepostal, county_id_sos)
+LEFT JOIN coded_counties c USING (statepostal, county_id_sos)
 LEFT JOIN wire_general w ON w.fetched_at = wire_at AND w.fipscode = c.fipscode AND w.officename = 'President'
     AND w.unit_level = 'county' AND w.party = if(t.party = 'DFL', 'Dem', 'GOP')
 GROUP BY ALL

@@ -7,4 +7,4 @@ WITH tiers AS (
 )
 SELECT tier, statepostal, county_id_sos, party, county_name, votes,
     votes / nullif(sum(votes) OVER (PARTITION BY tier, statepostal, county_id_sos), 0) AS vote_share, n_precincts
-FROM tiers LEFT JOIN county_lookup USING (statepostal, county_id_sos)
+FROM tiers LEFT JOIN coded_counties USING (statepostal, county_id_sos)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.operators.ranking import last_per_key
 from tallydesk.plans.precincts import counts
+from tallydesk.sources.counties import read_counties
 from tallydesk.sources.state_feed import COUNTY, PRECINCT
 from tallydesk.sources.tables import read_table
 
@@ -27,7 +28,7 @@ def precinct_county_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupingSets([["party", *COUNTY], ["party", "statepostal"], ["party"]], "party", *COUNTY)
         .agg(tier.otherwise("county").alias("tier"), F.sum("votes").alias("votes"), F.count("*").alias("n_precincts"))
         .withColumn("vote_share", F.try_divide("votes", area_votes))
-        .join(read_table(spark, data_dir, "county_lookup"), COUNTY, "left")
+        .join(read_counties(spark, data_dir), COUNTY, "left")
         .select("tier", *COUNTY, "party", "county_name", "votes", "vote_share", "n_precincts")
     )
 

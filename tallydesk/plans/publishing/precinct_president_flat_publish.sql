@@ -3,7 +3,7 @@ WITH kept AS (
     FROM typed_lines l
     JOIN state_downloads USING (statepostal, feed, fetched_at)
     LEFT JOIN precinct_lookup p USING (statepostal, county_id_sos, precinct_id)
-    LEFT JOIN county_lookup c USING (statepostal, county_id_sos)
+    LEFT JOIN coded_counties c USING (statepostal, county_id_sos)
     WHERE feed = 'precinct' AND office_id = '0101' AND n_chars > 100
 ), versions AS (
     SELECT statepostal, fetched_at, to_json(list(votecount_text ORDER BY line_no, lookup_line)) AS counts

@@ -17,6 +17,7 @@ from tallydesk.functions.numbers import two_decimal_ratio
 from tallydesk.functions.seats import office_class
 from tallydesk.plans.publishing.publisher import VERSION, Draft, publish
 from tallydesk.sinks.documents import CSV, JSON, FileFormat
+from tallydesk.sources.counties import one_per_code
 from tallydesk.sources.overrides import newest_overrides, read_overrides
 from tallydesk.sources.state_feed import COUNTY, PRECINCT, full_downloads, read_lines, with_numbers
 from tallydesk.sources.tables import RESULT_FIELDS, read_table
@@ -164,7 +165,7 @@ def president_flat_draft(lines: DataFrame, precincts: DataFrame, counties: DataF
     rows = (
         _rows(kept, ["county_id_sos", "precinct_id", *_RESULT])
         .join(names, PRECINCT, "left")
-        .join(counties.select(*COUNTY, F.col("fips").alias("county_fips")), COUNTY, "left")
+        .join(one_per_code(counties).select(*COUNTY, F.col("fips").alias("county_fips")), COUNTY, "left")
         .withColumns({"officename": F.lit("pres"), "unit_level": F.lit("p")})
     )
     place = ("precinct_id", "precinct_name")

@@ -58,6 +58,8 @@ WITH state_lines AS (
     )
     WHERE name_place = 1 OR full_name IS DISTINCT FROM 'WRITE-IN'
     QUALIFY count(*) OVER (PARTITION BY race) > 1
+), coded_counties AS (
+    SELECT * FROM county_lookup QUALIFY fipscode = min(fipscode) OVER (PARTITION BY statepostal, county_id_sos)
 ), metro_cities AS (
     SELECT statepostal, fips_code AS district, list(county_id_sos) AS counties,
         replace(arg_min(location_name, line_no), 'City of ', '') AS place_name

@@ -8,8 +8,9 @@ from tallydesk.operators.materialize import pin
 from tallydesk.session import output_folder
 from tallydesk.sinks.tables import StoredTable
 from tallydesk.sources import downloads
+from tallydesk.sources.counties import read_counties
 from tallydesk.sources.state_feed import COUNTY
-from tallydesk.sources.tables import read_table, text_schema
+from tallydesk.sources.tables import text_schema
 from tallydesk.streaming.runner import CATCH_UP, Pace, await_all, run_stateful, start_batches
 
 _IN_COUNTY = [*COUNTY, "office_id", "district", "cand_order"]
@@ -53,7 +54,7 @@ def stream_county_totals(
         counts.upsert(changed, batch)
 
     run_stateful(in_force, folder, pace, store)
-    named = totals.read().join(read_table(spark, data_dir, "county_lookup"), COUNTY, "left")
+    named = totals.read().join(read_counties(spark, data_dir), COUNTY, "left")
     return named.select(*_IN_COUNTY, "county_name", "votes", "n_precincts")
 
 

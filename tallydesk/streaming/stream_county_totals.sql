@@ -5,4 +5,4 @@ WITH in_force AS (
 )
 SELECT statepostal, county_id_sos, office_id, district, cand_order, county_name, sum(votes)::BIGINT AS votes,
     count(*) AS n_precincts
-FROM in_force LEFT JOIN county_lookup USING (statepostal, county_id_sos) GROUP BY ALL
+FROM in_force LEFT JOIN coded_counties USING (statepostal, county_id_sos) GROUP BY ALL

@@ -84,6 +84,8 @@ def roughen(source: Path, target: Path, seed: int, rate: float = 0.04) -> str:
             rows = [_damaged(row, rows, _DAMAGE.get(name, {}), chance, rate) for row in rows]
         if name.endswith("_results"):
             rows += chance.choices(rows, k=len(rows) // 20)
+        if name == "county_lookup":
+            rows += [{**row, "fipscode": f"9{row['fipscode']}", "county_name": "Twin"} for row in rows[::2]]
         chance.shuffle(rows)
         landing.add(name, rows[::2])
         landing.add(name, rows[1::2])
