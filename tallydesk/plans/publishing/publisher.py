@@ -113,7 +113,8 @@ def publish(draft: Draft, out_dir: str | None) -> Publication:
             columns=draft.columns,
         )
     stored.replace(_verify_latest(log, draft, folder))
-    if n_faulty := stored.read().where("is_latest AND NOT is_verified").count():
+    # While polls are missing their copies can't be right yet; the caller is about to supply them.
+    if not status.missing_since and (n_faulty := stored.read().where("is_latest AND NOT is_verified").count()):
         logger.error("%s: %d latest copies don't read back right and will be rewritten", draft.product, n_faulty)
 
     versions = broadcast_if_small(log.where(F.col("outcome") == PUBLISHED), status.n_polls)

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame
 
 from tallydesk.sources.tables import SCHEMAS
 
+# A result file that is damaged on purpose: a blank line, a short line and a stray quote.
+_GOOD_LINE = 'QV;07;;0351;Mayor (Velmora);43000;0101; Ana "Nita" Núñez;;;NP;3;4; 120 ;48.00;n/a'
+RESULT_FILE = f'{_GOOD_LINE}\r\n\r\ntoo;few\n"{_GOOD_LINE}'.encode("latin-1")
+
 _TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),

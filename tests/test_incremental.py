@@ -15,9 +15,19 @@ from tallydesk.plans import history
 from tallydesk.sinks.tables import StoredTable
 from tallydesk.sources.tables import SCHEMAS
 from tallydesk.streaming.runner import Pace
-from tests.building import Landing, at, county_record, download, file_states, json_lines, line, record, values
+from tests.building import (
+    RESULT_FILE,
+    Landing,
+    at,
+    county_record,
+    download,
+    file_states,
+    json_lines,
+    line,
+    record,
+    values,
+)
 from tests.comparing import assert_matches_sql
-from tests.test_ingest import RESULT_FILE
 
 ARCHIVES = ("state_results", "wire_results", "feed_files")
 STATEFUL_JOBS = [*streaming.__all__, "results_upsert_latest", "results_history_intervals"]

@@ -5,10 +5,7 @@ import json
 from tallydesk.plans import ingest
 from tallydesk.plans.desk import question_index
 from tallydesk.sinks.tables import newest_snapshot
-from tests.building import download, values
-
-GOOD_LINE = 'QV;07;;0351;Mayor (Velmora);43000;0101; Ana "Nita" Núñez;;;NP;3;4; 120 ;48.00;n/a'
-RESULT_FILE = f'{GOOD_LINE}\r\n\r\ntoo;few\n"{GOOD_LINE}'.encode("latin-1")
+from tests.building import RESULT_FILE, download, values
 
 
 def saved(spark, path):
