@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from tallydesk.catalog import Job, jobs, purpose
@@ -13,9 +13,9 @@ from tallydesk.sinks.tables import save_table
 from tallydesk.streaming.runner import DEFAULT_REFRESH_SECONDS, Pace
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run one job, store its result if asked to, and show the first rows."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(offered or jobs()).parse_args(argv))
     job, data_dir, master, result_dir, n_shown = map(options.pop, ("job", "data_dir", "master", "save", "show"))
     if "follow" in options:
         options["pace"] = Pace(options.pop("follow"), options.pop("files_per_batch"))
@@ -29,10 +29,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(n_shown, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallydesk", description="Election-night data jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         command = commands.add_parser(name, help=purpose(job).replace("%", "%%"), description=inspect.getdoc(job))
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of the input tables")

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydesk.operators.materialize import pin, splittable
-from tallydesk.session import ROWS_PER_SLICE
+from tallydesk.session import ROWS_PER_SLICE, send_with_tasks
+
+send_with_tasks(__name__)
 
 
 def links_through(memberships: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -37,6 +39,9 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
     while n_links := links.count():
         n_slices = max(min_slices, math.ceil(2 * n_links / ROWS_PER_SLICE.of(spark)))
         roots = _local_roots(links, n_slices, seed=len(parents_by_pass))
+        if n_slices == 1:
+            parents_by_pass.append(pin(roots.select("node", F.col("root").alias("parent"))))
+            break
         roots = pin(roots.withColumn("parent", F.min_by("root", "priority").over(Window.partitionBy("node"))))
         parents_by_pass.append(roots.select("node", "parent").distinct())
         links = roots.selectExpr("root AS a", "parent AS b").where("a <> b").distinct()
@@ -63,33 +68,35 @@ def _follow(rows: DataFrame, node: str, parents: DataFrame, name: str) -> DataFr
     return rows.join(splittable(parents), node, "left").withColumn(name, F.coalesce("_parent", node)).drop("_parent")
 
 
-def _local_roots(links: DataFrame, n_slices: int, seed: int) -> DataFrame:
-    """For each node of each slice, the lowest-priority node that it reaches inside that slice."""
+def smallest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inside a task: for each of the nodes 0, 1, 2, ... the smallest one that the links connect it to."""
+    root = np.arange(n_nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
 
-    # Nested, so that it travels with the task and executors don't need this package installed.
-    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
-        indices = ends.indices.to_numpy()
-        priority = np.empty(len(ends.dictionary), dtype=np.int64)
-        priority[indices] = np.concatenate([table["a_priority"].to_numpy(), table["b_priority"].to_numpy()])
-        by_priority = np.argsort(priority)
-        a, b = np.split(np.argsort(by_priority)[indices], 2)
-        root = np.arange(len(priority))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        ids = ends.dictionary.take(by_priority)
-        yield pa.record_batch({"node": ids, "root": ids.take(root), "priority": priority[by_priority][root]})
+def _find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = list(batches)
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches)
+    ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
+    indices = ends.indices.to_numpy()
+    priority = np.empty(len(ends.dictionary), dtype=np.int64)
+    priority[indices] = np.concatenate([table["a_priority"].to_numpy(), table["b_priority"].to_numpy()])
+    by_priority = np.argsort(priority)
+    root = smallest_reachable(len(priority), *np.split(np.argsort(by_priority)[indices], 2))
+    ids = ends.dictionary.take(by_priority)
+    yield pa.record_batch({"node": ids, "root": ids.take(root), "priority": priority[by_priority][root]})
 
+
+def _local_roots(links: DataFrame, n_slices: int, seed: int) -> DataFrame:
+    """For each node of each slice, the lowest-priority node that it reaches inside that slice."""
     id_type = links.schema["a"].dataType.simpleString()
     both_ways = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    return (
-        both_ways.repartitionByRange(n_slices, "a", "b")
-        .withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in "ab"})
-        .mapInArrow(find_roots, f"node {id_type}, root {id_type}, priority bigint")
-    )
+    sliced = both_ways.repartitionByRange(n_slices, "a", "b") if n_slices > 1 else links.repartition(1)
+    ranked = sliced.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    return ranked.mapInArrow(_find_roots, f"node {id_type}, root {id_type}, priority bigint")

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tallydesk.session import BROADCAST_ROWS, shared_folder
+from tallydesk.session import shared_folder
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -15,17 +15,30 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Mark a narrow summary for broadcast if its row count allows.
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate: about how many bytes the rows take in memory."""
+    sizes = [f"{8 * (len(rows.columns) + 1)}L"]
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
+            sizes.append(f"coalesce(octet_length(CAST(`{field.name}` AS string)), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
-    Summaries per state, feed or poll are joined on keys that are hot by nature, and Spark can't tell
-    from the input's size that they are small. Beyond the limit the join is left to shuffle, with
-    adaptive execution splitting the hot partitions. Pass `n_rows` for rows that are already pinned.
+
+def measure(rows: DataFrame) -> int:
+    return rows.agg(total_bytes(rows)).first()[0]
+
+
+def broadcast_if_small(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """Mark a summary for broadcast if its measured size is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    Summaries are often joined on keys that are hot by nature, and Spark can't tell from the input's size
+    that they are small. Beyond the limit the join is left to shuffle, with adaptive execution splitting the
+    hot partitions. Pass `n_bytes` for rows that are already pinned and measured.
     """
-    if n_rows is None:
+    if n_bytes is None:
         rows = pin(rows)
-        n_rows = rows.count()
-    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS.of(rows.sparkSession) else rows
+        n_bytes = measure(rows)
+    return F.broadcast(rows) if n_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold() else rows
 
 
 def splittable(summary: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallydesk.functions.codes import row_hash
 from tallydesk.functions.numbers import or_false, or_zero
 from tallydesk.functions.times import seconds_between
-from tallydesk.operators.materialize import broadcast_if_small, pin
+from tallydesk.operators.materialize import broadcast_if_small, measure, pin
 from tallydesk.sources import state_feed
 from tallydesk.sources.state_feed import CANDIDATE, DOWNLOAD, FEED, PRECINCT, RACE, read_lines
 
@@ -29,7 +29,7 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     per_download = (
         lines.select(*DOWNLOAD, "line_no", "landed_at")
         .distinct()
-        .join(broadcast_if_small(downloads, downloads.count()), DOWNLOAD)
+        .join(broadcast_if_small(downloads, measure(downloads)), DOWNLOAD)
         .groupBy(*DOWNLOAD, "next_at")
         .agg(
             F.count("*").alias("n_lines"),

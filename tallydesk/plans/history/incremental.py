@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydesk.functions.numbers import or_false
-from tallydesk.operators.materialize import broadcast_if_small, pin
+from tallydesk.operators.materialize import broadcast_if_small, measure, pin
 from tallydesk.operators.ranking import last_per_key
 from tallydesk.sinks.tables import StoredTable
 from tallydesk.sources.tables import rows_of, text_schema
@@ -78,7 +78,7 @@ class SnapshotFold:
         n_snapshots, any_starts_over = work.agg(F.count("*"), F.bool_or("starts_over")).first()
 
         def series_where(condition: str) -> DataFrame:
-            return broadcast_if_small(work.where(condition).select(*self.series), n_snapshots)
+            return broadcast_if_small(work.where(condition).select(*self.series), measure(work))
 
         stored, snapshots = table.read(), work.select(*self._snapshot)
         continued = stored.join(series_where("NOT starts_over"), list(self.series), "left_semi")

@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType, StructType
 from tallydesk.functions.codes import row_hash
 from tallydesk.functions.numbers import or_false, or_zero
 from tallydesk.functions.times import file_stamp
-from tallydesk.operators.materialize import broadcast_if_small, pin
+from tallydesk.operators.materialize import broadcast_if_small, pin, total_bytes
 from tallydesk.operators.ordering import OrderedGroups
 from tallydesk.session import output_folder
 from tallydesk.sinks.documents import FileFormat, document_name, read_documents, write_documents
@@ -94,7 +94,7 @@ def publish(draft: Draft, out_dir: str | None) -> Publication:
     log = pin(_with_documents(_judge(_summarize(draft, rows), stored.read()), draft.product))
     to_write = F.size("documents") > 0
     status = log.agg(
-        F.count("*").alias("n_polls"),
+        total_bytes(log).alias("n_bytes"),
         F.count_if(F.col("in_draft") & (F.col("outcome") == REJECTED)).alias("n_rejected"),
         F.count_if(F.col("in_draft") & to_write).alias("n_to_write"),
         F.min(F.when(~F.col("in_draft") & to_write, F.col("version_at"))).alias("missing_since"),
@@ -105,7 +105,7 @@ def publish(draft: Draft, out_dir: str | None) -> Publication:
     if status.n_to_write:
         targets = log.select(*VERSION, F.explode("documents").alias("document"))
         write_documents(
-            rows.join(broadcast_if_small(targets, 2 * status.n_polls), VERSION),
+            rows.join(broadcast_if_small(targets, status.n_bytes), VERSION),
             folder,
             draft.file_format,
             name=F.col("document"),
@@ -117,7 +117,7 @@ def publish(draft: Draft, out_dir: str | None) -> Publication:
     if not status.missing_since and (n_faulty := stored.read().where("is_latest AND NOT is_verified").count()):
         logger.error("%s: %d latest copies don't read back right and will be rewritten", draft.product, n_faulty)
 
-    versions = broadcast_if_small(log.where(F.col("outcome") == PUBLISHED), status.n_polls)
+    versions = broadcast_if_small(log.where(F.col("outcome") == PUBLISHED), status.n_bytes)
     return Publication(rows.join(versions, VERSION, "left_semi").select(*draft.columns), status.missing_since)
 
 

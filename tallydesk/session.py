@@ -1,18 +1,21 @@
 """The Spark session that the jobs are tuned for, and the settings they read from it."""
 
-import tempfile
+import sys
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.tallydesk.outputDir"
+SHARED_MOUNTS_SETTING = "spark.tallydesk.sharedMounts"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -46,7 +49,6 @@ class RowLimit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-BROADCAST_ROWS = RowLimit("spark.tallydesk.broadcastRows", 500_000)
 ROWS_PER_SLICE = RowLimit("spark.tallydesk.rowsPerSlice", 250_000)
 ROWS_PER_FILE = RowLimit("spark.tallydesk.rowsPerFile", 1_000_000)
 
@@ -59,25 +61,60 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder that every executor can reach.
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def send_with_tasks(module_name: str) -> None:
+    """Have a module's or package's code travel with the tasks that use it, so executors need no copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
-    Only a local session may go without the setting; it then gets a temporary folder.
+
+def require_shared(spark: SparkSession, path: str) -> None:
+    """Refuse a path on the submitting machine's own disk if tasks run on other machines.
+
+    A mounted path counts as shared if it lies in a folder that the session's settings name.
     """
+    if spark.sparkContext.master.split("[")[0] == "local" or not (path := _qualified(spark, path)).startswith("file:"):
+        return
+    settings = (CHECKPOINT_SETTING, OUTPUT_SETTING, WAREHOUSE_SETTING, SHARED_MOUNTS_SETTING)
+    named = [folder for setting in settings for folder in spark.conf.get(setting, "").split(",")]
+    shared = {_qualified(spark, folder) for folder in [*named, spark.sparkContext.getCheckpointDir()] if folder}
+    # Nobody has vouched for the warehouse that Spark picks by itself.
+    if not path.startswith(tuple(shared - {_qualified(spark, "spark-warehouse", "file:///")})):
+        raise ValueError(f"executors may not see {path}; if they all mount it, list it in {SHARED_MOUNTS_SETTING}")
+
+
+def _qualified(spark: SparkSession, path: str, on: str | None = None) -> str:
+    """The full URI of a folder, with a closing slash."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    file_system = hadoop_path(on or path).getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system.makeQualified(hadoop_path(path)).toString().rstrip("/") + "/"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results, which every executor can reach. Unless set, it is in the warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallydesk-")
+        folder = f"{spark.conf.get(WAREHOUSE_SETTING)}/tallydesk-checkpoints"
+        require_shared(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder."""
+    return f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+
 def output_root(spark: SparkSession, out_dir: str | None) -> str:
-    """`out_dir`, or without one a new folder in the shared folder."""
-    return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/runs/{uuid.uuid4().hex}"
+    """`out_dir`, or without one a new folder where the session keeps products. Unless set, that is the warehouse."""
+    if out_dir:
+        return out_dir.rstrip("/")
+    runs = spark.conf.get(OUTPUT_SETTING, None) or f"{spark.conf.get(WAREHOUSE_SETTING)}/tallydesk-runs"
+    return f"{runs.rstrip('/')}/{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:

@@ -9,6 +9,8 @@ from pathlib import Path
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from tallydesk.session import require_shared
+
 
 def open_folder(spark: SparkSession, path: str) -> "Folder":
     folder = Folder(spark, path)
@@ -33,6 +35,10 @@ class Folder:
     def scheme(self) -> str:
         return self._fs.getUri().getScheme()
 
+    @property
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._path("")).toString()
+
     def names(self, subfolder: str = "") -> list[str]:
         """What lies in the folder or in a subfolder of it; nothing if that doesn't exist."""
         if not self.holds(subfolder):
@@ -87,6 +93,7 @@ class MountedFolder(Folder):
     concurrent_moves = 1
 
     def __init__(self, spark: SparkSession, path: str):
+        require_shared(spark, path)
         super().__init__(spark, path)
         self._root = Path(self._fs.makeQualified(self._path("")).toUri().getPath())
 

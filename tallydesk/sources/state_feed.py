@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.election import STATE_DEM, STATE_GOP
 from tallydesk.functions.numbers import or_zero, readable_count, readable_percent, votes_where
-from tallydesk.operators.materialize import broadcast_if_small, pin
+from tallydesk.operators.materialize import broadcast_if_small, measure, pin
 from tallydesk.operators.ranking import last_per_key
 from tallydesk.sources.tables import RESULT_FIELDS, newest_fetches, read_table
 
@@ -117,7 +117,7 @@ def full_downloads(lines: DataFrame) -> DataFrame:
     enough_lines = (SHORT_DOWNLOAD + 1) // (len(RESULT_FIELDS) + 1) + 1
     least_lines = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(pmod(line_no, 61)))")))
     judged = pin(lines.groupBy(*DOWNLOAD).agg((least_lines >= enough_lines).alias("is_proven")))
-    doubtful = broadcast_if_small(judged.where("NOT is_proven"), judged.count())
+    doubtful = broadcast_if_small(judged.where("NOT is_proven"), measure(judged))
     measured = download_sizes(lines.join(doubtful, DOWNLOAD, "left_semi"))
     long_enough = measured.where(F.col("n_chars") > SHORT_DOWNLOAD)
     return judged.where("is_proven").select(*DOWNLOAD).unionByName(long_enough.select(*DOWNLOAD))

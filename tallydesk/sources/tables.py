@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallydesk.functions.times import time_literal
-from tallydesk.operators.materialize import broadcast_if_small, pin
+from tallydesk.operators.materialize import broadcast_if_small, pin, total_bytes
 from tallydesk.sinks.files import open_folder
 
 # The fields of a state's result file after the first one, which is the state.
@@ -137,9 +137,9 @@ def rows_of(rows: DataFrame, fetches: DataFrame) -> DataFrame:
     The earliest of those times also goes to the scan as a filter, so older files are not even read.
     """
     fetches = pin(fetches)
-    n_fetches, earliest = fetches.agg(F.count("*"), F.min("fetched_at")).first()
+    n_bytes, earliest = fetches.agg(total_bytes(fetches), F.min("fetched_at")).first()
     recent = rows.where(F.col("fetched_at") >= time_literal(earliest))
-    return recent.join(broadcast_if_small(fetches, n_fetches), fetches.columns, "left_semi")
+    return recent.join(broadcast_if_small(fetches, n_bytes), fetches.columns, "left_semi")
 
 
 def default_run_time(rows: DataFrame) -> datetime:

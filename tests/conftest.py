@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallydesk.session import BROADCAST_ROWS, CHECKPOINT_SETTING, ROWS_PER_FILE, ROWS_PER_SLICE, build_session
+from tallydesk.session import CHECKPOINT_SETTING, ROWS_PER_FILE, ROWS_PER_SLICE, WAREHOUSE_SETTING, build_session
 from tests.building import Landing
 
 # Limits low enough that a few rows take the paths meant for huge groups, in a time zone far from UTC.
 STRAINED = {
-    BROADCAST_ROWS.setting: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     ROWS_PER_SLICE.setting: "16",
     ROWS_PER_FILE.setting: "200",
     "spark.sql.session.timeZone": "Australia/Lord_Howe",
@@ -25,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
+        WAREHOUSE_SETTING: str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -41,6 +42,8 @@ def strained(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
