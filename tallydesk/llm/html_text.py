@@ -93,12 +93,22 @@ class Page:
         """The node with the largest sum, or the container around it if it is a mere paragraph, list or table."""
         path = self.dom.path_to_body(self.density_sum.argmax())
         best = next(node for node in path if self.dom.tags[node] in CONTAINERS)
-        if not self.is_frame[best]:
-            return best
-        # Around a short article, the scraps of the page's frame can add up to more than the article does.
         is_headed = (self.dom.child_sums(self.is_headline) > 0) & (self.n_paragraphs > 0)
-        sums = self.density_sum * (is_headed | self.dom.named("article", "main"))
-        return sums.argmax() if sums.any() else best
+        is_declared = self.dom.named("article", "main") & (self.has_headline | self.is_frame[best])
+        rival = (self.density_sum * (is_headed | is_declared)).argmax()
+        return rival if rival and self._outranks(rival, best) else best
+
+    def _outranks(self, headed: int, best: int) -> bool:
+        """Beside a short article, the scraps of the page's frame or a thread of comments can add up to more."""
+        dom = self.dom
+        if headed <= best < dom.ends[headed]:
+            return False
+        if self.is_frame[best] or dom.tags[headed] in ("article", "main") and self.n_paragraphs[headed]:
+            return True
+        is_block = dom.named(*BLOCKS - {"br"})
+        holds_blocks = dom.subtree_sums(is_block) > is_block
+        is_collection = 2 * dom.child_sums(self.density * holds_blocks)[best] > self.density_sum[best]
+        return is_collection and self.n_paragraphs[headed] > 1 and 8 * self.density_sum[headed] >= self.density_sum[best]
 
     def _article_parts(self, path: list[int], threshold: float) -> list[int]:
         """The densest subtree, and on the way up to the body whatever belongs to the same article."""

@@ -57,6 +57,11 @@ def test_a_short_article_wins_over_longer_scraps():
     assert Page(page).main_text() == f"{TITLE}\n{TEXTS[1]}"
 
 
+def test_an_article_wins_over_a_longer_thread_of_unmarked_comments():
+    page = f"<div>{LINKS}</div><div>{H1}{FIRST}</div><div>{COMMENTS * 12}</div>"
+    assert Page(page).main_text() == "\n".join([TITLE, *TEXTS[:3]])
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p title='a>b'> 1 &lt; 2 &amp;amp; caf&eacute;\n\t&#x1F600; un<b>bro</b>ken <a href=x>link</a> < 3<p>next"
     assert Page(page).main_text() == "1 < 2 &amp; café 😀 unbroken link < 3\nnext"
