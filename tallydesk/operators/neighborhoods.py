@@ -1,21 +1,28 @@
 """Spreading values over a map, from the areas that have one to those that don't."""
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.operators.materialize import pin, splittable
 from tallydesk.operators.ranking import first_per_key
-from tallydesk.session import ROWS_PER_SLICE
+from tallydesk.session import ROWS_PER_SLICE, send_with_tasks
+
+send_with_tasks(__name__)
 
 # On a sound map a border has two sides. Up to this many, its areas are simply listed in pairs.
 MOST_SIDES_PAIRED = 8
+# An area on more crowded borders than this would be in too many of their overlaps, and is paired instead.
+MOST_CROWDS_JOINED = 8
+# Smaller tiles would cost more in passes than they gain in tasks.
+_LEAST_AREAS_PER_TILE = 256
 
 # Means taken in another order may differ by this much without being a change.
 _ROUNDING = 1e-13
@@ -25,14 +32,13 @@ _ROUNDING = 1e-13
 class Neighborhoods:
     """Who neighbors whom, in a form that stays small even if a faulty map puts thousands on one border.
 
-    The areas on a crowded border are not paired. Areas that lie on exactly the same crowded borders form
-    a *crowd*, and values are summed per crowd and passed on between the crowds that share a border. `pairs`
-    holds the remaining neighbors, so that each neighbor counts exactly once.
+    The areas on a crowded border are not paired. Values are summed per *crowd*: the areas on one such border,
+    or on all of several. An area adds up its crowds with alternating `sign`, by inclusion and exclusion, and
+    `pairs` holds the remaining neighbors, so that each neighbor counts exactly once.
     """
 
     pairs: DataFrame  # area_id, neighbor
-    crowds: DataFrame | None = None  # area_id, crowd
-    crowd_pairs: DataFrame | None = None  # crowd, near_crowd
+    crowds: DataFrame | None = None  # area_id, crowd, sign
 
     @classmethod
     def of(cls, borders: DataFrame) -> Self:
@@ -40,30 +46,34 @@ class Neighborhoods:
         sizes = borders.groupBy("arc").agg((F.count("*") > MOST_SIDES_PAIRED).alias("is_crowded"))
         borders = pin(borders.join(splittable(sizes), "arc"))
         ordinary, crowded = borders.where("NOT is_crowded"), borders.where("is_crowded")
-        pairs = _sharing_an_arc(ordinary, "area_id", "neighbor").where("area_id <> neighbor")
+        pairs = _sharing_an_arc(ordinary, ordinary)
         if crowded.isEmpty():
-            return cls(pin(pairs))
+            return cls(pin(pairs.distinct()))
 
-        own_arcs = F.sort_array(F.collect_list("arc")).cast("string")
-        crowds = pin(crowded.groupBy("area_id").agg(F.sha2(own_arcs, 256).alias("crowd")))
-        crowd_borders = crowded.join(crowds, "area_id").select("arc", "crowd").distinct()
-        crowd_pairs = pin(_sharing_an_arc(crowd_borders, "crowd", "near_crowd"))
+        own_arcs = pin(crowded.groupBy("area_id").agg(F.sort_array(F.collect_list("arc")).alias("arcs")))
+        joining = own_arcs.where(F.size("arcs") <= MOST_CROWDS_JOINED)
+        crowds = joining.selectExpr("*", "explode(sequence(1, shiftleft(1, size(arcs)) - 1)) AS subset").selectExpr(
+            "area_id", "filter(arcs, (arc, i) -> getbit(subset, i) = 1) AS crowd", "bit_count(subset) % 2 * 2 - 1 AS sign"
+        )
+        tangled = crowded.join(joining, "area_id", "left_anti")
         apart = (
-            pairs.join(crowds, "area_id", "left")
-            .join(crowds.toDF("neighbor", "near_crowd"), "neighbor", "left")
-            .join(crowd_pairs, ["crowd", "near_crowd"], "left_anti")
+            pairs.join(joining, "area_id", "left")
+            .join(joining.toDF("neighbor", "near_arcs"), "neighbor", "left")
+            .where("arrays_overlap(arcs, near_arcs) IS NOT TRUE")
+            .select("area_id", "neighbor")
+            .union(_sharing_an_arc(tangled, crowded))
+            .union(_sharing_an_arc(crowded, tangled))
         )
-        return cls(pin(apart.select("area_id", "neighbor")), crowds, crowd_pairs)
+        return cls(pin(apart.distinct()), pin(crowds))
 
     def offers(self, valued: DataFrame, series: str) -> DataFrame:
         """What areas with a `value` in a `ring` pass to each neighbor: the next ring, a `total` and its `n`."""
         offered = valued.selectExpr(series, "area_id", "ring + 1 AS ring", "value AS total", "1L AS n")
         passed = offered.join(self.pairs, "area_id").drop("area_id")
         if self.crowds is not None:
-            per_crowd = _pooled(offered.join(self.crowds, "area_id"), [series, "crowd"])
-            around = _pooled(per_crowd.join(self.crowd_pairs, "crowd"), [series, "near_crowd"])
-            members = self.crowds.toDF("neighbor", "near_crowd")
-            passed = passed.unionByName(splittable(around).join(members, "near_crowd").drop("near_crowd"))
+            per_crowd = _nearest(offered.join(self.crowds, "area_id"), [series, "crowd"])
+            signed = ["area_id AS neighbor", "ring", "sign * total AS total", "sign * n AS n"]
+            passed = passed.unionByName(splittable(per_crowd).join(self.crowds, "crowd").selectExpr(series, *signed))
         return passed.withColumnRenamed("neighbor", "area_id")
 
 
@@ -98,7 +108,9 @@ def spread(cells: DataFrame, series: str, neighborhoods: Neighborhoods) -> DataF
 
 def _tiling(areas: DataFrame, neighborhoods: Neighborhoods) -> tuple[DataFrame, Neighborhoods | None]:
     """Each area's `tile` and the neighbors `near` it there; and the neighborhoods left over, if there can be any."""
-    n_tiles = max(1, math.ceil(areas.count() / ROWS_PER_SLICE.of(areas.sparkSession)))
+    spark, n_areas = areas.sparkSession, areas.count()
+    n_tasks = min(spark.sparkContext.defaultParallelism, math.ceil(n_areas / _LEAST_AREAS_PER_TILE))
+    n_tiles = max(1, n_tasks, math.ceil(n_areas / ROWS_PER_SLICE.of(spark)))
     tiles = pin(areas.repartitionByRange(n_tiles, "area_id").withColumn("tile", F.spark_partition_id()))
     pairs = neighborhoods.pairs.join(tiles, "area_id").join(tiles.toDF("neighbor", "near_tile"), "neighbor")
     inside = pairs.where("tile = near_tile").groupBy("area_id").agg(F.collect_list("neighbor").alias("near"))
@@ -110,30 +122,34 @@ def _tiling(areas: DataFrame, neighborhoods: Neighborhoods) -> tuple[DataFrame,
 
 def _fill_tiles(tiled: DataFrame, offers: DataFrame, series: str) -> DataFrame:
     """Fill each tile ring by ring from the offers that reach it from outside."""
-
-    # Nested, so that it travels with the task and executors don't need this package installed.
-    def fill(tile: pa.Table) -> pa.Table:
-        areas = tile["area_id"].to_pylist()
-        near = dict(zip(areas, tile["near"].to_pylist()))
-        waiting = defaultdict(dict)
-        for area, ring, total, n in zip(areas, *[tile[name].to_pylist() for name in ("ring", "total", "n")]):
-            if ring is not None:
-                waiting[ring][area] = total, n
-        rings, values = {}, {}
-        while waiting:
-            ring = min(waiting)
-            for area, (total, n) in waiting.pop(ring).items():
-                if area in near and area not in rings:
-                    rings[area], values[area] = ring, total / n
-                    for neighbor in near[area] or ():
-                        so_far, count = waiting[ring + 1].get(neighbor, (0.0, 0))
-                        waiting[ring + 1][neighbor] = so_far + values[area], count + 1
-        filled = tile.select([series, "area_id"]).append_column("value", pa.array(map(values.get, areas), pa.float64()))
-        return filled.append_column("ring", pa.array(map(rings.get, areas), pa.int32()))
-
     cell = [series, "area_id"]
     schema = f"{tiled.select(*cell).schema.toNullable().toDDL()}, value double, ring int"
-    return tiled.join(_nearest(offers, cell), cell, "left").groupBy(series, "tile").applyInArrow(fill, schema)
+    return tiled.join(_nearest(offers, cell), cell, "left").groupBy(series, "tile").applyInArrow(_fill, schema)
+
+
+def _fill(tile: pa.Table) -> pa.Table:
+    """Work through one tile's rings, a whole ring at a time. The first two columns name the cell."""
+    near = tile["near"].combine_chunks()
+    neighbors = pc.index_in(near.flatten(), tile["area_id"].combine_chunks()).fill_null(-1).to_numpy()
+    n_near = near.value_lengths().fill_null(0).to_numpy()
+    near_ends = n_near.cumsum()
+    unreached = np.iinfo(np.int32).max
+    rings = tile["ring"].fill_null(unreached).to_numpy().copy()
+    totals, counts = (tile[name].fill_null(0).to_numpy().copy() for name in ("total", "n"))
+    is_open = np.ones(len(tile), bool)
+    while (ring := rings.min(where=is_open, initial=unreached)) < unreached:
+        front = np.flatnonzero(rings == ring)
+        is_open[front] = False
+        sizes = n_near[front]
+        targets = neighbors[np.repeat(near_ends[front] - sizes.cumsum(), sizes) + np.arange(sizes.sum())]
+        is_reached = (targets >= 0) & is_open[targets]
+        shares, targets = np.repeat(totals[front] / counts[front], sizes)[is_reached], targets[is_reached]
+        overtaken = targets[rings[targets] > ring + 1]
+        rings[overtaken], totals[overtaken], counts[overtaken] = ring + 1, 0, 0
+        np.add.at(totals, targets, shares)
+        np.add.at(counts, targets, 1)
+    filled = tile.select([0, 1]).append_column("value", pa.array(totals / np.maximum(counts, 1), mask=is_open))
+    return filled.append_column("ring", pa.array(rings, pa.int32(), mask=is_open))
 
 
 def _nearest(offers: DataFrame, receiver: Sequence[str]) -> DataFrame:
@@ -145,6 +161,6 @@ def _pooled(offers: DataFrame, receiver: Sequence[str]) -> DataFrame:
     return offers.groupBy(*receiver, "ring").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
 
 
-def _sharing_an_arc(borders: DataFrame, member: str, other: str) -> DataFrame:
-    others = borders.select("arc", F.col(member).alias(other))
-    return borders.join(others, "arc").select(member, other).distinct()
+def _sharing_an_arc(borders: DataFrame, others: DataFrame) -> DataFrame:
+    paired = borders.join(others.select("arc", F.col("area_id").alias("neighbor")), "arc")
+    return paired.where("area_id <> neighbor").select("area_id", "neighbor")

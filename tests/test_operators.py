@@ -99,6 +99,11 @@ def test_only_a_checked_size_is_marked_for_broadcast(spark, strained):
     assert is_marked(spark) and not is_marked(strained)
 
 
+def test_a_few_rows_of_long_text_are_too_much_to_broadcast(spark):
+    wide = broadcast_if_small(spark.range(4).select(F.repeat(F.col("id").cast("string"), 3_000_000).alias("text")))
+    assert "broadcast" not in wide._jdf.queryExecution().analyzed().toString()
+
+
 @pytest.mark.parametrize("session", SESSIONS)
 def test_components_of_a_long_path_a_hub_and_loners(session, request):
     spark = request.getfixturevalue(session)
@@ -157,6 +162,7 @@ def test_spreading_equals_filling_ring_by_ring(session, is_crowded, request):
     if is_crowded:
         borders += [(f"{row}{column}", 1) for row, column in grid[30:42]]
         borders += [(f"{row}{column}", 2) for row, column in grid[37:]]
+        borders += [(f"{row}{column}", arc) for arc in range(3, 11) for row, column in grid[arc + 30 : arc + 39]]
     borders.append(("island", 999))
     given = {1: {"00": 0.1, "06": 0.8, "32": 0.4}, 2: {"66": 0.3, "50": 0.6}, 3: {}}
     areas = sorted({area for area, _ in borders})
@@ -171,3 +177,9 @@ def test_spreading_equals_filling_ring_by_ring(session, is_crowded, request):
     expected = {series: filled_ring_by_ring(borders, given[series]) for series in given}
     for cell in filled:
         assert (cell.value, cell.ring) == pytest.approx(expected[cell.series].get(cell.area_id, (None, None)))
+
+
+def test_overlapping_crowded_borders_make_no_table_of_pairs(spark):
+    borders = spark.range(1800).selectExpr("string(id) AS area_id", "explode(array(-1, -2, id div 9)) AS arc")
+    neighborhoods = Neighborhoods.of(borders)
+    assert (neighborhoods.pairs.count(), neighborhoods.crowds.count()) == (0, 7 * 1800)
