@@ -1,6 +1,6 @@
 """How complete, punctual and consistent the states' downloads are."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydesk.functions.codes import row_hash
@@ -122,9 +122,15 @@ def race_arithmetic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def vote_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every time a candidate's count went down between downloads, and when it was back up, if ever."""
     readable = state_feed.entries(read_lines(spark, data_dir)).where(F.col("votecount").isNotNull())
+    own = Window.partitionBy(*CANDIDATE)
+    dropping = (
+        readable.withColumn("is_drop", F.col("votecount") < F.lag("votecount").over(own.orderBy("fetched_at")))
+        .withColumn("has_drop", F.bool_or("is_drop").over(own))
+        .where("has_drop")
+    )
     # A history has one reading per download, so it grows with the night and not with the election.
     readings = F.sort_array(F.collect_list(F.struct("fetched_at", "votecount", "full_name")))
-    histories = readable.groupBy(*CANDIDATE).agg(readings.alias("history"))
+    histories = dropping.groupBy(*CANDIDATE).agg(readings.alias("history"))
 
     def drop_at(reading: Column, index: Column) -> Column:
         before = F.get("history", index - 1)

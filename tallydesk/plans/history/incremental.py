@@ -1,14 +1,13 @@
-"""Folding an archive of snapshots into a stored table, each snapshot once."""
+"""Folding an archive of snapshots into a stored table, each row once."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydesk.functions.numbers import or_false
-from tallydesk.operators.materialize import broadcast_if_small, measure, pin
-from tallydesk.operators.ranking import last_per_key
+from tallydesk.operators.materialize import broadcast_if_small, pin
 from tallydesk.sinks.tables import StoredTable
 from tallydesk.sources.tables import rows_of, text_schema
 
@@ -17,77 +16,100 @@ from tallydesk.sources.tables import rows_of, text_schema
 class SnapshotFold:
     """A table that is kept up to date with an archive, in which each `series` is a run of snapshots.
 
-    The ledger, `snapshots`, lists every snapshot seen. Its batch n is written first and states what the
-    table's batch n is to contain, so a run that stopped in between is finished by the next one.
+    The few columns that the fold needs of every row are kept as `appearances`, so the archive only ever has to
+    hold what is new: a row that is missing from it stays counted, and a copy of a known one changes nothing.
+    New snapshots are folded onto the stored rows. A late row, or an older snapshot, has just the subjects that
+    it concerns folded again from their appearances.
 
-    Snapshots that have been applied are not read again, with one exception. If late rows change one, or an
-    older one turns up, that series alone is folded again from its start.
+    Batch n of `appearances` is written first, then that of the ledger `snapshots`, then the table's. A run that
+    stopped in between is finished by the next one.
     """
 
     series: Sequence[str]
+    sequence: str  # tells the rows of a snapshot apart
+    subject: Sequence[str]  # whose history a row is part of
+    appearance: Callable[[DataFrame], DataFrame]  # rows -> the columns of them that are kept
     schema: str
     key: Sequence[str]
-    # (stored rows of the series to continue, rows to apply, their snapshots) -> rows to insert or update
+    # (stored rows to continue, appearances to apply, their series' snapshots) -> rows to insert or update
     fold: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
-    # rows -> those of their snapshots that are fit to apply; all are if this is not given
-    usable: Callable[[DataFrame], DataFrame] | None = None
+    # an aggregate over a snapshot's appearances that says whether it is fit to apply
+    usable: Callable[[], Column] = lambda: F.count("*") > 0
+    # whether an older snapshot also changes the history of the subjects that it lacks
+    absence_counts: bool = False
 
     def catch_up(self, archive: DataFrame, folder: str) -> DataFrame:
         """Apply whatever is new in the archive, and return the whole table."""
         spark = archive.sparkSession
+        rows = self.appearance(archive)
+        # Only a quick way to pass over what is known: other figures merely make the snapshot's rows be looked at.
+        checksum = F.sum(F.xxhash64(self.sequence).cast("decimal(20,0)"))
+        on_hand = rows.groupBy(*self._snapshot).agg(F.count("*").alias("n_rows"), checksum.alias("checksum"))
         ledger_schema = f"{text_schema(self.series)}, fetched_at timestamp_ntz, n_rows bigint, is_applied boolean"
+
+        delivered = StoredTable(spark, f"{folder}/delivered", on_hand.schema)
+        appearances = StoredTable(spark, f"{folder}/appearances", rows.schema)
         ledger = StoredTable(spark, f"{folder}/snapshots", ledger_schema, self._snapshot)
-        table = StoredTable(spark, f"{folder}/table", self.schema, self.key)
-        if ledger.next_batch() > table.next_batch():
-            self._apply(archive, ledger, table)
+        table = StoredTable(spark, f"{folder}/table", f"{self.schema}, is_void boolean", self.key)
+        if appearances.next_batch() > table.next_batch():
+            self._apply(appearances, ledger, table)
 
-        on_hand = archive.groupBy(*self._snapshot).agg(F.count("*").alias("n_rows"))
-        unseen = pin(on_hand.join(ledger.read(), on_hand.columns, "left_anti"))
+        unseen = pin(on_hand.join(delivered.read(), on_hand.columns, "left_anti"))
         if not unseen.isEmpty():
-            ledger.upsert(self._with_verdict(archive, unseen), table.next_batch())
-            self._apply(archive, ledger, table)
-        return table.read()
+            fresh = rows_of(rows, unseen.select(*self._snapshot)).distinct()
+            if batch := table.next_batch():
+                known = rows_of(appearances.read(), unseen.select(*self._snapshot))
+                fresh = pin(fresh.join(known, [*self._snapshot, self.sequence], "left_anti"))
+            if not batch or not fresh.isEmpty():
+                appearances.upsert(fresh, batch)
+                self._apply(appearances, ledger, table)
+            delivered.upsert(unseen, delivered.next_batch())
+        return table.read().where("NOT is_void").drop("is_void")
 
     @property
     def _snapshot(self) -> list[str]:
         return [*self.series, "fetched_at"]
 
-    def _with_verdict(self, archive: DataFrame, snapshots: DataFrame) -> DataFrame:
-        if self.usable is None:
-            return snapshots.withColumn("is_applied", F.lit(True))
-        usable = self.usable(rows_of(archive, snapshots.select(*self._snapshot)))
-        return snapshots.join(usable.withColumn("is_applied", F.lit(True)), self._snapshot, "left").fillna(False)
-
-    def _work(self, ledger_before: DataFrame, ledger_after: DataFrame) -> DataFrame:
-        """The snapshots to apply: the new ones, or all those of a series that `starts_over`."""
-        applied = ledger_before.where("is_applied").select(*self._snapshot, F.col("n_rows").alias("n_applied"))
-        is_new = ~F.col("n_rows").eqNullSafe(F.col("n_applied"))
-        series = Window.partitionBy(*self.series)
-        first_new = F.min(F.when(is_new, F.col("fetched_at"))).over(series)
-        last_applied = F.max(F.when(F.col("n_applied").isNotNull(), F.col("fetched_at"))).over(series)
-        return (
-            ledger_after.where("is_applied")
-            .join(applied, self._snapshot, "left")
-            .withColumn("starts_over", or_false(first_new <= last_applied))
-            .where(F.col("starts_over") | is_new)
-        )
-
-    def _apply(self, archive: DataFrame, ledger: StoredTable, table: StoredTable) -> None:
+    def _apply(self, appearances: StoredTable, ledger: StoredTable, table: StoredTable) -> None:
         batch = table.next_batch()
-        work = pin(self._work(ledger.read(before=batch), ledger.read()))
-        n_snapshots, any_starts_over = work.agg(F.count("*"), F.bool_or("starts_over")).first()
-
-        def series_where(condition: str) -> DataFrame:
-            return broadcast_if_small(work.where(condition).select(*self.series), measure(work))
-
-        stored, snapshots = table.read(), work.select(*self._snapshot)
-        continued = stored.join(series_where("NOT starts_over"), list(self.series), "left_semi")
-        changes = self.fold(continued, rows_of(archive, snapshots), snapshots)
-        if not any_starts_over:
-            table.upsert(changes, batch)
+        fresh, history = appearances.added_in(batch), appearances.read()
+        touched = rows_of(history, fresh.select(*self._snapshot).distinct()).groupBy(*self._snapshot)
+        ledger.upsert(touched.agg(F.count("*").alias("n_rows"), self.usable().alias("is_applied")), batch)
+        snapshots = pin(self._standing(ledger.read(before=batch), ledger.read()))
+
+        def stored(like: DataFrame) -> DataFrame:
+            return table.read(like=like).where("NOT is_void").drop("is_void")
+
+        onward = snapshots.where("NOT is_behind").select(*self._snapshot)
+        continued = stored(onward.select(*self.series))
+        changes = self.fold(continued, rows_of(history, onward), onward).select(*continued.columns)
+        if not batch:
+            table.upsert(changes.withColumn("is_void", F.lit(False)), batch)
             return
-        kept = stored.join(series_where("starts_over"), list(self.series), "left_anti")
-        both = kept.withColumn("is_new", F.lit(False)).unionByName(
-            changes.select(*stored.columns, F.lit(True).alias("is_new"))
-        )
-        table.replace(last_per_key(both, self.key, "is_new"))
+        changes = changes.subtract(continued).withColumn("is_void", F.lit(False))
+
+        behind, inserted = snapshots.where("is_behind"), snapshots.where("is_behind AND NOT was_applied")
+        late = fresh.join(behind, self._snapshot, "left_semi").select(*self.subject)
+        late = late.union(rows_of(history, inserted.select(*self._snapshot)).select(*self.subject))
+        if self.absence_counts:
+            late = late.union(stored(inserted.select(*self.series)).select(*self.subject))
+        late = broadcast_if_small(late.select(F.struct("*").alias("_late")).distinct())
+        if not late.isEmpty():
+            is_late, applied = F.struct(*self.subject) == F.col("_late"), snapshots.select(*self._snapshot)
+            own = rows_of(history.join(late, is_late, "left_semi"), applied)
+            refolded = self.fold(continued.limit(0), own, applied).select(*continued.columns)
+            replacing = self._replacing(stored(late.select("_late.*")), pin(refolded))
+            changes = changes.join(late, is_late, "left_anti").unionByName(replacing)
+        table.upsert(changes, batch)
+
+    def _standing(self, ledger_before: DataFrame, ledger_after: DataFrame) -> DataFrame:
+        """The usable snapshots, with whether each `was_applied` and `is_behind`: no later than one that was."""
+        applied = ledger_before.select(*self._snapshot, F.col("is_applied").alias("was_applied"))
+        last_applied = F.max(F.when(F.col("was_applied"), F.col("fetched_at"))).over(Window.partitionBy(*self.series))
+        flags = {"was_applied": or_false("was_applied"), "is_behind": or_false(F.col("fetched_at") <= last_applied)}
+        return ledger_after.where("is_applied").join(applied, self._snapshot, "left").withColumns(flags)
+
+    def _replacing(self, former: DataFrame, refolded: DataFrame) -> DataFrame:
+        """The refolded rows, and a void for each former row that has no successor."""
+        gone = former.select(*self.key).subtract(refolded.select(*self.key)).withColumn("is_void", F.lit(True))
+        return refolded.withColumn("is_void", F.lit(False)).unionByName(gone, allowMissingColumns=True)

@@ -1,15 +1,18 @@
 """Stored tables that condense the archives. Run again on the same `out_dir`, they take in only what is new."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallydesk.functions.numbers import or_false
 from tallydesk.operators.materialize import broadcast_if_small
+from tallydesk.operators.ranking import last_per_key
 from tallydesk.plans.history.incremental import SnapshotFold
 from tallydesk.session import output_folder
 from tallydesk.sources import state_feed, wire_feed
 from tallydesk.sources.state_feed import FEED
 from tallydesk.sources.tables import read_table, text_schema
 
+_STATE_FIGURES = ["votecount", "precinctsreporting"]
 _WIRE_CANDIDATE = ["election", *wire_feed.CANDIDATE]
 _WIRE_FIGURES = ["votecount", "precinctsreporting", "winner"]
 
@@ -33,20 +36,33 @@ def results_history_intervals(spark: SparkSession, data_dir: str, *, out_dir: st
     return HISTORY_INTERVALS.catch_up(read_table(spark, data_dir, "wire_results"), folder)
 
 
+def _line_appearances(lines: DataFrame) -> DataFrame:
+    kept = [*state_feed.CANDIDATE, "fetched_at", "line_no", "full_name", *_STATE_FIGURES]
+    return state_feed.with_numbers(lines.select(*kept, state_feed.line_length().alias("length")))
+
+
+def _is_full_download() -> Column:
+    return state_feed.download_length() > state_feed.SHORT_DOWNLOAD
+
+
+def _record_appearances(records: DataFrame) -> DataFrame:
+    kept = [*_WIRE_CANDIDATE, "fetched_at", "record_no", *_WIRE_FIGURES]
+    return records.withColumn("winner", or_false("winner")).select(*kept)
+
+
 def _merge_downloads(stored: DataFrame, lines: DataFrame, downloads: DataFrame) -> DataFrame:
     """A stored row stands in for all of its candidate's earlier appearances."""
-    figures = ["votecount", "precinctsreporting"]
-    appearances = state_feed.entries(lines).select(
+    appearances = last_per_key(lines, [*state_feed.CANDIDATE, "fetched_at"], "line_no").select(
         *state_feed.CANDIDATE,
         "full_name",
-        *figures,
+        *_STATE_FIGURES,
         F.col("fetched_at").alias("first_seen_at"),
         F.col("fetched_at").alias("last_seen_at"),
         F.lit(0).alias("n_updates"),
     )
     in_order = Window.partitionBy(*state_feed.CANDIDATE).orderBy("last_seen_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_update = F.struct(*figures) != F.lag(F.struct(*figures)).over(in_order)
+    is_update = F.struct(*_STATE_FIGURES) != F.lag(F.struct(*_STATE_FIGURES)).over(in_order)
     newest = broadcast_if_small(downloads.groupBy(*FEED).agg(F.max("fetched_at").alias("newest_at")))
     return (
         appearances.unionByName(stored.drop("is_removed"))
@@ -70,7 +86,7 @@ def _extend_intervals(stored: DataFrame, records: DataFrame, polls: DataFrame) -
     numbers = {"poll_no": F.row_number().over(in_order), "next_at": F.lead("fetched_at").over(in_order)}
     polls = broadcast_if_small(polls.withColumns(numbers))
     appearances = (
-        wire_feed.entries(records)
+        last_per_key(records, [*_WIRE_CANDIDATE, "fetched_at"], "record_no")
         .join(polls, wire_feed.POLL)
         .withColumns({"valid_from": F.col("fetched_at"), "n_polls": F.lit(1)})
     )
@@ -98,19 +114,26 @@ def _extend_intervals(stored: DataFrame, records: DataFrame, polls: DataFrame) -
 
 LATEST_RESULTS = SnapshotFold(
     series=FEED,
+    sequence="line_no",
+    subject=state_feed.CANDIDATE,
+    appearance=_line_appearances,
     schema=f"""
         {text_schema(state_feed.CANDIDATE)}, full_name string, votecount bigint, precinctsreporting bigint,
         first_seen_at timestamp_ntz, last_seen_at timestamp_ntz, n_updates bigint, is_removed boolean""",
     key=state_feed.CANDIDATE,
     fold=_merge_downloads,
-    usable=state_feed.full_downloads,
+    usable=_is_full_download,
 )
 
 HISTORY_INTERVALS = SnapshotFold(
     series=["election"],
+    sequence="record_no",
+    subject=_WIRE_CANDIDATE,
+    appearance=_record_appearances,
     schema="""
         election string, raceid bigint, reportingunitid string, candidateid bigint, valid_from timestamp_ntz,
         valid_to timestamp_ntz, n_polls bigint, votecount bigint, precinctsreporting bigint, winner boolean""",
     key=[*_WIRE_CANDIDATE, "valid_from"],
     fold=_extend_intervals,
+    absence_counts=True,
 )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallydesk.operators.materialize import no_rows
+from tallydesk.operators.materialize import broadcast_if_small, no_rows
 from tallydesk.sinks.files import Folder, open_folder
 
 # After this many batches of changes, a keyed table is written out whole so that reads stay cheap.
@@ -43,9 +43,28 @@ class StoredTable:
     def next_batch(self) -> int:
         return _next_number(self._folder)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given batch."""
-        return self._resolve(_live_batches(self._folder, before)).drop("_batch")
+    def read(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was before the given batch.
+
+        With `like`, whose columns are among the key's, only the rows that match one of its rows, null matching
+        null. The others are dropped at the scan, so a small change doesn't pay for ranking a large table.
+        """
+        batches = _live_batches(self._folder, before)
+        rows = self._load(batches)
+        if like is not None and batches:
+            wanted = broadcast_if_small(like.select(F.struct("*").alias("_wanted")).distinct())
+            rows = rows.join(wanted, F.struct(*like.columns) == F.col("_wanted"), "left_semi")
+        return (self._newest_per_key(rows) if self._key and len(batches) > 1 else rows).drop("_batch")
+
+    def added_in(self, batch: int) -> DataFrame:
+        """The rows that one batch brought to a table without a key."""
+        return self._load([each for each in _live_batches(self._folder) if each.number == batch]).drop("_batch")
+
+    def upsert_changes(self, rows: DataFrame, batch: int) -> None:
+        """`upsert` those of the rows, one per key, that differ from the stored ones."""
+        names = self._schema.names
+        stored = self.read(batch, like=rows.select(*self._key)).select(F.struct(*names).alias("_stored"))
+        self.upsert(rows.join(stored, F.struct(*names) == F.col("_stored"), "left_anti"), batch)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store the rows as the given batch. A table without a key simply grows by them."""
@@ -61,15 +80,22 @@ class StoredTable:
 
     def merge(self, rows: DataFrame, batch: int, **combine: Callable[[str], Column]) -> None:
         """Fold the rows into those stored under their keys, with an aggregate for each other column."""
-        both = rows.withColumn("_is_new", F.lit(True)).unionByName(self.read(before=batch), allowMissingColumns=True)
+        stored = self.read(batch, like=rows.select(*self._key))
+        both = rows.unionByName(stored, allowMissingColumns=True)
         combined = [aggregate(name).alias(name) for name, aggregate in combine.items()]
-        self.upsert(both.groupBy(*self._key).agg(*combined, F.max("_is_new").alias("_is_new")).where("_is_new"), batch)
+        self.upsert(both.groupBy(*self._key).agg(*combined), batch)
 
     def replace(self, rows: DataFrame) -> None:
         """Store the rows as the table's whole content."""
         batch = self.next_batch()
         _write_batch(self._stamped(rows, batch), self._folder, batch, "snapshot")
 
+    def replace_if_changed(self, rows: DataFrame) -> None:
+        """`replace`, unless the table holds exactly these rows already."""
+        rows, stored = rows.select(*self._schema.names), self.read()
+        if not self.next_batch() or not rows.exceptAll(stored).union(stored.exceptAll(rows)).isEmpty():
+            self.replace(rows)
+
     def _stamped(self, rows: DataFrame, batch: int) -> DataFrame:
         typed = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self._schema]
         return rows.selectExpr(*typed, f"{batch}L AS _batch")
@@ -80,10 +106,6 @@ class StoredTable:
             return no_rows(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*[batch.path for batch in batches])
 
-    def _resolve(self, batches: Sequence[_Batch]) -> DataFrame:
-        rows = self._load(batches)
-        return self._newest_per_key(rows) if self._key and len(batches) > 1 else rows
-
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_batch")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")

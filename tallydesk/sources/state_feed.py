@@ -96,15 +96,23 @@ def downloads(lines: DataFrame) -> DataFrame:
     return lines.select(*DOWNLOAD).distinct().withColumns(neighbors)
 
 
+def line_length() -> Column:
+    """A line's length as the text it was, with its separators."""
+    return F.length(F.concat_ws("", "statepostal", *RESULT_FIELDS)) + len(RESULT_FIELDS)
+
+
+def download_length() -> Column:
+    """Aggregate over distinct lines with their `length`: the length of the text they were."""
+    return F.sum("length") + F.count("*") - 1
+
+
 def download_sizes(lines: DataFrame) -> DataFrame:
     """Each download's distinct lines (`n_lines`) and its length as the text it was (`n_chars`)."""
-    n_separators = len(RESULT_FIELDS)
-    length = F.length(F.concat_ws("", "statepostal", *RESULT_FIELDS)) + n_separators
     return (
-        lines.select(*DOWNLOAD, "line_no", length.alias("length"))
+        lines.select(*DOWNLOAD, "line_no", line_length().alias("length"))
         .distinct()
         .groupBy(*DOWNLOAD)
-        .agg(F.count("*").alias("n_lines"), (F.sum("length") + F.count("*") - 1).alias("n_chars"))
+        .agg(F.count("*").alias("n_lines"), download_length().alias("n_chars"))
     )
 
 

@@ -42,7 +42,8 @@ def stream_county_totals(
 
     def store(touched: DataFrame, batch: int) -> None:
         # Keys are compared as structs, in which null equals null.
-        former = counts.read(before=batch).select(F.struct(*_IN_PRECINCT).alias("key"), F.col("votes").alias("former"))
+        stored = counts.read(batch, like=touched.select(*_IN_PRECINCT))
+        former = stored.select(F.struct(*_IN_PRECINCT).alias("key"), F.col("votes").alias("former"))
         changed = touched.join(former, F.struct(*_IN_PRECINCT) == F.col("key"), "left").drop("key")
         changed = pin(changed.where(~F.col("votes").eqNullSafe(F.col("former"))))
         differences = changed.select(

@@ -39,7 +39,7 @@ def stream_latest_results(
         .drop("record_no")
     )
     latest = StoredTable(spark, f"{folder}/latest", freshest.schema, _CANDIDATE)
-    run_stateful(freshest, folder, pace, latest.upsert)
+    run_stateful(freshest, folder, pace, latest.upsert_changes)
     return latest.read()
 
 
@@ -64,9 +64,10 @@ def stream_race_calls(
     calls = StoredTable(spark, f"{folder}/calls", earliest.schema, _CANDIDATE)
     alerts = StoredTable(spark, f"{folder}/alerts", earliest.schema)
 
-    def store(changed: DataFrame, batch: int) -> None:
-        alerts.upsert(changed.join(calls.read(before=batch), _CANDIDATE, "left_anti"), batch)
-        calls.upsert(changed, batch)
+    def store(touched: DataFrame, batch: int) -> None:
+        known = calls.read(batch, like=touched.select(*_CANDIDATE))
+        alerts.upsert(touched.join(known, _CANDIDATE, "left_anti"), batch)
+        calls.upsert(touched.subtract(known), batch)
 
     run_stateful(earliest, folder, pace, store)
     return calls.read()
@@ -111,7 +112,7 @@ def stream_reporting_sessions(
         moments = updates.withColumns(
             {"first_update_at": F.col("updated_at"), "last_update_at": F.col("updated_at"), "n_updates": F.lit(1)}
         )
-        earlier = sessions.read(before=batch).join(updates, _UNIT, "left_semi")
+        earlier = sessions.read(batch, like=updates.select(*_UNIT))
         sessions.upsert(_merge_spans(moments.drop("updated_at").unionByName(earlier)), batch)
 
     run_stateful(_new_updates(records, _UNIT), folder, pace, store)
