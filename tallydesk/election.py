@@ -4,6 +4,9 @@ GENERAL = "general"
 PRIMARY = "primary"
 NATION = "US"
 
+# The day of the general election, as the wire's files are named after it.
+GENERAL_DATE = "2020-11-03"
+
 # Last names of the two main presidential candidates on the wire.
 DEM_NOMINEE = "Tervane"
 GOP_NOMINEE = "Okravel"
@@ -46,6 +49,8 @@ LOCAL_FEEDS = {
     "school": "School",
 }
 
+FEEDS = ("us_senate", *DISTRICT_FEEDS, *LOCAL_FEEDS, "precinct")
+
 HOME_CITY = "Velmora"
 
 # The home city's special school district shares its number with an ordinary one. The lookup tells

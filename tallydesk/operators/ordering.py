@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallydesk.operators.materialize import pin
@@ -49,9 +49,7 @@ class OrderedGroups:
     @classmethod
     def by_sequence(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], sequence: str) -> Self:
         """Slice without sampling, when the order is upwards and has a `sequence` such as a line number."""
-        leading = [F.struct(F.isnull(name).alias("is_null"), name) for name in order[: order.index(sequence)]]
-        block = F.floor(F.col(sequence) / ROWS_PER_SLICE.of(rows.sparkSession))
-        return cls(rows.withColumn(_SLICE, F.struct(*leading, block)), group, order)
+        return cls(rows.withColumn(_SLICE, sequence_slice(rows.sparkSession, order, sequence)), group, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -109,6 +107,12 @@ class OrderedGroups:
         return replace(self, sliced=joined.withColumn(name, value).drop(_CARRY))
 
 
+def sequence_slice(spark: SparkSession, order: Sequence[str], sequence: str) -> Column:
+    """A key that sorts like the order, and is shared by a bounded stretch of the `sequence`."""
+    leading = [F.struct(F.isnull(name).alias("is_null"), name) for name in order[: order.index(sequence)]]
+    return F.struct(*leading, F.expr(f"{sequence} div {ROWS_PER_SLICE.of(spark)}").alias("block"))
+
+
 def _sort_columns(order: Sequence[str], backwards: bool = False) -> list[Column]:
     up, down = (F.desc_nulls_first, F.asc_nulls_first) if backwards else (F.asc_nulls_last, F.desc_nulls_last)
     return [down(name[1:]) if name.startswith("-") else up(name) for name in order]

@@ -1,6 +1,6 @@
 """The general election's agate sheets, from the states' current downloads.
 
-All sheets print contested races only, and write-ins only where they lead. Each job writes one text file
+All sheets print contested races only, and write-ins only where they lead. Each job writes one document
 per state and sheet, named by the sheet and `run_time`, which is the newest download's time unless given.
 The `problems` table holds the races set aside because their seat name doesn't parse, and the questions
 that had to be printed without their wording.
@@ -18,7 +18,7 @@ from tallydesk.plans.agate import layouts, typesetting
 from tallydesk.plans.agate.layouts import PRECINCT_COUNTS, Layout, compose
 from tallydesk.plans.agate.typesetting import SHEET
 from tallydesk.session import output_folder
-from tallydesk.sinks.documents import TEXT
+from tallydesk.sinks.documents import INDEX_ENDING
 from tallydesk.sources import state_feed
 from tallydesk.sources.tables import default_run_time
 
@@ -28,8 +28,8 @@ def agate_general_export(
 ) -> DataFrame:
     """Write all ten general-election agate sheets of every state, in one pass over the results.
 
-    A sheet without contested races gets a blank file, so that the page system finds a full set. Returns one
-    row per state and sheet with its file name and how many races and lines it prints.
+    A sheet without contested races is left blank, so that the page system finds a full set. Returns one
+    row per state and sheet with the file name of its index and how many races and lines it prints.
     """
     folder = output_folder(spark, out_dir, "agate_general_export")
     printed = pin(compose(spark, data_dir, layouts.ALL, folder).select(*SHEET, "race_no", "lines", "last_line"))
@@ -42,7 +42,7 @@ def agate_general_export(
     sheets = pin(states.withColumn("sheet", F.explode(F.lit(names))).join(sizes, SHEET, "left").fillna(0))
     blanks = sheets.where("n_lines = 0").select(*SHEET, F.lit(1).alias("line_no"), F.lit("").alias("line_text"))
     typesetting.write_sheets(typesetting.numbered_lines(printed).unionByName(blanks), folder, run_time)
-    file_name = text(typesetting.sheet_document(run_time), f".{TEXT.extension}").alias("file_name")
+    file_name = text(typesetting.sheet_document(run_time), INDEX_ENDING).alias("file_name")
     return sheets.select(*SHEET, file_name, "n_races", "n_lines")
 
 
@@ -107,7 +107,8 @@ def _export(
 ) -> DataFrame:
     folder = output_folder(spark, out_dir, job)
     printed = compose(spark, data_dir, [layout], folder)
-    typesetting.write_sheets(typesetting.numbered_lines(printed), folder, run_time or default_run_time(printed))
+    run_time = run_time or default_run_time(state_feed.read_lines(spark, data_dir))
+    typesetting.write_sheets(typesetting.numbered_lines(printed), folder, run_time)
     return printed
 
 

@@ -1,6 +1,6 @@
 """Results files with nothing counted, which pages show while the feeds still carry test numbers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from tallydesk.plans.publishing.state_products import JOINED_COLUMNS, JOINED_ORD
 from tallydesk.session import output_folder
 from tallydesk.sinks.documents import CSV, JSON, FileFormat, document_name, write_documents
 from tallydesk.sources import state_feed, wire_feed
+from tallydesk.sources.overrides import with_fixed_figures
 from tallydesk.sources.tables import read_table
 
 NOTHING_COUNTED = {
@@ -48,17 +49,11 @@ def zeroed_local_template(spark: SparkSession, data_dir: str, *, out_dir: str |
     return _write_zeroed(rows, ["statepostal", "lastupdated", *JOINED_COLUMNS], JOINED_ORDER, folder, CSV, document)
 
 
-def with_fixed_figures(rows: DataFrame, figures: Mapping[str, float | bool]) -> DataFrame:
-    """Set those of the named columns that the rows have, keeping their types. Also of use for rehearsals."""
-    fixed = {field.name: field.dataType for field in rows.schema if field.name in figures}
-    return rows.withColumns({name: F.lit(figures[name]).cast(kind) for name, kind in fixed.items()})
-
-
 def _write_zeroed(
     rows: DataFrame, columns: Sequence[str], order: Sequence[str], folder: str, file_format: FileFormat, name: Column
 ) -> DataFrame:
     zeroed = with_fixed_figures(rows, NOTHING_COUNTED).withColumn("lastupdated", F.lit(TEMPLATE_TIME))
-    needed = zeroed.select(name.alias("document"), *dict.fromkeys([*columns, *order]))
+    needed = zeroed.select(name.alias("document"), *dict.fromkeys([*columns, *order])).distinct()
     in_order = OrderedGroups.by_range(needed, ["document"], order)
     numbered = in_order.with_row_number("position").rows
     write_documents(numbered, folder, file_format, name=F.col("document"), position="position", columns=columns)

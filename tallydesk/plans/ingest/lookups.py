@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.codes import composite_key, recode
 from tallydesk.operators.materialize import pin
-from tallydesk.session import output_folder
+from tallydesk.session import output_root
 from tallydesk.sinks.tables import save_json, save_table
-from tallydesk.sources import downloads
-from tallydesk.sources.tables import LOOKUP_FIELDS
+from tallydesk.sources import downloads, night_files
+from tallydesk.sources.tables import LOOKUP_FIELDS, store_lookup
 
 # The fields that, run together, give the key by which results pages look a line up.
 LOOKUP_KEY_FIELDS = {
@@ -21,9 +21,11 @@ def supporting_tables_load(spark: SparkSession, data_dir: str, *, out_dir: str |
     """Load the four lookups from their downloaded text files, as one JSON table per kind.
 
     Each file's newest download is used, unless that is too short to be real; then the one before stays in
-    force. Lines with the wrong number of fields are quarantined. Returns the lines that were loaded.
+    force. Lines with the wrong number of fields are quarantined. The lookups are also stored straight in `out_dir`,
+    where any job that is given it as its data folder finds them. Returns the lines that were loaded.
     """
-    folder = output_folder(spark, out_dir, "supporting_tables_load")
+    root = output_root(spark, out_dir)
+    folder = f"{root}/supporting_tables_load"
     usable = downloads.read_downloads(spark, data_dir, *LOOKUP_FIELDS).where(~downloads.is_short())
     lines = pin(downloads.text_lines(downloads.newest_per_file(usable), downloads.latin1_text()))
     lines = lines.withColumn("field_values", downloads.fields_of(F.col("line")))
@@ -44,6 +46,8 @@ def supporting_tables_load(spark: SparkSession, data_dir: str, *, out_dir: str |
         key = ["lookup_key"] if name in LOOKUP_KEY_FIELDS else []
         table = loaded.where(kind == name).select("statepostal", "file_name", "line_no", *named, *key)
         save_json(table, f"{folder}/{name}")
+        numbered = table.withColumn("line_no", night_files.number_in_download(F.col("line_no")))
+        store_lookup(numbered.replace("", None), root, f"{name}_lookup")
     return loaded
 
 

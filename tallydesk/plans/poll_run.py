@@ -10,7 +10,7 @@ from tallydesk.functions.times import run_label
 from tallydesk.session import output_folder
 from tallydesk.sinks.documents import document_name
 from tallydesk.sources import wire_feed
-from tallydesk.sources.tables import default_run_time, read_table
+from tallydesk.sources.tables import default_run_time, newest_fetch, read_table
 
 
 @dataclass(frozen=True)
@@ -21,6 +21,7 @@ class PollRun:
     data_dir: str
     folder: str
     label: str
+    has_poll: bool
 
     @classmethod
     def start(
@@ -28,9 +29,10 @@ class PollRun:
     ) -> Self:
         """Take the current poll. The run is labelled with that poll's time unless `run_time` is given."""
         records = wire_feed.read_records(spark, data_dir)
-        poll_time = default_run_time(records)
+        poll_time = newest_fetch(records)
+        label = run_label(run_time or poll_time or default_run_time(records))
         folder = output_folder(spark, out_dir, job)
-        return cls(wire_feed.poll_entries(records, poll_time), data_dir, folder, run_label(run_time or poll_time))
+        return cls(wire_feed.poll_entries(records, poll_time), data_dir, folder, label, poll_time is not None)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.entries.sparkSession, self.data_dir, name)

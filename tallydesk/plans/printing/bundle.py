@@ -13,7 +13,7 @@ from tallydesk.plans.maps import choropleths
 from tallydesk.plans.poll_run import PollRun
 from tallydesk.plans.printing import sheets, topline
 from tallydesk.session import run_side_by_side
-from tallydesk.sinks.documents import JSON, SEMICOLON_CSV, TEXT
+from tallydesk.sinks.documents import JSON, SEMICOLON_CSV, TEXT, write_empty_document
 
 PRODUCTS = {
     "topline_report": (topline.write_topline, TEXT),
@@ -33,15 +33,19 @@ def print_bundle_export(
     """Write the six print products into a folder named after the run, and list them.
 
     The current poll is read once, so the products agree with one another. Earlier runs' folders are left
-    alone, and running the same run again gives the same files. Without a poll nothing is written.
+    alone, and running the same run again gives the same files. A product that the poll has nothing for is written
+    empty. Without a poll nothing is written.
     """
     run = PollRun.start(spark, data_dir, "print_bundle_export", out_dir, run_time)
     run = replace(run, entries=pin(run.entries.where(F.col("officename").isin(PRESIDENT, *CHAMBERS))))
     steps = [partial(_write_product, run, product) for product in PRODUCTS]
-    return constant_rows(spark, [] if run.entries.isEmpty() else run_side_by_side(spark, steps), MANIFEST_SCHEMA)
+    return constant_rows(spark, run_side_by_side(spark, steps) if run.has_poll else [], MANIFEST_SCHEMA)
 
 
 def _write_product(run: PollRun, product: str) -> tuple[str, str, str, int, str]:
     write, file_format = PRODUCTS[product]
     folder = f"{run.folder}/{run.label}/{product}"
-    return product, run.label, file_format.extension, write(replace(run, folder=folder)).count(), folder
+    rows = write(replace(run, folder=folder))
+    if not (n_rows := rows.count()):
+        write_empty_document(rows.sparkSession, folder, file_format, f"{product}_{run.label}", sheets.printed(rows))
+    return product, run.label, file_format.extension, n_rows, folder

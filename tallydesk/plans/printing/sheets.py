@@ -67,6 +67,11 @@ def write_electoral_sheet(run: PollRun) -> DataFrame:
     return sheet
 
 
+def printed(sheets: DataFrame) -> list[str]:
+    """The columns that go into a sheet's file."""
+    return [name for name in sheets.columns if name not in ("statepostal", "row_no")]
+
+
 def _write_county_sheets(run: PollRun, product: str, office: str, told_by: str, sides: Sequence[str]) -> DataFrame:
     in_county = F.col("fipscode").isNotNull() & F.col("reportingunitname").isNotNull()
     entries = run.entries.where((F.col("officename") == office) & in_county)
@@ -111,5 +116,4 @@ def _total_cells(label_column: str) -> list[Column]:
 
 
 def _write(sheets: DataFrame, run: PollRun, document: Column) -> None:
-    printed = [name for name in sheets.columns if name not in ("statepostal", "row_no")]
-    write_documents(sheets, run.folder, SEMICOLON_CSV, name=document, position="row_no", columns=printed)
+    write_documents(sheets, run.folder, SEMICOLON_CSV, name=document, position="row_no", columns=printed(sheets))

@@ -8,6 +8,8 @@ from tallydesk.plans.publishing.state_products import (
     precinct_president_flat_publish,
 )
 from tallydesk.plans.publishing.wire_products import (
+    desk_calls_publish,
+    rehearsal_publish,
     wire_county_publish,
     wire_incumbents_publish,
     wire_national_publish,
@@ -17,10 +19,12 @@ from tallydesk.plans.publishing.wire_products import (
 
 __all__ = [
     "city_results_publish",
+    "desk_calls_publish",
     "local_results_joined_publish",
     "local_results_summary_publish",
     "precinct_major_party_publish",
     "precinct_president_flat_publish",
+    "rehearsal_publish",
     "wire_county_publish",
     "wire_incumbents_publish",
     "wire_national_publish",

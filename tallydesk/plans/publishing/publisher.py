@@ -1,33 +1,29 @@
 """Gate, compare, write and verify: the steps that every published product goes through.
 
-A product's folder holds
-
-- `versions/`, one document per area and published poll, named by the poll's time;
-- `latest/`, one document per area under a name that never changes;
-- `log/`, a stored table with the outcome of every poll. It is written last, so a run that stops half
-  way is simply done again, to the same file names.
+A product's folder holds its served `latest/` and `versions/` (see `serving`), and `log/`, a stored table with the
+outcome of every poll. The log is written last, so a run that stops half way is simply done again.
 
 All polls are judged at once, not one after the other. An unchanged poll equals the version before it, so
-"differs from the last published version" is the same as "differs from the previous accepted poll".
+"differs from the last published version" is the same as "differs from the previous accepted poll". Judging
+moves only line numbers and hashes, and only those of polls whose input has changed since the log saw it.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from tallydesk.functions.codes import row_hash
 from tallydesk.functions.numbers import or_false, or_zero
 from tallydesk.functions.times import file_stamp
 from tallydesk.operators.materialize import broadcast_if_small, pin, total_bytes
-from tallydesk.operators.ordering import OrderedGroups
+from tallydesk.operators.ordering import OrderedGroups, sequence_slice
+from tallydesk.plans.publishing.serving import Shelf, content_hash
 from tallydesk.session import output_folder
-from tallydesk.sinks.documents import FileFormat, document_name, read_documents, write_documents
+from tallydesk.sinks.documents import FileFormat, document_name, part_number
 from tallydesk.sinks.tables import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -37,13 +33,16 @@ NOT_DUE = "not due"
 
 VERSION = ["area", "version_at"]
 
-# `watched_digest` covers the sequence of watched values and `content_digest` all that is published.
-# `filed_digest` is the content of the poll's file under versions/, if it has one.
-_JUDGED = [*VERSION, "reason", "n_rows", "watched_digest", "content_digest"]
+# `watched_digest` covers the sequence of watched values, `content_digest` all that is published, and the input
+# figures the rows as they came, repeats included. `slices` says where each stretch of line numbers begins.
 LOG_SCHEMA = """
     area string, version_at timestamp_ntz, outcome string, reason string, n_rows bigint,
-    serving_version timestamp_ntz, is_latest boolean, is_verified boolean,
-    watched_digest bigint, content_digest bigint, filed_digest bigint"""
+    serving_version timestamp_ntz, is_latest boolean, is_verified boolean, opens_right boolean,
+    watched_digest bigint, content_digest bigint, n_input bigint, input_digest decimal(38,0),
+    slices array<struct<slice: bigint, position: bigint>>"""
+_INPUT = ["n_input", "input_digest"]
+_FIGURES = [*VERSION, "n_rows", "opens_right", "watched_digest", "content_digest", *_INPUT, "slices"]
+_VERDICT = ["reason", "outcome", "serving_version", "is_latest", "is_verified"]
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,7 @@ class Draft:
     """What a product would publish for some polls, before any is judged.
 
     `polls` has a row per `area` and `version_at`, with a `reason` if the feed itself rules the poll out.
-    `rows` has those two, the `columns` to publish, and whatever the remaining fields name.
+    `rows` has those two, the `columns` to publish, and whatever the remaining fields name. It may repeat rows.
     """
 
     product: str
@@ -68,95 +67,146 @@ class Draft:
         """Also put some polls (`area`, `version_at`) on record as not due."""
         return replace(self, polls=self.polls.unionByName(polls.withColumn("reason", F.lit(NOT_DUE))))
 
+    @property
+    def slice(self) -> Column:
+        return F.xxhash64(sequence_slice(self.rows.sparkSession, self.order, self.sequence)).alias("slice")
+
 
 @dataclass(frozen=True)
 class Publication:
-    rows: DataFrame  # the rows of the draft's polls that are published versions
-    missing_since: datetime | None  # the oldest poll that needs writing but was not in the draft
+    draft: Draft
+    versions: DataFrame  # the published polls of the draft's areas
+    missing: DataFrame | None  # polls outside the draft that have turned out to need writing, if there are any
+
+    def select(self, *columns: str) -> DataFrame:
+        """These columns of the draft, for each row of its polls that are published versions."""
+        rows = self.draft.rows.join(self.versions, VERSION, "left_semi")
+        return rows.select(*dict.fromkeys([*VERSION, *self.draft.order, *columns])).distinct().select(*columns)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.select(*self.draft.columns)
 
 
 def publication_log(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/log", LOG_SCHEMA)
+    return StoredTable(spark, f"{folder}/log", LOG_SCHEMA, VERSION)
 
 
 def publish(draft: Draft, out_dir: str | None) -> Publication:
-    """Bring the product's folder in line with the draft.
+    """Bring the draft's areas in line with it. Nothing of any other area is read or written.
 
-    A poll that the log already has is judged anew, which is how late rows get in; polls outside the draft
-    keep their figures. Files are written only where their content is not yet what it should be.
+    A poll that the log already has is judged anew if its rows have changed, which is how late rows get in.
+    Polls outside the draft keep their figures.
     """
     spark = draft.rows.sparkSession
     folder = output_folder(spark, out_dir, draft.product)
     stored = publication_log(spark, folder)
-
-    in_order = OrderedGroups.by_sequence(draft.rows, VERSION, draft.order, draft.sequence)
-    rows = pin(in_order.with_row_number("position").rows)
-    log = pin(_with_documents(_judge(_summarize(draft, rows), stored.read()), draft.product))
-    to_write = F.size("documents") > 0
+    batch = stored.next_batch()
+    if batch:
+        draft = replace(draft, polls=pin(draft.polls))
+        earlier = pin(stored.read(like=draft.polls.select("area")))
+        figures = _updated_figures(draft, earlier)
+    else:
+        earlier, figures = stored.read(), _figures(draft, _hashes(draft))
+    log = pin(_judge(draft, figures, earlier))
+
+    is_published = F.col("outcome") == PUBLISHED
+    version = F.struct("version_at", "area_document", "document", "n_rows", "content_digest", "in_draft", "was_faulty")
     status = log.agg(
         total_bytes(log).alias("n_bytes"),
         F.count_if(F.col("in_draft") & (F.col("outcome") == REJECTED)).alias("n_rejected"),
-        F.count_if(F.col("in_draft") & to_write).alias("n_to_write"),
-        F.min(F.when(~F.col("in_draft") & to_write, F.col("version_at"))).alias("missing_since"),
+        F.collect_set("area_document").alias("areas"),
+        F.sort_array(F.collect_list(F.when(is_published, version))).alias("versions"),
     ).first()
     if status.n_rejected:
         logger.warning("%s: %d polls rejected; see %s/log", draft.product, status.n_rejected, folder)
 
-    if status.n_to_write:
-        targets = log.select(*VERSION, F.explode("documents").alias("document"))
-        write_documents(
-            rows.join(broadcast_if_small(targets, status.n_bytes), VERSION),
-            folder,
-            draft.file_format,
-            name=F.col("document"),
-            position="position",
-            columns=draft.columns,
-        )
-    stored.replace(_verify_latest(log, draft, folder))
-    # While polls are missing their copies can't be right yet; the caller is about to supply them.
-    if not status.missing_since and (n_faulty := stored.read().where("is_latest AND NOT is_verified").count()):
+    shelf = Shelf(spark, folder, draft.file_format, status.areas)
+    unfiled = [each for each in status.versions if each.was_faulty or not shelf.has(each)]
+    if to_write := [each.document for each in unfiled if each.in_draft]:
+        slices = log.where(_is_one_of(to_write)).select(*VERSION, "document", F.inline("slices"))
+        placed = draft.rows.select("*", draft.slice).join(broadcast_if_small(slices, status.n_bytes), [*VERSION, "slice"])
+        rows = placed.select(*dict.fromkeys(["document", "position", *draft.order, *draft.columns])).distinct()
+        shelf.file(rows, part_number(spark, F.col("position")), draft.order, draft.columns)
+    shelf.serve(status.versions)
+
+    missing = [each.document for each in unfiled if not each.in_draft]
+    faulty = shelf.faulty_latest(status.versions, draft.rows.select(*draft.columns).schema)
+    if n_faulty := len(set(faulty) - set(missing)):
         logger.error("%s: %d latest copies don't read back right and will be rewritten", draft.product, n_faulty)
+    verified = log.withColumn("is_verified", F.col("is_latest") & ~_is_one_of(faulty))
+    stored.upsert(verified.where(~F.struct(*_FIGURES, *_VERDICT).eqNullSafe(F.col("logged"))), batch)
+
+    versions = broadcast_if_small(log.where(is_published).select(*VERSION), status.n_bytes)
+    return Publication(draft, versions, log.where(_is_one_of(missing)).select(*VERSION) if missing else None)
+
+
+def _is_one_of(documents: Sequence[str]) -> Column:
+    """Document names are percent-encoded, so they need no escaping."""
+    return F.expr("document IN ('" + "', '".join(documents) + "')")
 
-    versions = broadcast_if_small(log.where(F.col("outcome") == PUBLISHED), status.n_bytes)
-    return Publication(rows.join(versions, VERSION, "left_semi").select(*draft.columns), status.missing_since)
 
+def _hashes(draft: Draft) -> DataFrame:
+    """The draft's rows cut down to their place in the order and some hashes."""
+    return draft.rows.select(
+        *VERSION,
+        *draft.order,
+        draft.slice,
+        (F.lit(True) if draft.opening is None else or_false(draft.opening)).alias("may_open"),
+        row_hash(draft.watched).alias("watched"),
+        content_hash(draft.rows.select(*draft.columns).schema).alias("content"),
+    )
 
-def _content_digest(schema: StructType) -> Column:
-    """Aggregate over published rows. Empty text counts as null, since CSV can't keep the two apart."""
-    values = [f"nullif({f.name}, '')" if f.dataType == StringType() else f.name for f in schema]
-    return F.bit_xor(row_hash(values))
 
+def _input_figures(n_copies: Column) -> list[Column]:
+    digest = F.sum(n_copies * F.xxhash64("slice", "watched", "content").cast("decimal(20,0)"))
+    return [F.sum(n_copies).alias("n_input"), digest.cast("decimal(38,0)").alias("input_digest")]
 
-def _summarize(draft: Draft, rows: DataFrame) -> DataFrame:
-    """One row per poll of the draft. Hashing each row with its position makes a digest of the sequence."""
-    opening = F.lit(True) if draft.opening is None else or_false(draft.opening)
-    figures = rows.groupBy(*VERSION).agg(
+
+def _figures(draft: Draft, hashes: DataFrame) -> DataFrame:
+    """One row per poll. Hashing each row with its position makes a digest of the sequence."""
+    distinct = hashes.groupBy(*hashes.columns).count()
+    numbered = OrderedGroups.by_sequence(distinct, VERSION, draft.order, draft.sequence).with_row_number("position")
+    slices = numbered.rows.groupBy(*VERSION, "slice").agg(
         F.count("*").alias("n_rows"),
-        F.bool_or((F.col("position") == 1) & opening).alias("opens_right"),
-        F.bit_xor(row_hash(["position", *draft.watched])).alias("watched_digest"),
-        _content_digest(rows.select(*draft.columns).schema).alias("content_digest"),
+        F.expr("bool_or(position = 1 AND may_open)").alias("opens_right"),
+        F.expr("bit_xor(xxhash64(position, watched))").alias("watched_digest"),
+        F.bit_xor("content").alias("content_digest"),
+        *_input_figures(F.col("count")),
+        F.min("position").alias("position"),
+    )
+    return slices.groupBy(*VERSION).agg(
+        *[F.sum(name).alias(name) for name in ("n_rows", *_INPUT)],
+        *[F.bit_xor(name).alias(name) for name in ("watched_digest", "content_digest")],
+        F.bool_or("opens_right").alias("opens_right"),
+        F.expr("sort_array(collect_list(struct(slice, position)))").alias("slices"),
     )
+
+
+def _updated_figures(draft: Draft, earlier: DataFrame) -> DataFrame:
+    """`_figures`, taken from the log for the polls whose input is as it was. Finding those shuffles no rows."""
+    hashes = _hashes(draft)
+    inputs = pin(hashes.groupBy(*VERSION).agg(*_input_figures(F.lit(1))))
+    stale = broadcast_if_small(inputs.join(earlier, inputs.columns, "left_anti"))
+    settled = earlier.join(inputs, inputs.columns, "left_semi").select(*_FIGURES)
+    return settled if stale.isEmpty() else settled.unionByName(_figures(draft, hashes.join(stale, VERSION, "left_semi")))
+
+
+def _judge(draft: Draft, figures: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The outcome of every poll, from the draft's figures where it has the poll and the logged ones elsewhere."""
     fault = F.when(F.col("n_rows").isNull(), "no rows").when(~F.col("opens_right"), "unexpected first row")
-    return (
+    fresh = (
         draft.polls.join(figures, VERSION, "left")
         .withColumns({"reason": F.coalesce("reason", fault), "n_rows": or_zero("n_rows")})
-        .select(*_JUDGED)
+        .select(*VERSION, F.struct(*_FIGURES, "reason").alias("fresh"))
     )
-
-
-def _judge(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """The outcome of every poll, from the fresh figures where there are any and the stored ones elsewhere."""
-    fresh = fresh.select(*VERSION, F.struct(*_JUDGED).alias("fresh"))
-    stored = stored.select(
-        *VERSION,
-        F.struct(*_JUDGED).alias("stored"),
-        "filed_digest",
-        F.when(F.col("is_verified"), F.col("content_digest")).alias("served_digest"),
+    former = earlier.select(
+        *VERSION, F.struct(*_FIGURES, "reason").alias("former"), F.struct(*_FIGURES, *_VERDICT).alias("logged")
     )
     polls = (
-        fresh.join(stored, VERSION, "full")
-        .withColumns({"figures": F.coalesce("fresh", "stored"), "in_draft": F.col("fresh").isNotNull()})
-        .select("figures.*", "in_draft", "filed_digest", "served_digest")
+        fresh.join(former, VERSION, "full")
+        .selectExpr("coalesce(fresh, former) AS figures", "fresh IS NOT NULL AS in_draft", "logged")
+        .selectExpr("figures.*", "in_draft", "logged", "logged.is_latest AND NOT logged.is_verified AS was_faulty")
     )
 
     in_order = Window.partitionBy("area").orderBy("version_at")
@@ -172,45 +222,7 @@ def _judge(fresh: DataFrame, stored: DataFrame) -> DataFrame:
         {
             "serving_version": F.max(published_at).over(in_order),
             "is_latest": F.col("version_at").eqNullSafe(F.max(published_at).over(Window.partitionBy("area"))),
+            "area_document": document_name(draft.product, F.col("area")),
+            "document": document_name(draft.product, F.col("area"), file_stamp(F.col("version_at"))),
         }
     )
-
-
-def _with_documents(log: DataFrame, product: str) -> DataFrame:
-    """Add the `documents` that each poll's rows have yet to be written to.
-
-    If late rows have shown a published poll to be no new version after all, the log withdraws it; its
-    file stays, completed, since pages may already have linked to it.
-    """
-    content, area = F.col("content_digest"), F.col("area")
-    has_file = (F.col("outcome") == PUBLISHED) | (F.col("filed_digest").isNotNull() & content.isNotNull())
-    version = F.when(
-        has_file & ~content.eqNullSafe(F.col("filed_digest")),
-        document_name(f"versions/{product}", area, file_stamp(F.col("version_at"))),
-    )
-    latest = F.when(
-        F.col("is_latest") & ~content.eqNullSafe(F.col("served_digest")),
-        document_name(f"latest/{product}", area),
-    )
-    return log.withColumns(
-        {
-            "documents": F.array_compact(F.array(version, latest)),
-            "filed_digest": F.when(has_file, content).otherwise(F.col("filed_digest")),
-        }
-    )
-
-
-def _verify_latest(log: DataFrame, draft: Draft, folder: str) -> DataFrame:
-    """Read every latest copy back, and set `is_verified` where it holds exactly its version's rows."""
-    schema = draft.rows.select(*draft.columns).schema
-    found = (
-        read_documents(log.sparkSession, f"{folder}/latest", draft.file_format, schema)
-        .groupBy("document")
-        .agg(F.count("*").alias("n_found"), _content_digest(schema).alias("found_digest"))
-    )
-    matches = (F.col("n_found") == F.col("n_rows")) & (F.col("found_digest") == F.col("content_digest"))
-    return (
-        log.withColumn("document", document_name(draft.product, F.col("area")))
-        .join(found, "document", "left")
-        .withColumn("is_verified", F.col("is_latest") & or_false(matches))
-    )

@@ -181,11 +181,11 @@ def president_flat_draft(lines: DataFrame, precincts: DataFrame, counties: DataF
 
 
 def _rows(lines: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """Each line once and typed, with the original text of the counts that are watched."""
-    distinct = lines.select(*POLL, "feed", "line_no", *fields).distinct()
+    """The lines typed, with the original text of the counts that are watched."""
+    lines = lines.select(*POLL, "feed", "line_no", *fields)
     texts = {"votecount_text": "votecount", "reporting_text": "precinctsreporting"}
-    kept_texts = {name: F.col(field) for name, field in texts.items() if field in distinct.columns}
-    return with_numbers(distinct.withColumns(kept_texts))
+    kept_texts = {name: F.col(field) for name, field in texts.items() if field in lines.columns}
+    return with_numbers(lines.withColumns(kept_texts))
 
 
 def _local_rows(lines: DataFrame, fields: Iterable[str]) -> DataFrame:

@@ -1,13 +1,22 @@
-"""The products made from the wire's polls. Any change in what they show makes a new version."""
+"""The products made from the wire's polls. Any change in what they show makes a new version.
 
-from collections.abc import Sequence
+The general election's three products have two switches, both off unless asked for. `desk_calls` applies the
+desk's withdrawn calls and adds its `manual_winner`. `rehearsal` puts in fixed test figures, and publishes under
+`rehearsal_publish/`, apart from the live copies and their log.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.election import NATION, PRESIDENT, PRIMARY, US_HOUSE, US_SENATE
 from tallydesk.plans.publishing.publisher import VERSION, Draft, publish
+from tallydesk.session import output_folder, run_side_by_side
 from tallydesk.sinks.documents import JSON
+from tallydesk.sources.overrides import with_desk_calls, with_fixed_figures
+from tallydesk.sources.tables import read_table
 from tallydesk.sources.wire_feed import at_level, read_records
 
 _CANDIDATE = ("first_name", "last_name", "party")
@@ -24,29 +33,66 @@ _COUNT = (
 )
 _UNIT = ("reportingunitid", "reportingunitname")
 
+# Figures that nobody can mistake for results.
+REHEARSAL_FIGURES = {
+    "votecount": 7500,
+    "precinctsreporting": 66,
+    "precinctsreportingpct": 0.66,
+    "lastupdated": "1988-01-01 00:00:00",
+}
+
 
-def wire_national_publish(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def wire_national_publish(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, desk_calls: bool = False, rehearsal: bool = False
+) -> DataFrame:
     """Publish the national and state-level results of all races but the courts', as one file for the nation.
 
     A poll must open with a national record. Returns the rows of every published version.
     """
-    return publish(national_draft(read_records(spark, data_dir)), out_dir).rows
+    return _publish_one(national_draft, spark, data_dir, out_dir, desk_calls, rehearsal)
 
 
-def wire_statewide_publish(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def wire_statewide_publish(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, desk_calls: bool = False, rehearsal: bool = False
+) -> DataFrame:
     """Publish each state's results for its own offices: all but President and Congress.
 
     A poll must open with a state-level record. Returns the rows of every published version.
     """
-    return publish(statewide_draft(read_records(spark, data_dir)), out_dir).rows
+    return _publish_one(statewide_draft, spark, data_dir, out_dir, desk_calls, rehearsal)
 
 
-def wire_county_publish(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def wire_county_publish(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, desk_calls: bool = False, rehearsal: bool = False
+) -> DataFrame:
     """Publish each state's President and U.S. Senate results, statewide and by county.
 
     A poll must open with a state-level record. Returns the rows of every published version.
     """
-    return publish(county_draft(read_records(spark, data_dir)), out_dir).rows
+    return _publish_one(county_draft, spark, data_dir, out_dir, desk_calls, rehearsal)
+
+
+def desk_calls_publish(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Publish the three wire products with the desk's withdrawn calls and manual winners.
+
+    A decision counts from the first poll after it was entered. So it can make a version by itself, and a call
+    that it suppresses makes none. Returns who is marked as what in every published version.
+    """
+    records = _general_records(spark, data_dir, desk_calls=True)
+    about = ("raceid", "reportingunitid", "statepostal", "officename", "last_name", "votecount")
+    folder = output_folder(spark, out_dir, "desk_calls_publish")
+    return _publish_all(records, folder, *about, "wire_winner", "winner", "manual_winner")
+
+
+def rehearsal_publish(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Rehearse the night: publish the three wire products with fixed test figures, apart from live results.
+
+    Nothing is recomputed from the figures. Returns the main columns of every published version.
+    """
+    records = _general_records(spark, data_dir, rehearsal=True)
+    about = ("statepostal", "officename", "seatname", "unit_level", "last_name", "party")
+    counts = ("votecount", "votepct", "winner", "precinctsreporting", "precinctstotal", "precinctsreportingpct")
+    return _publish_all(records, output_folder(spark, out_dir, "rehearsal_publish"), *about, *counts, "lastupdated")
 
 
 def wire_incumbents_publish(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -91,6 +137,36 @@ def county_draft(records: DataFrame) -> Draft:
     )
 
 
+def _general_records(
+    spark: SparkSession, data_dir: str, desk_calls: bool = False, rehearsal: bool = False
+) -> DataFrame:
+    records = read_records(spark, data_dir)
+    if desk_calls:
+        records = with_desk_calls(records, read_table(spark, data_dir, "desk_overrides"))
+    return with_fixed_figures(records, REHEARSAL_FIGURES) if rehearsal else records
+
+
+def _publish_one(
+    draft: Callable[[DataFrame], Draft],
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    desk_calls: bool,
+    rehearsal: bool,
+) -> DataFrame:
+    folder = output_folder(spark, out_dir, "rehearsal_publish") if rehearsal else out_dir
+    return publish(draft(_general_records(spark, data_dir, desk_calls, rehearsal)), folder).rows
+
+
+def _publish_all(records: DataFrame, folder: str, *returned: str) -> DataFrame:
+    def published(draft: Draft) -> DataFrame:
+        rows = publish(draft, folder).select(*VERSION, "record_no", *returned)
+        return rows.select(F.lit(draft.product).alias("product"), "*")
+
+    steps = [partial(published, draft(records)) for draft in (national_draft, statewide_draft, county_draft)]
+    return reduce(DataFrame.unionByName, run_side_by_side(records.sparkSession, steps))
+
+
 def _roster_draft(product: str, records: DataFrame, flag: str, *flags_shown: str) -> Draft:
     return _draft(
         product,
@@ -104,14 +180,14 @@ def _draft(product: str, records: DataFrame, keep: Column, shown: Sequence[str],
     """`level` is the kind of area that gets a file of its own, and the level of the record that opens it."""
     area = F.lit(NATION) if level == "national" else F.col("statepostal")
     records = records.withColumnsRenamed({"fetched_at": "version_at", "electwon": "electvotes"})
-    watched = [*shown, "lastupdated"]
+    watched = [*shown, "lastupdated", *(["manual_winner"] if "manual_winner" in records.columns else [])]
     columns = ["version_at", "record_no", *watched]
     polls = records.withColumn("area", area).select(*VERSION).distinct()
     return Draft(
         product=product,
         file_format=JSON.compressed(),
         polls=polls.withColumn("reason", F.lit(None).cast("string")),
-        rows=records.where(keep).select(*columns).distinct().withColumn("area", area),
+        rows=records.where(keep).withColumn("area", area),
         columns=columns,
         order=["record_no"],
         sequence="record_no",

@@ -1,22 +1,33 @@
-"""Writing rows in order to files with chosen names."""
+"""Writing rows in order as named documents.
+
+A document of any size is an index, `<name>.index.json`, that gives its `n_rows` and lists its `parts` in reading
+order, by paths relative to the index. Separate tasks write the parts. A part is named after its content and
+never changes, and the index is replaced last and in one step, so a reader gets all of the old or all of the new.
+"""
 
 import gzip
+import json
 import posixpath
-import re
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
-from typing import Self
+from typing import Any, Self
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallydesk.functions.codes import row_hash
 from tallydesk.operators.materialize import no_rows
-from tallydesk.session import ROWS_PER_FILE
+from tallydesk.session import ROWS_PER_FILE, shuffle_partitions
 from tallydesk.sinks.files import Folder, open_folder
 
+INDEX_ENDING = ".index.json"
+
+Index = dict[str, Any]
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -28,10 +39,8 @@ class FileFormat:
     def compressed(self) -> Self:
         return replace(self, is_compressed=True)
 
-    def file_name(self, document: str, part: int = 0) -> str:
-        """The name of a document's file. Further parts sort after the first, in reading order."""
-        numbered = f"{document}_part{part + 1:06d}" if part else document
-        return f"{numbered}.{self.extension}{'.gz' if self.is_compressed else ''}"
+    def file_name(self, stem: str) -> str:
+        return f"{stem}.{self.extension}{'.gz' if self.is_compressed else ''}"
 
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -73,71 +82,115 @@ def write_documents(
 ) -> None:
     """Write the `columns` of each row to the document that `name` gives it, in `position` order.
 
-    Positions count from 1 in each document. A long document continues in numbered part files, which
-    separate tasks write. Files appear under their names only when complete. Writing a document again
-    replaces its content, so a rerun leaves the same files; other files in the folder are not touched.
+    Positions count from 1 in each document. Writing a document again replaces it, and with the same rows
+    leaves the same files. Other files in the folder are not touched.
     """
-    spark = rows.sparkSession
-    placed = rows.withColumn("_position", F.col(position) if isinstance(position, str) else position).select(
-        *columns,
-        name.alias("_document"),
-        F.floor((F.col("_position") - 1) / ROWS_PER_FILE.of(spark)).alias("_part"),
-        "_position",
-    )
+    placed = rows.withColumn("_position", F.col(position) if isinstance(position, str) else position)
+    part = part_number(rows.sparkSession, F.col("_position"))
+    folder = open_folder(rows.sparkSession, path)
+    write_indexes(folder, write_parts(placed, folder, "parts", file_format, name, part, ["_position"], columns))
+
+
+def write_empty_document(
+    spark: SparkSession, path: str, file_format: FileFormat, name: str, columns: Sequence[str]
+) -> None:
+    """Write a document without rows. Its one part is empty but for a header, if the format has one."""
+    header = file_format.options.get("sep", ",").join(columns) + "\n" if "header" in file_format.options else ""
+    folder, part = open_folder(spark, path), file_format.file_name(f"parts/{name}-000001-empty")
+    folder.create("parts")
+    folder.write_bytes(part, gzip.compress(header.encode()) if file_format.is_compressed else header.encode())
+    write_indexes(folder, {name: {"n_rows": 0, "parts": [part]}})
+
+
+def part_number(spark: SparkSession, position: Column) -> Column:
+    return F.floor((position - 1) / ROWS_PER_FILE.of(spark)) + 1
+
+
+def write_parts(
+    rows: DataFrame,
+    folder: Folder,
+    subfolder: str,
+    file_format: FileFormat,
+    name: Column,
+    part: Column,
+    order: Sequence[str],
+    columns: Sequence[Column | str],
+) -> dict[str, Index]:
+    """Write each document's parts into the subfolder, and return the indexes that would list them from the folder."""
+    sort_key = F.struct(*[key for each in order for key in (F.isnull(each), F.col(each))])
+    placed = rows.select(*columns, sort_key.alias("_order"), F.format_string("%s-%06d", name, part).alias("_file"))
+    whole_file = Window.partitionBy("_file")
+    digest = F.bit_xor(row_hash(f"`{each}`" for each in placed.columns)).over(whole_file)
     by_file = (
-        placed.withColumn("_file", F.concat_ws("-", "_part", "_document"))
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "_file")
-        .sortWithinPartitions("_file", "_position")
-        .drop("_document", "_part", "_position")
+        placed.repartition(shuffle_partitions(rows.sparkSession), "_file")
+        .withColumn("_file", F.concat_ws("-", "_file", F.lower(F.hex(digest)), F.count("*").over(whole_file)))
+        .sortWithinPartitions("_file", "_order")
+        .drop("_order")
     )
-    folder = open_folder(spark, path)
     with folder.staging() as staging:
+
+        def move(staged: str) -> tuple[str, int, str, int]:
+            stem, n_rows = unquote(staged.removeprefix("_file=")).rsplit("-", 1)
+            document, number, _ = stem.rsplit("-", 2)
+            (file,) = folder.names(f"{staging}/{staged}")
+            folder.move(f"{staging}/{staged}/{file}", target := f"{subfolder}/{file_format.file_name(stem)}")
+            return document, int(number), target, int(n_rows)
+
         by_file.write.partitionBy("_file").options(**folder.write_options, **file_format.options).save(
             f"{folder.path}/{staging}",
             file_format.source,
             compression="gzip" if file_format.is_compressed else "none",
             maxRecordsPerFile=0,
         )
-        _move_into_place(folder, staging, file_format)
+        folder.create(subfolder)
+        with ThreadPoolExecutor(folder.concurrent_moves) as pool:
+            moved = sorted(pool.map(move, [each for each in folder.names(staging) if each.startswith("_file=")]))
 
+    indexes = defaultdict(lambda: {"n_rows": 0, "parts": []})
+    for document, _, target, n_rows in moved:
+        indexes[document]["n_rows"] += n_rows
+        indexes[document]["parts"].append(target)
+    return dict(indexes)
 
-def _move_into_place(folder: Folder, staging: str, file_format: FileFormat) -> None:
-    staged = {}
-    for subfolder in folder.names(staging):
-        if subfolder.startswith("_file="):
-            part, document = unquote(subfolder.removeprefix("_file=")).split("-", 1)
-            staged[document, int(part)] = f"{staging}/{subfolder}"
 
-    def move(document: str, part: int) -> None:
-        (file,) = folder.names(staged[document, part])
-        folder.move(f"{staged[document, part]}/{file}", file_format.file_name(document, part))
-        if (document, part + 1) not in staged:
-            _blank_parts_after(folder, file_format, document, part)
+def write_indexes(folder: Folder, indexes: Mapping[str, Index]) -> None:
+    """Put each document's index in place, each in one step."""
+    with folder.staging() as staging, ThreadPoolExecutor(folder.concurrent_moves) as pool:
 
-    for subfolder in {posixpath.dirname(document) for document, _ in staged}:
-        folder.create(subfolder)
-    with ThreadPoolExecutor(folder.concurrent_moves) as pool:
-        for moving in [pool.submit(move, *each) for each in staged]:
-            moving.result()
+        def swap(document: str) -> None:
+            folder.write_bytes(f"{staging}/{document}", json.dumps(indexes[document], indent=1).encode())
+            folder.move(f"{staging}/{document}", document + INDEX_ENDING)
+
+        folder.create(staging)
+        list(pool.map(swap, indexes))
 
 
-def _blank_parts_after(folder: Folder, file_format: FileFormat, document: str, last_part: int) -> None:
-    """A document that became shorter must not go on in the parts of its former self."""
-    part = last_part + 1
-    while folder.holds(name := file_format.file_name(document, part)):
-        folder.write_bytes(name, gzip.compress(b"") if file_format.is_compressed else b"")
-        part += 1
+def read_index(folder: Folder, document: str) -> Index | None:
+    """The document's index, or None if there is no readable one."""
+    try:
+        return json.loads(folder.read_bytes(name)) if folder.holds(name := document + INDEX_ENDING) else None
+    except ValueError:
+        return None
 
 
-def read_documents(spark: SparkSession, path: str, file_format: FileFormat, schema: StructType) -> DataFrame:
-    """The rows of all documents in a folder, as far as they can be read, each with its `document`."""
-    if not open_folder(spark, path).holds(""):
+def read_documents(
+    spark: SparkSession, path: str, file_format: FileFormat, schema: StructType, names: Iterable[str] | None = None
+) -> DataFrame:
+    """The rows of the named documents, or of all in the folder, as far as they can be read.
+
+    Each row has the `document` that its part was written for.
+    """
+    folder = open_folder(spark, path)
+    if names is None:
+        names = [name.removesuffix(INDEX_ENDING) for name in folder.names() if name.endswith(INDEX_ENDING)]
+    indexes = filter(None, (read_index(folder, name) for name in names))
+    parts = [f"{folder.path}/{part}" for index in indexes for part in index["parts"] if folder.holds(part)]
+    if not parts:
         return no_rows(spark, StructType(list(schema)).add("document", "string"))
     multi_line = file_format.source == "csv"
     rows = spark.read.load(
-        path, file_format.source, schema, multiLine=multi_line, ignoreCorruptFiles=True, **file_format.options
+        parts, file_format.source, schema, multiLine=multi_line, ignoreCorruptFiles=True, **file_format.options
     )
     # Spark reports a file's name with its percent signs encoded once more.
     file_name = F.replace("_metadata.file_name", F.lit("%25"), F.lit("%"))
-    ending = rf"(_part\d{{6,}})?{re.escape(file_format.file_name(''))}\z"
-    return rows.withColumn("document", F.regexp_replace(file_name, ending, ""))
+    return rows.withColumn("document", F.regexp_replace(file_name, r"-\d+-[^-]+\z", ""))

@@ -18,7 +18,7 @@ def open_folder(spark: SparkSession, path: str) -> "Folder":
 
 
 class Folder:
-    """A folder on a Hadoop file system. Only names pass through here, never the results in the files."""
+    """A folder on a Hadoop file system. Only names and indexes pass through here, never results."""
 
     # Options for Spark's writers when they write files that are to be moved with `move`.
     write_options: Mapping[str, str] = {}
@@ -55,6 +55,10 @@ class Folder:
         with contextlib.closing(self._fs.create(self._path(name))) as stream:
             stream.write(content)
 
+    def read_bytes(self, name: str) -> bytes:
+        with contextlib.closing(self._fs.open(self._path(name))) as stream:
+            return bytes(stream.readAllBytes())
+
     def move(self, source: str, target: str) -> None:
         """Give a finished file its name. If the name is taken, readers see the old content or the new."""
         if self.holds(target):
@@ -109,5 +113,8 @@ class MountedFolder(Folder):
     def write_bytes(self, name: str, content: bytes) -> None:
         (self._root / name).write_bytes(content)
 
+    def read_bytes(self, name: str) -> bytes:
+        return (self._root / name).read_bytes()
+
     def move(self, source: str, target: str) -> None:
         os.replace(self._root / source, self._root / target)

@@ -1,8 +1,12 @@
-"""Corrections typed in by editors (`desk_overrides`)."""
+"""Corrections typed in by editors (`desk_overrides`), and other ways of overruling a feed's values."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallydesk.functions.numbers import or_false
+from tallydesk.operators.materialize import broadcast_if_small
 from tallydesk.operators.ranking import last_per_key
 from tallydesk.sources.tables import read_table
 
@@ -14,3 +18,37 @@ def read_overrides(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 def newest_overrides(overrides: DataFrame, target: str) -> DataFrame:
     """The override in force for each state and `target`: the one entered last."""
     return last_per_key(overrides, ["statepostal", target], "entered_at", "override_id")
+
+
+def with_desk_calls(records: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Apply the desk's decisions to the wire records of the polls fetched since each was entered.
+
+    An `uncall` sets `winner` to false in its state's race; the wire's own flag stays as `wire_winner`.
+    `manual_winner` marks the candidate whom the race's newest `winner` override names.
+    """
+    race = ["statepostal", "raceid"]
+    uncalled = overrides.where("kind = 'uncall'").groupBy(*race).agg(F.min("entered_at").alias("uncalled_at"))
+    named = last_per_key(overrides.where("kind = 'winner'"), [*race, "entered_at"], "override_id").select(
+        F.struct(*race).alias("named_race"),
+        "target_name",
+        "entered_at",
+        F.lead("entered_at").over(Window.partitionBy(*race).orderBy("entered_at")).alias("replaced_at"),
+    )
+    in_force = F.expr("entered_at <= fetched_at AND (replaced_at IS NULL OR fetched_at < replaced_at)")
+    decided = {
+        "wire_winner": F.col("winner"),
+        "winner": F.when(F.col("uncalled_at") <= F.col("fetched_at"), False).otherwise(F.col("winner")),
+        "manual_winner": or_false(F.col("last_name") == F.col("target_name")),
+    }
+    return (
+        records.join(broadcast_if_small(uncalled), race, "left")
+        .join(broadcast_if_small(named), (F.struct(*race) == F.col("named_race")) & in_force, "left")
+        .withColumns(decided)
+        .select(*dict.fromkeys([*records.columns, *decided]))
+    )
+
+
+def with_fixed_figures(rows: DataFrame, figures: Mapping[str, float | bool | str]) -> DataFrame:
+    """Set those of the named columns that the rows have, keeping their types."""
+    fixed = {field.name: field.dataType for field in rows.schema if field.name in figures}
+    return rows.withColumns({name: F.lit(figures[name]).cast(kind) for name, kind in fixed.items()})

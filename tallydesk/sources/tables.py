@@ -1,6 +1,7 @@
 """Declared schemas of the input tables, and how to read them in batch or as streams.
 
-A table is the Parquet file or folder `<data_dir>/<name>.parquet`.
+A table is the Parquet file or folder `<data_dir>/<name>.parquet`. A lookup, which is replaced as a whole, may
+instead be a stored table `<data_dir>/<name>`, as the jobs that load lookups leave it.
 """
 
 from collections.abc import Iterable, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from tallydesk.functions.times import time_literal
 from tallydesk.operators.materialize import broadcast_if_small, pin, total_bytes
 from tallydesk.sinks.files import open_folder
+from tallydesk.sinks.tables import StoredTable
 
 # The fields of a state's result file after the first one, which is the state.
 RESULT_FIELDS = (
@@ -81,6 +83,9 @@ SCHEMAS = {
     "feed_files": """
         file_id bigint, file_name string, kind string, statepostal string, fetched_at timestamp_ntz,
         payload binary""",
+    "night_files": """
+        file_id bigint, file_name string, kind string, statepostal string, fetched_at timestamp_ntz,
+        landed_at timestamp_ntz, payload binary""",
     **{
         f"{kind}_lookup": f"statepostal string, line_no bigint, {text_schema(fields)}"
         for kind, fields in LOOKUP_FIELDS.items()
@@ -102,9 +107,16 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if name.endswith("_lookup") and open_folder(spark, data_dir).holds(name):
+        return StoredTable(spark, f"{data_dir}/{name}", SCHEMAS[name]).read()
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def store_lookup(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Make the rows the folder's lookup of that name, unless they already are."""
+    StoredTable(rows.sparkSession, f"{data_dir}/{name}", SCHEMAS[name]).replace_if_changed(rows)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream of the files that land in it."""
     # The schema is taken from a batch read so that a wrong path fails instead of waiting forever.

@@ -1,19 +1,28 @@
 """From raw downloads to the two result tables that all other jobs read.
 
 Unlike other jobs, these write straight into `out_dir`, as `state_results.parquet` and `wire_results.parquet`,
-so that it can serve as the other jobs' data folder. Downloads come from the `feed_files` table, or with
-`files_dir` from a folder into which a fetcher moves each finished download under a new name.
+so that it can serve as the other jobs' data folder. What they can't use goes to `quarantine/`. Files come from
+the `night_files` table, or with `files_dir` from a folder into which a fetcher moves each finished file.
+
+The tables only grow, so that streams can follow them, and never get a line or record number twice. If a retry
+lands in a later batch than the try before it, it adds what that one lacked; where the two disagree, the stored
+row stays and the new one is quarantined.
 """
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallydesk.election import GENERAL
+from tallydesk.election import GENERAL, GENERAL_DATE
+from tallydesk.operators.materialize import pin
 from tallydesk.session import output_root
-from tallydesk.sources import downloads, wire_files
-from tallydesk.sources.tables import SCHEMAS, read_table
-from tallydesk.streaming.runner import CATCH_UP, Pace, await_all
+from tallydesk.sinks.files import open_folder
+from tallydesk.sinks.tables import StoredTable
+from tallydesk.sources import downloads, night_files, state_feed, wire_feed
+from tallydesk.sources.tables import read_table, rows_of
+from tallydesk.streaming.runner import CATCH_UP, Pace, await_all, start_batches
 
 
 def archive_result_files(
@@ -24,14 +33,12 @@ def archive_result_files(
     files_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Append the well-formed lines of the states' result files to `state_results`, each download once.
+    """Append the well-formed lines of the states' result files to `state_results`, each line once.
 
-    A file's name begins with its feed, like `local.txt` or `us_house-0315.txt`.
+    A download's lines are numbered across its pages, with gaps.
     """
-    landing = _landing(spark, data_dir, files_dir, pace, "results")
-    feed = F.regexp_extract("file_name", r"(\w+)[^/]*\z", 1)
-    lines = downloads.result_fields(landing.select(feed.alias("feed"), "fetched_at", "payload"))
-    return _append(lines.dropna(subset="statepostal"), "state_results", out_dir, pace)
+    files = _landing(spark, data_dir, files_dir, pace, "results")
+    return _archive(files, night_files.result_lines, "state_results", state_feed.DOWNLOAD, "line_no", out_dir, pace)
 
 
 def archive_wire_files(
@@ -41,36 +48,53 @@ def archive_wire_files(
     out_dir: str | None = None,
     files_dir: str | None = None,
     election: str = GENERAL,
+    election_day: str = GENERAL_DATE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Append the records of the wire's responses to `wire_results`, each download once, as one poll.
+    """Append the records of the wire's files to `wire_results`, each record once.
 
-    Broken files, and records that don't say whose figures they are, stay out. A record without a reporting
-    unit's id gets one from its level and place.
+    All pages of a fetch cycle make one poll, whose records are numbered across them, with gaps. Broken files,
+    those of another election and records that don't say whose figures they are stay out.
     """
-    about_poll = ("election", "fetched_at", "record_no", "landed_at")
-    columns = [name for name in StructType.fromDDL(SCHEMAS["wire_results"]).names if name not in about_poll]
-    parsed = wire_files.with_records(_landing(spark, data_dir, files_dir, pace, "wire"), columns)
-    unit = F.concat_ws("-", "unit_level", F.coalesce("fipscode", "statepostal"))
-    records = (
-        wire_files.typed_records(parsed, columns, F.lit(election).alias("election"), "fetched_at")
-        .dropna(subset=["raceid", "candidateid", "officename", "statepostal", "unit_level"])
-        .withColumn("reportingunitid", F.coalesce("reportingunitid", unit))
-    )
-    return _append(records, "wire_results", out_dir, pace)
+    files = _landing(spark, data_dir, files_dir, pace, "wire")
+    parse = partial(night_files.wire_records, election=election, election_day=election_day)
+    return _archive(files, parse, "wire_results", wire_feed.POLL, "record_no", out_dir, pace, f"wire_{election}")
 
 
 def _landing(spark: SparkSession, data_dir: str, files_dir: str | None, pace: Pace, kind: str) -> DataFrame:
     if files_dir:
-        return downloads.stream_folder(spark, files_dir, kind, pace.files_per_batch)
-    return pace.read(spark, data_dir, "feed_files").where(F.col("kind") == kind)
+        files = night_files.from_folder(downloads.stream_folder(spark, files_dir, kind, pace.files_per_batch))
+    else:
+        files = pace.read(spark, data_dir, "night_files")
+    return files.where(F.col("kind") == kind)
 
 
-def _append(rows: DataFrame, table: str, out_dir: str | None, pace: Pace) -> DataFrame:
-    spark = rows.sparkSession
+def _archive(
+    files: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    table: str,
+    fetch: Sequence[str],
+    number: str,
+    out_dir: str | None,
+    pace: Pace,
+    stream: str = "results",
+) -> DataFrame:
+    spark = files.sparkSession
     root = output_root(spark, out_dir)
-    # A file arrives in one piece, so all its rows land when it is fetched.
-    rows = rows.withColumn("landed_at", F.col("fetched_at")).select(*StructType.fromDDL(SCHEMAS[table]).names)
-    writer = rows.writeStream.trigger(**pace.trigger).option("checkpointLocation", f"{root}/_checkpoints/{table}")
-    await_all(writer.start(f"{root}/{table}.parquet", "parquet"))
+    open_folder(spark, root).create(f"{table}.parquet")
+    quarantine = StoredTable(spark, f"{root}/quarantine/{stream}", night_files.QUARANTINE_SCHEMA)
+
+    def store(landed: DataFrame, batch: int) -> None:
+        archived = rows_of(read_table(spark, root, table), landed.select("fetched_at").distinct())
+        values = F.struct(*[name for name in archived.columns if name != "landed_at"])
+        rows = pin(parse(landed))
+        known = archived.select(*fetch, number, values.alias("archived"))
+        sound = rows.where("reason IS NULL").join(known, [*fetch, number], "left")
+        disputed = {"reason": F.lit("differs from an earlier try"), "content": F.to_json(values)}
+        conflicts = sound.where(values != F.col("archived")).withColumns(disputed).drop("archived")
+        quarantine.upsert(rows.where("reason IS NOT NULL").unionByName(conflicts), batch)
+        sound.where("archived IS NULL").select(*archived_columns).write.parquet(f"{root}/{table}.parquet", "append")
+
+    archived_columns = read_table(spark, root, table).columns
+    await_all(start_batches(files, f"{root}/_streams/{stream}", pace, store))
     return read_table(spark, root, table)

@@ -1,25 +1,24 @@
 """The election-night loops, which publish products as the feeds stream in.
 
 Nothing marks the end of a poll, and its last rows may land after the next poll. So a loop keeps what it
-has received in an inbox, and in each batch judges whole polls again, from the oldest one that the batch
-added to. However the rows are split into batches, the log ends up as if all had come at once.
+has received in an inbox, and in each batch judges again, whole, just those areas' polls that the batch added
+to. However the rows are split into batches, the log and what is served end up as if all had come at once.
 """
 
 import functools
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydesk.election import GENERAL, LOCAL_FEEDS
-from tallydesk.functions.times import time_literal
 from tallydesk.operators.materialize import pin
 from tallydesk.plans.publishing import state_products, wire_products
 from tallydesk.plans.publishing.publisher import PUBLISHED, Draft, publication_log, publish
 from tallydesk.plans.publishing.state_products import POLL
 from tallydesk.session import output_folder, run_side_by_side
 from tallydesk.sinks.tables import StoredTable
+from tallydesk.sources.overrides import with_desk_calls
 from tallydesk.sources.tables import read_table, rows_of
 from tallydesk.streaming.runner import CATCH_UP, Pace, await_all, start_batches
 
@@ -36,12 +35,12 @@ LIVE_PRODUCTS = (
 
 
 def live_results_loop(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, desk_calls: bool = False, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the three wire products fresh on every poll, and the two state products on every fifth.
 
     The products are published side by side, each with its own log, so one that is rejected holds up no
-    other. Returns the list of published versions.
+    other. With `desk_calls`, the wire products carry the desk's decisions. Returns the list of published versions.
     """
     folder = output_folder(spark, out_dir, "live_results_loop")
     records = pace.read(spark, data_dir, "wire_results").where(F.col("election") == GENERAL)
@@ -51,23 +50,33 @@ def live_results_loop(
     state_polls = StoredTable(spark, f"{folder}/states/polls", lines.select(*POLL).schema, POLL)
     lookup = functools.partial(read_table, spark, data_dir)
 
-    def wire_draft(draft: Callable[[DataFrame], Draft], since: datetime) -> Draft:
-        return draft(_since(wire_inbox.read(), since))
+    def wire_draft(draft: Callable[[DataFrame], Draft], poll: list[str], touched: DataFrame) -> Draft:
+        own = rows_of(wire_inbox.read(), touched.select(*poll))
+        return draft(with_desk_calls(own, lookup("desk_overrides")) if desk_calls else own)
 
-    def state_draft(draft: Callable[..., Draft], lookups: list[str], since: datetime) -> Draft:
+    def state_draft(draft: Callable[..., Draft], lookups: list[str], touched: DataFrame) -> Draft:
         poll_index = F.row_number().over(Window.partitionBy("statepostal").orderBy("fetched_at")) - 1
-        polls = pin(_since(state_polls.read().withColumn("is_due", poll_index % STATE_POLL_STRIDE == 0), since))
+        counted = state_polls.read().withColumn("is_due", poll_index % STATE_POLL_STRIDE == 0)
+        polls = pin(counted.join(touched, POLL, "left_semi"))
         due_lines = rows_of(state_inbox.read(), polls.where("is_due").select(*POLL))
         not_due = polls.where("NOT is_due").select(*POLL).toDF("area", "version_at")
         return draft(due_lines, *map(lookup, lookups)).skipping(not_due)
 
     def store_records(landed: DataFrame, batch: int) -> None:
         wire_inbox.upsert(landed, batch)
-        drafts = (wire_products.national_draft, wire_products.statewide_draft, wire_products.county_draft)
-        _refresh(landed, folder, *[functools.partial(wire_draft, draft) for draft in drafts])
+        _refresh(
+            landed,
+            folder,
+            functools.partial(wire_draft, wire_products.national_draft, ["fetched_at"]),
+            functools.partial(wire_draft, wire_products.statewide_draft, POLL),
+            functools.partial(wire_draft, wire_products.county_draft, POLL),
+        )
 
     def store_lines(landed: DataFrame, batch: int) -> None:
-        state_inbox.upsert(landed, batch)
+        # Of the feeds that no product shows, one line stands for its poll.
+        is_shown = F.col("feed").isin(*LOCAL_FEEDS, "precinct")
+        others = landed.where(~is_shown).groupBy(*POLL, "feed").agg(F.min("line_no").alias("line_no"))
+        state_inbox.upsert(landed.where(is_shown).unionByName(others, allowMissingColumns=True), batch)
         state_polls.upsert(landed.select(*POLL).distinct(), batch)
         _refresh(
             landed,
@@ -102,7 +111,7 @@ def live_state_summary_loop(
 
     def store(landed: DataFrame, batch: int) -> None:
         inbox.upsert(landed, batch)
-        _refresh(landed, folder, lambda since: state_products.summary_draft(_since(inbox.read(), since)))
+        _refresh(landed, folder, lambda touched: state_products.summary_draft(rows_of(inbox.read(), touched)))
 
     await_all(start_batches(lines, folder, pace, store))
     log = publication_log(spark, f"{folder}/local_results_summary_publish").read()
@@ -110,19 +119,15 @@ def live_state_summary_loop(
     return log.select(*POLL, "n_rows", "outcome", "serving_version")
 
 
-def _since(rows: DataFrame, since: datetime) -> DataFrame:
-    return rows.where(F.col("fetched_at") >= time_literal(since))
-
-
-def _refresh(landed: DataFrame, folder: str, *products: Callable[[datetime], Draft]) -> None:
-    """Publish each product, which is given as its draft of the polls since a time."""
+def _refresh(landed: DataFrame, folder: str, *products: Callable[[DataFrame], Draft]) -> None:
+    """Publish each product, which is given as its draft of some states' polls."""
 
-    def publish_since(draft_since: Callable[[datetime], Draft], since: datetime) -> None:
-        # If late rows withdraw the newest version, the one before is served again, and may be older.
-        missing_since = publish(draft_since(since), folder).missing_since
-        if missing_since is not None:
-            publish(draft_since(missing_since), folder)
+    def refresh(draft_of: Callable[[DataFrame], Draft]) -> None:
+        # Late rows can make a version of the poll after theirs, which had been no change until then.
+        missing = publish(draft_of(touched), folder).missing
+        if missing is not None:
+            publish(draft_of(missing.toDF(*POLL)), folder)
 
-    oldest = landed.agg(F.min("fetched_at")).first()[0]
-    if oldest is not None:
-        run_side_by_side(landed.sparkSession, [functools.partial(publish_since, each, oldest) for each in products])
+    touched = pin(landed.select(*POLL).distinct())
+    if not touched.isEmpty():
+        run_side_by_side(landed.sparkSession, [functools.partial(refresh, each) for each in products])

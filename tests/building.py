@@ -102,6 +102,7 @@ def download(file_id: int, kind: str, payload: bytes | None, minute: float = 0,
         "kind": kind,
         "statepostal": "QV",
         "fetched_at": at(minute),
+        "landed_at": at(minute + 0.1),
         "payload": payload,
     }
 
@@ -128,8 +129,22 @@ def file_text(path: Path) -> str:
     return (gzip.decompress(content) if path.suffix == ".gz" else content).decode()
 
 
-def json_lines(path: Path) -> list[dict]:
-    return [json.loads(text) for text in file_text(path).split("\n") if text]
+def index_of(document: Path) -> dict:
+    return json.loads(Path(f"{document}.index.json").read_text())
+
+
+def document_text(document: Path) -> str:
+    """What a reader gets who follows the document's index."""
+    return "".join(file_text(document.parent / part) for part in index_of(document)["parts"])
+
+
+def json_lines(document: Path) -> list[dict]:
+    return [json.loads(text) for text in document_text(document).split("\n") if text]
+
+
+def served_versions(document: Path) -> list[str]:
+    """The poll times of the versions that an area's index lists."""
+    return [entry["version"].rpartition("T")[2] for entry in index_of(document)["versions"]]
 
 
 def file_states(folder: Path) -> dict[str, tuple[int, int]]:

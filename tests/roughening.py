@@ -69,7 +69,7 @@ _NEVER_NULL = {
     "statepostal", "raceid", "reportingunitid", "candidateid", "officename", "unit_level",
     "layer", "entered_at", "kind",
 }
-_INTACT_TABLES = {"county_lookup", "state_votes", "feed_files"}
+_INTACT_TABLES = {"county_lookup", "state_votes", "feed_files", "night_files"}
 
 
 def roughen(source: Path, target: Path, seed: int, rate: float = 0.04) -> str:

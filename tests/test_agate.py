@@ -2,7 +2,7 @@ import pytest
 
 from tallydesk.plans import agate
 from tallydesk.sinks.tables import newest_snapshot
-from tests.building import Landing, at, county, file_text, line, record, values
+from tests.building import Landing, at, county, document_text, line, record, values
 
 
 def race(first_line, feed, office_id, seatname, district, *entries, **fields):
@@ -66,13 +66,14 @@ def export(spark, tmp_path_factory):
     )
     listing = agate.agate_general_export(spark, landing.path, out_dir=str(out), run_time=at(75)).collect()
     folder = out / "agate_general_export"
-    return folder, {row.sheet: (row, file_text(folder / row.file_name).splitlines()) for row in listing}
+    texts = [document_text(folder / row.file_name.removesuffix(".index.json")) for row in listing]
+    return folder, {row.sheet: (row, text.splitlines()) for row, text in zip(listing, texts)}
 
 
 def test_all_ten_sheets_are_written_under_their_name_and_run_time(export):
     _, sheets = export
     assert len(sheets) == 10
-    assert sheets["cities"][0].file_name == "agate_QV_cities_20201104-03-15.txt"
+    assert sheets["cities"][0].file_name == "agate_QV_cities_20201104-03-15.index.json"
     assert all(row.n_lines == len([text for text in lines if text]) for row, lines in sheets.values())
 
 
@@ -150,7 +151,7 @@ def test_primaries_come_by_district_number_and_party(spark, landing, out):
         ],
     )
     agate.agate_primary_sheets(spark, landing.path, out_dir=str(out))
-    assert file_text(out / "agate_primary_sheets/agate_QV_state_house_20201104-02-00.txt").splitlines() == [
+    assert document_text(out / "agate_primary_sheets/agate_QV_state_house_20201104-02-00").splitlines() == [
         "@Elex_Head1:District 2B: D",
         "@Elex_Precinct:0 of 0 precincts (0%)",
         "@Elex_Text_2tabsPlusPct:\tAl Gay\t0\t50%",

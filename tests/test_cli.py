@@ -37,7 +37,7 @@ def test_a_job_gets_its_options_and_its_result_can_be_saved(spark, landing, out,
     options = ["--out-dir", str(out), "--run-time", "2020-11-04T05:30", "--save", str(out / "rows")]
     cli.main(["president_county_sheet", landing.path, *options])
     assert "1,200" in capsys.readouterr().out
-    assert (out / "president_county_sheet/president_county_sheet_QV_20201104-05-30.csv").exists()
+    assert (out / "president_county_sheet/president_county_sheet_QV_20201104-05-30.index.json").exists()
     assert values(spark.read.parquet(newest_snapshot(spark, str(out / "rows"))), "county") == ["A", "Total"]
 
     cli.main(["stream_latest_results", landing.path, "--files-per-batch", "1"])

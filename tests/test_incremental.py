@@ -1,9 +1,6 @@
 """Jobs that keep state end with the same result however their input arrives, and wherever they stop."""
 
-import json
-import os
 import random
-from datetime import UTC
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,15 +19,18 @@ from tests.building import (
     county_record,
     download,
     file_states,
+    index_of,
     json_lines,
     line,
     record,
+    served_versions,
     values,
 )
 from tests.comparing import assert_matches_sql
 
-ARCHIVES = ("state_results", "wire_results", "feed_files")
-STATEFUL_JOBS = [*streaming.__all__, "results_upsert_latest", "results_history_intervals"]
+ARCHIVES = ("state_results", "wire_results", "feed_files", "night_files")
+STREAMS = [job for job in streaming.__all__ if job != "publish_from_raw_files"]
+STATEFUL_JOBS = [*STREAMS, "results_upsert_latest", "results_history_intervals"]
 
 
 def thirds(rows, arrival):
@@ -49,7 +49,7 @@ def test_three_runs_end_like_one(job, arrival, spark, data_root, tmp_path_factor
     def check(job, arrival):
         folder = base / f"{job}-{arrival.replace(' ', '-')}"
         landing, tables = Landing(folder), {name: pq.read_table(source / f"{name}.parquet") for name in SCHEMAS}
-        options = {"pace": Pace(None, files_per_batch=2)} if job in streaming.__all__ else {}
+        options = {"pace": Pace(None, files_per_batch=2)} if job in STREAMS else {}
         for name in SCHEMAS.keys() - ARCHIVES:
             landing.add(name, tables[name].to_pylist())
         for delivery in range(3):
@@ -163,36 +163,95 @@ def test_a_late_row_can_withdraw_a_version_and_bring_the_one_before_back(spark,
     folder = out / "live_state_summary_loop/local_results_summary_publish"
     log_after(line(1, "Ada", 1), line(2, "Ben", 2), line(1, "Ada", 1, 10))
     assert log_after(line(2, "Ben", 2, 10)) == [(at(0), "published"), (at(10), "unchanged")]
-    served = json_lines(folder / "latest/local_results_summary_publish_QV.json.gz")
+    served = json_lines(folder / "latest/local_results_summary_publish_QV")
     assert [entry["lastupdated"] for entry in served] == ["2020-11-04T02:00:00.000000"] * 2
-    assert len(file_states(folder / "versions")) == 2
+    assert served_versions(folder / "latest/local_results_summary_publish_QV") == ["020000"]
 
 
-def test_loops_refresh_every_twenty_seconds_by_default():
-    assert Pace().trigger == {"processingTime": "20 seconds"}
+def test_one_states_late_row_can_make_a_version_of_the_next_poll_and_touches_no_other_state(spark, landing, out):
+    def log_after(*lines):
+        landing.add("state_results", lines)
+        return streaming.live_state_summary_loop(spark, landing.path, out_dir=str(out))
+
+    folder = out / "live_state_summary_loop/local_results_summary_publish"
+    other = folder / "latest/local_results_summary_publish_ZZ"
+    log_after(*[line(1, "Ada", 1, minute, statepostal=state) for minute in (0, 10) for state in ("QV", "ZZ")])
+    # Damage made up for the test: a run that read this state's copy would notice it and log that.
+    (other.parent / index_of(other)["parts"][0]).write_bytes(b"damaged")
+    other_index = file_states(folder / "latest")[f"{other.name}.index.json"]
+
+    assert values(log_after(line(2, "Ben", 2)).where("statepostal = 'QV'"), "outcome") == ["published"] * 2
+    assert served_versions(folder / "latest/local_results_summary_publish_QV") == ["020000", "021000"]
+    assert len(json_lines(folder / "latest/local_results_summary_publish_QV")) == 1
+    assert set(values(spark.read.parquet(str(folder / "log/*")).where("_batch > 0"), "area")) == {"QV"}
+    assert file_states(folder / "latest")[f"{other.name}.index.json"] == other_index
+
+
+def test_the_loop_builds_state_products_on_every_fifth_poll_and_stops_serving_a_rejected_poll(spark, landing, out):
+    def versions():
+        found = streaming.live_results_loop(spark, landing.path, out_dir=str(out))
+        return values(found, "product", "version_at", "n_rows", "is_latest")
+
+    about = {"feed": "precinct", "office_id": "0101"}
+    lines = [line(n, f"Name {n}", minute, minute, **about) for minute in range(12) if minute != 2 for n in (1, 2, 2)]
+    landing.add("state_results", [*lines, line(1, "Ada", None, 2, feed="us_house")])
+    landing.add("wire_results", [record(2, "Ek", 1, officename="U.S. House", unit_level="national", statepostal="US")])
+    flat = [("precinct_president_flat_publish", at(minute), 2, minute == 10) for minute in (0, 5, 10)]
+    assert versions() == [*flat, ("wire_national_publish", at(0), 1, True)]
+
+    landing.add("wire_results", [record(1, "Ek", 1, officename="U.S. House")])
+    assert versions() == flat
+    served = index_of(out / "live_results_loop/wire_national_publish/latest/wire_national_publish_US")
+    assert served == {"n_rows": 0, "parts": [], "versions": []}
+
+
+def test_without_old_downloads_a_copy_a_late_line_and_an_older_download_lose_nothing(spark, tmp_path, out):
+    def merge(name, *lines):
+        landing = Landing(tmp_path / name)
+        landing.add("state_results", lines)
+        table = history.results_upsert_latest(spark, landing.path, out_dir=str(out))
+        return values(table, "full_name", "votecount", "first_seen_at", "n_updates", "is_removed")
+
+    second = line(1, "Ada", 5, 20), line(2, "Cy", 1, 20)
+    ada, ben, cy = ("Ada", 5, at(10), 1, False), ("Ben", 1, at(10), 0, True), ("Cy", 1, at(20), 0, False)
+    assert merge("both", line(1, "Ada", 1, 10), line(2, "Ben", 1, 10), *second) == [ada, ben, cy]
+    assert merge("copy", *second, second[0]) == [ada, ben, cy]
+    assert len(list(out.glob("results_upsert_latest/table/*"))) == 1
+
+    older = line(1, "Cy", 0, 5), line(2, "Di", 0, 5)
+    assert merge("late", line(3, "Ben", 2, 20), *older) == [
+        ada,
+        ("Ben", 2, at(10), 1, False),
+        ("Cy", 1, at(5), 1, False),
+        ("Di", 0, at(5), 0, True),
+    ]
+    rewritten = spark.read.parquet(str(out / "results_upsert_latest/table/000000001-*"))
+    assert values(rewritten, "full_name") == ["Ben", "Cy", "Di"]
 
 
-def test_raw_files_reach_a_published_version_through_the_archives(spark, tmp_path, out):
-    fetched, tables = tmp_path / "fetched", str(tmp_path / "tables")
+def test_without_old_polls_a_late_record_joins_intervals_and_an_older_poll_splits_them(spark, tmp_path, out):
+    def condense(name, *records):
+        landing = Landing(tmp_path / name)
+        landing.add("wire_results", records)
+        table = history.results_history_intervals(spark, landing.path, out_dir=str(out))
+        return values(table, "votecount", "valid_from", "valid_to", "n_polls")
 
-    def fetch(name, content, minute):
-        (fetched / name).parent.mkdir(parents=True, exist_ok=True)
-        (fetched / name).write_bytes(content)
-        os.utime(fetched / name, (0, at(minute).replace(tzinfo=UTC).timestamp()))
+    other = (7, at(10), at(20), 1)
+    polls = record(1, "Ek", 1, 0), record(1, "Um", 7, 10), record(1, "Ek", 1, 20)
+    assert condense("all", *polls) == [(1, at(0), at(10), 1), (1, at(20), None, 1), other]
+    assert condense("late", polls[2], polls[2], record(2, "Ek", 1, 10)) == [(1, at(0), None, 3), other]
+    assert condense("older", record(1, "Um", 7, 15)) == [(1, at(0), at(15), 2), (1, at(20), None, 1), (*other[:3], 2)]
 
-    for minute, content in enumerate([RESULT_FILE, RESULT_FILE.replace(b"120", b"121")]):
-        fetch(f"results/QV/local-{minute}.txt", content, minute)
-        streaming.archive_result_files(spark, tables, out_dir=tables, files_dir=str(fetched / "results"))
-        log = streaming.live_state_summary_loop(spark, tables, out_dir=str(out))
-    assert values(log.where("statepostal = 'QV'"), "fetched_at", "n_rows", "outcome") == [
-        (at(0), 1, "published"),
-        (at(1), 1, "published"),
-    ]
 
-    about = {"raceid": 0, "officename": "President", "statepostal": "QV", "level": "state"}
-    fetch("wire/poll.json", json.dumps([about, {**about, "candidateid": 1, "last": "Ek"}]).encode(), 3)
-    records = streaming.archive_wire_files(spark, tables, out_dir=tables, files_dir=str(fetched / "wire"))
-    assert values(records, "fetched_at", "record_no", "reportingunitid", "last_name") == [(at(3), 2, "state-QV", "Ek")]
+def test_records_that_come_again_rewrite_no_stored_result(spark, landing, out):
+    for records in ([record(1, "Ek", 1), record(2, "Um", None)], [record(2, "Um", None), record(1, "Ek", 2, 5)]):
+        landing.add("wire_results", records)
+        streaming.stream_latest_results(spark, landing.path, out_dir=str(out))
+    assert values(spark.read.parquet(str(out / "stream_latest_results/latest/000000001-*")), "votecount") == [2]
+
+
+def test_loops_refresh_every_twenty_seconds_by_default():
+    assert Pace().trigger == {"processingTime": "20 seconds"}
 
 
 def test_a_stream_on_a_missing_table_fails(spark, tmp_path):

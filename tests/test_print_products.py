@@ -1,9 +1,21 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from tallydesk.plans import desk, maps, printing, races
-from tests.building import at, county_record, download, file_states, file_text, json_lines, line, record, values
+from tests.building import (
+    at,
+    county_record,
+    document_text,
+    download,
+    file_states,
+    file_text,
+    json_lines,
+    line,
+    record,
+    values,
+)
 
 DEM, GOP = "Tervane", "Okravel"
 
@@ -28,7 +40,7 @@ def two_counties(landing):
 
 def test_county_sheet_file(spark, two_counties, out):
     printing.president_county_sheet(spark, two_counties.path, out_dir=str(out))
-    assert file_text(out / "president_county_sheet/president_county_sheet_QV_20201104-02-00.csv").splitlines() == [
+    assert document_text(out / "president_county_sheet/president_county_sheet_QV_20201104-02-00").splitlines() == [
         "county;precinct_pct;dem_votes;dem_pct;gop_votes;gop_pct",
         "A;50%;1,200;60%;800;40%",
         "B;100%;300;12%;2,100;88%",
@@ -46,7 +58,7 @@ def test_topline_report_file(spark, landing, out):
     uncalled = record(30, "H", 1, officename="State House")
     landing.add("wire_results", [record(1, DEM, 1204, **nation), *senators, uncalled])
     printing.topline_report(spark, landing.path, out_dir=str(out))
-    report = file_text(out / "topline_report/topline_report_20201104-02-00.txt")
+    report = document_text(out / "topline_report/topline_report_20201104-02-00")
     assert [text for text in report.splitlines() if text] == [
         "PRESIDENT", "Last updated: Nov  3, 08:05 PM",
         "Tervane:", "Electoral votes: 7", "Popular votes: 1,204", "Popular pct: 48.0%",
@@ -85,9 +97,9 @@ def test_verdicts_for_zeros_ties_and_early_calls(spark, landing):
 
 def test_map_files_hold_shapes_and_colors_and_report_areas_without_one(spark, two_counties, out):
     maps.state_county_map(spark, two_counties.path, out_dir=str(out))
-    (drawn,) = json_lines(out / "state_county_map/state_county_map_QV_20201104-02-00.json")
+    (drawn,) = json_lines(out / "state_county_map/state_county_map_QV_20201104-02-00")
     assert (drawn["county"], drawn["arcs"], drawn["fill_color"], drawn["winner_margin"]) == ("A", [[1]], "#115E9B", 0.2)
-    (missing,) = json_lines(out / "state_county_map/state_county_map_QV_without_shape_20201104-02-00.json")
+    (missing,) = json_lines(out / "state_county_map/state_county_map_QV_without_shape_20201104-02-00")
     assert missing["county"] == "B"
 
 
@@ -106,18 +118,18 @@ def test_a_rebuilt_document_keeps_its_frame(spark, two_counties, out):
     (file,) = out.glob("rebuild_map_documents/documents/*/part-*.json")
     led = {**shape, "properties": {"name": "Bee", "leader": GOP}}
     objects = {"counties": {"type": "GeometryCollection", "geometries": [led]}}
-    assert json_lines(file) == [{"file_name": "QV/file", **frame, "objects": objects}]
+    assert json.loads(file_text(file)) == {"file_name": "QV/file", **frame, "objects": objects}
 
 
 def test_collections_bundles_and_the_template_are_written_as_json(spark, two_counties, out):
     two_counties.add("state_results", [line(1, "Ada", 2), line(2, "Ben", 3), line(3, "", 9)])
     for job in (maps.pack_map_collections, races.race_bundles, desk.zeroed_results_template):
         job(spark, two_counties.path, out_dir=str(out))
-    (collection,) = json_lines(out / "pack_map_collections/counties_QV_20201104-02-00.json")
+    (collection,) = json_lines(out / "pack_map_collections/counties_QV_20201104-02-00")
     assert (collection["type"], collection["geometries"][0]["dem_votes"]) == ("GeometryCollection", 1200)
-    (bundle,) = json_lines(out / "race_bundles/races_QV_local_20201104-02-00.json")
+    (bundle,) = json_lines(out / "race_bundles/races_QV_local_20201104-02-00")
     assert [candidate["full_name"] for candidate in bundle["candidates"]] == ["Ben", "Ada"]
-    template = json_lines(out / "zeroed_results_template/zeroed_results.json")
+    template = json_lines(out / "zeroed_results_template/zeroed_results")
     assert [entry["votecount"] for entry in template] == [0] * 5
 
 
@@ -145,3 +157,11 @@ def test_a_bundle_repeats_exactly_and_leaves_earlier_runs_alone(spark, two_count
     states = file_states(first_run / "topline_report")
     assert set(values(export(run_time=at(15)), "run_label")) == {"20201104-02-15"}
     assert file_states(first_run / "topline_report") == states
+
+
+def test_a_poll_with_only_a_court_race_still_gives_six_readable_products(spark, landing, out):
+    landing.add("wire_results", [record(1, "Ek", 5, officename="Supreme Court")])
+    listed = printing.print_bundle_export(spark, landing.path, out_dir=str(out)).collect()
+    texts = {row.product: document_text(Path(row.out_path, f"{row.product}_{row.run_label}")) for row in listed}
+    assert len(texts) == 6 and texts["electoral_map"] == ""
+    assert texts["senate_county_sheet"] == "county;precinct_pct;dem_votes;dem_pct;gop_votes;gop_pct\n"

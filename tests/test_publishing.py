@@ -3,9 +3,20 @@ import gzip
 import pytest
 
 from tallydesk.plans import publishing
-from tallydesk.plans.publishing import publisher
 from tallydesk.plans.publishing.publisher import publication_log
-from tests.building import at, file_states, file_text, json_lines, line, record, values
+from tallydesk.plans.publishing.serving import Shelf
+from tests.building import (
+    at,
+    document_text,
+    file_states,
+    file_text,
+    index_of,
+    json_lines,
+    line,
+    record,
+    served_versions,
+    values,
+)
 
 
 def poll(minute, dem, gop, first_record=1, level="state"):
@@ -28,7 +39,7 @@ def product(spark, landing, out):
 
 
 def served_votes(folder):
-    return [entry["votecount"] for entry in json_lines(folder / "latest/wire_county_publish_QV.json.gz")]
+    return [entry["votecount"] for entry in json_lines(folder / "latest/wire_county_publish_QV")]
 
 
 def test_only_accepted_changes_become_versions_and_only_once(landing, product):
@@ -40,7 +51,7 @@ def test_only_accepted_changes_become_versions_and_only_once(landing, product):
         (at(2), "unchanged", None, False),
     ]
     versions, latest = file_states(folder / "versions"), file_states(folder / "latest")
-    assert list(versions) == ["wire_county_publish_QV_20201104T020000.json.gz"]
+    assert [name.partition("-")[0] for name in versions] == ["wire_county_publish_QV_20201104T020000"]
 
     landing.add("wire_results", poll(3, 1, 2))
     run()
@@ -50,13 +61,14 @@ def test_only_accepted_changes_become_versions_and_only_once(landing, product):
     assert values(run().where("outcome = 'published'"), "version_at") == [at(0), at(4), at(5)]
     assert versions.items() < file_states(folder / "versions").items()
     assert served_votes(folder) == [1, 2]
+    assert served_versions(folder / "latest/wire_county_publish_QV") == ["020000", "020400", "020500"]
 
 
 def test_a_run_that_stops_before_its_log_is_done_again_to_the_same_files(landing, product, monkeypatch):
     folder, run = product
     landing.add("wire_results", [*poll(0, 1, 2), *poll(1, 3, 4)])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(publisher, "_verify_latest", lambda *_: 1 / 0)
+        patch.setattr(Shelf, "faulty_latest", lambda *_: 1 / 0)
         run()
     assert values(run(), "outcome") == ["published"] * 2
     assert len(file_states(folder / "versions")) == 2
@@ -66,7 +78,7 @@ def test_a_damaged_latest_copy_is_noticed_and_then_restored(landing, product):
     folder, run = product
     landing.add("wire_results", poll(0, 111, 2))
     run()
-    latest = folder / "latest/wire_county_publish_QV.json.gz"
+    latest = folder / "latest" / index_of(folder / "latest/wire_county_publish_QV")["parts"][0]
     latest.write_bytes(gzip.compress(file_text(latest).replace(":111,", ":999,").encode()))
     assert values(run(), "is_verified") == [False]
     assert values(run(), "is_verified") == [True]
@@ -93,7 +105,7 @@ def test_one_short_feed_blocks_the_joined_product_and_is_named(spark, landing, o
         ("published", None),
         ("rejected", "short or missing: school"),
     ]
-    header, *rows = file_text(folder / "latest/local_results_joined_publish_QV.csv.gz").splitlines()
+    header, *rows = document_text(folder / "latest/local_results_joined_publish_QV").splitlines()
     assert header.startswith("statepostal,lastupdated,officename,line_no,")
     offices = ["Supreme and Appeals Court", "District Court", "County", "Local", "School"]
     assert [row.split(",")[2] for row in rows[::2]] == offices
@@ -108,3 +120,36 @@ def test_another_city_gets_its_own_product_with_the_desks_parties(spark, landing
     assert values(published, "full_name", "party_orig", "party") == [("N2", "NP", "P2"), ("N3", "NP", "")]
     log = publication_log(spark, str(out / "city_results_publish_St.+%C3%9Clm")).read()
     assert values(log, "is_verified") == [True]
+
+
+def decision(override_id, kind, minute, target_name=None):
+    about_race = {"statepostal": "QV", "raceid": 0, "target_name": target_name}
+    return {"override_id": override_id, "kind": kind, "entered_at": at(minute), **about_race}
+
+
+def test_the_desks_decisions_reach_the_latest_copy_from_the_next_poll_on(spark, landing, out):
+    calls = [None, True, True, False, True, True]
+    landing.add("wire_results", [record(1, "Ek", 5, minute, winner=call) for minute, call in enumerate(calls)] * 2)
+    named = [decision(3, "winner", 4, "Ek"), decision(2, "winner", 4, "Other"), decision(4, "winner", 4.5, "EK")]
+    landing.add("desk_overrides", [decision(1, "uncall", 2), *named])
+    published = publishing.desk_calls_publish(spark, landing.path, out_dir=str(out))
+    assert values(published, "version_at", "wire_winner", "winner", "manual_winner") == [
+        (at(0), None, None, False),
+        (at(1), True, True, False),
+        (at(2), True, False, False),
+        (at(4), True, False, True),
+        (at(5), True, False, False),
+    ]
+    (served,) = json_lines(out / "desk_calls_publish/wire_county_publish/latest/wire_county_publish_QV")
+    assert (served["winner"], served["manual_winner"], "wire_winner" in served) == (False, False, False)
+
+
+def test_a_rehearsal_leaves_the_live_product_alone(spark, landing, out, product):
+    folder, run = product
+    landing.add("wire_results", [*poll(0, 1, None), *poll(1, 3, 4)])
+    run()
+    before = file_states(folder / "latest"), sorted((folder / "log").iterdir())
+    rehearsed = publishing.wire_county_publish(spark, landing.path, out_dir=str(out), rehearsal=True)
+    assert values(rehearsed, "version_at", "lastupdated") == [(at(0), "1988-01-01 00:00:00")] * 2
+    assert served_votes(out / "rehearsal_publish/wire_county_publish") == [7500, 7500]
+    assert (file_states(folder / "latest"), sorted((folder / "log").iterdir())) == before

@@ -1,12 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallydesk.session import output_folder, shared_folder
+from tallydesk.session import SHARED_MOUNTS_SETTING, output_folder, shared_folder
 from tallydesk.sinks import documents, tables
 from tallydesk.sinks.documents import CSV, JSON, TEXT, document_name, read_documents, write_documents
-from tallydesk.sinks.files import Folder
+from tallydesk.sinks.files import Folder, open_folder
 from tallydesk.sinks.tables import StoredTable, newest_snapshot, save_table
-from tests.building import at, file_text, values
+from tests.building import at, document_text, index_of, values
 
 
 def write_numbers(spark, folder, n):
@@ -14,10 +14,6 @@ def write_numbers(spark, folder, n):
     write_documents(numbers, str(folder), TEXT, name=F.lit("numbers"), position="id", columns=["text"])
 
 
-def visible_files(folder):
-    return sorted(path for path in folder.iterdir() if not path.name.startswith("."))
-
-
 @pytest.fixture(params=["mounted", "hadoop"])
 def file_system(request, monkeypatch):
     if request.param == "hadoop":
@@ -25,25 +21,34 @@ def file_system(request, monkeypatch):
         monkeypatch.setattr(tables, "open_folder", Folder)
 
 
-def test_a_long_document_continues_in_parts_that_read_in_order(strained, out, file_system):
-    write_numbers(strained, out, 450)
-    files = visible_files(out)
-    assert [file.name for file in files] == ["numbers.txt", "numbers_part000002.txt", "numbers_part000003.txt"]
-    assert "".join(map(file_text, files)).split() == [str(n) for n in range(1, 451)]
+@pytest.mark.parametrize(("n_rows", "n_parts"), [(3, 1), (450, 3)])
+def test_documents_of_every_size_are_read_through_their_index(strained, out, file_system, n_rows, n_parts):
+    write_numbers(strained, out, n_rows)
+    index = index_of(out / "numbers")
+    assert (index["n_rows"], len(index["parts"])) == (n_rows, n_parts)
+    assert document_text(out / "numbers").split() == [str(n) for n in range(1, n_rows + 1)]
+    assert documents.read_index(documents.open_folder(strained, str(out)), "numbers") == index
 
 
-def test_rewriting_a_document_shorter_leaves_no_old_lines_and_no_other_file_changed(strained, out, file_system):
+def test_a_rewrite_shows_only_the_old_until_it_is_complete_and_then_only_the_new(
+    strained, out, file_system, monkeypatch
+):
     write_numbers(strained, out, 450)
     (out / "other.txt").write_text("mine")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(documents, "write_indexes", lambda *_: 1 / 0)
+        write_numbers(strained, out, 3)
+    assert document_text(out / "numbers").split() == [str(n) for n in range(1, 451)]
     write_numbers(strained, out, 3)
-    assert "".join(map(file_text, visible_files(out))) == "1\n2\n3\nmine"
+    assert (document_text(out / "numbers"), (out / "other.txt").read_text()) == ("1\n2\n3\n", "mine")
 
 
 def test_names_from_the_data_stay_inside_the_folder(spark, out, file_system):
     areas = ["../up", "a/b", "a%2Fb", "*", "x:y", "Åre {1}"]
     rows = spark.createDataFrame([(area,) for area in areas], "area string")
     write_documents(rows, str(out), TEXT, name=document_name("doc", F.col("area")), position=F.lit(1), columns=["area"])
-    assert sorted(file_text(file).strip() for file in visible_files(out)) == sorted(areas)
+    names = [index.name.removesuffix(".index.json") for index in out.glob("doc*.index.json")]
+    assert sorted(document_text(out / name).strip() for name in names) == sorted(areas)
     assert [path.name for path in out.parent.iterdir()] == ["out"]
 
 
@@ -103,8 +108,18 @@ def test_saving_again_supersedes_but_keeps_the_earlier_snapshot(spark, out):
     assert spark.read.parquet(first).count() == 2
 
 
-def test_without_a_folder_each_run_gets_a_new_one_in_the_shared_folder(spark):
+def test_without_a_folder_each_run_gets_a_new_one_outside_the_checkpoints(spark):
     folders = {output_folder(spark, None, "job") for _ in range(2)}
     assert len(folders) == 2
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
-    assert all(folder.startswith(shared_folder(spark)) for folder in folders)
+    assert all(folder.startswith(spark.conf.get("spark.sql.warehouse.dir")) for folder in folders)
+
+
+def test_on_a_cluster_a_mounted_folder_must_be_declared_shared(spark, out, monkeypatch):
+    session = spark.newSession()
+    monkeypatch.setattr(session.sparkContext, "master", "yarn")
+    open_folder(session, f"{shared_folder(session)}/inside")
+    with pytest.raises(ValueError, match=SHARED_MOUNTS_SETTING):
+        open_folder(session, str(out))
+    session.conf.set(SHARED_MOUNTS_SETTING, f"/elsewhere,{out.parent}")
+    open_folder(session, str(out))
