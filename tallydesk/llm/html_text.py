@@ -108,7 +108,8 @@ class Page:
         is_block = dom.named(*BLOCKS - {"br"})
         holds_blocks = dom.subtree_sums(is_block) > is_block
         is_collection = 2 * dom.child_sums(self.density * holds_blocks)[best] > self.density_sum[best]
-        return is_collection and self.n_paragraphs[headed] > 1 and 8 * self.density_sum[headed] >= self.density_sum[best]
+        is_substantial = self.n_paragraphs[headed] > 1 and 8 * self.density_sum[headed] >= self.density_sum[best]
+        return is_collection and is_substantial
 
     def _article_parts(self, path: list[int], threshold: float) -> list[int]:
         """The densest subtree, and on the way up to the body whatever belongs to the same article."""

@@ -44,7 +44,8 @@ def ascii_lower(text: str) -> str:
 
 def table(spark: SparkSession, rows: Sequence[tuple], schema: str = DOCS) -> DataFrame:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)).coalesce(3)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields)).coalesce(3)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

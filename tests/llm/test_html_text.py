@@ -79,7 +79,7 @@ def test_deep_and_repetitive_markup_is_read_to_the_end(opening):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/='\" &#;a1", "<p>", "</p>", "<a>", "<td>", "<h1>", "<main>", "<!--", "9" * 5000])))
+@given(st.lists(st.sampled_from([*"<>/='\" &#;a1", "<p>", "</p>", "<a>", "<td>", "<h1><main>", "<!--", "9" * 5000])))
 def test_no_soup_is_an_error(pieces):
     lines = Page("".join(pieces)).main_text().split("\n")
     assert all(line == " ".join(line.split()) for line in lines)

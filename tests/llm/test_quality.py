@@ -41,8 +41,9 @@ def listing(n_words):
 
 
 def test_counts_of_odd_texts_equal_the_brute_force(spark):
-    texts = [None, "", " \n \n", "a", "a b", "c", "a b c", "a a a a", "x\ny\nx\nx \n\n\n", "😀\xa0é\x1c<#>\v|", prose(49)]
-    texts += [prose(50), prose(200_000), f"{prose(25)} {prose(50, 1)} {prose(25)}", f"{prose(26)} ! {prose(26)}"]
+    texts = [None, "", " \n \n", "a", "a b", "c", "a b c", "a a a a", "x\ny\nx\nx \n\n\n", "😀\xa0é\x1c<#>\v|"]
+    texts += [prose(49), prose(50), prose(200_000)]
+    texts += [f"{prose(25)} {prose(50, 1)} {prose(25)}", f"{prose(26)} ! {prose(26)}"]
     rows = [*enumerate(texts), (None, "a b c"), (None, "a b c")]
     judged = with_quality(table(spark, rows).selectExpr("*", "'mine' AS n_words"))
     assert bag(judged.select(BASE)) == bag(brute_force(*row) for row in rows)
