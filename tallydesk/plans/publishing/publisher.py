@@ -21,7 +21,7 @@ from tallydesk.functions.numbers import or_false, or_zero
 from tallydesk.functions.times import file_stamp
 from tallydesk.operators.materialize import broadcast_if_small, pin, total_bytes
 from tallydesk.operators.ordering import OrderedGroups, sequence_slice
-from tallydesk.plans.publishing.serving import Shelf, content_hash
+from tallydesk.plans.publishing.serving import Shelf
 from tallydesk.session import output_folder
 from tallydesk.sinks.documents import FileFormat, document_name, part_number
 from tallydesk.sinks.tables import StoredTable
@@ -33,15 +33,15 @@ NOT_DUE = "not due"
 
 VERSION = ["area", "version_at"]
 
-# `watched_digest` covers the sequence of watched values, `content_digest` all that is published, and the input
+# `watched_digest` covers the sequence of watched values, `rows_digest` their line numbers too, and the input
 # figures the rows as they came, repeats included. `slices` says where each stretch of line numbers begins.
 LOG_SCHEMA = """
     area string, version_at timestamp_ntz, outcome string, reason string, n_rows bigint,
     serving_version timestamp_ntz, is_latest boolean, is_verified boolean, opens_right boolean,
-    watched_digest bigint, content_digest bigint, n_input bigint, input_digest decimal(38,0),
+    watched_digest bigint, rows_digest bigint, n_input bigint, input_digest decimal(38,0),
     slices array<struct<slice: bigint, position: bigint>>"""
 _INPUT = ["n_input", "input_digest"]
-_FIGURES = [*VERSION, "n_rows", "opens_right", "watched_digest", "content_digest", *_INPUT, "slices"]
+_FIGURES = [*VERSION, "n_rows", "opens_right", "watched_digest", "rows_digest", *_INPUT, "slices"]
 _VERDICT = ["reason", "outcome", "serving_version", "is_latest", "is_verified"]
 
 
@@ -111,7 +111,7 @@ def publish(draft: Draft, out_dir: str | None) -> Publication:
     log = pin(_judge(draft, figures, earlier))
 
     is_published = F.col("outcome") == PUBLISHED
-    version = F.struct("version_at", "area_document", "document", "n_rows", "content_digest", "in_draft", "was_faulty")
+    version = F.struct("version_at", "area_document", "document", "n_rows", "rows_digest", "in_draft", "was_faulty")
     status = log.agg(
         total_bytes(log).alias("n_bytes"),
         F.count_if(F.col("in_draft") & (F.col("outcome") == REJECTED)).alias("n_rejected"),
@@ -125,7 +125,8 @@ def publish(draft: Draft, out_dir: str | None) -> Publication:
     unfiled = [each for each in status.versions if each.was_faulty or not shelf.has(each)]
     if to_write := [each.document for each in unfiled if each.in_draft]:
         slices = log.where(_is_one_of(to_write)).select(*VERSION, "document", F.inline("slices"))
-        placed = draft.rows.select("*", draft.slice).join(broadcast_if_small(slices, status.n_bytes), [*VERSION, "slice"])
+        slices = broadcast_if_small(slices, status.n_bytes)
+        placed = draft.rows.select("*", draft.slice).join(slices, [*VERSION, "slice"])
         rows = placed.select(*dict.fromkeys(["document", "position", *draft.order, *draft.columns])).distinct()
         shelf.file(rows, part_number(spark, F.col("position")), draft.order, draft.columns)
     shelf.serve(status.versions)
@@ -154,12 +155,12 @@ def _hashes(draft: Draft) -> DataFrame:
         draft.slice,
         (F.lit(True) if draft.opening is None else or_false(draft.opening)).alias("may_open"),
         row_hash(draft.watched).alias("watched"),
-        content_hash(draft.rows.select(*draft.columns).schema).alias("content"),
+        row_hash(draft.order).alias("line"),
     )
 
 
 def _input_figures(n_copies: Column) -> list[Column]:
-    digest = F.sum(n_copies * F.xxhash64("slice", "watched", "content").cast("decimal(20,0)"))
+    digest = F.sum(n_copies * F.xxhash64("slice", "watched", "line").cast("decimal(20,0)"))
     return [F.sum(n_copies).alias("n_input"), digest.cast("decimal(38,0)").alias("input_digest")]
 
 
@@ -171,13 +172,13 @@ def _figures(draft: Draft, hashes: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
         F.expr("bool_or(position = 1 AND may_open)").alias("opens_right"),
         F.expr("bit_xor(xxhash64(position, watched))").alias("watched_digest"),
-        F.bit_xor("content").alias("content_digest"),
+        F.expr("bit_xor(xxhash64(line, watched))").alias("rows_digest"),
         *_input_figures(F.col("count")),
         F.min("position").alias("position"),
     )
     return slices.groupBy(*VERSION).agg(
         *[F.sum(name).alias(name) for name in ("n_rows", *_INPUT)],
-        *[F.bit_xor(name).alias(name) for name in ("watched_digest", "content_digest")],
+        *[F.bit_xor(name).alias(name) for name in ("watched_digest", "rows_digest")],
         F.bool_or("opens_right").alias("opens_right"),
         F.expr("sort_array(collect_list(struct(slice, position)))").alias("slices"),
     )
@@ -189,7 +190,9 @@ def _updated_figures(draft: Draft, earlier: DataFrame) -> DataFrame:
     inputs = pin(hashes.groupBy(*VERSION).agg(*_input_figures(F.lit(1))))
     stale = broadcast_if_small(inputs.join(earlier, inputs.columns, "left_anti"))
     settled = earlier.join(inputs, inputs.columns, "left_semi").select(*_FIGURES)
-    return settled if stale.isEmpty() else settled.unionByName(_figures(draft, hashes.join(stale, VERSION, "left_semi")))
+    if stale.isEmpty():
+        return settled
+    return settled.unionByName(_figures(draft, hashes.join(stale, VERSION, "left_semi")))
 
 
 def _judge(draft: Draft, figures: DataFrame, earlier: DataFrame) -> DataFrame:

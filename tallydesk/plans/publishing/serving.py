@@ -10,24 +10,26 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
-
-from tallydesk.functions.codes import row_hash
-from tallydesk.sinks.documents import FileFormat, Index, read_documents, read_index, write_indexes, write_parts
+from pyspark.sql.types import StructType
+
+from tallydesk.sinks.documents import (
+    FileFormat,
+    Index,
+    content_hash,
+    read_documents,
+    read_index,
+    write_indexes,
+    write_parts,
+)
 from tallydesk.sinks.files import open_folder
 
 _NOTHING: Index = {"n_rows": 0, "parts": [], "versions": []}
 
 
-def content_hash(schema: StructType) -> Column:
-    """A hash of a published row. Empty text counts as null, since CSV can't keep the two apart."""
-    return row_hash(f"nullif({f.name}, '')" if f.dataType == StringType() else f.name for f in schema)
-
-
 class Shelf:
     """The served files of some areas of one product.
 
-    A version is a row with its `area_document`, its own `document`, `n_rows` and `content_digest`.
+    A version is a row with its `area_document`, its own `document`, `n_rows` and `rows_digest`.
     """
 
     def __init__(self, spark: SparkSession, path: str, file_format: FileFormat, area_documents: Iterable[str]):
@@ -42,7 +44,8 @@ class Shelf:
 
     def file(self, rows: DataFrame, part: Column, order: Sequence[str], columns: Sequence[str]) -> None:
         """Write the parts of the versions that the rows' `document` names. They are not served yet."""
-        self._written |= write_parts(rows, self._root, "versions", self._format, F.col("document"), part, order, columns)
+        name = F.col("document")
+        self._written |= write_parts(rows, self._root, "versions", self._format, name, part, order, columns)
 
     def serve(self, versions: Sequence[Row]) -> None:
         """Make the areas' indexes list just these versions, given oldest first, as far as they have been filed."""
@@ -56,12 +59,14 @@ class Shelf:
         """Read the areas' latest copies back, and name the newest versions that they don't hold exactly."""
         newest = {version.area_document: version for version in versions}
         rows = read_documents(self._spark, self._latest.path, self._format, schema, newest)
-        found = set(map(tuple, rows.groupBy("document").agg(F.count("*"), F.bit_xor(content_hash(schema))).collect()))
-        return [v.document for v in newest.values() if (v.document, v.n_rows, v.content_digest) not in found]
+        checksums = rows.groupBy("document").agg(F.count("*"), F.hex(F.bit_xor(content_hash(schema))))
+        found = set(map(tuple, checksums.collect()))
+        expected = [(v.document, v.n_rows, self.has(v) and self._entry(v)["checksum"]) for v in newest.values()]
+        return [each[0] for each in expected if each not in found]
 
     def _entry(self, version: Row) -> Index | None:
-        about = {"version": version.document, "digest": f"{version.content_digest % 2**64:016x}"}
+        about = {"version": version.document, "digest": f"{version.rows_digest % 2**64:016x}"}
         if written := self._written.get(version.document):
-            return {**about, "n_rows": written["n_rows"], "parts": [f"../{part}" for part in written["parts"]]}
+            return {**about, **written, "parts": [f"../{part}" for part in written["parts"]]}
         listed = self._listed.get(version.document)
         return listed if listed and listed["digest"] == about["digest"] else None

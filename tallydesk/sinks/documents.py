@@ -8,16 +8,18 @@ never changes, and the index is replaced last and in one step, so a reader gets
 import gzip
 import json
 import posixpath
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter, xor
 from typing import Any, Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tallydesk.functions.codes import row_hash
 from tallydesk.operators.materialize import no_rows
@@ -99,7 +101,12 @@ def write_empty_document(
     folder, part = open_folder(spark, path), file_format.file_name(f"parts/{name}-000001-empty")
     folder.create("parts")
     folder.write_bytes(part, gzip.compress(header.encode()) if file_format.is_compressed else header.encode())
-    write_indexes(folder, {name: {"n_rows": 0, "parts": [part]}})
+    write_indexes(folder, {name: {"n_rows": 0, "checksum": "0", "parts": [part]}})
+
+
+def content_hash(schema: StructType) -> Column:
+    """A row's share of its document's `checksum`. Empty text counts as null, since CSV can't keep the two apart."""
+    return row_hash(f"nullif(`{f.name}`, '')" if f.dataType == StringType() else f"`{f.name}`" for f in schema)
 
 
 def part_number(spark: SparkSession, position: Column) -> Column:
@@ -117,24 +124,39 @@ def write_parts(
     columns: Sequence[Column | str],
 ) -> dict[str, Index]:
     """Write each document's parts into the subfolder, and return the indexes that would list them from the folder."""
-    sort_key = F.struct(*[key for each in order for key in (F.isnull(each), F.col(each))])
-    placed = rows.select(*columns, sort_key.alias("_order"), F.format_string("%s-%06d", name, part).alias("_file"))
-    whole_file = Window.partitionBy("_file")
-    digest = F.bit_xor(row_hash(f"`{each}`" for each in placed.columns)).over(whole_file)
+    keys = {f"_order_{i}": F.col(each) for i, each in enumerate(order)}
+    placed = rows.select(
+        *columns,
+        *[key.alias(alias) for alias, key in keys.items()],
+        F.concat_ws("-", name, part).alias("_file"),
+        F.xxhash64(name, part).alias("_task"),
+    )
+    content = content_hash(StructType(placed.schema.fields[: len(columns)]))
+    whole_file = Window.partitionBy("_task", "_file")
+    # What the index needs to know of a part travels in the name of its staged folder.
+    label = F.concat_ws(
+        "-",
+        F.lower(F.hex(F.bit_xor(F.xxhash64("_content", *keys)).over(whole_file))),
+        F.hex(F.bit_xor("_content").over(whole_file)),
+        F.count("*").over(whole_file),
+        "_file",
+    )
     by_file = (
-        placed.repartition(shuffle_partitions(rows.sparkSession), "_file")
-        .withColumn("_file", F.concat_ws("-", "_file", F.lower(F.hex(digest)), F.count("*").over(whole_file)))
-        .sortWithinPartitions("_file", "_order")
-        .drop("_order")
+        placed.repartition(shuffle_partitions(rows.sparkSession), "_task")
+        .withColumn("_content", content)
+        .withColumn("_file", label)
+        .sortWithinPartitions("_file", *map(F.asc_nulls_last, keys))
+        .drop("_task", "_content", *keys)
     )
     with folder.staging() as staging:
 
-        def move(staged: str) -> tuple[str, int, str, int]:
-            stem, n_rows = unquote(staged.removeprefix("_file=")).rsplit("-", 1)
-            document, number, _ = stem.rsplit("-", 2)
+        def move(staged: str) -> tuple[str, int, str, int, int]:
+            digest, checksum, n_rows, stem = unquote(staged.removeprefix("_file=")).split("-", 3)
+            document, number = stem.rsplit("-", 1)
+            target = f"{subfolder}/{file_format.file_name(f'{document}-{number:0>6}-{digest}')}"
             (file,) = folder.names(f"{staging}/{staged}")
-            folder.move(f"{staging}/{staged}/{file}", target := f"{subfolder}/{file_format.file_name(stem)}")
-            return document, int(number), target, int(n_rows)
+            folder.move(f"{staging}/{staged}/{file}", target)
+            return document, int(number), target, int(n_rows), int(checksum, 16)
 
         by_file.write.partitionBy("_file").options(**folder.write_options, **file_format.options).save(
             f"{folder.path}/{staging}",
@@ -146,11 +168,11 @@ def write_parts(
         with ThreadPoolExecutor(folder.concurrent_moves) as pool:
             moved = sorted(pool.map(move, [each for each in folder.names(staging) if each.startswith("_file=")]))
 
-    indexes = defaultdict(lambda: {"n_rows": 0, "parts": []})
-    for document, _, target, n_rows in moved:
-        indexes[document]["n_rows"] += n_rows
-        indexes[document]["parts"].append(target)
-    return dict(indexes)
+    indexes = {}
+    for document, parts in groupby(moved, itemgetter(0)):
+        _, _, targets, counts, checksums = zip(*parts)
+        indexes[document] = {"n_rows": sum(counts), "checksum": f"{reduce(xor, checksums):X}", "parts": list(targets)}
+    return indexes
 
 
 def write_indexes(folder: Folder, indexes: Mapping[str, Index]) -> None:
