@@ -83,7 +83,7 @@ def wire_records(files: DataFrame, election: str, election_day: str) -> DataFram
     columns = [name for name in StructType.fromDDL(SCHEMAS["wire_results"]).names if name not in _ABOUT_POLL]
     known = F.col("file_name").startswith(f"{election_day}/")
     parsed = wire_files.with_records(_holding(files.where(known)), columns)
-    about_file = ["file_id", "file_name", "fetched_at", "landed_at", "record"]
+    about_file = ["file_id", "file_name", "fetched_at", "record"]
     lacks_id = F.expr(" OR ".join(f"{name} IS NULL" for name in _RECORD_IDS))
     records = wire_files.typed_records(parsed, columns, *about_file).withColumns(
         {

@@ -5,7 +5,7 @@ WITH pages AS (
 ), documents AS (
     SELECT *, try_cast(try(decode(payload)) AS JSON) AS document FROM pages WHERE starts_with(file_name, '2020-11-03/')
 ), records AS (
-    SELECT 'general' AS election, fetched_at, first_number + number AS record_no, landed_at,
+    SELECT 'general' AS election, fetched_at, first_number + number AS record_no, fetched_at AS landed_at,
         try_cast(r ->> 'raceid' AS BIGINT) AS raceid, r ->> 'reportingunitid' AS reportingunitid,
         try_cast(r ->> 'candidateid' AS BIGINT) AS candidateid, r ->> 'officename' AS officename,
         r ->> 'seatname' AS seatname, r ->> 'statepostal' AS statepostal, r ->> 'statename' AS statename,

@@ -6,7 +6,7 @@ the `night_files` table, or with `files_dir` from a folder into which a fetcher
 
 The tables only grow, so that streams can follow them, and never get a line or record number twice. If a retry
 lands in a later batch than the try before it, it adds what that one lacked; where the two disagree, the stored
-row stays and the new one is quarantined.
+row stays and the new one is quarantined. A row's `landed_at` is its fetch time, whichever try brought it.
 """
 
 from collections.abc import Callable, Sequence
@@ -83,18 +83,18 @@ def _archive(
     root = output_root(spark, out_dir)
     open_folder(spark, root).create(f"{table}.parquet")
     quarantine = StoredTable(spark, f"{root}/quarantine/{stream}", night_files.QUARANTINE_SCHEMA)
+    columns = read_table(spark, root, table).columns
 
     def store(landed: DataFrame, batch: int) -> None:
         archived = rows_of(read_table(spark, root, table), landed.select("fetched_at").distinct())
-        values = F.struct(*[name for name in archived.columns if name != "landed_at"])
-        rows = pin(parse(landed))
+        values = F.struct(*columns)
+        rows = pin(parse(landed).withColumn("landed_at", F.col("fetched_at")))
         known = archived.select(*fetch, number, values.alias("archived"))
         sound = rows.where("reason IS NULL").join(known, [*fetch, number], "left")
         disputed = {"reason": F.lit("differs from an earlier try"), "content": F.to_json(values)}
         conflicts = sound.where(values != F.col("archived")).withColumns(disputed).drop("archived")
         quarantine.upsert(rows.where("reason IS NOT NULL").unionByName(conflicts), batch)
-        sound.where("archived IS NULL").select(*archived_columns).write.parquet(f"{root}/{table}.parquet", "append")
+        sound.where("archived IS NULL").select(*columns).write.parquet(f"{root}/{table}.parquet", "append")
 
-    archived_columns = read_table(spark, root, table).columns
     await_all(start_batches(files, f"{root}/_streams/{stream}", pace, store))
     return read_table(spark, root, table)
