@@ -53,7 +53,9 @@ class Neighborhoods:
         own_arcs = pin(crowded.groupBy("area_id").agg(F.sort_array(F.collect_list("arc")).alias("arcs")))
         joining = own_arcs.where(F.size("arcs") <= MOST_CROWDS_JOINED)
         crowds = joining.selectExpr("*", "explode(sequence(1, shiftleft(1, size(arcs)) - 1)) AS subset").selectExpr(
-            "area_id", "filter(arcs, (arc, i) -> getbit(subset, i) = 1) AS crowd", "bit_count(subset) % 2 * 2 - 1 AS sign"
+            "area_id",
+            "filter(arcs, (arc, i) -> getbit(subset, i) = 1) AS crowd",
+            "bit_count(subset) % 2 * 2 - 1 AS sign",
         )
         tangled = crowded.join(joining, "area_id", "left_anti")
         apart = (

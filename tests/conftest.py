@@ -24,8 +24,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny plans, for which the optimizing compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m",
+        # The tests run thousands of tiny plans, for which large pages and the optimizing compiler only cost time.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g -Xmn512m"
+        ),
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         WAREHOUSE_SETTING: str(tmp_path_factory.mktemp("warehouse")),
     }

@@ -110,7 +110,8 @@ CASES = {
     "snapshot_diff": Case(
         lines(
             *[line(1, "A", 1), line(2, None, "n/a"), line(3, "C", 3), line(4, "E", 5)],
-            *[line(1, None, None, 1), line(2, "A", 9, 1), line(3, "A", " 1", 1), line(4, "D", 4, 1), line(5, "E", 6, 1)],
+            *[line(1, None, None, 1), line(2, "A", 9, 1), line(3, "A", " 1", 1)],
+            *[line(4, "D", 4, 1), line(5, "E", 6, 1)],
         ),
         "cand_order change_kind old_votecount new_votecount",
         [("C", "removed", 3, None), ("D", "added", None, 4), ("E", "changed", 5, 6)],
@@ -134,7 +135,7 @@ CASES = {
     ),
     "reporting_milestones": Case(
         records(
-            *[record(1, "A", n or None, n, precinctsreportingpct=share) for n, share in enumerate([None, 0.5, 0.9, 0.4])],
+            *[record(1, "A", n or None, n, precinctsreportingpct=pct) for n, pct in enumerate([None, 0.5, 0.9, 0.4])],
             record(2, "B", 1, 1, precinctsreportingpct=1.0),
         ),
         "first_votes_at half_at ninety_at complete_at last_progress",
@@ -183,14 +184,15 @@ CASES = {
     ),
     "print_editions_as_of": Case(
         lines(
-            *[precinct(1, "A", 1, 1, landed_at=at(40)), precinct(1, "A", 9, 5), precinct(2, "A", 2, 5, landed_at=at(15))],
+            *[precinct(1, "A", 1, 1, landed_at=at(40)), precinct(1, "A", 9, 5)],
+            precinct(2, "A", 2, 5, landed_at=at(15)),
             precinct(1, "A", None, 50),
         ),
         "edition_at dem_votes",
         [(at(0), None), *[(at(m), 2) for m in (15, 30, 45)], *[(at(m), 0) for m in range(60, 781, 15)]],
     ),
     "vote_drop_alerts": Case(
-        lines(*[line(1, "A", votes, minute) for minute, votes in enumerate([5, 5, "n/a", 3, 4, 5, 9])], line(2, "A", 1, 6)),
+        lines(*[line(1, "A", votes, n) for n, votes in enumerate([5, 5, "n/a", 3, 4, 5, 9])], line(2, "A", 1, 6)),
         "fetched_at previous_at votes_lost recovered_at",
         [(at(3), at(1), 2, at(5)), (at(6), at(5), 4, None)],
     ),
@@ -222,9 +224,10 @@ CASES = {
     "linked_county_groups": Case(
         {
             "county_lookup": [county(f"0{n}", "Any", metro=n == 3) for n in range(1, 6)],
-            "city_lookup": lookup("fips_code county_id_sos", *zip(["a", "a", "a", None, None], "01 02 02 04 05".split())),
+            "city_lookup": lookup("fips_code county_id_sos", *zip([*"aaa", None, None], "01 02 02 04 05".split())),
             "school_lookup": lookup(
-                "school_dist_num location_name county_id_sos", ("1", "X", "02"), ("1", "Y", "03"), ("1", "VELMORA", "04")
+                "school_dist_num location_name county_id_sos",
+                *[("1", "X", "02"), ("1", "Y", "03"), ("1", "VELMORA", "04")],
             ),
         },
         "group_id n_counties touches_metro",
@@ -266,7 +269,8 @@ CASES = {
             *[line(n, *each, **QUESTION) for n, each in enumerate([("YES", 9), ("YES", 2), ("NO", 2), ("Yes", 5)])],
             line(9, "YES", None, district=None, **QUESTION),
             question_lookup=lookup(
-                "office_id fips_code question_title", ("1001", "43000", "Old"), ("1001", "43000", "New"), ("1001", None, "X")
+                "office_id fips_code question_title",
+                *[("1001", "43000", "Old"), ("1001", "43000", "New"), ("1001", None, "X")],
             ),
         ),
         "question_title yes_share outcome",

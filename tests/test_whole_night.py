@@ -89,4 +89,5 @@ def test_a_folder_of_raw_files_becomes_the_joined_csv_and_agate_and_a_rerun_adds
     assert run() == first
 
     followed = streaming.live_state_summary_loop(spark, str(folder / "tables"))
-    assert values(followed, "fetched_at", "outcome") == [(at(0), "published"), (at(5), "unchanged"), (at(10), "published")]
+    outcomes = [(at(0), "published"), (at(5), "unchanged"), (at(10), "published")]
+    assert values(followed, "fetched_at", "outcome") == outcomes
