@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallydesk.functions.times import time_literal
 from tallydesk.operators.materialize import broadcast_if_small, pin, total_bytes
-from tallydesk.sinks.files import open_folder
+from tallydesk.sinks.files import Folder
 from tallydesk.sinks.tables import StoredTable
 
 # The fields of a state's result file after the first one, which is the state.
@@ -107,7 +107,7 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    if name.endswith("_lookup") and open_folder(spark, data_dir).holds(name):
+    if name.endswith("_lookup") and Folder(spark, data_dir).holds(name):
         return StoredTable(spark, f"{data_dir}/{name}", SCHEMAS[name]).read()
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
@@ -121,7 +121,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """The table as a stream of the files that land in it."""
     # The schema is taken from a batch read so that a wrong path fails instead of waiting forever.
     reader = file_stream(spark, read_table(spark, data_dir, name).schema, files_per_batch)
-    if open_folder(spark, data_dir).holds(f"{name}.parquet/_spark_metadata"):
+    if Folder(spark, data_dir).holds(f"{name}.parquet/_spark_metadata"):
         return reader.parquet(f"{data_dir}/{name}.parquet")
     # Unless another stream writes the table, it may be a single file, which only a pattern can name.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -6,6 +6,7 @@ from tallydesk.sinks import documents, tables
 from tallydesk.sinks.documents import CSV, JSON, TEXT, document_name, read_documents, write_documents
 from tallydesk.sinks.files import Folder, open_folder
 from tallydesk.sinks.tables import StoredTable, newest_snapshot, save_table
+from tallydesk.sources.tables import read_table
 from tests.building import at, document_text, index_of, values
 
 
@@ -115,9 +116,10 @@ def test_without_a_folder_each_run_gets_a_new_one_outside_the_checkpoints(spark)
     assert all(folder.startswith(spark.conf.get("spark.sql.warehouse.dir")) for folder in folders)
 
 
-def test_on_a_cluster_a_mounted_folder_must_be_declared_shared(spark, out, monkeypatch):
+def test_on_a_cluster_a_mounted_folder_must_be_declared_shared_to_be_written(spark, landing, out, monkeypatch):
     session = spark.newSession()
     monkeypatch.setattr(session.sparkContext, "master", "yarn")
+    read_table(session, landing.path, "city_lookup")
     open_folder(session, f"{shared_folder(session)}/inside")
     with pytest.raises(ValueError, match=SHARED_MOUNTS_SETTING):
         open_folder(session, str(out))
