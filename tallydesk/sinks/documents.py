@@ -7,7 +7,6 @@ never changes, and the index is replaced last and in one step, so a reader gets
 
 import gzip
 import json
-import posixpath
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
