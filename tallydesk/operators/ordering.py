@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallydesk.operators.materialize import pin
@@ -91,6 +91,10 @@ class OrderedGroups:
         carried = sizes.withColumn(_CARRY, F.sum(_CARRY).over(Window.partitionBy(*self.group)))
         return self._carry_in(carried, name, F.col(_CARRY))
 
+    def per_slice(self, *columns: str) -> GroupedData:
+        """The rows grouped by their slice and the given columns. After a window, that needs no shuffle."""
+        return self.sliced.groupBy(*self._slice_key, *columns)
+
     @property
     def _slice_key(self) -> list[str]:
         return [*self.group, _SLICE]
@@ -109,8 +113,8 @@ class OrderedGroups:
 
 def sequence_slice(spark: SparkSession, order: Sequence[str], sequence: str) -> Column:
     """A key that sorts like the order, and is shared by a bounded stretch of the `sequence`."""
-    leading = [F.struct(F.isnull(name).alias("is_null"), name) for name in order[: order.index(sequence)]]
-    return F.struct(*leading, F.expr(f"{sequence} div {ROWS_PER_SLICE.of(spark)}").alias("block"))
+    leading = "".join(f"isnull({name}), {name}, " for name in order[: order.index(sequence)])
+    return F.expr(f"struct({leading}{sequence} div {ROWS_PER_SLICE.of(spark)} AS block)")
 
 
 def _sort_columns(order: Sequence[str], backwards: bool = False) -> list[Column]:

@@ -11,18 +11,19 @@ moves only line numbers and hashes, and only those of polls whose input has chan
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.codes import row_hash
-from tallydesk.functions.numbers import or_false, or_zero
+from tallydesk.functions.numbers import or_false
 from tallydesk.functions.times import file_stamp
 from tallydesk.operators.materialize import broadcast_if_small, pin, total_bytes
 from tallydesk.operators.ordering import OrderedGroups, sequence_slice
 from tallydesk.plans.publishing.serving import Shelf
-from tallydesk.session import output_folder
+from tallydesk.session import ROWS_PER_SLICE, output_folder
 from tallydesk.sinks.documents import FileFormat, document_name, part_number
 from tallydesk.sinks.tables import StoredTable
 
@@ -67,7 +68,7 @@ class Draft:
         """Also put some polls (`area`, `version_at`) on record as not due."""
         return replace(self, polls=self.polls.unionByName(polls.withColumn("reason", F.lit(NOT_DUE))))
 
-    @property
+    @cached_property
     def slice(self) -> Column:
         return F.xxhash64(sequence_slice(self.rows.sparkSession, self.order, self.sequence)).alias("slice")
 
@@ -81,7 +82,8 @@ class Publication:
     def select(self, *columns: str) -> DataFrame:
         """These columns of the draft, for each row of its polls that are published versions."""
         rows = self.draft.rows.join(self.versions, VERSION, "left_semi")
-        return rows.select(*dict.fromkeys([*VERSION, *self.draft.order, *columns])).distinct().select(*columns)
+        distinct = rows.selectExpr(*dict.fromkeys([*VERSION, *self.draft.order, *columns])).distinct()
+        return distinct.selectExpr(*columns)
 
     @property
     def rows(self) -> DataFrame:
@@ -110,13 +112,14 @@ def publish(draft: Draft, out_dir: str | None) -> Publication:
         earlier, figures = stored.read(), _figures(draft, _hashes(draft))
     log = pin(_judge(draft, figures, earlier))
 
-    is_published = F.col("outcome") == PUBLISHED
-    version = F.struct("version_at", "area_document", "document", "n_rows", "rows_digest", "in_draft", "was_faulty")
+    is_published = f"outcome = '{PUBLISHED}'"
+    version = _struct("version_at", "area_document", "document", "n_rows", "rows_digest", "in_draft", "was_faulty")
     status = log.agg(
         total_bytes(log).alias("n_bytes"),
-        F.count_if(F.col("in_draft") & (F.col("outcome") == REJECTED)).alias("n_rejected"),
-        F.collect_set("area_document").alias("areas"),
-        F.sort_array(F.collect_list(F.when(is_published, version))).alias("versions"),
+        F.expr(f"count_if(in_draft AND outcome = '{REJECTED}') AS n_rejected"),
+        F.expr("zeroifnull(max(n_input - n_rows)) AS most_repeats"),
+        F.expr("collect_set(area_document) AS areas"),
+        F.expr(f"sort_array(collect_list({version}) FILTER (WHERE {is_published})) AS versions"),
     ).first()
     if status.n_rejected:
         logger.warning("%s: %d polls rejected; see %s/log", draft.product, status.n_rejected, folder)
@@ -124,19 +127,22 @@ def publish(draft: Draft, out_dir: str | None) -> Publication:
     shelf = Shelf(spark, folder, draft.file_format, status.areas)
     unfiled = [each for each in status.versions if each.was_faulty or not shelf.has(each)]
     if to_write := [each.document for each in unfiled if each.in_draft]:
-        slices = log.where(_is_one_of(to_write)).select(*VERSION, "document", F.inline("slices"))
+        slices = log.where(_is_one_of(to_write)).selectExpr(*VERSION, "document", "inline(slices)")
         slices = broadcast_if_small(slices, status.n_bytes)
         placed = draft.rows.select("*", draft.slice).join(slices, [*VERSION, "slice"])
-        rows = placed.select(*dict.fromkeys(["document", "position", *draft.order, *draft.columns])).distinct()
+        rows = placed.selectExpr(*dict.fromkeys(["document", "position", *draft.order, *draft.columns]))
+        # The task that writes a part drops its repeats. Only enough to overload it are worth a shuffle of their own.
+        if status.most_repeats > ROWS_PER_SLICE.of(spark):
+            rows = rows.distinct()
         shelf.file(rows, part_number(spark, F.col("position")), draft.order, draft.columns)
     shelf.serve(status.versions)
 
     missing = [each.document for each in unfiled if not each.in_draft]
-    faulty = shelf.faulty_latest(status.versions, draft.rows.select(*draft.columns).schema)
+    faulty = shelf.faulty_latest(status.versions, draft.rows.selectExpr(*draft.columns).schema)
     if n_faulty := len(set(faulty) - set(missing)):
         logger.error("%s: %d latest copies don't read back right and will be rewritten", draft.product, n_faulty)
     verified = log.withColumn("is_verified", F.col("is_latest") & ~_is_one_of(faulty))
-    stored.upsert(verified.where(~F.struct(*_FIGURES, *_VERDICT).eqNullSafe(F.col("logged"))), batch)
+    stored.upsert(verified.where(f"{_struct(*_FIGURES, *_VERDICT)} IS DISTINCT FROM logged"), batch)
 
     versions = broadcast_if_small(log.where(is_published).select(*VERSION), status.n_bytes)
     return Publication(draft, versions, log.where(_is_one_of(missing)).select(*VERSION) if missing else None)
@@ -147,6 +153,10 @@ def _is_one_of(documents: Sequence[str]) -> Column:
     return F.expr("document IN ('" + "', '".join(documents) + "')")
 
 
+def _struct(*names: str) -> str:
+    return f"struct({', '.join(names)})"
+
+
 def _hashes(draft: Draft) -> DataFrame:
     """The draft's rows cut down to their place in the order and some hashes."""
     return draft.rows.select(
@@ -159,37 +169,39 @@ def _hashes(draft: Draft) -> DataFrame:
     )
 
 
-def _input_figures(n_copies: Column) -> list[Column]:
-    digest = F.sum(n_copies * F.xxhash64("slice", "watched", "line").cast("decimal(20,0)"))
-    return [F.sum(n_copies).alias("n_input"), digest.cast("decimal(38,0)").alias("input_digest")]
+def _input_figures(n_copies: str) -> list[Column]:
+    digest = f"sum({n_copies} * CAST(xxhash64(slice, watched, line) AS decimal(20,0)))"
+    return [F.expr(f"sum({n_copies}) AS n_input"), F.expr(f"CAST({digest} AS decimal(38,0)) AS input_digest")]
 
 
 def _figures(draft: Draft, hashes: DataFrame) -> DataFrame:
     """One row per poll. Hashing each row with its position makes a digest of the sequence."""
     distinct = hashes.groupBy(*hashes.columns).count()
-    numbered = OrderedGroups.by_sequence(distinct, VERSION, draft.order, draft.sequence).with_row_number("position")
-    slices = numbered.rows.groupBy(*VERSION, "slice").agg(
-        F.count("*").alias("n_rows"),
-        F.expr("bool_or(position = 1 AND may_open)").alias("opens_right"),
-        F.expr("bit_xor(xxhash64(position, watched))").alias("watched_digest"),
-        F.expr("bit_xor(xxhash64(line, watched))").alias("rows_digest"),
-        *_input_figures(F.col("count")),
-        F.min("position").alias("position"),
+    ordered = OrderedGroups.by_sequence(distinct, VERSION, draft.order, draft.sequence)
+    # Numbering reads the rows twice. Both readings must use `count` for Spark to serve them from one scan.
+    numbered = ordered.with_running_total("position", F.expr("least(count, 1)"))
+    slices = numbered.per_slice("slice").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("bool_or(position = 1 AND may_open) AS opens_right"),
+        F.expr("bit_xor(xxhash64(position, watched)) AS watched_digest"),
+        F.expr("bit_xor(xxhash64(line, watched)) AS rows_digest"),
+        *_input_figures("count"),
+        F.expr("min(position) AS position"),
     )
     return slices.groupBy(*VERSION).agg(
-        *[F.sum(name).alias(name) for name in ("n_rows", *_INPUT)],
-        *[F.bit_xor(name).alias(name) for name in ("watched_digest", "rows_digest")],
-        F.bool_or("opens_right").alias("opens_right"),
-        F.expr("sort_array(collect_list(struct(slice, position)))").alias("slices"),
+        *[F.expr(f"sum({name}) AS {name}") for name in ("n_rows", *_INPUT)],
+        *[F.expr(f"bit_xor({name}) AS {name}") for name in ("watched_digest", "rows_digest")],
+        F.expr("bool_or(opens_right) AS opens_right"),
+        F.expr("sort_array(collect_list(struct(slice, position))) AS slices"),
     )
 
 
 def _updated_figures(draft: Draft, earlier: DataFrame) -> DataFrame:
     """`_figures`, taken from the log for the polls whose input is as it was. Finding those shuffles no rows."""
     hashes = _hashes(draft)
-    inputs = pin(hashes.groupBy(*VERSION).agg(*_input_figures(F.lit(1))))
+    inputs = pin(hashes.groupBy(*VERSION).agg(*_input_figures("1")))
     stale = broadcast_if_small(inputs.join(earlier, inputs.columns, "left_anti"))
-    settled = earlier.join(inputs, inputs.columns, "left_semi").select(*_FIGURES)
+    settled = earlier.join(inputs, inputs.columns, "left_semi").selectExpr(*_FIGURES)
     if stale.isEmpty():
         return settled
     return settled.unionByName(_figures(draft, hashes.join(stale, VERSION, "left_semi")))
@@ -197,34 +209,33 @@ def _updated_figures(draft: Draft, earlier: DataFrame) -> DataFrame:
 
 def _judge(draft: Draft, figures: DataFrame, earlier: DataFrame) -> DataFrame:
     """The outcome of every poll, from the draft's figures where it has the poll and the logged ones elsewhere."""
-    fault = F.when(F.col("n_rows").isNull(), "no rows").when(~F.col("opens_right"), "unexpected first row")
+    fault = "CASE WHEN n_rows IS NULL THEN 'no rows' WHEN NOT opens_right THEN 'unexpected first row' END"
+    facts = _struct(*_FIGURES, "reason")
     fresh = (
         draft.polls.join(figures, VERSION, "left")
-        .withColumns({"reason": F.coalesce("reason", fault), "n_rows": or_zero("n_rows")})
-        .select(*VERSION, F.struct(*_FIGURES, "reason").alias("fresh"))
-    )
-    former = earlier.select(
-        *VERSION, F.struct(*_FIGURES, "reason").alias("former"), F.struct(*_FIGURES, *_VERDICT).alias("logged")
+        .withColumns({"reason": F.expr(f"coalesce(reason, {fault})"), "n_rows": F.expr("zeroifnull(n_rows)")})
+        .selectExpr(*VERSION, f"{facts} AS fresh")
     )
+    former = earlier.selectExpr(*VERSION, f"{facts} AS former", f"{_struct(*_FIGURES, *_VERDICT)} AS logged")
     polls = (
         fresh.join(former, VERSION, "full")
         .selectExpr("coalesce(fresh, former) AS figures", "fresh IS NOT NULL AS in_draft", "logged")
         .selectExpr("figures.*", "in_draft", "logged", "logged.is_latest AND NOT logged.is_verified AS was_faulty")
     )
 
-    in_order = Window.partitionBy("area").orderBy("version_at")
-    accepted = F.when(F.col("reason").isNull(), F.struct("n_rows", "watched_digest"))
-    outcome = (
-        F.when(F.col("reason") == NOT_DUE, SKIPPED)
-        .when(F.col("reason").isNotNull(), REJECTED)
-        .when(accepted == F.last(accepted, True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), UNCHANGED)
-        .otherwise(PUBLISHED)
-    )
-    published_at = F.when(F.col("outcome") == PUBLISHED, F.col("version_at"))
-    return polls.withColumn("outcome", outcome).withColumns(
+    in_order = "PARTITION BY area ORDER BY version_at"
+    accepted = "if(reason IS NULL, struct(n_rows, watched_digest), NULL)"
+    previous = f"last({accepted}, true) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    outcome = f"""CASE
+        WHEN reason = '{NOT_DUE}' THEN '{SKIPPED}'
+        WHEN reason IS NOT NULL THEN '{REJECTED}'
+        WHEN {accepted} = {previous} THEN '{UNCHANGED}'
+        ELSE '{PUBLISHED}' END"""
+    newest = f"max(if(outcome = '{PUBLISHED}', version_at, NULL))"
+    return polls.withColumn("outcome", F.expr(outcome)).withColumns(
         {
-            "serving_version": F.max(published_at).over(in_order),
-            "is_latest": F.col("version_at").eqNullSafe(F.max(published_at).over(Window.partitionBy("area"))),
+            "serving_version": F.expr(f"{newest} OVER ({in_order})"),
+            "is_latest": F.expr(f"version_at <=> {newest} OVER (PARTITION BY area)"),
             "area_document": document_name(draft.product, F.col("area")),
             "document": document_name(draft.product, F.col("area"), file_stamp(F.col("version_at"))),
         }

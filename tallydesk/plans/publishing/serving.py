@@ -43,9 +43,10 @@ class Shelf:
         return self._entry(version) is not None
 
     def file(self, rows: DataFrame, part: Column, order: Sequence[str], columns: Sequence[str]) -> None:
-        """Write the parts of the versions that the rows' `document` names. They are not served yet."""
-        name = F.col("document")
-        self._written |= write_parts(rows, self._root, "versions", self._format, name, part, order, columns)
+        """Write the versions that the rows' `document` names, with repeated rows once. They are not served yet."""
+        self._written |= write_parts(
+            rows, self._root, "versions", self._format, F.col("document"), part, order, columns, distinct=True
+        )
 
     def serve(self, versions: Sequence[Row]) -> None:
         """Make the areas' indexes list just these versions, given oldest first, as far as they have been filed."""

@@ -182,7 +182,7 @@ def president_flat_draft(lines: DataFrame, precincts: DataFrame, counties: DataF
 
 def _rows(lines: DataFrame, fields: Iterable[str]) -> DataFrame:
     """The lines typed, with the original text of the counts that are watched."""
-    lines = lines.select(*POLL, "feed", "line_no", *fields)
+    lines = lines.selectExpr(*POLL, "feed", "line_no", *fields)
     texts = {"votecount_text": "votecount", "reporting_text": "precinctsreporting"}
     kept_texts = {name: F.col(field) for name, field in texts.items() if field in lines.columns}
     return with_numbers(lines.withColumns(kept_texts))
@@ -207,13 +207,13 @@ def _uncalled(rows: DataFrame, unit_level: str) -> DataFrame:
 
 
 def _places(lookup: DataFrame, feed: str, code: str) -> DataFrame:
-    return lookup.select(
+    return lookup.selectExpr(
         "statepostal",
-        F.lit(feed).alias("feed"),
-        F.col(code).alias("district"),
-        F.col("county_id_sos").alias("place_county"),
+        f"'{feed}' AS feed",
+        f"{code} AS district",
+        "county_id_sos AS place_county",
         "location_name",
-        F.col("line_no").alias("lookup_line"),
+        "line_no AS lookup_line",
     )
 
 
@@ -244,7 +244,7 @@ def _draft(
         product=product,
         file_format=file_format.compressed(),
         polls=polls.withColumnsRenamed({"statepostal": "area", "fetched_at": "version_at"}),
-        rows=stamped.select(*dict.fromkeys([*VERSION, *columns, *order, *watched])),
+        rows=stamped.selectExpr(*dict.fromkeys([*VERSION, *columns, *order, *watched])),
         columns=columns,
         order=order,
         sequence="line_no",

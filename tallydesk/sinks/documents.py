@@ -121,8 +121,13 @@ def write_parts(
     part: Column,
     order: Sequence[str],
     columns: Sequence[Column | str],
+    *,
+    distinct: bool = False,
 ) -> dict[str, Index]:
-    """Write each document's parts into the subfolder, and return the indexes that would list them from the folder."""
+    """Write each document's parts into the subfolder, and return the indexes that would list them from the folder.
+
+    With `distinct`, a repeated row is written once, at the cost of no further shuffle.
+    """
     keys = {f"_order_{i}": F.col(each) for i, each in enumerate(order)}
     placed = rows.select(
         *columns,
@@ -140,8 +145,9 @@ def write_parts(
         F.count("*").over(whole_file),
         "_file",
     )
+    by_task = placed.repartition(shuffle_partitions(rows.sparkSession), "_task")
     by_file = (
-        placed.repartition(shuffle_partitions(rows.sparkSession), "_task")
+        (by_task.distinct() if distinct else by_task)
         .withColumn("_content", content)
         .withColumn("_file", label)
         .sortWithinPartitions("_file", *map(F.asc_nulls_last, keys))

@@ -153,3 +153,12 @@ def test_a_rehearsal_leaves_the_live_product_alone(spark, landing, out, product)
     assert values(rehearsed, "version_at", "lastupdated") == [(at(0), "1988-01-01 00:00:00")] * 2
     assert served_votes(out / "rehearsal_publish/wire_county_publish") == [7500, 7500]
     assert (file_states(folder / "latest"), sorted((folder / "log").iterdir())) == before
+
+
+@pytest.mark.parametrize("n_copies", [3, 300])
+def test_a_repeated_record_is_written_once_however_often_it_comes(strained, landing, out, n_copies):
+    first, second = poll(0, 1, 2)
+    landing.add("wire_results", [first, *[second] * n_copies])
+    assert publishing.wire_county_publish(strained, landing.path, out_dir=str(out)).count() == 2
+    assert served_votes(out / "wire_county_publish") == [1, 2]
+    assert values(publication_log(strained, str(out / "wire_county_publish")).read(), "is_verified") == [True]
