@@ -18,7 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.llm.frames import boxed, rows_per_range, stored, unboxed, with_prefix_sum
+from tallydesk.operators.materialize import broadcast_if_small, measure, pin
 
+# Pieces carry their ids through the ranking, so a range of long ones must have fewer rows.
+_TOKENS_PER_RANGE = 1 << 24
 _SLOT = ("length", "first_rank", "n_ranks", "first_sequence", "n_sequences", "first_offset")
 
 
@@ -38,20 +41,23 @@ def pack(
     """Add each piece's `sequence_id`, from 0, and its `offset` there, replacing columns of those names.
 
     Pieces of one length take their slots in the order of a hash of their `identity`, in which nulls are
-    values like any other. Repeated rows each get a slot. An empty table gives no rows, and a length that is
-    null or not from 1 to `capacity` is an error.
+    values like any other. Rows that share an identity each get a slot, in no particular order, and many of
+    them are spread over tasks. An empty table gives no rows, and a length that is null or not from 1 to
+    `capacity` is an error.
     """
     spark = pieces.sparkSession
-    key = F.xxhash64(F.lit(seed), *identity)
-    rows = boxed(stored(pieces), length=F.col(length_column).cast("bigint"), key=key)
+    rows = _keyed(stored(pieces), length_column, identity, seed)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(rows.groupBy(fitting).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
 
     per_range = rows_per_range(spark, sum(counts.values()))
-    crowded = "".join(f", {length}L, {-(-n // per_range)}L" for length, n in counts.items() if n > per_range)
+    most = {length: max(1, min(per_range, _TOKENS_PER_RANGE // length)) for length in counts}
+    crowded = "".join(f", {length}L, {-(-n // most[length])}L" for length, n in counts.items() if n > most[length])
     n_ranges = F.expr(f"coalesce(try_element_at(map(0L, 1L{crowded}), length), 1)")
+    if crowded:
+        rows = _with_hot_keys_spread(rows, min(most.values()))
     ranked = with_prefix_sum(rows, "rank", F.lit(1), "length", "key", n_ranges)
 
     # Each pattern all but uses up some length, so the slots are bounded by the capacity and not by the corpus.
@@ -101,6 +107,26 @@ def best_two_fit(counts: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
                 del lengths[bisect_right(lengths, length) - 1]
 
 
+def _keyed(pieces: DataFrame, length_column: str, identity: Sequence[str], seed: int) -> DataFrame:
+    """Stored pieces with their `length`, the hash `key` of their identity, and one of their `address` in the files."""
+    file = pieces.metadataColumn("_metadata")
+    return boxed(
+        pieces,
+        length=F.col(length_column).cast("bigint"),
+        key=F.xxhash64(F.lit(seed), *identity),
+        address=F.xxhash64(file["file_name"], file["row_index"]),
+    )
+
+
+def _with_hot_keys_spread(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Key the rows by their address where more than `most_rows` share a key. A retried task finds the same ones."""
+    hot = pin(rows.groupBy("key").count().where(F.col("count") > most_rows))
+    if not (n_bytes := measure(hot)):
+        return rows
+    marked = rows.join(broadcast_if_small(hot, n_bytes), "key", "left")
+    return marked.withColumn("key", F.nvl2("count", "address", "key")).drop("count")
+
+
 def _fill(lengths: list[int], unpacked: Counter[int], gap: int) -> tuple[Counter[int], int]:
     """Take the longest pieces that fit, until none does. Returns them and the gap that is left."""
     taken: Counter[int] = Counter()

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallydesk.llm import jobs
@@ -95,6 +96,18 @@ def test_odd_documents_come_back_out_of_their_sequences(strained):
     assert all(ids[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in found)
 
 
+def test_pieces_of_one_identity_are_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(None, 0, 5, "mine")] * 1900 + [(i, 0, 5, "mine") for i in range(100)]
+    packed = pack(table(session, rows, "doc_id bigint, piece int, length int, _metadata string"), 10)
+    found = packed.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:4] for row in found) == bag(rows) and filled(found) == [10] * 1000
+    assert max(Counter(row.task for row in found).values()) < 700
+
+
 @pytest.mark.parametrize("length", [None, 11])
 def test_a_piece_that_cannot_be_packed_is_an_error(spark, length):
     with pytest.raises(ValueError, match="no length from 1 to 10"):
