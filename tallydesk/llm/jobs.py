@@ -14,7 +14,7 @@ from tallydesk.llm.html_text import with_main_text
 from tallydesk.llm.line_dedup import drop_common_lines
 from tallydesk.llm.mixing import Mix, cycled_weights
 from tallydesk.llm.packing import pack
-from tallydesk.llm.quality import with_quality
+from tallydesk.llm.quality import calibrated, with_quality
 from tallydesk.llm.sharding import write_shards
 from tallydesk.llm.simhash import simhash_components
 from tallydesk.llm.tokens import token_pieces
@@ -64,7 +64,8 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words and repeats, compress it, and say whether it is kept or why not."""
-    judged = with_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    judged = with_quality(docs, rules=calibrated(docs))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio", "n_chunks", "n_odd_chunks")
 

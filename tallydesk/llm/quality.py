@@ -2,11 +2,11 @@
 
 Prose compresses within a narrow band that depends on its length. Boilerplate, tables and looping text fall
 below it, and encoded or random data above. A whole document can hide such a part, so its chunks are held to
-the band as well.
+the band as well. The default bands admit any kind of prose; `calibrated` narrows them to the corpus at hand.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import groupby
 from typing import NamedTuple
 
@@ -23,6 +23,8 @@ from tallydesk.llm.text import whole_text
 SYMBOLS = b"#*$%&|<>"
 
 _BYTES_PER_SLICE = 256 << 10
+# A class of lengths with this many different texts moves its limit half way to where they put it.
+_TEXTS_FOR_HALF_TRUST = 10
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_chunks", "n_odd_chunks")
 _RATIOS = ("ratio", "lowest_ratio", "highest_ratio")
 
@@ -88,6 +90,41 @@ def drop_low_quality(docs: DataFrame, text_column: str = "text", rules: QualityR
     return unboxed(_judged(docs, text_column, rules).where("reason IS NULL"))
 
 
+def calibrated(
+    docs: DataFrame,
+    text_column: str = "text",
+    rules: QualityRules = QualityRules(),
+    *,
+    reach: float = 1.5,
+    margin: float = 0.07,
+) -> QualityRules:
+    """The rules with their lower limits raised to where this corpus's own outliers begin. It needs no labels.
+
+    Each power of two in length gets Tukey's fence over all its rows: `reach` interquartile ranges below the
+    first quartile, and at least the share `margin` below the median. So that a crowd can't set the standard,
+    copies and most near copies count once, and no limit is raised above that of shorter texts. Null and empty
+    texts don't count, and a table without others leaves the limits as they are.
+    """
+    measured = docs.where(F.octet_length(text_column) > 0).select(
+        F.round(F.log2(F.octet_length(text_column))).cast("int").alias("octave"),
+        _ratio_and_kin(text_column, rules.level).alias("text"),
+    )
+    # Ratios in thousandths have few distinct values, which is all that an exact percentile keeps.
+    texts = measured.groupBy("octave", "text.kin").agg(F.round(F.min("text.ratio"), 3).alias("ratio"))
+    classes = texts.groupBy("octave").agg(F.count("*"), F.percentile("ratio", [0.25, 0.5, 0.75])).collect()
+
+    bands, ceiling = {band.n_bytes: band for band in rules.bands}, float("inf")
+    for octave, n_texts, (low, median, high) in sorted(classes):
+        lowest, highest = map(float, rules.limits(2**octave))
+        fence = min(low - reach * (high - low), (1 - margin) * median)
+        raised = lowest + max(fence - lowest, 0) * n_texts / (n_texts + _TEXTS_FOR_HALF_TRUST)
+        # Where most texts are incompressible, they say nothing about prose.
+        if median <= highest:
+            ceiling = min(ceiling, raised)
+            bands[2**octave] = Band(2**octave, max(lowest, ceiling), highest)
+    return replace(rules, bands=tuple(sorted(bands.values())))
+
+
 def fit_bands(
     trusted: DataFrame, text_column: str = "text", *, tail: float = 0.005, margin: float = 0.03, level: int = 3
 ) -> tuple[Band, ...]:
@@ -97,7 +134,7 @@ def fit_bands(
     """
     rows = trusted.where(F.octet_length(text_column) > 0).select(
         F.pow(2, F.round(F.log2(F.octet_length(text_column)))).cast("bigint").alias("n_bytes"),
-        _figures(text_column, QualityRules(level=level))["ratio"].alias("ratio"),
+        _ratio_and_kin(text_column, level)["ratio"].alias("ratio"),
     )
     classes = rows.groupBy("n_bytes").agg(F.percentile_approx("ratio", [tail, 1 - tail])).collect()
     if not classes:
@@ -131,6 +168,29 @@ def _figures(text_column: str, rules: QualityRules) -> Column:
     return F.arrow_udf(measure, schema).asNondeterministic()(whole_text(text_column))
 
 
+def _ratio_and_kin(text_column: str, level: int) -> Column:
+    """The whole text's `ratio`, and a number, `kin`, that it shares with its copies and most of its near copies."""
+
+    def measure(texts: pa.Array) -> pa.Array:
+        compress, contents = _compressor(level), texts.cast(pa.binary()).to_pylist()
+        rows = [(len(compress(text)) / max(len(text), 1), _least_passage(text)) for text in contents]
+        return pa.array(rows, pa.struct([("ratio", pa.float64()), ("kin", pa.int64())]))
+
+    return F.arrow_udf(measure, "ratio double, kin bigint").asNondeterministic()(whole_text(text_column))
+
+
+def _least_passage(text: bytes) -> int:
+    """The smallest hash of any 24 consecutive bytes."""
+    text = text.ljust(24)
+    eights = np.ndarray(len(text) - 7, "<i8", text, strides=1)
+    factor = 0x2545F4914F6CDD1D
+    return int((((eights[:-16] * factor + eights[8:-8]) * factor + eights[16:]) * factor).min())
+
+
+def _compressor(level: int) -> Callable[[bytes], bytes]:
+    return zstandard.ZstdCompressor(level=level, write_content_size=False).compress
+
+
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive whole texts, few enough at a time for their words to stay in the processor's cache."""
     start = 0
@@ -170,7 +230,7 @@ def _numbered(values: pa.Array) -> np.ndarray:
 
 
 def _byte_figures(texts: pa.Array, rules: QualityRules) -> dict[str, np.ndarray]:
-    compress = zstandard.ZstdCompressor(level=rules.level, write_content_size=False).compress
+    compress = _compressor(rules.level)
     size = rules.chunk_bytes
     fewest, most = (float(limit) * size for limit in rules.limits(size))
     rows = []

@@ -3,7 +3,7 @@ import random
 from collections import Counter
 
 from tallydesk.llm import jobs
-from tallydesk.llm.quality import QualityRules, drop_low_quality, fit_bands, with_quality
+from tallydesk.llm.quality import QualityRules, calibrated, drop_low_quality, fit_bands, with_quality
 from tests.llm.samples import (
     bag,
     keeps_clashing_columns,
@@ -40,6 +40,11 @@ def listing(n_words):
     return " ".join(f"catalogue-entry-number-{i}" for i in range(n_words))
 
 
+def spam(n_words, seed):
+    """Prose with a run of symbols after every word, made up for the test."""
+    return prose(n_words, seed).replace(" ", "$$ ")
+
+
 def test_counts_of_odd_texts_equal_the_brute_force(spark):
     texts = [None, "", " \n \n", "a", "a b", "c", "a b c", "a a a a", "x\ny\nx\nx \n\n\n", "😀\xa0é\x1c<#>\v|"]
     texts += [prose(49), prose(50), prose(200_000)]
@@ -74,9 +79,32 @@ def test_fitted_bands_accept_the_kind_of_text_that_they_were_fitted_to(spark):
     assert [row.doc_id for row in drop_low_quality(held_out, rules=rules).collect()] == [1]
 
 
+def test_calibration_finds_the_outliers_even_beside_crowds_of_copies(spark):
+    clean = [prose(n, n) for n in range(200, 1400, 4)]
+    junk = [spam(n, n) for n in range(400, 900, 50)]
+    # Counted row by row, these hard-to-compress copies would lift the limit above most of the clean texts.
+    original = f"{prose(520)} {noise(110)}"
+    crowd = [original] * 300 + [f"{original} {i}" for i in range(300)]
+    docs = with_clashing_columns(table(spark, [(None, text) for text in [*clean, *junk, *crowd, None, "", "a"]]))
+
+    def kept(rules):
+        return {row.text for row in drop_low_quality(docs, rules=rules).collect()} - set(crowd)
+
+    assert kept(QualityRules()) == {*clean, *junk}
+    assert kept(rules := calibrated(docs)) == set(clean)
+    assert calibrated(docs.repartition(5)) == rules
+
+
+def test_calibration_without_prose_changes_nothing(spark):
+    rows = [(1, None), (2, ""), *[(n, noise(n)) for n in range(200, 400)]]
+    assert calibrated(table(spark, rows)) == calibrated(table(spark, [])) == QualityRules()
+
+
 def test_the_job_counts_right_and_keeps_the_documents_labelled_good(spark, sample_dir):
     judged = jobs.judge_quality(spark, str(sample_dir)).collect()
     documents = sample_rows(sample_dir, "documents", "doc_id", "text")
     assert bag([row[name] for name in BASE] for row in judged) == bag(brute_force(*row) for row in documents)
     quality = dict(sample_rows(sample_dir, "labels", "doc_id", "quality"))
     assert all(row.kept != row.base_failed for row in judged if row.base_failed or quality.get(row.doc_id))
+    long_junk = [row for row in judged if quality.get(row.doc_id) == 0 and not row.base_failed and row.n_chunks > 1]
+    assert sum(row.kept for row in long_junk) < len(long_junk) / 4
