@@ -13,13 +13,13 @@ from tallydesk.llm.frames import read_table, stored
 from tallydesk.llm.jobs import checksummed_pieces, training_mix
 from tallydesk.llm.line_dedup import drop_common_lines
 from tallydesk.llm.packing import pack
-from tallydesk.llm.quality import drop_low_quality
+from tallydesk.llm.quality import calibrated, drop_low_quality
 from tallydesk.llm.simhash import drop_near_duplicates
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or incompressible."""
-    return drop_low_quality(docs)
+    """Drop the documents that are too short, incompressible, or too repetitive for this corpus."""
+    return drop_low_quality(docs, rules=calibrated(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
