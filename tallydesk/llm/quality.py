@@ -23,6 +23,7 @@ from tallydesk.llm.text import whole_text
 SYMBOLS = b"#*$%&|<>"
 
 _BYTES_PER_SLICE = 256 << 10
+_HASHES_AT_ONCE = 8 << 10
 # A class of lengths with this many different texts moves its limit half way to where they put it.
 _TEXTS_FOR_HALF_TRUST = 10
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_chunks", "n_odd_chunks")
@@ -180,11 +181,12 @@ def _ratio_and_kin(text_column: str, level: int) -> Column:
 
 
 def _least_passage(text: bytes) -> int:
-    """The smallest hash of any 24 consecutive bytes."""
+    """The smallest hash of any 24 consecutive bytes, taken in blocks so that memory doesn't grow with the text."""
     text = text.ljust(24)
     eights = np.ndarray(len(text) - 7, "<i8", text, strides=1)
     factor = 0x2545F4914F6CDD1D
-    return int((((eights[:-16] * factor + eights[8:-8]) * factor + eights[16:]) * factor).min())
+    blocks = (eights[start : start + _HASHES_AT_ONCE + 16] for start in range(0, len(eights) - 16, _HASHES_AT_ONCE))
+    return int(min((((block[:-16] * factor + block[8:-8]) * factor + block[16:]) * factor).min() for block in blocks))
 
 
 def _compressor(level: int) -> Callable[[bytes], bytes]:
