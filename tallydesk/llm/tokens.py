@@ -1,7 +1,9 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import ctypes
 import os
 import re
+import sys
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -161,3 +163,12 @@ def _pieces(
                 }
             )
             first_row += len(counts)
+    del encoder
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. The worker outlives its task, and would hold it through later stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
