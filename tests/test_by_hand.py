@@ -40,6 +40,28 @@ def in_state(state, record_no, name, votes, minute=0, **fields):
     return record(record_no, name, votes, minute, statepostal=state, reportingunitid=state, **fields)
 
 
+def ticket(number, president, senate):
+    """A precinct's four lines, from the (DFL, R) votes for each of the two offices."""
+    entries = [(office, party) for office in ("0101", "0102") for party in ("DFL", "R")]
+    return [
+        precinct(4 * number + n, party, votes, precinct_id=str(number), office_id=office, party=party)
+        for n, ((office, party), votes) in enumerate(zip(entries, [*president, *senate]))
+    ]
+
+
+def overrides(*rows):
+    names = ("kind", "raceid", "target_name", "new_value")
+    return [
+        {"override_id": n, "entered_at": at(minute), "statepostal": "QV", **dict(zip(names, fields))}
+        for n, (minute, *fields) in enumerate(rows)
+    ]
+
+
+def for_congress(record_no, first_name, last_name, district=2, **fields):
+    seat = {"officename": "U.S. House", "seatname": f"District {district}", "raceid": district}
+    return record(record_no, last_name, 1, first_name=first_name, candidateid=record_no, **seat, **fields)
+
+
 def roster(flag):
     marked = {"election": "primary", flag: True}
     rows = [record(1, "A", minute, minute, **marked) for minute in (0, 1, 3)]
@@ -59,6 +81,15 @@ PRESIDENCY = [
 ]
 SENATE = {"officename": "U.S. Senate"}
 QUESTION = {"seatname": "CITY QUESTION 1 (Ulm)"}
+CONGRESS = {"feed": "us_house", "district": "2"}
+STATE_SEAT = {"feed": "state_house", "district": "4B"}
+WIRE_SEAT = {"officename": "State House", "seatname": "District 4B"}
+DISTRICT_KINDS = "cong_dist jud_dist leg_dist mcd_fips school_dist_num"
+# The counties a, b, c and d lie in a row, e borders on b alone, and f is an island.
+COUNTY_MAP = [
+    {"feature_no": n, "layer": "counties", "statepostal": "QV", "area_id": area, "arcs": [ring]}
+    for n, (area, ring) in enumerate(zip("abcdef", [[1, 5], [-2, 5, 2, 4], [2, 3], [3], [4], [9]]))
+]
 
 CASES = {
     "wire_national_publish": Case(
@@ -303,6 +334,170 @@ CASES = {
         "statepostal place_no running_ev is_tipping_point",
         [("AA", 1, 3, False), ("BB", 2, 6, True)],
     ),
+    "candidate_name_matching": Case(
+        lines(
+            *[line(n, name, 1, **CONGRESS) for n, name in enumerate(['Ana "Nita" Núñez', "Bo Lund", "Cy Oakes", None])],
+            line(4, "WRITE-IN", 1, party="WI", **CONGRESS),
+        )
+        | records(
+            *[for_congress(1, "Ana", "Nunez", winner=True), for_congress(4, "Cy", "Oakes", district=3)],
+            *[for_congress(3, "Bo", "Land"), for_congress(2, "Bo", "Lind")],
+        ),
+        "line_no candidateid winner n_edits",
+        [(0, 1, True, 0), (1, 2, False, 1), (2, None, None, None)],
+    ),
+    "manual_winner_overrides": Case(
+        records(
+            *[record(1, "A", 5, winner=True), record(2, "B", 4), record(3, None, 1)],
+            record(4, "A", 5, winner=True, raceid=1),
+            desk_overrides=overrides(
+                *[(0, "uncall", 0), (1, "uncall", 0), (0, "winner", 1, "a")],
+                *[(1, "winner", 0, "A"), (1, "winner", 0, "B"), (0, "winner", 0, "A")],
+            ),
+        ),
+        "raceid last_name wire_winner winner manual_winner",
+        [
+            *[(0, "A", True, False, False), (0, "B", False, False, True), (0, None, False, False, False)],
+            (1, "A", True, True, False),
+        ],
+    ),
+    "parse_seat_names": Case(
+        lines(
+            line(1, "A", 1, seatname="Council Member (Ulm) (Elect 2)"),
+            line(2, "B", 1, seatname="CITY QUESTION 3 (Núr)"),
+            line(3, "C", 1, seatname=None),
+            line(1, "D", 1, seatname="State Representative District 4B", feed="state_house"),
+            line(1, "E", 1, seatname="Judge - 2nd District Court 11", feed="district_court"),
+        ),
+        "title body_name seat open_seats question_no parse_error",
+        [
+            ("Council Member", "Ulm", None, "2", None, False),
+            ("Judge", "2nd District Court", "11", None, None, False),
+            ("State Representative", None, "4B", None, None, False),
+            (None, None, None, None, "3", True),
+        ],
+    ),
+    # These names are garbled on purpose.
+    "repair_candidate_names": Case(
+        lines(
+            *[line(1, "JosÃ©", 1), line(1, "JosÃ©", 1, 1), line(2, "RenÃ©", 1), line(3, None, 1)],
+            desk_overrides=overrides(
+                *[(0, "rename", None, "JosÃ©", "José"), (1, "rename", None, "JosÃ©", None)],
+                *[(2, "rename", None, "José", "Joe"), (3, "rename", None, "RENÃ©", "René")],
+            ),
+        ),
+        "full_name repaired_name was_repaired still_garbled n_lines",
+        [("JosÃ©", "José", True, False, 2), ("RenÃ©", "RenÃ©", False, True, 1)],
+    ),
+    "unified_results": Case(
+        lines(
+            *[line(1, "A", 5, party="DFL", votepct="50"), line(2, "A", "n/a", party="DFL", votepct="25")],
+            precinct(1, "B", 3, party=None),
+        )
+        | records(
+            record(1, None, None, party="GOP", votepct=0.5),
+            record(2, "C", 2, first_name="Di", winner=True, votepct=float("nan")),
+        ),
+        "origin seq_no unit_level full_name party_code votecount votefrac winner",
+        [
+            ("local", 2, "statewide", "A", "D", None, 0.25, False),
+            ("precinct", 1, "precinct", "B", None, 3, None, False),
+            ("wire", 1, "state", "", "R", None, 0.5, False),
+            ("wire", 2, "state", "Di C", None, 2, None, True),
+        ],
+    ),
+    # Without a suffix, each of these lines has 48 characters.
+    "poll_feed_gates": Case(
+        lines(
+            *[line(1, "A", 1, suffix="é" * 53), line(1, "A", 1, suffix="é" * 52, feed="school")],
+            *[line(n, "A", 1, feed="county") for n in (1, 2)],
+        ),
+        "feed n_lines n_chars feed_ok poll_ok",
+        [
+            ("county", 2, 97, False, False),
+            *[(feed, 0, 0, False, False) for feed in ("district_court", "high_court")],
+            *[("local", 1, 101, True, False), ("school", 1, 100, False, False)],
+        ],
+    ),
+    "contiguous_leader_regions": Case(
+        records(
+            *[county_record(n, area, DEM, n) for n, area in enumerate("abcd", 1)],
+            *[county_record(5, "c", GOP, 3), county_record(6, "e", GOP, 7)],
+            map_features=COUNTY_MAP,
+        ),
+        "area_id leader region_id n_areas region_lead",
+        [("a", DEM, "a", 2, 3), ("b", DEM, "a", 2, 3), ("d", DEM, "d", 1, 4), ("e", GOP, "e", 1, 7)],
+    ),
+    "neighbor_share_fill": Case(
+        records(
+            *[county_record(1, "a", DEM, 3), county_record(2, "a", GOP, 1), county_record(3, "b", DEM, 0)],
+            *[county_record(4, "c", DEM, 1), county_record(5, "c", GOP, 3)],
+            map_features=COUNTY_MAP,
+        ),
+        "area_id dem_share fill_round",
+        [("a", 0.75, 0), ("b", 0.5, 1), ("c", 0.25, 0), ("d", 0.25, 1), ("e", 0.5, 2), ("f", None, None)],
+    ),
+    "precinct_county_rollup": Case(
+        lines(
+            *[precinct(1, "A", 3), precinct(2, "A", 3, precinct_id=None)],
+            *[precinct(3, "B", "n/a", party=None), precinct(4, "B", 2, party=None, county_id_sos="08")],
+            county_lookup=[county("07", "Ash")],
+        ),
+        "tier county_id_sos party county_name votes vote_share n_precincts",
+        [
+            *[("county", "07", "DFL", "Ash", 6, 1.0, 2), ("county", "07", None, "Ash", 0, 0.0, 1)],
+            ("county", "08", None, None, 2, 1.0, 1),
+            *[("nation", None, "DFL", None, 6, 0.75, 2), ("nation", None, None, None, 2, 0.25, 2)],
+            *[("state", None, "DFL", None, 6, 0.75, 2), ("state", None, None, None, 2, 0.25, 2)],
+        ],
+    ),
+    "precinct_district_rollup": Case(
+        lines(
+            *[precinct(1, "A", 3), precinct(2, "B", 1, party="R"), precinct(3, "A", None, precinct_id="2")],
+            precinct_lookup=lookup(
+                f"county_id_sos precinct_id {DISTRICT_KINDS}", ("07", "1", *"88888"), ("07", "1", *"22222")
+            ),
+        ),
+        "district_kind district_code dem_votes gop_votes dem_margin",
+        [(kind, *row) for kind in DISTRICT_KINDS.split() for row in [("2", 3, 1, 0.5), (None, 0, 0, None)]],
+    ),
+    "precinct_outliers": Case(
+        lines(
+            *ticket(10, (20, 0), (5, 15)),
+            *[row for number in range(11, 22) for row in ticket(number, (5, 15), (5, 15))],
+            *[row for number in range(22, 26) for row in ticket(number, (15, 5), (15, 5))],
+            *ticket(26, (19, 0), (5, 15)),
+        ),
+        "precinct_id is_outlier",
+        [(str(number), number == 10) for number in range(10, 26)],
+    ),
+    "split_ticket_precincts": Case(
+        lines(
+            *[*ticket(1, (3, 1), (1, 3)), *ticket(2, (2, 2), (1, 3))],
+            *[*ticket(3, ("n/a", 1), (5, 0)), *ticket(4, (0, 0), (3, 1))],
+        ),
+        "precinct_id president_share senate_share president_party dem_vote_gap",
+        [("1", 0.75, 0.25, "DFL", 2), ("3", 0.0, 1.0, "R", -5)],
+    ),
+    "stream_source_comparison": Case(
+        lines(line(1, "A", 10, 30, party="DFL", **STATE_SEAT), line(2, "B", "n/a", 30, party="R", **STATE_SEAT))
+        | records(
+            *[record(1, "A", minute, minute, party="Dem", **WIRE_SEAT) for minute in (0, 60, 61)],
+            *[record(1, "A", None, 30, party="Dem", **WIRE_SEAT), record(2, "B", 1, 30, party="GOP", **WIRE_SEAT)],
+        ),
+        "line_no wire_at vote_gap",
+        [(1, at(0), 10), (1, at(60), -50)],
+    ),
+    "stream_update_windows": Case(
+        records(
+            *[record(1, name, 1, minute, lastupdated="2020-11-04T02:14:59.9Z") for minute, name in enumerate("AB")],
+            record(2, "A", 1, raceid=1, lastupdated="2020-11-04T02:15:00.0Z"),
+            record(1, "A", 1, raceid=2, lastupdated="2020-11-04T02:15:00.0Z", election="primary"),
+            record(3, "A", 1, raceid=3, lastupdated="soon"),
+        ),
+        "window_start window_end n_updates",
+        [(at(0), at(15), 1), (at(15), at(30), 2)],
+    ),
 }
 
 
