@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.llm.frames import boxed, unboxed
+from tallydesk.llm.streams import use_small_batches
 from tallydesk.llm.text import whole_text
 
 SYMBOLS = b"#*$%&|<>"
@@ -106,12 +107,9 @@ def calibrated(
     copies and most near copies count once, and no limit is raised above that of shorter texts. Null and empty
     texts don't count, and a table without others leaves the limits as they are.
     """
-    measured = docs.where(F.octet_length(text_column) > 0).select(
-        F.round(F.log2(F.octet_length(text_column))).cast("int").alias("octave"),
-        _ratio_and_kin(text_column, rules.level).alias("text"),
-    )
+    measured = _ratios(docs, text_column, rules.level)
     # Ratios in thousandths have few distinct values, which is all that an exact percentile keeps.
-    texts = measured.groupBy("octave", "text.kin").agg(F.round(F.min("text.ratio"), 3).alias("ratio"))
+    texts = measured.groupBy("octave", "kin").agg(F.round(F.min("ratio"), 3).alias("ratio"))
     classes = texts.groupBy("octave").agg(F.count("*"), F.percentile("ratio", [0.25, 0.5, 0.75])).collect()
 
     bands, ceiling = {band.n_bytes: band for band in rules.bands}, float("inf")
@@ -133,17 +131,15 @@ def fit_bands(
 
     A band leaves out the `tail` of the ratios at either end and is then widened by the share `margin`.
     """
-    rows = trusted.where(F.octet_length(text_column) > 0).select(
-        F.pow(2, F.round(F.log2(F.octet_length(text_column)))).cast("bigint").alias("n_bytes"),
-        _ratio_and_kin(text_column, level)["ratio"].alias("ratio"),
-    )
-    classes = rows.groupBy("n_bytes").agg(F.percentile_approx("ratio", [tail, 1 - tail])).collect()
+    measured = _ratios(trusted, text_column, level)
+    classes = measured.groupBy("octave").agg(F.percentile_approx("ratio", [tail, 1 - tail])).collect()
     if not classes:
         raise ValueError("there is no text to fit bands to")
-    return tuple(sorted(Band(n, low * (1 - margin), high * (1 + margin)) for n, (low, high) in classes))
+    return tuple(sorted(Band(2**octave, low * (1 - margin), high * (1 + margin)) for octave, (low, high) in classes))
 
 
 def _judged(docs: DataFrame, text_column: str, rules: QualityRules) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     figures = F.col("figures")
     is_short = figures["n_words"] < rules.min_words
     repeats = 100 * figures["n_repeat_words"] > rules.max_repeat_percent * figures["n_words"]
@@ -169,15 +165,19 @@ def _figures(text_column: str, rules: QualityRules) -> Column:
     return F.arrow_udf(measure, schema).asNondeterministic()(whole_text(text_column))
 
 
-def _ratio_and_kin(text_column: str, level: int) -> Column:
-    """The whole text's `ratio`, and a number, `kin`, that it shares with its copies and most of its near copies."""
+def _ratios(docs: DataFrame, text_column: str, level: int) -> DataFrame:
+    """Each non-empty text's `octave` of length, its `ratio`, and a number, `kin`, that most near copies share."""
+    use_small_batches(docs.sparkSession)
 
     def measure(texts: pa.Array) -> pa.Array:
         compress, contents = _compressor(level), texts.cast(pa.binary()).to_pylist()
         rows = [(len(compress(text)) / max(len(text), 1), _least_passage(text)) for text in contents]
         return pa.array(rows, pa.struct([("ratio", pa.float64()), ("kin", pa.int64())]))
 
-    return F.arrow_udf(measure, "ratio double, kin bigint").asNondeterministic()(whole_text(text_column))
+    figures = F.arrow_udf(measure, "ratio double, kin bigint").asNondeterministic()(whole_text(text_column))
+    n_bytes = F.octet_length(text_column)
+    measured = docs.where(n_bytes > 0).select(F.round(F.log2(n_bytes)).cast("int"), figures).toDF("octave", "figures")
+    return measured.select("octave", "figures.*")
 
 
 def _least_passage(text: bytes) -> int:

@@ -1,15 +1,42 @@
-"""Running a generator of rows over each partition, in bounded memory."""
+"""Passing each partition through Python in bounded memory."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _ROWS_AT_ONCE = 1024
 _BYTES_AT_ONCE = 4 << 20
 
+# Spark's own batch sizes suit short rows. With whole documents, the Parquet reader, the Arrow writer and the
+# Python worker would each hold tens of megabytes per task.
+LONG_TEXT_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(_BYTES_AT_ONCE),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Apply those `LONG_TEXT_SETTINGS` that the session leaves unset. They change no result."""
+    for name, value in LONG_TEXT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
+    """Consecutive batches as tables of about `n_bytes`, without copying, for work that gains from seeing more."""
+    group, size = [], 0
+    for batch in filter(len, batches):
+        group.append(batch)
+        size += batch.nbytes
+        if size >= n_bytes:
+            yield pa.Table.from_batches(group)
+            group, size = [], 0
+    if group:
+        yield pa.Table.from_batches(group)
+
 
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
     """Pass each partition through `transform` as a stream of tuples. They travel as Arrow batches."""
