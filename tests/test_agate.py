@@ -18,8 +18,8 @@ NO_AHEAD = ("NO", 7, "87.5"), ("YES", 1, "12.5")
 
 
 @pytest.fixture(scope="module")
-def export(spark, tmp_path_factory):
-    landing, out = Landing(tmp_path_factory.mktemp("data")), tmp_path_factory.mktemp("out")
+def general_election(tmp_path_factory):
+    landing = Landing(tmp_path_factory.mktemp("data"))
     council = ("Ana Núñez", 1200, "48.00"), ('Bo "Bud" Lee', 100, "40.00"), ("WRITE-IN", 30, "12.00")
     house = race(1, "state_house", "0201", "State Representative District 10A", "10A", *TWO)
     house[0] |= {"party": "DFL", "incumbent": "True"}
@@ -31,6 +31,8 @@ def export(spark, tmp_path_factory):
             *race(5, "state_house", "0202", "At Large", "11", *TWO),
             *race(1, "district_court", "0001", "Judge - 4th District Court 012", "04", *TWO),
             *race(1, "high_court", "7001", "Associate Justice - Supreme Court 4", None, *TWO),
+            *race(1, "county", "0391", "County Commissioner District 1", "01", *TWO, county_id_sos="27"),
+            *race(3, "county", "0391", "County Commissioner District 1", "01", *TWO, county_id_sos="90"),
             *race(1, "local", "0351", "Council Member Ward 6 (Ulm) (Elect 2)", "43000", *council),
             *race(4, "local", "0400", "Mayor (Ulm)", "43000", ("Cy Park", 200, "99"), ("WRITE-IN", 2, "1")),
             *race(6, "local", "0401", "Clerk (Ulm)", "43000", ("WRITE-IN", 9, "90"), ("Di", 1, "10")),
@@ -64,7 +66,13 @@ def export(spark, tmp_path_factory):
         ("27", "1131", "43000", "CITY QUESTION 1 (Ulm)", "Pave^ &bull^ roads?"),
         ("90", "1131", "43000", "CITY QUESTION 1 (Ulm)", "Filed outside the metro"),
     )
-    listing = agate.agate_general_export(spark, landing.path, out_dir=str(out), run_time=at(75)).collect()
+    return landing.path
+
+
+@pytest.fixture(scope="module")
+def export(spark, general_election, tmp_path_factory):
+    out = tmp_path_factory.mktemp("out")
+    listing = agate.agate_general_export(spark, general_election, out_dir=str(out), run_time=at(75)).collect()
     folder = out / "agate_general_export"
     texts = [document_text(folder / row.file_name.removesuffix(".index.json")) for row in listing]
     return folder, {row.sheet: (row, text.splitlines()) for row, text in zip(listing, texts)}
@@ -126,6 +134,35 @@ def test_school_districts_that_share_a_number_are_told_apart(export):
     assert headings(export[1]["schools"][1]) == ["ARN LAKE", "VELMORA", "AT LARGE"]
 
 
+# Each race's heading and its printed names with their percentages, in the sheet's order.
+LISTINGS = {
+    "agate_court_sheet": [("SUPREME COURT", {"Ada": 60, "Ben": 40}), ("4TH DISTRICT COURT", {"Ada": 60, "Ben": 40})],
+    "agate_county_sheet": [("HALE COUNTY", {"Ada": 60, "Ben": 40})],
+    "agate_city_sheet": [("ULM", {"Ana Núñez": 48, 'Bo "Bud" Lee': 40}), ("ULM", {"WRITE-IN": 90, "Di": 10})],
+    "agate_school_sheet": [("ARN LAKE", {"Ada": 60, "Ben": 40}), ("VELMORA", {"Ada": 60, "Ben": 40})],
+    "agate_city_question_sheet": [("ULM", {"Yes": 12, "No": 88})],
+    "agate_school_question_sheet": [("ARN LAKE", {"Yes": 12, "No": 88})],
+}
+
+
+@pytest.mark.parametrize("job", LISTINGS)
+def test_a_single_sheet_lists_its_entries_in_printed_order(job, spark, general_election, request, concurrently):
+    def check(job):
+        listing = getattr(agate, job)(spark, general_election)
+        assert values(listing, "race_no", "place_no", "heading", "full_name", "pct") == [
+            (race_no, place_no, heading, *entry)
+            for race_no, (heading, entries) in enumerate(LISTINGS[job], 1)
+            for place_no, entry in enumerate(entries.items(), 1)
+        ]
+
+    concurrently(request, check)
+
+
+def test_the_legislative_sheets_alone_read_as_in_the_export(spark, general_election, export):
+    lines = values(agate.agate_legislative_sheets(spark, general_election), "feed", "line_no", "line_text")
+    assert lines == [("state_house", *numbered) for numbered in enumerate(export[1]["state_house"][1], 1)]
+
+
 def test_unparsed_seats_and_missing_wordings_are_reported(spark, export):
     problems = spark.read.parquet(newest_snapshot(spark, str(export[0] / "problems")))
     assert values(problems, "office_id", "problem") == [

@@ -389,6 +389,15 @@ CASES = {
         "full_name repaired_name was_repaired still_garbled n_lines",
         [("JosÃ©", "José", True, False, 2), ("RenÃ©", "RenÃ©", False, True, 1)],
     ),
+    "zeroed_local_template": Case(
+        lines(
+            *[line(1, "Withdrawn", 9), line(1, "A", 5, 1), line(2, "WRITE-IN", 1, 1)],
+            line(3, "B", "n/a", 1, district=None),
+            city_lookup=lookup("county_id_sos fips_code location_name", ("07", "43000", "Ulm"), ("08", "43000", "Ulm")),
+        ),
+        "full_name county_id_sos votecount precinctsreporting precinctstotal",
+        [("A", "07", 0, 0, 4), ("A", "08", 0, 0, 4), ("B", None, 0, 0, 4)],
+    ),
     "unified_results": Case(
         lines(
             *[line(1, "A", 5, party="DFL", votepct="50"), line(2, "A", "n/a", party="DFL", votepct="25")],
