@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from tallydesk.llm.streams import gathered, use_small_batches
 from tallydesk.llm.text import whole_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _ID = np.dtype("<u4")
+# Each distinct word is tokenized once for this much text.
+_BYTES_PER_VOCABULARY = 32 << 20
 _TEXTS_AT_ONCE = 256
 _WORDS_PER_CALL = 128
 # The first bytes of UTF-8 characters that are surely not white space.
@@ -45,6 +48,7 @@ def token_pieces(
     `tokenizer_path` names a file of the `tokenizers` library, by default in the folder `$TOKENIZER_DIR`.
     Only the submitting machine needs it.
     """
+    use_small_batches(docs.sparkSession)
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     with open(path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -75,9 +79,9 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, *texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For a few consecutive texts at a time: all their ids, and how many each has."""
-        groups = [texts.slice(start, _TEXTS_AT_ONCE) for start in range(0, len(texts), _TEXTS_AT_ONCE)]
+        groups = [part.slice(start, _TEXTS_AT_ONCE) for part in texts for start in range(0, len(part), _TEXTS_AT_ONCE)]
         if not self._works_by_word:
             for ids in map(self._ids, map(pa.Array.to_pylist, groups)):
                 yield np.fromiter(chain.from_iterable(ids), _ID), np.array([len(own) for own in ids])
@@ -144,10 +148,10 @@ def _pieces(
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = None
-    for batch in batches:
+    for table in gathered(batches, _BYTES_PER_VOCABULARY):
         encoder = encoder or Encoder(definition.value)
-        first_row = 0
-        for ids, counts in encoder.encode(batch["text"]):
+        owners, first_row = table["id"].combine_chunks(), 0
+        for ids, counts in encoder.encode(*table["text"].chunks):
             closed = np.insert(ids, counts.cumsum(), end_id)
             n_pieces, first_length = counts // max_length + 1, counts % max_length + 1
             row = np.repeat(np.arange(len(counts)), n_pieces)
@@ -155,7 +159,7 @@ def _pieces(
             length = np.where(piece == 0, first_length[row], max_length)
             yield pa.record_batch(
                 {
-                    "id": batch["id"].take(first_row + row),
+                    "id": owners.take(first_row + row),
                     "piece": piece.astype(np.int32),
                     "start": first_length[row] + piece * max_length - length,
                     "length": length,
@@ -163,7 +167,7 @@ def _pieces(
                 }
             )
             first_row += len(counts)
-    del encoder
+    encoder = table = None
     _release_memory()
 
 
