@@ -7,6 +7,9 @@ after an edit they drift until they meet again (Chakraborty, Goldenberg and Kouc
 A fingerprint keeps one random step from each stretch of each walk. Stretches grow geometrically, so the whole
 of any text is covered by a fingerprint of logarithmic size. Bands of those samples find candidates
 (Zhang and Zhang, "EmbedJoin", 2017).
+
+After hundreds of edits, or one long insertion, two walks are apart most of the time. So further bands are made of
+min-hashes of the text's runs of characters (Broder, 1997), whose agreement depends on the share of edits alone.
 """
 
 import hashlib
@@ -24,11 +27,16 @@ _END = 0
 _MOST_STEPS = 1 << 34
 # Texts are banded among those whose length is within this factor.
 _LENGTH_CLASS = 1.25
+# Runs are so short that a near copy spoils at most this share of them. A min-hash then agrees with a chance of
+# 0.7 / 1.3 or more, and one of 48 bands of 4 with about 0.98.
+_MOST_SPOILED = 0.3
+_LONGEST_GRAM = 10
 
 
 class Fingerprint(NamedTuple):
     n_chars: int
     samples: np.ndarray  # a row per stretch and a column per walk
+    gram_keys: np.ndarray  # one per band of min-hashes; they are not part of the string
 
     def __str__(self) -> str:
         return f"{self.n_chars:x}-{self.samples.tobytes().hex()}"
@@ -39,7 +47,7 @@ class EditEmbedding:
 
     Two texts are near copies if they share a band and their edit distance is at most `max_edit_share` of the
     longer one. More walks and more bands find more of them; larger bands make fewer false candidates.
-    A stretch is 1/`density` of the steps before it.
+    A stretch is 1/`density` of the steps before it. Beside the walks' bands there are `n_gram_bands` of min-hashes.
     """
 
     def __init__(
@@ -50,6 +58,8 @@ class EditEmbedding:
         band_size: int = 12,
         max_edit_share: float = 0.03,
         seed: int = 0,
+        n_gram_bands: int = 48,
+        gram_band_size: int = 4,
     ):
         if not 0 <= max_edit_share < 1:
             raise ValueError("max_edit_share must be at least 0 and below 1")
@@ -61,6 +71,10 @@ class EditEmbedding:
         self._widths = np.diff(edges)
         self._sampled_steps = np.array(edges[:-1]) + self._random("steps", "<u4", len(self._widths)) % self._widths
         self._alphabet = self._random("alphabet", "u1", 1 << 16, n_walks) % (_N_SYMBOLS - 1) + 1
+        gram_size = int(_MOST_SPOILED / max_edit_share) if max_edit_share else _LONGEST_GRAM
+        self._gram_factors = self._random("grams", "<u4", min(max(gram_size, 1), _LONGEST_GRAM)) | 1
+        self._gram_origins = self._random("gram origins", "<u4", n_gram_bands, gram_band_size)
+        self._gram_key_factors = self._random("gram keys", "<i8", n_gram_bands, gram_band_size)
         self._bands_by_class: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def fingerprints(self, texts: Sequence[str]) -> list[Fingerprint]:
@@ -83,11 +97,16 @@ class EditEmbedding:
                 break
         by_text = samples.reshape(len(samples), len(texts), self.n_walks).swapaxes(0, 1)
         n_stretches = np.count_nonzero(by_text, axis=1).max(axis=1)
-        return [Fingerprint(len(text), own[:n].copy()) for text, own, n in zip(texts, by_text, n_stretches)]
+        return [
+            Fingerprint(len(text), own[:n].copy(), self._gram_keys(text))
+            for text, own, n in zip(texts, by_text, n_stretches)
+        ]
 
     def parse(self, fingerprint: str) -> Fingerprint:
-        n_chars, samples = fingerprint.split("-")
-        return Fingerprint(int(n_chars, 16), np.frombuffer(bytes.fromhex(samples), np.uint8).reshape(-1, self.n_walks))
+        """A stored fingerprint, for `likeness`. It lacks the min-hashes, so search for near copies from the texts."""
+        n_chars, symbols = fingerprint.split("-")
+        samples = np.frombuffer(bytes.fromhex(symbols), np.uint8).reshape(-1, self.n_walks)
+        return Fingerprint(int(n_chars, 16), samples, np.empty(0, np.int64))
 
     def likeness(self, one: Fingerprint, other: Fingerprint) -> float:
         """The estimated share of all steps at which the two texts' walks agree."""
@@ -107,12 +126,28 @@ class EditEmbedding:
         symbols = np.append(fingerprint.samples, _END).astype(np.int64) + 1
         layouts = map(self._band_layout, range(lowest, highest + 1))
         keys = [(symbols.take(places, mode="clip") * factors).sum(axis=1) for places, factors in layouts]
+        keys += [fingerprint.gram_keys + length_class for length_class in range(lowest, highest + 1)]
         return np.concatenate(keys).tolist()
 
     def verified_distance(self, one: str, other: str) -> int | None:
         """The exact edit distance, or None if it is too large for near copies."""
         return bounded_distance(one, other, int(self.max_edit_share * max(len(one), len(other))))
 
+    def _gram_keys(self, text: str) -> np.ndarray:
+        """Hash bands of min-hashes, each of which is the first of the runs' hashes from a random origin on.
+
+        The repeats of a run are numbered, so that a few edits can't outweigh a repetitive text.
+        """
+        hashes = np.sort(np.convolve(code_points(text + "\n").view("<u4"), self._gram_factors))
+        places = np.arange(len(hashes), dtype=np.uint32)
+        hashes[1:] += places[1:] - np.maximum.accumulate(places[1:] * (hashes[1:] != hashes[:-1]))
+        for factor in (0x85EBCA6B, 0xC2B2AE35):
+            hashes ^= hashes >> 15
+            hashes *= factor
+        hashes.sort()
+        least = hashes.take(hashes.searchsorted(self._gram_origins), mode="wrap")
+        return (least * self._gram_key_factors).sum(axis=1)
+
     def _band_layout(self, length_class: int) -> tuple[np.ndarray, np.ndarray]:
         """Which samples each band takes, drawn evenly along the whole walk, and the factors that hash them."""
         if length_class not in self._bands_by_class:

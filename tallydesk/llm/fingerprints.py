@@ -105,10 +105,15 @@ def _verified_links(distinct: DataFrame, embedding: EditEmbedding) -> DataFrame:
         return pa.array([distance is not None for distance in distances], pa.bool_())
 
     def text_of(end: str) -> DataFrame:
-        return distinct.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text"))
+        return texts.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text"))
 
-    found = [constant_rows(distinct.sparkSession, [], "a string, b string")]
+    # Most texts are alone in all their buckets, and need not be shuffled in any pass.
     members = distinct.select("node", F.col("node").alias("label"), F.explode("bands").alias("bucket"))
+    shared = stored(members.groupBy("bucket").count().where("count > 1").select("bucket"))
+    members = stored(members.join(shared, "bucket", "left_semi"))
+    texts = stored(distinct.select("node", "text").join(stored(members.select("node").distinct()), "node", "left_semi"))
+
+    found = [constant_rows(distinct.sparkSession, [], "a string, b string")]
     n_pivots = 1
     while True:
         mixed = members.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("is_mixed")).where("is_mixed")

@@ -1,7 +1,8 @@
 import random
-from itertools import combinations, islice
+from itertools import combinations, cycle, islice
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -75,6 +76,40 @@ def test_bands_find_nearly_all_lightly_edited_copies_and_no_strangers():
     assert all(a.isdisjoint(b) for a, b in combinations(originals, 2))
 
 
+def copies_at_the_limit(text, seed):
+    """Copies with as many edits as a near copy may have, by their kind. The damage is made up for the test."""
+    n_edits = int(EMBEDDING.max_edit_share * len(text))
+    spaced = list(text)
+    for edit in range(n_edits):
+        spaced[(2 * edit + 1) * len(text) // (2 * n_edits)] = "#"
+    return {
+        "scattered": mistyped(text, n_edits, seed),
+        "evenly spaced": "".join(spaced),
+        "new beginning": prose(n_edits, "beginning")[:n_edits] + text,
+        "lost beginning": text[n_edits:],
+    }
+
+
+@pytest.mark.parametrize("n_chars", [34, 300, 3000, 30_000])
+@pytest.mark.parametrize("n_words", [8, 8000], ids=["repetitive", "prose"])
+def test_bands_find_nine_in_ten_copies_at_the_edit_limit(n_chars, n_words):
+    texts = ["".join(islice(cycle(prose(min(n_words, n_chars), seed)), n_chars)) for seed in range(40)]
+    originals = [set(EMBEDDING.bands(each)) for each in EMBEDDING.fingerprints(texts)]
+    copies = [copies_at_the_limit(text, seed) for seed, text in enumerate(texts)]
+    for kind in copies[0]:
+        prints = EMBEDDING.fingerprints([each[kind] for each in copies])
+        assert sum(not own.isdisjoint(EMBEDDING.bands(copy)) for own, copy in zip(originals, prints)) >= 36, kind
+
+
+def test_long_copies_at_the_edit_limit_are_verified_and_join_their_originals(spark):
+    texts = [prose(2000, seed) for seed in range(8)]
+    pairs = [(text, [*copies_at_the_limit(text, i).values()][i % 4]) for i, text in enumerate(texts)]
+    found = table(spark, pairs, "a string, b string").select(compared("a", "b")[1]["distance"]).collect()
+    assert all(distance for (distance,) in found)
+    classes = near_copy_classes(table(spark, [*enumerate(text for pair in pairs for text in pair)]))
+    assert bag(classes) == bag((i, i - i % 2) for i in range(16))
+
+
 def test_comparisons_of_equal_near_unrelated_and_null_texts(spark):
     text = prose(200)
     rows = [(1, text, text), (2, text, text + "!!"), (3, text, prose(200, 9)), (4, None, ""), (5, "x", None)]
