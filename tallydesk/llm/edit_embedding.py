@@ -4,18 +4,19 @@ At every step a walk writes down the character under it, and a coin that depends
 character says whether it moves on. Two texts toss the same coins, so their walks agree wherever the texts do;
 after an edit they drift until they meet again (Chakraborty, Goldenberg and Koucky, 2016).
 
-A fingerprint keeps one random step from each stretch of each walk. Stretches grow geometrically, so the whole
-of any text is covered by a fingerprint of logarithmic size. Bands of those samples find candidates
-(Zhang and Zhang, "EmbedJoin", 2017).
+Each walk draws its own random step from each stretch. Stretches grow geometrically, so a fingerprint of these
+samples has logarithmic size. It also keeps the step at which each walk finishes, which depends on the text up to
+its last character. Bands of the samples find candidates (Zhang and Zhang, "EmbedJoin", 2017).
 
 After hundreds of edits, or one long insertion, two walks are apart most of the time. So further bands are made of
 min-hashes of the text's runs of characters (Broder, 1997), whose agreement depends on the share of edits alone.
 """
 
 import hashlib
+import heapq
 import math
 from collections.abc import Iterator, Sequence
-from itertools import count, islice
+from itertools import count, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,8 @@ from tallydesk.llm.edit_distance import bounded_distance, code_points
 _N_SYMBOLS = 256
 _END = 0
 _MOST_STEPS = 1 << 34
+# A finished walk runs on over at most this many end marks, so that its place tells when it finished.
+_RUN_OUT = 128
 # Texts are banded among those whose length is within this factor.
 _LENGTH_CLASS = 1.25
 # Runs are so short that a near copy spoils at most this share of them. A min-hash then agrees with a chance of
@@ -36,10 +39,11 @@ _LONGEST_GRAM = 10
 class Fingerprint(NamedTuple):
     n_chars: int
     samples: np.ndarray  # a row per stretch and a column per walk
+    n_steps: np.ndarray  # how many each walk takes to the text's end
     gram_keys: np.ndarray  # one per band of min-hashes; they are not part of the string
 
     def __str__(self) -> str:
-        return f"{self.n_chars:x}-{self.samples.tobytes().hex()}"
+        return "-".join([f"{self.n_chars:x}", self.samples.tobytes().hex(), *(f"{n:x}" for n in self.n_steps.tolist())])
 
 
 class EditEmbedding:
@@ -68,8 +72,9 @@ class EditEmbedding:
         edges = [0]
         while edges[-1] < _MOST_STEPS:
             edges.append(edges[-1] + max(1, edges[-1] // density))
-        self._widths = np.diff(edges)
-        self._sampled_steps = np.array(edges[:-1]) + self._random("steps", "<u4", len(self._widths)) % self._widths
+        self._edges, self._widths = np.array(edges[:-1])[:, None], np.diff(edges)
+        offsets = self._random("steps", "<u4", len(self._widths), n_walks) % self._widths[:, None]
+        self._sampled_steps = self._edges + offsets
         self._alphabet = self._random("alphabet", "u1", 1 << 16, n_walks) % (_N_SYMBOLS - 1) + 1
         gram_size = int(_MOST_SPOILED / max_edit_share) if max_edit_share else _LONGEST_GRAM
         self._gram_factors = self._random("grams", "<u4", min(max(gram_size, 1), _LONGEST_GRAM)) | 1
@@ -79,45 +84,59 @@ class EditEmbedding:
 
     def fingerprints(self, texts: Sequence[str]) -> list[Fingerprint]:
         """Walk all the texts side by side, one array operation per step."""
-        starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        starts = np.cumsum([0, *(len(text) + _RUN_OUT for text in texts)])
         tape = np.full((starts[-1], self.n_walks), _END, np.uint8)
         for start, text in zip(starts, texts):
             self._alphabet.take(code_points(text), axis=0, mode="wrap", out=tape[start : start + len(text)])
         read = tape.ravel().take
         places = (starts[:-1, None] * self.n_walks + np.arange(self.n_walks)).ravel()
+        ends = np.repeat(starts[1:] - _RUN_OUT, self.n_walks)
         walks = np.arange(len(places))
         samples = np.full((len(self._widths), len(walks)), _END, np.uint8)
+        n_steps = np.zeros(len(walks), np.int64)
         moves = self._moves()
-        for sampled, n_steps in zip(samples, np.diff(self._sampled_steps, prepend=0)):
-            for move in islice(moves, n_steps):
+        for before, step in pairwise(heapq.merge(np.unique(self._sampled_steps).tolist(), count(0, _RUN_OUT))):
+            for move in islice(moves, step - before):
                 places += move.take(read(places, mode="wrap"), mode="wrap")
-            sampled[walks] = symbols = read(places)
-            walks, places = walks[symbols != _END], places[symbols != _END]
+            symbols = read(places)
+            stretch = self._edges[:, 0].searchsorted(step, "right") - 1
+            if (is_sampled := self._sampled_steps[stretch] == step).any():
+                due = is_sampled[walks % self.n_walks]
+                samples[stretch, walks[due]] = symbols[due]
+            if (done := symbols == _END).any():
+                n_steps[walks[done]] = step - (places[done] // self.n_walks - ends[walks[done]])
+                walks, places = walks[~done], places[~done]
             if not len(walks):
                 break
         by_text = samples.reshape(len(samples), len(texts), self.n_walks).swapaxes(0, 1)
         n_stretches = np.count_nonzero(by_text, axis=1).max(axis=1)
         return [
-            Fingerprint(len(text), own[:n].copy(), self._gram_keys(text))
-            for text, own, n in zip(texts, by_text, n_stretches)
+            Fingerprint(len(text), own[:n].copy(), own_steps, self._gram_keys(text))
+            for text, own, n, own_steps in zip(texts, by_text, n_stretches, n_steps.reshape(-1, self.n_walks))
         ]
 
     def parse(self, fingerprint: str) -> Fingerprint:
         """A stored fingerprint, for `likeness`. It lacks the min-hashes, so search for near copies from the texts."""
-        n_chars, symbols = fingerprint.split("-")
+        n_chars, symbols, *n_steps = fingerprint.split("-")
         samples = np.frombuffer(bytes.fromhex(symbols), np.uint8).reshape(-1, self.n_walks)
-        return Fingerprint(int(n_chars, 16), samples, np.empty(0, np.int64))
+        return Fingerprint(int(n_chars, 16), samples, np.array([int(n, 16) for n in n_steps]), np.empty(0, np.int64))
 
     def likeness(self, one: Fingerprint, other: Fingerprint) -> float:
-        """The estimated share of all steps at which the two texts' walks agree."""
+        """The estimated share of all steps at which the two texts' walks agree.
+
+        The steps after a walk's last sample count as agreeing if it finishes at the same step in both texts.
+        """
         short, long = sorted([one.samples, other.samples], key=len)
         if not len(long):
             return 1.0
         padded = np.full_like(long, _END)
         padded[: len(short)] = short
         under_way = (padded != _END) | (long != _END)
-        widths = self._widths[: len(long)]
-        return float((widths @ (under_way & (padded == long))).sum() / (widths @ under_way).sum())
+        n_sampled = (self._sampled_steps[: len(long)] * under_way).max(axis=0) + 1
+        widths = np.minimum(self._widths[: len(long), None], n_sampled - self._edges[: len(long)])
+        n_steps = np.maximum(one.n_steps, other.n_steps)
+        in_tails = (n_steps - n_sampled) @ (one.n_steps == other.n_steps)
+        return float((widths[under_way & (padded == long)].sum() + in_tails) / n_steps.sum())
 
     def bands(self, fingerprint: Fingerprint) -> list[int]:
         """The text's bucket keys, in its own class of lengths and in those that a longer near copy may have."""
@@ -152,7 +171,7 @@ class EditEmbedding:
         """Which samples each band takes, drawn evenly along the whole walk, and the factors that hash them."""
         if length_class not in self._bands_by_class:
             n_bands = self.n_walks * self.bands_per_walk
-            n_stretches = np.searchsorted(self._sampled_steps, 2 * _LENGTH_CLASS ** (length_class + 1))
+            n_stretches = np.searchsorted(self._sampled_steps.max(axis=1), 2 * _LENGTH_CLASS ** (length_class + 1))
             chance = (self._random(f"bands {length_class}", "<u4", n_bands, n_stretches) + 1.0) / 2**32
             stretches = np.argsort(-np.log(chance) / self._widths[:n_stretches])[:, : self.band_size]
             places = stretches * self.n_walks + np.arange(n_bands)[:, None] % self.n_walks
@@ -160,10 +179,10 @@ class EditEmbedding:
         return self._bands_by_class[length_class]
 
     def _moves(self) -> Iterator[np.ndarray]:
-        """For each step, how far along the tape a walk moves from each symbol. At a text's end it stays."""
+        """For each step, how far along the tape a walk moves from each symbol. Past a text's end it always moves."""
         for block in count():
             coins = np.unpackbits(self._random(f"coins {block}", "u1", 128, _N_SYMBOLS // 8), axis=1)
-            coins[:, _END] = 0
+            coins[:, _END] = 1
             yield from np.multiply(coins, self.n_walks, dtype=np.intp)
 
     def _random(self, purpose: str, dtype: str, *shape: int) -> np.ndarray:

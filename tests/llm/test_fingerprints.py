@@ -55,8 +55,21 @@ def test_walking_side_by_side_equals_walking_step_by_step():
             for move in islice(EMBEDDING._moves(), 3 * len(text) + 60):
                 written.append(EMBEDDING._alphabet[ord(text[place]) % 65536, walk] if place < len(text) else 0)
                 place += bool(move[written[-1]])
-            expected = [written[step] for step in EMBEDDING._sampled_steps if step < len(written) and written[step]]
+            steps = EMBEDDING._sampled_steps[:, walk]
+            expected = [written[step] for step in steps if step < len(written) and written[step]]
             assert [symbol for symbol in found.samples[:, walk] if symbol] == expected
+            assert found.n_steps[walk] == written.index(0)
+
+
+@pytest.mark.parametrize("percent", [5, 1])
+def test_another_ending_changes_the_fingerprint_of_a_long_text(percent):
+    text, other = prose(8000, 1), prose(8000, 2)
+    lengths = range(10_000, 30_000, 500)
+    originals = EMBEDDING.fingerprints([text[:n] for n in lengths])
+    changed = EMBEDDING.fingerprints([(text[: n - n * percent // 100] + other)[:n] for n in lengths])
+    for one, another in zip(map(str, originals), map(str, changed)):
+        assert one != another
+        assert 0.85 < EMBEDDING.likeness(EMBEDDING.parse(one), EMBEDDING.parse(another)) < 1
 
 
 def test_likeness_falls_with_the_edits_and_covers_the_whole_of_a_long_text():
