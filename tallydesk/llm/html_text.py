@@ -4,6 +4,7 @@ A node's density is its characters per tag, scaled down by how much of it is lin
 whose children's densities have the largest sum. The lowest density on the path from there to the body is the
 threshold: neighbors must reach it to be taken in, and lists of links below it are left out.
 Text that the markup itself declares to be furniture weighs like link text, and is never returned.
+A container that has the headline, or is declared the article, can outrank a subtree with a larger sum.
 """
 
 from itertools import groupby
@@ -115,7 +116,7 @@ class Page:
         """The densest subtree, and on the way up to the body whatever belongs to the same article."""
         tags = self.dom.tags
         if enclosing := [node for node in path if tags[node] == "article"]:
-            return enclosing[:1]
+            return self._dense_articles(path[path.index(enclosing[0]) :], threshold)
         parts, is_complete = path[:1], self.has_headline[path[0]]
         for node, parent in zip(path, path[1:]):
             if tags[node] == "main":
@@ -129,6 +130,20 @@ class Page:
             is_complete = is_complete or self.has_headline[joining].any()
         return parts
 
+    def _dense_articles(self, path: list[int], threshold: float) -> list[int]:
+        """The `<article>` that starts the path, and the dense neighbors that are articles or merely wrap some."""
+        dom = self.dom
+        other_articles = dom.named("article")
+        other_articles[path] = False
+        other_prose = dom.subtree_sums(self.prose_chars * (self.is_text & ~dom.inside(other_articles)))
+        joins = (self.prose_chars > 0) & (other_prose == 0) & (self.density >= threshold)
+        parts = path[:1]
+        for node, parent in zip(path, path[1:]):
+            if dom.tags[node] == "main":
+                break
+            parts += [child for child in dom.children(parent) if child != node and joins[child]]
+        return parts
+
     def _continues(self, sibling: int, node: int, densest: int, is_complete: bool) -> bool:
         """Whether a dense neighbor is more of the article. Once that has its headline, only its like can follow."""
         dom = self.dom

@@ -37,6 +37,10 @@ LAYOUTS = {
     "split by an advert": f"""{LINKS}<div class=x1>{H1}{FIRST}</div><div class=x2>{NOTE}</div>
         <div class=x1>{SECOND}</div>{LINKS}""",
     "sections": f"{LINKS}<div>{H1}<section>{FIRST}</section><section>{SECOND}</section></div><div>{NOTE}</div>",
+    "sibling articles": f"""{LINKS}<article>{H1}{FIRST}</article><div><p>{NOTE}</p></div><article>{SECOND}</article>
+        <article><h3><a href=/next>{NOTE}</a></h3><p>today</p></article>{LINKS}""",
+    "wrapped articles": f"""{LINKS}<main><div><article>{H1}{FIRST}</article></div><div><article>{SECOND}</article></div>
+        <article class=related><p>{NOTE}</p></article></main><article><p>{NOTE}</p></article>{LINKS}""",
     "line breaks": f"{LINKS}<div>{H1}{'<br><br>'.join(TEXTS)}</div><div>{NOTE}</div>",
     "mostly a list": f"{LINKS}<div>{H1}{P[0]}<ol><li>{'<li>'.join(TEXTS[1:])}</ol></div><div>{NOTE}</div>",
     "links inside": f"{LINKS}<div>{H1}{FIRST}{LINKS}{SECOND}<form><p>{NOTE}</p></form></div>",
