@@ -1,6 +1,7 @@
 """The corpus operators applied to the tables of a data folder, with production settings.
 
-`documents` has `doc_id`, `text` and `source`, and `pages` has `page_id`, `url` and `html`.
+`documents` has `doc_id`, `text` and `source`, `pages` has `page_id`, `url` and `html`, and `embeddings` has `vec_id`
+and `embedding`.
 """
 
 from pathlib import Path
@@ -8,8 +9,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydesk.llm.alignment import Alignment
 from tallydesk.llm.fingerprints import near_copy_classes
-from tallydesk.llm.frames import read_table
+from tallydesk.llm.frames import read_table, stored
 from tallydesk.llm.html_text import with_main_text
 from tallydesk.llm.line_dedup import drop_common_lines
 from tallydesk.llm.mixing import Mix, cycled_weights
@@ -17,21 +19,27 @@ from tallydesk.llm.packing import pack
 from tallydesk.llm.quality import calibrated, with_quality
 from tallydesk.llm.sharding import write_shards
 from tallydesk.llm.simhash import simhash_components
+from tallydesk.llm.token_files import read_token_files, write_token_files
+from tallydesk.llm.token_ids import tokenize
 from tallydesk.llm.tokens import token_pieces
 from tallydesk.llm.warc_reader import payload_digest, read_warc, resolve_revisits
 from tallydesk.llm.warc_writer import write_warc
+from tallydesk.llm.whitening import fit_whitening, is_usable
 from tallydesk.session import scratch_folder
 
 __all__ = [
+    "align_tokenizers",
     "archive_pages",
     "deduplicate_lines",
     "edit_near_copies",
+    "export_token_ids",
     "extract_main_text",
     "judge_quality",
     "mix_sources",
     "pack_documents",
     "shard_documents",
     "simhash_near_duplicates",
+    "whiten_embeddings",
 ]
 
 # The same results stated for DuckDB, over views named like the tables.
@@ -116,3 +124,63 @@ def shard_documents(
     path = f"{out_dir or scratch_folder(spark)}/shard_documents"
     written = write_shards(read_table(spark, data_dir, "documents"), path, max_bytes)
     return written.select("doc_id", "shard", F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str, *, n_components: int = 4, steps: int = 256) -> DataFrame:
+    """Whiten the usable embeddings, rounded down to `steps` per unit, and list each one's leading components.
+
+    Copies would skew the fit, so it takes each of the `n` distinct vectors once. `deviation` is a vector's squared
+    distance from their mean, times `n` squared: a whole number, which is null if it doesn't fit 64 bits.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
+    rows = embeddings.selectExpr("vec_id", f"transform(embedding, entry -> floor({steps} * double(entry))) AS x")
+    distinct = stored(rows.select("x").distinct())
+    whitening = fit_whitening(distinct, "x", n_components=n_components)
+
+    by_dimension = distinct.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col")).collect()
+    sums = ", ".join("NULL" if total is None else f"{total}L" for _, total in sorted(by_dimension))
+    n = f"{whitening.n_vectors}L"
+    gap = f"try_subtract(try_multiply({n}, zeroifnull(entry)), total)"
+    gaps = f"zip_with(x, CAST(array({sums}) AS array<bigint>), (entry, total) -> {gap})"
+    deviation = f"aggregate({gaps}, 0L, (so_far, gap) -> try_add(so_far, try_multiply(gap, gap)))"
+    listed = whitening.apply(rows, "x").selectExpr("vec_id", "whitened", f"{deviation} AS deviation")
+    return listed.select("*", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.expr(n).alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(whitening.explained).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(distinct, "x")).alias("identity_error"),
+    )
+
+
+def export_token_ids(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    sequence_length: int = 2048,
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """Write the documents' token ids as Arrow files of equal-length sequences, and list the documents as read back.
+
+    Without `out_dir` the files are only an intermediate result in the shared folder.
+    """
+    path = f"{out_dir or scratch_folder(spark)}/export_token_ids"
+    tokenized = tokenize(read_table(spark, data_dir, "documents"), tokenizer_path=tokenizer_path)
+    write_token_files(tokenized, path, sequence_length=sequence_length)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def align_tokenizers(
+    spark: SparkSession, data_dir: str, *, byte_tokenizer_path: str | None = None, piece_model_path: str | None = None
+) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and score its links by how common they are in the corpus."""
+    alignment = Alignment(
+        read_table(spark, data_dir, "documents"),
+        byte_tokenizer_path=byte_tokenizer_path,
+        piece_model_path=piece_model_path,
+        groups_as=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
+    )
+    return alignment.documents().withColumnRenamed("groups", "groups_sha256")

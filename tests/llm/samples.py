@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +23,13 @@ CLASHING = (
     *("_range", "_place", "a.b", "two words"),
 )
 
+# Texts made of what tokenizers treat specially: kinds of white space, marks, contractions and control strings.
+_AWKWARD = [
+    *" \n \n\t\r\x0b\x00\x1c\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000\u0301\u2581'.,#7aΣßİéあ雲🙂",
+    *("  ", "\n\n", "'s", "'ll", "the", " the", "Word", "<|endoftext|>", "<|startoftext|>", "<s>", "<unk>", "<0x41>"),
+]
+AWKWARD_TEXTS = st.lists(st.sampled_from(_AWKWARD), max_size=12).map("".join) | st.text(max_size=12)
+
 _SYLLABLES = "ba be bi bo ka ke ki lo lu ma mi na ne no ra re ri sa se ta te to vé zü".split()
 _COMMON_WORDS = "the of and to in is it that for with".split()
 
