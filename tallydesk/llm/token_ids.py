@@ -1,12 +1,14 @@
 """Whole documents as token ids, in the narrowest numbers that the vocabulary allows."""
 
 import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,21 +20,20 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _BYTES_AT_ONCE = 4 << 20
 _TEXTS_AT_ONCE = 1 << 16
 _IS_SPACE = np.isin(np.arange(256), list(SPACES.encode()))
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # Steps of a tokenizer's definition that never look past white space. The splitters also drop it.
 _LOCAL_NORMALIZERS = (
     *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_WORD_SPLITTERS = (
-    *({"type": name} for name in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")),
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
+_LETTER_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_WORD_SPLITTERS = ({"type": "Whitespace"}, {"type": "WhitespaceSplit"}, {"type": "BertPreTokenizer"}, _LETTER_SPLITTER)
 
 
 @dataclass(frozen=True)
@@ -71,14 +72,37 @@ class WordEncoder:
     def __init__(self, definition: bytes):
         encode = partial(lexicon.plain_ids, lexicon.load_tokenizer(definition))
         self._lexicon = lexicon.Lexicon(lambda words: {"ids": lexicon.encode_each(words, encode)})
-        self._opens_word = _IS_SPACE & works_by_word(json.loads(definition))
+        settings = json.loads(definition)
+        self._opens_word = _IS_SPACE & works_by_word(settings)
+        self._works_by_letters = (
+            works_by_word(settings)
+            and _steps(settings["pre_tokenizer"], "pretokenizers")[0] == _LETTER_SPLITTER
+            and {"type": "Lowercase"} in _steps(settings["normalizer"], "normalizers")
+            and not any(token["normalized"] for token in settings["added_tokens"])
+        )
+        self._added = "|".join(re.escape(token["content"]) for token in settings["added_tokens"]) or "^$"
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All the texts' ids, and the bounds of each text's."""
         words, bounds = lexicon.cut_into_words(texts, lambda content: self._opens_word[content])
-        ids = self._lexicon.look_up(words)["ids"]
+        numbered = words.dictionary_encode()
+        parts, part_bounds = self._parts(numbered.dictionary)
+        of_parts = self._lexicon.look_up(parts)["ids"]
+        ids = pa.LargeListArray.from_arrays(of_parts.offsets.take(part_bounds), of_parts.values).take(numbered.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[bounds]
 
+    def _parts(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """If the tokenizer ignores case and ends a token after letters, `Word,` is `word` and `,`, both known."""
+        if not self._works_by_letters:
+            return words, np.arange(len(words) + 1)
+        words = pc.ascii_ltrim(words, SPACES)
+        is_plain = pc.invert(pc.match_substring_regex(words, self._added, ignore_case=True))
+        may_cut = np.repeat(is_plain.to_numpy(zero_copy_only=False), pc.binary_length(words).to_numpy())
+        return lexicon.cut_into_words(
+            pc.if_else(pc.and_(is_plain, pc.string_is_ascii(words)), pc.ascii_lower(words), words),
+            lambda content: may_cut & np.roll(_IS_LETTER[content], 1) & ~_IS_LETTER[content] & (content < 0x80),
+        )
+
 
 def works_by_word(definition: dict) -> bool:
     """Whether a text's ids are sure to be those of its white-space-separated words, one after the other."""

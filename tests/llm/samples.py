@@ -27,6 +27,7 @@ CLASHING = (
 _AWKWARD = [
     *" \n \n\t\r\x0b\x00\x1c\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000\u0301\u2581'.,#7aΣßİéあ雲🙂",
     *("  ", "\n\n", "'s", "'ll", "the", " the", "Word", "<|endoftext|>", "<|startoftext|>", "<s>", "<unk>", "<0x41>"),
+    *("J\u030c", "<|ENDOFTEXT|>", "=\u0338"),
 ]
 AWKWARD_TEXTS = st.lists(st.sampled_from(_AWKWARD), max_size=12).map("".join) | st.text(max_size=12)
 
