@@ -20,7 +20,7 @@ from tallydesk.llm.quality import calibrated, with_quality
 from tallydesk.llm.sharding import write_shards
 from tallydesk.llm.simhash import simhash_components
 from tallydesk.llm.token_files import read_token_files, write_token_files
-from tallydesk.llm.token_ids import tokenize
+from tallydesk.llm.token_ids import TokenIds
 from tallydesk.llm.tokens import token_pieces
 from tallydesk.llm.warc_reader import payload_digest, read_warc, resolve_revisits
 from tallydesk.llm.warc_writer import write_warc
@@ -168,8 +168,8 @@ def export_token_ids(
     Without `out_dir` the files are only an intermediate result in the shared folder.
     """
     path = f"{out_dir or scratch_folder(spark)}/export_token_ids"
-    tokenized = tokenize(read_table(spark, data_dir, "documents"), tokenizer_path=tokenizer_path)
-    write_token_files(tokenized, path, sequence_length=sequence_length)
+    docs = read_table(spark, data_dir, "documents")
+    write_token_files(docs, path, token_ids=TokenIds(tokenizer_path), sequence_length=sequence_length)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -1,7 +1,8 @@
-"""Writing a tokenized corpus as Arrow files of equal-length sequences (see `token_format`), and reading it back.
+"""Writing a corpus as Arrow files of equal-length token sequences (see `token_format`), and reading it back.
 
-The ids are shuffled once. Prefix sums over the lengths alone find the document in which each file begins. Those
-few documents are the splitters by which all others find their file, and each file is written by a task of its own.
+Prefix sums over the texts' lengths find the document with which each file opens. Those few are the splitters by
+which all others find their file. So the texts are tokenized once, their ids are shuffled once, and nothing else
+is stored on the way.
 """
 
 import uuid
@@ -15,120 +16,108 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydesk.llm.frames import stored
 from tallydesk.llm.streams import map_rows
-from tallydesk.llm.token_format import LAYOUT_FILE, Layout, Piece, TokenFiles, file_name, write_file
-from tallydesk.llm.token_ids import Tokenized, as_binary
+from tallydesk.llm.token_format import LAYOUT_FILE, Layout, TokenFiles, file_name, write_file
+from tallydesk.llm.token_ids import TokenIds, as_binary
 from tallydesk.operators.ordering import OrderedGroups
 from tallydesk.sinks.files import open_folder
 
 DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
-_TOKENS_PER_READ = 16 << 20
-
 
 def write_token_files(
-    tokenized: Tokenized,
+    docs: DataFrame,
     path: str,
+    id_column: str = "doc_id",
+    text_column: str = "text",
     *,
+    token_ids: TokenIds | None = None,
     sequence_length: int = 2048,
     sequences_per_batch: int = 256,
-    batches_per_file: int = 32,
+    text_bytes_per_file: int = 32 << 20,
     max_files: int = 100_000,
 ) -> Layout:
-    """Write all documents, by ascending id, into an empty or new folder.
+    """Write every row's whole text, by ascending whole-number id, into an empty or new folder.
 
-    Null ids come last and equal ids go by a hash of their tokens, so the same rows always give the same files. A
-    repeated row is written each time. A long document runs on through as many sequences and files as it needs,
-    and an empty table gives no files. If there would be more than `max_files`, each file gets more batches; that
-    bounds what the driver holds and broadcasts, which is one short key per file.
+    A null or empty text is the end id alone, and a very long one makes its file as large as it needs. Null ids come
+    last, equal ids go by a hash of their text, and a repeated row is written each time. Other columns are ignored,
+    and an empty table gives no files. If there would be more than `max_files`, each takes more text; that bounds
+    what the driver holds and broadcasts, which is one short key per file.
 
     Files get their names when all tasks have succeeded and the layout is written last, so a lost or retried task
     leaves nothing behind, and a folder that has a layout is complete.
     """
-    folder = open_folder(tokenized.rows.sparkSession, path)
+    folder, token_ids = open_folder(docs.sparkSession, path), token_ids or TokenIds()
     if any(not name.startswith("_staging") for name in folder.names()):
         raise FileExistsError(f"{path} is not empty")
-    documents = stored(tokenized.rows.select("doc_id", "n_tokens", "ids", _sort_key().alias("key")))
-    n_tokens = documents.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
-    layout = Layout(n_tokens, tokenized.id_bytes, sequence_length, sequences_per_batch, batches_per_file)
-    layout = replace(layout, batches_per_file=max(batches_per_file, -(-layout.n_batches // max_files)))
+    layout = Layout(token_ids.id_bytes, sequence_length, sequences_per_batch)
+    rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
+    keyed = rows.withColumn("key", _sort_key())
+    splitters = _splitters(keyed, text_bytes_per_file, max_files)
+    placed = token_ids.encode(keyed).mapInArrow(
+        partial(_with_file, splitters=docs.sparkSession.sparkContext.broadcast(splitters)),
+        "doc_id bigint, key binary, ids binary, file int",
+    )
+    in_order = placed.repartitionById(len(splitters) + 1, "file").sortWithinPartitions("file", "key")
 
-    by_file = _pieces(documents, layout).repartitionById(max(1, layout.n_files), "file")
-    in_order = by_file.sortWithinPartitions("file", "key").select("file", *Piece._fields)
     with folder.staging() as staging, ThreadPoolExecutor(folder.concurrent_moves) as pool:
         folder.create(staging)
         write = partial(_write_files, folder=f"{folder.uri}/{staging}", layout=layout)
-        staged = map_rows(in_order, write, "number int, name string").collect()
-        list(pool.map(lambda file: folder.move(f"{staging}/{file.name}", file_name(file.number)), staged))
+        written = map_rows(in_order.select("file", "doc_id", "ids"), write, "file int, name string, n_tokens bigint")
+        files = sorted(written.collect())
+        list(pool.map(folder.move, [f"{staging}/{file.name}" for file in files], map(file_name, range(len(files)))))
+        layout = replace(layout, tokens_by_file=[file.n_tokens for file in files])
         folder.write_bytes(f"{staging}/{LAYOUT_FILE}", layout.to_json())
         folder.move(f"{staging}/{LAYOUT_FILE}", LAYOUT_FILE)
     return layout
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """A row per document: its `doc_id`, the tokens before it as `start`, `n_tokens`, and its 32-bit `ids`.
-
-    Each task takes some batches, and follows their last document into the next ones, so nothing is shuffled.
-    """
+    """A row per document: its `doc_id`, the tokens before it as `start`, `n_tokens`, and its 32-bit `ids`."""
     folder = open_folder(spark, path)
-    layout = Layout.from_json(folder.read_bytes(LAYOUT_FILE))
-    n_tasks = min(layout.n_batches, max(spark.sparkContext.defaultParallelism, layout.n_tokens // _TOKENS_PER_READ))
-    batches = spark.range(layout.n_batches, numPartitions=max(1, n_tasks))
-    return batches.mapInArrow(partial(_read_batches, folder=folder.uri), DOCUMENT_SCHEMA)
+    n_files = len(Layout.from_json(folder.read_bytes(LAYOUT_FILE)).tokens_by_file)
+    files = spark.range(n_files, numPartitions=max(1, n_files))
+    return files.mapInArrow(partial(_read_files, folder=folder.uri), DOCUMENT_SCHEMA)
 
 
 def _sort_key() -> Column:
-    """Bytes that sort in the order of writing, and that no two rows share."""
+    """Bytes that sort in the order of writing. They differ even for repeated rows, which so can fill several files."""
     unsigned_id = F.zeroifnull("doc_id").bitwiseXOR(F.lit(-(2**63)))
-    numbers = (unsigned_id, F.xxhash64("ids"), F.monotonically_increasing_id())
+    numbers = (unsigned_id, F.xxhash64("text"), F.monotonically_increasing_id())
     digits = [F.lpad(F.hex(number), 16, "0") for number in numbers]
     return F.unhex(F.concat(F.when(F.col("doc_id").isNull(), "01").otherwise("00"), *digits))
 
 
-def _pieces(documents: DataFrame, layout: Layout) -> DataFrame:
-    """The documents cut at the ends of files, each piece with its `file`."""
-    per_file, width = f"{layout.tokens_per_file}L", layout.id_bytes
-    spread = documents.withColumn("anchor", _anchor(documents, layout)).selectExpr(
-        "*", f"explode(sequence(anchor div {per_file}, (anchor + n_tokens - 1) div {per_file})) AS file"
-    )
-    begin, end = f"greatest(0, file * {per_file} - anchor)", f"least(n_tokens, (file + 1) * {per_file} - anchor)"
-    ids = f"substring(ids, int({begin} * {width} + 1), int(({end} - {begin}) * {width}))"
-    return spread.selectExpr("int(file) AS file", "key", "doc_id", f"{begin} = 0 AS opens_document", f"{ids} AS ids")
-
-
-def _anchor(documents: DataFrame, layout: Layout) -> Column:
-    """Where a splitter starts in the stream. Any other document lies in one file, and gets an earlier place in it."""
-    lengths = OrderedGroups.by_range(documents.select("key", "n_tokens"), [], ["key"], is_pinned=True)
-    summed = lengths.with_running_total("end", F.col("n_tokens")).rows
-    spans = summed.selectExpr("key", "end - n_tokens AS start", "end")
-    splitters = spans.where(f"pmod(-start, {layout.tokens_per_file}L) < end - start").collect()
-    shared = documents.sparkSession.sparkContext.broadcast(sorted((bytes(key), *span) for key, *span in splitters))
+def _splitters(keyed: DataFrame, bytes_per_file: int, max_files: int) -> list[bytes]:
+    """The first key of each file but the first, in order."""
+    sizes = keyed.selectExpr("key", "zeroifnull(octet_length(text)) + 1L AS size")
+    in_order = OrderedGroups.by_range(sizes, [], ["key"])
+    total = in_order.rows.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    per_file = max(bytes_per_file, -(-total // max_files))
+    spans = in_order.with_running_total("end", F.col("size")).rows
+    opening = spans.where(f"end > size AND pmod(size - end, {per_file}L) < size")
+    return sorted(bytes(key) for (key,) in opening.select("key").collect())
 
-    @F.arrow_udf("bigint")
-    def anchor(keys: pa.Array) -> pa.Array:
-        known, anchors = shared.value, []
-        for key in keys.to_pylist():
-            splitter, start, end = known[bisect_right(known, key, key=itemgetter(0)) - 1]
-            anchors.append(start if key == splitter else end)
-        return pa.array(anchors, pa.int64())
 
-    return anchor("key")
+def _with_file(batches: Iterator[pa.RecordBatch], splitters: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        files = [bisect_right(splitters.value, key) for key in batch["key"].to_pylist()]
+        yield batch.append_column("file", pa.array(files, pa.int32()))
 
 
-def _write_files(rows: Iterator[tuple], folder: str, layout: Layout) -> Iterator[tuple[int, str]]:
-    for number, own in groupby(rows, itemgetter(0)):
+def _write_files(rows: Iterator[tuple], folder: str, layout: Layout) -> Iterator[tuple[int, str, int]]:
+    for file, own in groupby(rows, itemgetter(0)):
         name = uuid.uuid4().hex
-        write_file(f"{folder}/{name}", (Piece(*row[1:]) for row in own), layout)
-        yield number, name
+        yield file, name, write_file(f"{folder}/{name}", map(itemgetter(1, 2), own), layout)
 
 
-def _read_batches(numbers: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _read_files(numbers: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     files = TokenFiles(folder)
     for number in (number for some in numbers for number in some["id"].to_pylist()):
-        owners, bounds, ids = files.documents(number)
-        wide = as_binary(ids.astype("<u4", copy=False), bounds - bounds[0])
-        yield pa.record_batch({"doc_id": owners, "start": bounds[:-1], "n_tokens": np.diff(bounds), "ids": wide})
+        for owners, bounds, ids in files.documents(number):
+            wide = as_binary(ids.astype("<u4", copy=False), bounds - bounds[0])
+            yield pa.record_batch({"doc_id": owners, "start": bounds[:-1], "n_tokens": np.diff(bounds), "ids": wide})

@@ -1,18 +1,19 @@
 """Token sequences in Arrow IPC files, which a training loop maps into memory and reads in any order.
 
-The documents' ids form one stream, cut into sequences of equal length. A file is a run of uncompressed record
-batches with a footer that locates them, and a row is one sequence:
+A file holds whole documents, whose ids run on through sequences of equal length. It is a stream of uncompressed
+record batches with a footer that locates them, and a row is one sequence:
 
 - `input_ids`, a fixed-size list of 16-bit or 32-bit ids;
-- `attention_mask`, a fixed-size list of flags, false only on the zeros that pad the very last sequence;
+- `attention_mask`, a fixed-size list of flags, false only on the zeros that pad the file's last sequence;
 - `documents`, the `doc_id` and `offset` of each document that begins in it. An end id can't mark those places,
   since texts may hold the same id.
 
-All batches and files but the last are full, so a sequence is found by arithmetic. `_layout.json` has the numbers.
+All batches but a file's last are full, and `_layout.json` has each file's tokens, so a sequence's place is known
+without reading any other.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import lru_cache
 from typing import NamedTuple, Self
@@ -21,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
+from tallydesk.llm.lexicon import bounds_of
 from tallydesk.llm.warc_format import locate
 
 LAYOUT_FILE = "_layout.json"
@@ -28,41 +30,22 @@ LAYOUT_FILE = "_layout.json"
 _OPEN_FILES = 256
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "offset": pa.int32()})
 
+Document = tuple[int | None, bytes]  # its id, and its token ids
+
 
 @dataclass(frozen=True)
 class Layout:
-    n_tokens: int
     id_bytes: int
     sequence_length: int
     sequences_per_batch: int
-    batches_per_file: int
+    tokens_by_file: Sequence[int] = ()
 
     @classmethod
     def from_json(cls, content: bytes) -> Self:
         return cls(**json.loads(content))
 
     def to_json(self) -> bytes:
-        return json.dumps(asdict(self), indent=1).encode()
-
-    @property
-    def tokens_per_batch(self) -> int:
-        return self.sequence_length * self.sequences_per_batch
-
-    @property
-    def tokens_per_file(self) -> int:
-        return self.tokens_per_batch * self.batches_per_file
-
-    @property
-    def n_sequences(self) -> int:
-        return -(-self.n_tokens // self.sequence_length)
-
-    @property
-    def n_batches(self) -> int:
-        return -(-self.n_tokens // self.tokens_per_batch)
-
-    @property
-    def n_files(self) -> int:
-        return -(-self.n_tokens // self.tokens_per_file)
+        return json.dumps(asdict(self)).encode()
 
     @property
     def id_type(self) -> np.dtype:
@@ -74,14 +57,6 @@ class Layout:
         return pa.schema({"input_ids": ids, "attention_mask": flags, "documents": pa.list_(_DOCUMENT)})
 
 
-class Piece(NamedTuple):
-    """Consecutive ids of one document."""
-
-    doc_id: int | None
-    opens_document: bool
-    ids: bytes
-
-
 class TokenSequence(NamedTuple):
     """The first two are views of the file, not copies."""
 
@@ -94,21 +69,23 @@ def file_name(number: int) -> str:
     return f"tokens-{number:06d}.arrow"
 
 
-def write_file(uri: str, pieces: Iterable[Piece], layout: Layout) -> None:
-    """Write the pieces one after the other, holding one batch at a time."""
+def write_file(uri: str, documents: Iterable[Document], layout: Layout) -> int:
+    """Write the documents one after the other, holding one batch at a time. Returns the number of their tokens."""
     file_system, path = locate(uri)
+    n_tokens = 0
     with file_system.open_output_stream(path, compression=None) as file, pa.ipc.new_file(file, layout.schema) as writer:
-        for batch in _batches(pieces, layout):
+        for batch in _batches(documents, layout):
             writer.write_batch(batch)
+            n_tokens += batch["attention_mask"].values.true_count
+    return n_tokens
 
 
-def _batches(pieces: Iterable[Piece], layout: Layout) -> Iterator[pa.RecordBatch]:
-    size = layout.tokens_per_batch * layout.id_bytes
+def _batches(documents: Iterable[Document], layout: Layout) -> Iterator[pa.RecordBatch]:
+    size = layout.sequences_per_batch * layout.sequence_length * layout.id_bytes
     content, owners, starts = bytearray(), [], []
-    for doc_id, opens_document, ids in pieces:
-        if opens_document:
-            owners.append(doc_id)
-            starts.append(len(content) // layout.id_bytes)
+    for doc_id, ids in documents:
+        owners.append(doc_id)
+        starts.append(len(content) // layout.id_bytes)
         content += ids
         while len(content) >= size:
             yield _batch(content[:size], owners, starts, layout)
@@ -138,41 +115,33 @@ class TokenFiles:
         file_system, self._path = locate(uri.rstrip("/"))
         self._file_system = fs.LocalFileSystem(use_mmap=True) if file_system.type_name == "local" else file_system
         with self._file_system.open_input_file(f"{self._path}/{LAYOUT_FILE}") as file:
-            self.layout = Layout.from_json(file.read())
+            self.layout = layout = Layout.from_json(file.read())
+        self._first_tokens = bounds_of(layout.tokens_by_file)
+        self._first_sequences = bounds_of([-(-each // layout.sequence_length) for each in layout.tokens_by_file])
         self._reader = lru_cache(_OPEN_FILES)(self._open)
 
     def __len__(self) -> int:
-        return self.layout.n_sequences
+        return int(self._first_sequences[-1])
 
     def __getitem__(self, number: int) -> TokenSequence:
-        batch, row = divmod(range(len(self))[number], self.layout.sequences_per_batch)
-        ids, mask, documents = (column[row].values for column in self._batch(batch).columns)
+        number = range(len(self))[number]
+        file = int(np.searchsorted(self._first_sequences, number, side="right")) - 1
+        batch, row = divmod(int(number - self._first_sequences[file]), self.layout.sequences_per_batch)
+        ids, mask, documents = (column[row].values for column in self._reader(file).get_batch(batch).columns)
         return TokenSequence(ids.to_numpy(), mask, documents.to_pylist())
 
-    def documents(self, batch: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The documents that begin in a batch: their `doc_id`s, their bounds in the whole stream, and all their ids."""
-        owners, starts, ids = self._contents(batch)
-        if not len(owners):
-            return owners, np.zeros(1, np.int64), ids[:0]
-        parts = [ids[starts[0] :]]
-        for later in range(batch + 1, self.layout.n_batches):
-            _, next_starts, ids = self._contents(later)
-            parts.append(ids[: next_starts[0]] if len(next_starts) else ids)
-            if len(next_starts):
-                break
-        bounds = np.append(starts, starts[0] + sum(map(len, parts)))
-        return owners, batch * self.layout.tokens_per_batch + bounds, np.concatenate(parts)
-
-    def _contents(self, number: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """Which documents begin in a batch and where in it, and its ids without the padding."""
-        ids, mask, documents = self._batch(number).columns
-        owners, offsets = documents.flatten().flatten()
-        starts = documents.value_parent_indices().to_numpy() * self.layout.sequence_length + offsets.to_numpy()
-        return owners, starts, ids.flatten().to_numpy()[: mask.flatten().true_count]
-
-    def _batch(self, number: int) -> pa.RecordBatch:
-        file, batch = divmod(number, self.layout.batches_per_file)
-        return self._reader(file).get_batch(batch)
-
-    def _open(self, number: int) -> pa.ipc.RecordBatchFileReader:
-        return pa.ipc.open_file(self._file_system.open_input_file(f"{self._path}/{file_name(number)}"))
+    def documents(self, file: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """A file's documents, a batch's at a time: their `doc_id`s, their bounds among all tokens, and their ids."""
+        ids, mask, documents = self._reader(file).read_all().columns
+        stream = pa.chunked_array([batch.values for batch in ids.chunks])
+        listed = documents.combine_chunks()
+        owners, offsets = listed.flatten().flatten()
+        starts = listed.value_parent_indices().to_numpy() * self.layout.sequence_length + offsets.to_numpy()
+        bounds = np.append(starts, sum(batch.values.true_count for batch in mask.chunks))
+        firsts = np.unique(bounds_of([len(batch.values) for batch in documents.chunks]))
+        for first, last in zip(firsts, firsts[1:]):
+            own_ids = stream[bounds[first] : bounds[last]].to_numpy()
+            yield owners[first:last], self._first_tokens[file] + bounds[first : last + 1], own_ids
+
+    def _open(self, file: int) -> pa.ipc.RecordBatchFileReader:
+        return pa.ipc.open_file(self._file_system.open_input_file(f"{self._path}/{file_name(file)}"))

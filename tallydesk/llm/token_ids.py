@@ -3,14 +3,13 @@
 import json
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallydesk.llm import lexicon
 from tallydesk.llm.text import SPACES, whole_text
@@ -36,34 +35,23 @@ _LETTER_SPLITTER = {
 _WORD_SPLITTERS = ({"type": "Whitespace"}, {"type": "WhitespaceSplit"}, {"type": "BertPreTokenizer"}, _LETTER_SPLITTER)
 
 
-@dataclass(frozen=True)
-class Tokenized:
-    """`rows` of `doc_id`, `n_tokens` and `ids`, which are little-endian unsigned numbers of `id_bytes` each."""
-
-    rows: DataFrame
-    id_bytes: int
+class TokenIds:
+    """Turns whole texts into the ids that a tokenizer gives without special tokens, closed by `end_id`.
 
+    `tokenizer_path` names a file of the `tokenizers` library, by default in the folder `$TOKENIZER_DIR`.
+    """
 
-def tokenize(
-    docs: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    *,
-    end_id: int = 2,
-    tokenizer_path: str | None = None,
-) -> Tokenized:
-    """Each row's whole text as the ids that the tokenizer gives without special tokens, closed by `end_id`.
+    def __init__(self, tokenizer_path: str | None = None, end_id: int = 2):
+        self._definition, self._end_id = lexicon.tokenizer_file(tokenizer_path, DEFAULT_TOKENIZER), end_id
+        highest = max(end_id, *lexicon.load_tokenizer(self._definition).get_vocab().values())
+        self.id_bytes = 2 if highest < 1 << 16 else 4
 
-    A null or empty text is `end_id` alone. Ids must be whole numbers; null and repeated ones are passed on. Other
-    columns are ignored, and an empty table gives no rows. `tokenizer_path` names a file of the `tokenizers`
-    library, by default in the folder `$TOKENIZER_DIR`.
-    """
-    definition = lexicon.tokenizer_file(tokenizer_path, DEFAULT_TOKENIZER)
-    id_bytes = 2 if max(end_id, *lexicon.load_tokenizer(definition).get_vocab().values()) < 1 << 16 else 4
-    encoder = lexicon.PerWorker(docs.sparkSession, WordEncoder, definition)
-    rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), whole_text(text_column).alias("text"))
-    encode = partial(_encode, encoder=encoder, end_id=end_id, id_bytes=id_bytes)
-    return Tokenized(rows.mapInArrow(encode, "doc_id bigint, n_tokens bigint, ids binary"), id_bytes)
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """The rows with `ids` in place of `text`: little-endian numbers of `id_bytes` each. Null is an empty text."""
+        encoder = lexicon.PerWorker(rows.sparkSession, WordEncoder, self._definition)
+        encode = partial(_encode, encoder=encoder, end_id=self._end_id, id_bytes=self.id_bytes)
+        schema = StructType(list(rows.drop("text").schema)).add("ids", "binary")
+        return rows.withColumn("text", whole_text("text")).mapInArrow(encode, schema)
 
 
 class WordEncoder:
@@ -133,6 +121,4 @@ def _encode(
     for block in lexicon.text_blocks(batches, _BYTES_AT_ONCE, _TEXTS_AT_ONCE):
         ids, bounds = encoder.get().encode(block["text"])
         closed = np.insert(ids.astype(f"<u{id_bytes}"), bounds[1:], end_id)
-        bounds = bounds + np.arange(len(bounds))
-        columns = {"doc_id": block["doc_id"], "n_tokens": np.diff(bounds), "ids": as_binary(closed, bounds)}
-        yield pa.record_batch(columns)
+        yield block.drop_columns("text").append_column("ids", as_binary(closed, bounds + np.arange(len(bounds))))

@@ -1,7 +1,7 @@
 import json
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +13,10 @@ from tallydesk.llm import lexicon
 from tallydesk.llm.jobs import export_token_ids
 from tallydesk.llm.token_files import read_token_files, write_token_files
 from tallydesk.llm.token_format import TokenFiles
-from tallydesk.llm.token_ids import DEFAULT_TOKENIZER, WordEncoder, tokenize, works_by_word
+from tallydesk.llm.token_ids import DEFAULT_TOKENIZER, TokenIds, WordEncoder, works_by_word
 from tests.llm.samples import AWKWARD_TEXTS, bag, prose, sample_rows, table, with_clashing_columns
 
-SMALL = {"sequence_length": 8, "sequences_per_batch": 3, "batches_per_file": 4}
+SMALL = {"sequence_length": 8, "sequences_per_batch": 3, "text_bytes_per_file": 100}
 
 
 @pytest.fixture(scope="module")
@@ -73,54 +73,54 @@ def test_the_sample_documents_come_back_with_their_places_and_checksums(spark, s
     assert bag(export_token_ids(spark, str(sample_dir))) == Counter(expected)
 
 
-def test_odd_rows_make_the_same_full_files_however_they_are_partitioned(strained, tmp_path, ids_of):
-    rows = [(7, None), (-(2**63), ""), (2**63 - 1, "a#! b"), (None, "no id"), (3, prose(300)), (-1, "x " * 94), (5, "b")]
-    rows += [(5, "a"), *[(4, "the same row")] * 40]
+def test_odd_rows_come_back_in_order_from_plain_arrow_files(strained, tmp_path, ids_of):
+    rows = [(7, None), (-(2**63), ""), (2**63 - 1, "a#! b"), (None, "no id"), (3, prose(3000)), (-1, "x " * 95)]
+    rows += [(5, "b"), (5, "a"), *[(4, "the same row")] * 60]
     assert 2 in ids_of("a#! b")[:-1]
-    for name, docs in {"one": table(strained, rows), "other": table(strained, rows[::-1]).repartition(5)}.items():
-        layout = write_token_files(tokenize(with_clashing_columns(docs)), str(tmp_path / name), **SMALL)
-    files = {path.name: path.read_bytes() for path in (tmp_path / "one").iterdir()}
-    assert files == {path.name: path.read_bytes() for path in (tmp_path / "other").iterdir()}
-
-    documents = read_back(strained, tmp_path / "one")
+    layout = write_token_files(with_clashing_columns(table(strained, rows)), str(tmp_path), **SMALL)
+    documents = read_back(strained, tmp_path)
     assert [doc_id for doc_id, _ in documents] == [*sorted(i for i, _ in rows if i is not None), None]
     assert sorted(documents, key=repr) == sorted(((i, ids_of(text)) for i, text in rows), key=repr)
 
-    stream = [token for _, ids in documents for token in ids]
-    tables = [pa.ipc.open_file(files[name]).read_all() for name in sorted(files) if name.endswith(".arrow")]
-    assert len(tables) == layout.n_files > 5 and {len(each) for each in tables[:-1]} == {12}
-    whole = pa.concat_tables(tables)
-    assert whole.schema.field("input_ids").type == pa.list_(pa.uint16(), 8)
-    padding = -len(stream) % 8
-    assert sum(whole["input_ids"].to_pylist(), []) == stream + [0] * padding
-    assert sum(whole["attention_mask"].to_pylist(), []) == [True] * len(stream) + [False] * padding
+    stream = iter([token for _, ids in documents for token in ids])
+    files = [pa.ipc.open_file(path).read_all() for path in sorted(tmp_path.glob("*.arrow"))]
+    assert sum(4 in file["documents"].combine_chunks().values.field("doc_id").to_pylist() for file in files) > 5
+    for file, n_tokens in zip(files, layout.tokens_by_file, strict=True):
+        padding = -n_tokens % 8
+        assert file.schema.field("input_ids").type == pa.list_(pa.uint16(), 8)
+        assert sum(file["input_ids"].to_pylist(), []) == [*islice(stream, n_tokens), *[0] * padding]
+        assert sum(file["attention_mask"].to_pylist(), []) == [True] * n_tokens + [False] * padding
+
+
+def test_the_files_do_not_depend_on_the_partitions_and_never_exceed_their_number(strained, tmp_path):
+    rows = [(n // 2, prose(n, n)) for n in range(50)]
+    for name, docs in {"one": table(strained, rows), "other": table(strained, rows[::-1]).repartition(5)}.items():
+        assert len(write_token_files(docs, str(tmp_path / name), **SMALL, max_files=7).tokens_by_file) == 7
+    one, other = ({path.name: path.read_bytes() for path in folder.iterdir()} for folder in tmp_path.iterdir())
+    assert one == other
 
 
 def test_any_sequence_is_read_without_a_copy(spark, tmp_path, ids_of):
     texts = [prose(200, seed) for seed in range(3)]
-    write_token_files(tokenize(table(spark, list(enumerate(texts)))), str(tmp_path), **SMALL)
-    stream, files = sum(map(ids_of, texts), []), TokenFiles(str(tmp_path))
-    allocated = pa.total_allocated_bytes()
+    write_token_files(table(spark, list(enumerate(texts))), str(tmp_path), **SMALL)
+    expected = [ids[start : start + 8] for ids in map(ids_of, texts) for start in range(0, len(ids), 8)]
+    files, allocated = TokenFiles(str(tmp_path)), pa.total_allocated_bytes()
     sequences = {number: files[number] for number in np.random.default_rng(0).permutation(len(files))}
     assert pa.total_allocated_bytes() <= allocated
     for number, (ids, mask, _) in sequences.items():
-        assert not ids.flags.owndata and ids[np.array(mask)].tolist() == stream[8 * number : 8 * number + 8]
-    second = len(ids_of(texts[0]))
-    assert files[second // 8].documents == [{"doc_id": 1, "offset": second % 8}]
-    assert len(list(files)) == len(files) == -(-len(stream) // 8)
+        assert not ids.flags.owndata and ids[np.array(mask)].tolist() == expected[number]
+    assert [each.documents for each in files if each.documents] == [[{"doc_id": n, "offset": 0}] for n in range(3)]
+    assert len(files) == len(expected)
 
 
-def test_documents_that_end_with_their_files_and_ids_beyond_16_bits(spark, tmp_path, ids_of):
-    tokenized = tokenize(table(spark, [(n, "x " * 47) for n in range(6)]), end_id=70_000)
-    assert write_token_files(tokenized, str(tmp_path / "three"), **SMALL).n_files == 3
-    assert write_token_files(tokenized, str(tmp_path / "two"), **SMALL, max_files=2).n_files == 2
-    expected = [(n, ids_of("x " * 47, 70_000)) for n in range(6)]
-    assert read_back(spark, tmp_path / "three") == read_back(spark, tmp_path / "two") == expected
+def test_documents_that_end_with_their_batches_and_ids_beyond_16_bits(spark, tmp_path, ids_of):
+    docs = table(spark, [(n, "x " * 23) for n in range(6)])
+    write_token_files(docs, str(tmp_path), token_ids=TokenIds(end_id=70_000), **SMALL)
+    assert read_back(spark, tmp_path) == [(n, ids_of("x " * 23, 70_000)) for n in range(6)]
 
 
 def test_an_empty_table_gives_a_complete_folder_that_is_never_overwritten(spark, tmp_path):
-    tokenized = tokenize(table(spark, []))
-    write_token_files(tokenized, str(tmp_path))
+    write_token_files(table(spark, []), str(tmp_path))
     assert read_back(spark, tmp_path) == [] and len(TokenFiles(str(tmp_path))) == 0
     with pytest.raises(FileExistsError):
-        write_token_files(tokenized, str(tmp_path))
+        write_token_files(table(spark, []), str(tmp_path))
