@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.numbers import or_false
 from tallydesk.operators.materialize import broadcast_if_small, pin
-from tallydesk.sinks.tables import StoredTable
+from tallydesk.sinks.tables import PartitionedTable, Partitioning, StoredTable
 from tallydesk.sources.tables import rows_of, text_schema
 
 
@@ -31,6 +31,8 @@ class SnapshotFold:
     appearance: Callable[[DataFrame], DataFrame]  # rows -> the columns of them that are kept
     schema: str
     key: Sequence[str]
+    layout: Partitioning  # of the table, by columns of the subject
+    appearance_layout: Partitioning  # by columns of the snapshot
     # (stored rows to continue, appearances to apply, their series' snapshots) -> rows to insert or update
     fold: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
     # an aggregate over a snapshot's appearances that says whether it is fit to apply
@@ -48,9 +50,9 @@ class SnapshotFold:
         ledger_schema = f"{text_schema(self.series)}, fetched_at timestamp_ntz, n_rows bigint, is_applied boolean"
 
         delivered = StoredTable(spark, f"{folder}/delivered", on_hand.schema)
-        appearances = StoredTable(spark, f"{folder}/appearances", rows.schema)
+        appearances = PartitionedTable(spark, f"{folder}/appearances", rows.schema, self.appearance_layout)
         ledger = StoredTable(spark, f"{folder}/snapshots", ledger_schema, self._snapshot)
-        table = StoredTable(spark, f"{folder}/table", f"{self.schema}, is_void boolean", self.key)
+        table = PartitionedTable(spark, f"{folder}/table", f"{self.schema}, is_void boolean", self.layout, self.key)
         if appearances.next_batch() > table.next_batch():
             self._apply(appearances, ledger, table)
 
@@ -58,7 +60,7 @@ class SnapshotFold:
         if not unseen.isEmpty():
             fresh = rows_of(rows, unseen.select(*self._snapshot)).distinct()
             if batch := table.next_batch():
-                known = rows_of(appearances.read(), unseen.select(*self._snapshot))
+                known = appearances.read(like=unseen.select(*self._snapshot))
                 fresh = pin(fresh.join(known, [*self._snapshot, self.sequence], "left_anti"))
             if not batch or not fresh.isEmpty():
                 appearances.upsert(fresh, batch)
@@ -72,8 +74,8 @@ class SnapshotFold:
 
     def _apply(self, appearances: StoredTable, ledger: StoredTable, table: StoredTable) -> None:
         batch = table.next_batch()
-        fresh, history = appearances.added_in(batch), appearances.read()
-        touched = rows_of(history, fresh.select(*self._snapshot).distinct()).groupBy(*self._snapshot)
+        fresh = appearances.added_in(batch)
+        touched = (appearances.read(like=fresh.select(*self._snapshot)) if batch else fresh).groupBy(*self._snapshot)
         ledger.upsert(touched.agg(F.count("*").alias("n_rows"), self.usable().alias("is_applied")), batch)
         snapshots = pin(self._standing(ledger.read(before=batch), ledger.read()))
 
@@ -82,7 +84,7 @@ class SnapshotFold:
 
         onward = snapshots.where("NOT is_behind").select(*self._snapshot)
         continued = stored(onward.select(*self.series))
-        changes = self.fold(continued, rows_of(history, onward), onward).select(*continued.columns)
+        changes = self.fold(continued, appearances.read(like=onward), onward).select(*continued.columns)
         if not batch:
             table.upsert(changes.withColumn("is_void", F.lit(False)), batch)
             return
@@ -90,13 +92,14 @@ class SnapshotFold:
 
         behind, inserted = snapshots.where("is_behind"), snapshots.where("is_behind AND NOT was_applied")
         late = fresh.join(behind, self._snapshot, "left_semi").select(*self.subject)
-        late = late.union(rows_of(history, inserted.select(*self._snapshot)).select(*self.subject))
+        late = late.union(appearances.read(like=inserted.select(*self._snapshot)).select(*self.subject))
         if self.absence_counts:
             late = late.union(stored(inserted.select(*self.series)).select(*self.subject))
         late = broadcast_if_small(late.select(F.struct("*").alias("_late")).distinct())
         if not late.isEmpty():
-            is_late, applied = F.struct(*self.subject) == F.col("_late"), snapshots.select(*self._snapshot)
-            own = rows_of(history.join(late, is_late, "left_semi"), applied)
+            is_late = F.struct(*self.subject) == F.col("_late")
+            applied = snapshots.join(late.select("_late.*"), list(self.series), "left_semi").select(*self._snapshot)
+            own = appearances.read(like=applied).join(late, is_late, "left_semi")
             refolded = self.fold(continued.limit(0), own, applied).select(*continued.columns)
             replacing = self._replacing(stored(late.select("_late.*")), pin(refolded))
             changes = changes.join(late, is_late, "left_anti").unionByName(replacing)

@@ -8,6 +8,7 @@ from tallydesk.operators.materialize import broadcast_if_small
 from tallydesk.operators.ranking import last_per_key
 from tallydesk.plans.history.incremental import SnapshotFold
 from tallydesk.session import output_folder
+from tallydesk.sinks.tables import BY_POLL, BY_REPORTING_UNIT, BY_STATE, BY_STATE_AND_POLL
 from tallydesk.sources import state_feed, wire_feed
 from tallydesk.sources.state_feed import FEED
 from tallydesk.sources.tables import read_table, text_schema
@@ -121,6 +122,8 @@ LATEST_RESULTS = SnapshotFold(
         {text_schema(state_feed.CANDIDATE)}, full_name string, votecount bigint, precinctsreporting bigint,
         first_seen_at timestamp_ntz, last_seen_at timestamp_ntz, n_updates bigint, is_removed boolean""",
     key=state_feed.CANDIDATE,
+    layout=BY_STATE,
+    appearance_layout=BY_STATE_AND_POLL,
     fold=_merge_downloads,
     usable=_is_full_download,
 )
@@ -134,6 +137,8 @@ HISTORY_INTERVALS = SnapshotFold(
         election string, raceid bigint, reportingunitid string, candidateid bigint, valid_from timestamp_ntz,
         valid_to timestamp_ntz, n_polls bigint, votecount bigint, precinctsreporting bigint, winner boolean""",
     key=[*_WIRE_CANDIDATE, "valid_from"],
+    layout=BY_REPORTING_UNIT,
+    appearance_layout=BY_POLL,
     fold=_extend_intervals,
     absence_counts=True,
 )

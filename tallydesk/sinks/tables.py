@@ -1,22 +1,31 @@
 """Tables that later runs and later micro-batches add to."""
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tallydesk.operators.materialize import broadcast_if_small, no_rows
+from tallydesk.operators.materialize import broadcast_if_small, no_rows, pin, total_bytes
 from tallydesk.sinks.files import Folder, open_folder
 
 # After this many batches of changes, a keyed table is written out whole so that reads stay cheap.
 CHANGES_PER_SNAPSHOT = 16
+# A partition that would have more pieces than this is merged into one.
+PIECES_PER_PARTITION = 8
 
 _BATCH_FOLDER = re.compile(r"(\d+)-(changes|snapshot)-[0-9a-f]+")
+_PARTITION, _PIECE_LIST, _ANY = "_partition", "_pieces.json", "*"
+
+# For each partition, the folders of batches that hold a piece of it.
+_Pieces = dict[str, list[str]]
 
 
 class _Batch(NamedTuple):
@@ -50,7 +59,7 @@ class StoredTable:
         null. The others are dropped at the scan, so a small change doesn't pay for ranking a large table.
         """
         batches = _live_batches(self._folder, before)
-        rows = self._load(batches)
+        rows = self._load([batch.path for batch in batches])
         if like is not None and batches:
             wanted = broadcast_if_small(like.select(F.struct("*").alias("_wanted")).distinct())
             rows = rows.join(wanted, F.struct(*like.columns) == F.col("_wanted"), "left_semi")
@@ -58,7 +67,7 @@ class StoredTable:
 
     def added_in(self, batch: int) -> DataFrame:
         """The rows that one batch brought to a table without a key."""
-        return self._load([each for each in _live_batches(self._folder) if each.number == batch]).drop("_batch")
+        return self._load([each.path for each in _live_batches(self._folder) if each.number == batch]).drop("_batch")
 
     def upsert_changes(self, rows: DataFrame, batch: int) -> None:
         """`upsert` those of the rows, one per key, that differ from the stored ones."""
@@ -68,15 +77,8 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store the rows as the given batch. A table without a key simply grows by them."""
-        if batch < self.next_batch():
-            return
-        changes = self._stamped(rows, batch)
-        earlier = _live_batches(self._folder) if self._key else []
-        if len(earlier) < CHANGES_PER_SNAPSHOT:
-            _write_batch(changes, self._folder, batch, "changes")
-        else:
-            merged = self._newest_per_key(self._load(earlier).unionByName(changes))
-            _write_batch(merged, self._folder, batch, "snapshot")
+        if batch >= self.next_batch():
+            self._write_changes(self._stamped(rows, batch), batch)
 
     def merge(self, rows: DataFrame, batch: int, **combine: Callable[[str], Column]) -> None:
         """Fold the rows into those stored under their keys, with an aggregate for each other column."""
@@ -88,7 +90,7 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> None:
         """Store the rows as the table's whole content."""
         batch = self.next_batch()
-        _write_batch(self._stamped(rows, batch), self._folder, batch, "snapshot")
+        self._write_snapshot(self._stamped(rows, batch), batch)
 
     def replace_if_changed(self, rows: DataFrame) -> None:
         """`replace`, unless the table holds exactly these rows already."""
@@ -96,21 +98,163 @@ class StoredTable:
         if not self.next_batch() or not rows.exceptAll(stored).union(stored.exceptAll(rows)).isEmpty():
             self.replace(rows)
 
+    def _write_changes(self, changes: DataFrame, batch: int) -> None:
+        earlier = [each.path for each in _live_batches(self._folder)] if self._key else []
+        if len(earlier) < CHANGES_PER_SNAPSHOT:
+            _write_batch(changes, self._folder, batch, "changes")
+        else:
+            self._write_snapshot(self._newest_per_key(self._load(earlier).unionByName(changes)), batch)
+
+    def _write_snapshot(self, rows: DataFrame, batch: int) -> None:
+        _write_batch(rows, self._folder, batch, "snapshot")
+
     def _stamped(self, rows: DataFrame, batch: int) -> DataFrame:
         typed = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self._schema]
         return rows.selectExpr(*typed, f"{batch}L AS _batch")
 
-    def _load(self, batches: Sequence[_Batch]) -> DataFrame:
+    def _load(self, paths: Sequence[str]) -> DataFrame:
         schema = StructType(list(self._schema)).add("_batch", "long")
-        if not batches:
-            return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*[batch.path for batch in batches])
+        return self._spark.read.schema(schema).parquet(*paths) if paths else no_rows(self._spark, schema)
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_batch")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """How a table's rows are dealt into folders: by the values of some columns, or by buckets of their hash.
+
+    A folder's name keeps only the letters and digits of the values. Different values may so share a folder,
+    which costs a little reading and changes no result.
+    """
+
+    columns: Sequence[str]
+    n_buckets: int | None = None
+
+    def name(self, known: Collection[str]) -> Column:
+        """A row's partition, as far as the `known` columns tell."""
+        if self.n_buckets:
+            bucket = F.pmod(F.xxhash64(*[F.col(each).cast("string") for each in self.columns]), F.lit(self.n_buckets))
+            return bucket.cast("string") if all(self._told(known)) else F.lit(_ANY)
+        spelt = "coalesce(nullif(upper(left(regexp_replace(string({}), '[^A-Za-z0-9]', ''), 40)), ''), '0')"
+        words = [spelt.format(each) if each in known else f"'{_ANY}'" for each in self.columns]
+        return F.expr(f"concat_ws('_', {', '.join(words)})")
+
+    def as_told(self, name: str, known: Collection[str]) -> str:
+        """What `name(known)` gives for the rows of the named partition."""
+        return "_".join(word if is_told else _ANY for word, is_told in zip(name.split("_"), self._told(known)))
+
+    def _told(self, known: Collection[str]) -> list[bool]:
+        told = [each in known for each in self.columns]
+        return [all(told)] if self.n_buckets else told
+
+
+BY_STATE = Partitioning(["statepostal"])
+BY_POLL = Partitioning(["fetched_at"])
+BY_STATE_AND_POLL = Partitioning(["statepostal", "fetched_at"])
+BY_REPORTING_UNIT = Partitioning(["reportingunitid"], n_buckets=16)
+
+
+class PartitionedTable(StoredTable):
+    """A stored table in which a change reads and writes only the partitions that it concerns.
+
+    A batch adds a *piece* to each partition that it has rows for, and lists the pieces of all partitions that
+    count from then on. So one step can also drop or rewrite a partition, and reading needs only the newest list,
+    however many batches there are. With a `key`, the partitioning's columns must be among the key's.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partitioning: Partitioning,
+        key: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema, key)
+        self._partitioning = partitioning
+
+    def is_empty(self) -> bool:
+        return not self._pieces()
+
+    def read(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
+        """As for any stored table. With `like`, the files of partitions that it can't match are not even listed."""
+        pieces = self._pieces(before)
+        if like is None or not pieces:
+            return self._current(pieces).drop("_batch")
+        near, matching = self._narrow(pieces, like)
+        return self._current(near, matching).drop("_batch")
+
+    def added_in(self, batch: int) -> DataFrame:
+        pieces = self._pieces(batch + 1)
+        own = {name: folders[-1:] for name, folders in pieces.items() if folders[-1].startswith(f"{batch:09d}-")}
+        return self._current(own).where(F.col("_batch") == batch).drop("_batch")
+
+    def revise(self, rows: DataFrame, retracted: DataFrame) -> None:
+        """In one step, take out the stored rows that match a row of `retracted` in its columns, and add the rows."""
+        batch, pieces = self.next_batch(), self._pieces()
+        changes = self._stamped(rows, batch)
+        near, matching = self._narrow(pieces, retracted) if pieces else ({}, None)
+        if near:
+            found = self._current(near, matching).agg(F.collect_set(self._partitioning.name(self._schema.names)))
+            rewritten = {name: pieces.pop(name) for name in found.first()[0]}
+            kept = self._current(rewritten, lambda stored: matching(stored, "left_anti"))
+            changes = self._newest_per_key(changes.unionByName(kept)) if self._key else changes.unionByName(kept)
+        self._commit(changes, batch, pieces)
+
+    def follow(self, reader: DataStreamReader) -> DataFrame:
+        """A stream of the pieces that count now, and of all later ones. A rewritten partition brings its rows again."""
+        batch = self.next_batch()
+        listed = "', '".join(f"{each}/{_PARTITION}={name}" for name, own in self._pieces(batch).items() for each in own)
+        piece = "regexp_extract(_metadata.file_path, '.*/([0-9]{9}-changes-[0-9a-f]+/.*)/', 1)"
+        self._folder.create("")
+        rows = reader.schema(self._schema).parquet(self._folder.path, recursiveFileLookup=True)
+        return rows.where(f"{piece} IN ('{listed}') OR {piece} >= '{batch:09d}'")
+
+    def _write_changes(self, changes: DataFrame, batch: int) -> None:
+        self._commit(changes, batch, self._pieces())
+
+    def _write_snapshot(self, rows: DataFrame, batch: int) -> None:
+        self._commit(rows, batch, {})
+
+    def _commit(self, rows: DataFrame, batch: int, pieces: _Pieces) -> None:
+        folder = _batch_name(batch, "changes")
+        for name in self._write_pieces(rows, folder):
+            pieces[name] = [*pieces.get(name, []), folder]
+        if crowded := {name: own for name, own in pieces.items() if len(own) > PIECES_PER_PARTITION}:
+            merged = f"{folder}/merged"
+            pieces |= {name: [merged] for name in self._write_pieces(self._current(crowded), merged)}
+        self._folder.write_bytes(f"{folder}/{_PIECE_LIST}", json.dumps(pieces).encode())
+        self._folder.write_bytes(f"{folder}/_SUCCESS", b"")
+
+    def _write_pieces(self, rows: DataFrame, folder: str) -> list[str]:
+        # Rebalancing gives a small partition one file, and spreads a hot one over as many tasks as it needs.
+        dealt = rows.withColumn(_PARTITION, self._partitioning.name(rows.columns)).hint("rebalance", F.col(_PARTITION))
+        options = {**self._folder.write_options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        dealt.write.partitionBy(_PARTITION).options(**options).parquet(f"{self._folder.path}/{folder}")
+        return [name.partition("=")[2] for name in self._folder.names(folder) if name.startswith(f"{_PARTITION}=")]
+
+    def _pieces(self, before: int | None = None) -> _Pieces:
+        for batch in _complete_batches(self._folder):
+            if before is None or batch.number < before:
+                return json.loads(self._folder.read_bytes(f"{batch.path.rpartition('/')[2]}/{_PIECE_LIST}"))
+        return {}
+
+    def _narrow(self, pieces: _Pieces, like: DataFrame) -> tuple[_Pieces, Callable[..., DataFrame]]:
+        """The partitions that could hold a match for `like`, and a join that keeps the matches among some rows."""
+        known, wanted = like.columns, pin(like.distinct())
+        n_bytes, names = wanted.agg(total_bytes(wanted), F.collect_set(self._partitioning.name(known))).first()
+        wanted, names = broadcast_if_small(wanted.select(F.struct("*").alias("_wanted")), n_bytes), set(names)
+        near = {name: own for name, own in pieces.items() if self._partitioning.as_told(name, known) in names}
+        return near, lambda rows, how="left_semi": rows.join(wanted, F.struct(*known) == F.col("_wanted"), how)
+
+    def _current(self, pieces: _Pieces, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        paths = [f"{self._folder.path}/{each}/{_PARTITION}={name}" for name, own in pieces.items() for each in own]
+        rows = keep(self._load(paths))
+        return self._newest_per_key(rows) if self._key and len(paths) > len(pieces) else rows
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows as the newest snapshot of a Parquet table, and return them as read from there."""
     table = StoredTable(rows.sparkSession, path, rows.schema)

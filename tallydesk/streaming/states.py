@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallydesk.functions.numbers import or_zero, readable_count
 from tallydesk.operators.materialize import pin
 from tallydesk.session import output_folder
-from tallydesk.sinks.tables import StoredTable
+from tallydesk.sinks.tables import BY_STATE, PartitionedTable, StoredTable
 from tallydesk.sources import downloads
 from tallydesk.sources.counties import read_counties
 from tallydesk.sources.state_feed import COUNTY
@@ -37,8 +37,8 @@ def stream_county_totals(
         .groupBy(*_IN_PRECINCT)
         .agg(F.max(F.struct("fetched_at", "line_no", "votes"))["votes"].alias("votes"))
     )
-    counts = StoredTable(spark, f"{folder}/counts", in_force.schema, _IN_PRECINCT)
-    totals = StoredTable(spark, f"{folder}/totals", _TOTAL_SCHEMA, _IN_COUNTY)
+    counts = PartitionedTable(spark, f"{folder}/counts", in_force.schema, BY_STATE, _IN_PRECINCT)
+    totals = PartitionedTable(spark, f"{folder}/totals", _TOTAL_SCHEMA, BY_STATE, _IN_COUNTY)
 
     def store(touched: DataFrame, batch: int) -> None:
         # Keys are compared as structs, in which null equals null.

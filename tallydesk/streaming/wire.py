@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallydesk.election import GENERAL
 from tallydesk.functions.times import period_number, seconds_between, update_time
 from tallydesk.session import output_folder
-from tallydesk.sinks.tables import StoredTable
+from tallydesk.sinks.tables import BY_REPORTING_UNIT, BY_STATE, PartitionedTable, StoredTable
 from tallydesk.sources.wire_feed import CANDIDATE, CONTEST, at_level
 from tallydesk.streaming.runner import CATCH_UP, Pace, first_sightings, run_stateful
 
@@ -38,7 +38,7 @@ def stream_latest_results(
         .select(*_CANDIDATE, "record.*")
         .drop("record_no")
     )
-    latest = StoredTable(spark, f"{folder}/latest", freshest.schema, _CANDIDATE)
+    latest = PartitionedTable(spark, f"{folder}/latest", freshest.schema, BY_REPORTING_UNIT, _CANDIDATE)
     run_stateful(freshest, folder, pace, latest.upsert_changes)
     return latest.read()
 
@@ -61,7 +61,7 @@ def stream_race_calls(
         .select(*_CANDIDATE, "call.*")
         .drop("record_no")
     )
-    calls = StoredTable(spark, f"{folder}/calls", earliest.schema, _CANDIDATE)
+    calls = PartitionedTable(spark, f"{folder}/calls", earliest.schema, BY_REPORTING_UNIT, _CANDIDATE)
     alerts = StoredTable(spark, f"{folder}/alerts", earliest.schema)
 
     def store(touched: DataFrame, batch: int) -> None:
@@ -106,7 +106,7 @@ def stream_reporting_sessions(
     """
     folder = output_folder(spark, out_dir, "stream_reporting_sessions")
     records = _records(spark, data_dir, pace).where((F.col("election") == GENERAL) & at_level("county"))
-    sessions = StoredTable(spark, f"{folder}/sessions", _SESSION_SCHEMA, _UNIT)
+    sessions = PartitionedTable(spark, f"{folder}/sessions", _SESSION_SCHEMA, BY_STATE, _UNIT)
 
     def store(updates: DataFrame, batch: int) -> None:
         moments = updates.withColumns(

@@ -150,3 +150,32 @@ def served_versions(document: Path) -> list[str]:
 def file_states(folder: Path) -> dict[str, tuple[int, int]]:
     """For each file in a folder, what changes if it is written again."""
     return {path.name: (path.stat().st_ino, path.stat().st_mtime_ns) for path in folder.iterdir() if path.is_file()}
+
+
+def files_scanned(rows: DataFrame) -> int:
+    """Compute the rows, and add up how many files their scans read by Spark's own metrics."""
+    rows.collect()
+    n_files, steps = 0, [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        kind, children = step.getClass().getSimpleName(), step.children()
+        steps += [children.apply(place) for place in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec":
+            steps.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            steps.append(step.plan())
+        elif kind == "FileSourceScanExec":
+            n_files += step.metrics().apply("numFiles").value()
+    return n_files
+
+
+def result_file(*votes: int | str, office: str = "1001", name: str = "Núñez") -> bytes:
+    race = f"QV;27;0001;{office};Mayor (Ulm);43000"
+    lines = [f"{race};{n};{name} {n};;;NP;3;4;{count};50;99" for n, count in enumerate(votes)]
+    return "\r\n".join(lines).encode("latin-1")
+
+
+def wire_file(state: str, *records: dict) -> bytes:
+    unit = {"level": "county", "reportingunitid": state, "reportingunitname": "Åre", "fipscode": "1"}
+    about = {"raceid": 0, "officename": "President", "statepostal": state, **unit}
+    return json.dumps([about | each for each in records]).encode()
