@@ -24,6 +24,8 @@ class Folder:
     write_options: Mapping[str, str] = {}
     # A move is a request to another machine, and on an object store a slow one.
     concurrent_moves = 32
+    # Whether several tasks can write their own ranges of one file.
+    writes_in_place = False
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -95,6 +97,7 @@ class MountedFolder(Folder):
         "fs.file.impl.disable.cache": "true",
     }
     concurrent_moves = 1
+    writes_in_place = True
 
     def __init__(self, spark: SparkSession, path: str):
         require_shared(spark, path)
