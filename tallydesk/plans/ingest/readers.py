@@ -8,7 +8,8 @@ from tallydesk.operators.materialize import pin
 from tallydesk.session import output_folder
 from tallydesk.sinks.tables import save_table
 from tallydesk.sources import topology, wire_files
-from tallydesk.sources.downloads import read_downloads, read_folder, result_lines, text_lines, utf8_text
+from tallydesk.sources.downloads import read_downloads, read_folder, result_lines, text_lines, typed_lines, utf8_text
+from tallydesk.sources.large_files import numbered_lines
 from tallydesk.sources.tables import text_schema
 
 WIRE_COLUMNS = (
@@ -27,10 +28,13 @@ def read_result_files(
 
     Every non-empty line gives a row. Good lines are stored in `lines`; a line without exactly sixteen
     fields goes whole into `bad_line` and the quarantine. `files_dir` reads a folder of such files instead
-    of the download archive.
+    of the download archive; there a file may be of any size, and is read by several tasks.
     """
     folder = output_folder(spark, out_dir, "read_result_files")
-    lines = result_lines(_downloads(spark, data_dir, files_dir, "results"))
+    if files_dir:
+        lines = typed_lines(numbered_lines(spark, [files_dir]))
+    else:
+        lines = result_lines(read_downloads(spark, data_dir, "results"))
     is_good = F.col("bad_line").isNull()
     good = save_table(lines.where(is_good).drop("bad_line"), f"{folder}/lines")
     bad = lines.where(~is_good).select("file_id", "file_name", "line_no", "bad_line")
@@ -46,7 +50,8 @@ def read_wire_files(
     gives no records and is quarantined. `files_dir` reads a folder of such files instead of the archive.
     """
     folder = output_folder(spark, out_dir, "read_wire_files")
-    parsed = wire_files.with_records(_downloads(spark, data_dir, files_dir, "wire"), WIRE_COLUMNS)
+    files = read_folder(spark, files_dir, "wire") if files_dir else read_downloads(spark, data_dir, "wire")
+    parsed = wire_files.with_records(files, WIRE_COLUMNS)
     is_broken = F.col("records").isNull()
     parsed = pin(parsed.withColumn("payload", F.when(is_broken, F.col("payload"))))
     save_table(parsed.where(is_broken).select("file_id", "file_name", "payload"), f"{folder}/quarantine")
@@ -72,7 +77,3 @@ def read_map_files(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     save_table(broken, f"{folder}/quarantine")
     shapes = topology.shapes(downloads.where(topology.is_document()))
     return shapes.withColumn("n_arcs", count_numbers(F.col("arcs"))).drop("arcs")
-
-
-def _downloads(spark: SparkSession, data_dir: str, files_dir: str | None, kind: str) -> DataFrame:
-    return read_folder(spark, files_dir, kind) if files_dir else read_downloads(spark, data_dir, kind)

@@ -82,17 +82,17 @@ def text_lines(downloads: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def result_fields(downloads: DataFrame) -> DataFrame:
-    """The lines of result files, split into text fields. One with the wrong number is kept whole in `bad_line`."""
-    lines = text_lines(downloads, latin1_text()).withColumn("fields", fields_of(F.col("line")))
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Each `line` of a result file as its fields, numbers read. One with too few or many is kept in `bad_line`."""
+    lines = lines.withColumn("fields", fields_of(F.col("line")))
     is_good = F.size("fields") == len(RESULT_FILE_FIELDS)
     cells = {
         name: F.when(is_good, F.nullif(F.get("fields", index), F.lit("")))
         for index, name in enumerate(RESULT_FILE_FIELDS)
     }
-    return lines.withColumns({**cells, "bad_line": F.when(~is_good, F.col("line"))}).drop("line", "fields")
+    split = lines.withColumns({**cells, "bad_line": F.when(~is_good, F.col("line"))})
+    return with_numbers(split.drop("line", "fields"))
 
 
 def result_lines(downloads: DataFrame) -> DataFrame:
-    """`result_fields` with the numbers read."""
-    return with_numbers(result_fields(downloads.select("file_id", "file_name", "payload")))
+    return typed_lines(text_lines(downloads.select("file_id", "file_name", "payload"), latin1_text()))
