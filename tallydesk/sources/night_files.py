@@ -1,40 +1,71 @@
-"""The raw files of a whole night (`night_files`), in which a download comes as numbered pages.
+"""The raw files of a whole night (`night_files`), in which a download comes as pages, in the order of their names.
 
 Names are like `QV/000003/local.txt` (state, page, feed), `QV/000000/city_table.txt` and
 `2020-11-03/000017/wire.json` (election day, page). All files of one fetch cycle, a poll, share `fetched_at`.
-A page that was tried more than once has several files, of which the last try holds.
-
-The readers here return every line or record, with a `reason` on those that can't be used.
+A page that was tried more than once has several files of one name, of which the last try holds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallydesk.election import FEEDS, NATION
+from tallydesk.election import FEEDS, GENERAL, GENERAL_DATE, NATION
 from tallydesk.functions.codes import recode
-from tallydesk.operators.materialize import broadcast_if_small
-from tallydesk.operators.ranking import last_per_key
-from tallydesk.sources import downloads, wire_files
-from tallydesk.sources.state_feed import SHORT_DOWNLOAD
+from tallydesk.sources import downloads, state_feed, wire_feed, wire_files
 from tallydesk.sources.tables import LOOKUP_FIELDS, RESULT_FIELDS, SCHEMAS
 
-# Each page has this many line or record numbers to itself, so a late page finds its place in the order free.
-NUMBERS_PER_PAGE = 10**10
-
-QUARANTINE_SCHEMA = """
-    file_id bigint, file_name string, fetched_at timestamp_ntz, reason string, number_in_file bigint, content string"""
-
 _ABOUT_POLL = ("election", "fetched_at", "record_no", "landed_at")
 _RECORD_IDS = ("raceid", "reportingunitid", "candidateid", "officename", "statepostal", "unit_level")
 
 
+@dataclass(frozen=True)
+class PageFormat:
+    """How the files of one kind become rows of a table."""
+
+    kind: str
+    table: str
+    download: Sequence[str]  # the columns that the pages of one download share
+    number: str  # the column that numbers a download's rows
+    # files -> the same with the `download` columns, and a `reason` on those that belong to no download
+    identify: Callable[[DataFrame], DataFrame]
+    # files -> their lines or records with `number_in_file`, and a `reason` and the `content` on unusable ones
+    parse: Callable[[DataFrame], DataFrame]
+
+
+def result_pages() -> PageFormat:
+    def identify(files: DataFrame) -> DataFrame:
+        feed = F.regexp_extract("file_name", r"([^/]*)\.txt\z", 1)
+        return files.withColumns({"feed": feed, "reason": F.when(~feed.isin(*FEEDS), "no feed")})
+
+    parse = partial(_delimited, fields=[None, *RESULT_FIELDS])
+    return PageFormat("results", "state_results", state_feed.DOWNLOAD, "line_no", identify, parse)
+
+
+def wire_pages(election: str = GENERAL, election_day: str = GENERAL_DATE) -> PageFormat:
+    def identify(files: DataFrame) -> DataFrame:
+        is_other = ~F.col("file_name").startswith(f"{election_day}/")
+        return files.withColumns({"election": F.lit(election), "reason": F.when(is_other, "another election")})
+
+    return PageFormat("wire", "wire_results", wire_feed.POLL, "record_no", identify, _records)
+
+
+def lookup_pages(kind: str) -> PageFormat:
+    def identify(files: DataFrame) -> DataFrame:
+        return files.withColumn("reason", F.lit(None).cast("string"))
+
+    parse = partial(_delimited, fields=LOOKUP_FIELDS[kind])
+    return PageFormat(kind, f"{kind}_lookup", state_feed.POLL, "line_no", identify, parse)
+
+
 def from_folder(files: DataFrame) -> DataFrame:
     """Files on disk as night files. A poll's files lie in a folder named by its time, like `20201104T031500`.
 
-    A file outside such a folder counts as fetched when it was last modified.
+    A file outside such a folder counts as fetched when it was last modified. A stream takes each path once, so
+    a retry goes into a subfolder of its poll's, like `20201104T031500/retry/QV/000003/local.txt`.
     """
     path, modified = F.col("file_name"), F.col("fetched_at")
     kinds = {"wire.json": "wire", **{f"{kind}_table.txt": kind for kind in LOOKUP_FIELDS}}
@@ -52,77 +83,32 @@ def from_folder(files: DataFrame) -> DataFrame:
     )
 
 
-def number_in_download(number_in_file: Column) -> Column:
-    return _page() * NUMBERS_PER_PAGE + number_in_file
-
-
-def result_lines(files: DataFrame) -> DataFrame:
-    """The lines of result files, in the columns of `state_results`."""
-    named = files.withColumn("feed", F.regexp_extract("file_name", r"([^/]*)\.txt\z", 1))
-    known = F.col("feed").isin(*FEEDS)
-    lines = _delimited(_holding(named.where(known), "statepostal", "feed"), [None, *RESULT_FIELDS])
-    return lines.unionByName(_set_aside(named.where(~known), "no feed"), allowMissingColumns=True)
-
-
-def lookup_lines(files: DataFrame, kind: str) -> DataFrame:
-    """The lines of each state's newest download of a lookup that isn't too short to be real."""
-    pages = _holding(files.where(F.col("kind") == kind), "statepostal")
-    download = ["statepostal", "fetched_at"]
-    newest = (
-        pages.groupBy(*download)
-        .agg(F.sum(downloads.n_bytes()).alias("n_bytes"))
-        .where(F.col("n_bytes") > SHORT_DOWNLOAD)
-        .groupBy("statepostal")
-        .agg(F.max("fetched_at").alias("fetched_at"))
-    )
-    return _delimited(pages.join(broadcast_if_small(newest), download, "left_semi"), LOOKUP_FIELDS[kind])
-
-
-def wire_records(files: DataFrame, election: str, election_day: str) -> DataFrame:
-    """The records of one election's wire files, in the columns of `wire_results`."""
-    columns = [name for name in StructType.fromDDL(SCHEMAS["wire_results"]).names if name not in _ABOUT_POLL]
-    known = F.col("file_name").startswith(f"{election_day}/")
-    parsed = wire_files.with_records(_holding(files.where(known)), columns)
-    about_file = ["file_id", "file_name", "fetched_at", "record"]
-    lacks_id = F.expr(" OR ".join(f"{name} IS NULL" for name in _RECORD_IDS))
-    records = wire_files.typed_records(parsed, columns, *about_file).withColumns(
-        {
-            "election": F.lit(election),
-            "number_in_file": F.col("record_no"),
-            "record_no": number_in_download(F.col("record_no")),
-            "reason": F.when(lacks_id, "record without ids"),
-            "content": F.when(lacks_id, F.to_json("record")),
-        }
-    )
-    broken = _set_aside(parsed.where("records IS NULL"), "broken file")
-    unused = broken.unionByName(_set_aside(files.where(~known), "another election"))
-    return records.drop("record").unionByName(unused, allowMissingColumns=True)
-
-
-def _page() -> Column:
-    return F.zeroifnull(F.regexp_extract("file_name", r"/(\d{1,8})/[^/]*\z", 1).try_cast("bigint"))
-
-
-def _holding(files: DataFrame, *download: str) -> DataFrame:
-    return last_per_key(files.withColumn("page", _page()), [*download, "fetched_at", "page"], "file_id")
-
-
 def _delimited(files: DataFrame, fields: Sequence[str | None]) -> DataFrame:
     """The files' lines split into the named fields, null where empty. An empty file gives one unusable row."""
     text = F.nullif(downloads.latin1_text(), F.lit(""))
     lines = downloads.text_lines(files, F.coalesce(text, F.lit("(empty file)")))
     is_bad = F.size("fields") != len(fields)
     cells = {name: F.nullif(F.get("fields", place), F.lit("")) for place, name in enumerate(fields) if name}
-    about_line = {
-        "number_in_file": F.col("line_no"),
-        "line_no": number_in_download(F.col("line_no")),
-        "reason": F.when(is_bad, "bad line"),
-        "content": F.when(is_bad, F.col("line")),
-    }
+    about_line = {"reason": F.when(is_bad, "bad line"), "content": F.when(is_bad, F.col("line"))}
     split = lines.withColumn("fields", downloads.fields_of(F.col("line")))
-    return split.withColumns(cells | about_line).drop("line", "fields")
+    return split.withColumns(cells | about_line).withColumnRenamed("line_no", "number_in_file").drop("line", "fields")
 
 
-def _set_aside(files: DataFrame, reason: str) -> DataFrame:
-    content = downloads.utf8_text().alias("content")
-    return files.select("file_id", "file_name", "fetched_at", F.lit(reason).alias("reason"), content)
+def _records(files: DataFrame) -> DataFrame:
+    """The files' records, typed. A file that isn't an array of objects gives one unusable row."""
+    columns = [name for name in StructType.fromDDL(SCHEMAS["wire_results"]).names if name not in _ABOUT_POLL]
+    parsed = wire_files.with_records(files, columns).withColumns(
+        {
+            "broken": F.when(F.col("records").isNull(), downloads.utf8_text()),
+            "records": F.coalesce("records", F.array(F.lit(None))),
+        }
+    )
+    about_file = ["file_id", "file_name", "election", "fetched_at", "landed_at", "broken", "record"]
+    is_broken, lacks_id = F.col("record").isNull(), F.expr(" OR ".join(f"{name} IS NULL" for name in _RECORD_IDS))
+    about_record = {
+        "number_in_file": F.when(~is_broken, F.col("record_no")),
+        "reason": F.when(is_broken, "broken file").when(lacks_id, "record without ids"),
+        "content": F.when(is_broken, F.col("broken")).when(lacks_id, F.to_json("record")),
+    }
+    records = wire_files.typed_records(parsed, columns, *about_file).withColumns(about_record)
+    return records.drop("broken", "record", "record_no")

@@ -1,7 +1,8 @@
 """Declared schemas of the input tables, and how to read them in batch or as streams.
 
 A table is the Parquet file or folder `<data_dir>/<name>.parquet`. A lookup, which is replaced as a whole, may
-instead be a stored table `<data_dir>/<name>`, as the jobs that load lookups leave it.
+instead be a stored table `<data_dir>/<name>`, as the jobs that load lookups leave it, and a results table may be
+the archive `<data_dir>/<name>` that is kept from raw files (see `page_archive`).
 """
 
 from collections.abc import Iterable, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from tallydesk.functions.times import time_literal
 from tallydesk.operators.materialize import broadcast_if_small, pin, total_bytes
 from tallydesk.sinks.files import Folder
-from tallydesk.sinks.tables import StoredTable
+from tallydesk.sinks.tables import BY_POLL, BY_STATE_AND_POLL, PartitionedTable, StoredTable
 
 # The fields of a state's result file after the first one, which is the state.
 RESULT_FIELDS = (
@@ -105,8 +106,17 @@ SCHEMAS = {
         target_name string, new_value string""",
 }
 
+# How the results tables are laid out wherever they are stored. A wire poll is one response for all states.
+RESULT_PARTITIONS = {"state_results": BY_STATE_AND_POLL, "wire_results": BY_POLL}
+
+
+def is_archive(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return name in RESULT_PARTITIONS and Folder(spark, data_dir).holds(f"{name}/rows")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if is_archive(spark, data_dir, name):
+        return _archived_rows(spark, data_dir, name).read()
     if name.endswith("_lookup") and Folder(spark, data_dir).holds(name):
         return StoredTable(spark, f"{data_dir}/{name}", SCHEMAS[name]).read()
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -118,15 +128,24 @@ def store_lookup(rows: DataFrame, data_dir: str, name: str) -> None:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table as a stream of the files that land in it."""
+    """The table as a stream of the files that land in it.
+
+    A stream can't take back the rows that an archive retracts after they were read; it gets their successors too.
+    """
     # The schema is taken from a batch read so that a wrong path fails instead of waiting forever.
     reader = file_stream(spark, read_table(spark, data_dir, name).schema, files_per_batch)
+    if is_archive(spark, data_dir, name):
+        return _archived_rows(spark, data_dir, name).follow(reader)
     if Folder(spark, data_dir).holds(f"{name}.parquet/_spark_metadata"):
         return reader.parquet(f"{data_dir}/{name}.parquet")
     # Unless another stream writes the table, it may be a single file, which only a pattern can name.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def _archived_rows(spark: SparkSession, data_dir: str, name: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{data_dir}/{name}/rows", SCHEMAS[name], RESULT_PARTITIONS[name])
+
+
 def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark skips a file whose modification time is a week behind the newest one's.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")

@@ -11,12 +11,12 @@ from tallydesk.sources.downloads import utf8_text
 from tallydesk.sources.tables import SCHEMAS, text_schema
 
 # The columns of `wire_results` whose key in a record has another name.
-_KEYS = {"unit_level": "level", "first_name": "first", "last_name": "last"}
+RECORD_KEYS = {"unit_level": "level", "first_name": "first", "last_name": "last"}
 
 
 def with_records(downloads: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `records`, with the given columns' values as text; null unless the payload is an array of objects."""
-    schema = f"array<struct<{text_schema(_KEYS.get(name, name) for name in columns)}>>"
+    schema = f"array<struct<{text_schema(RECORD_KEYS.get(name, name) for name in columns)}>>"
     parsed = downloads.withColumn("records", F.when(is_json_array(utf8_text()), F.from_json(utf8_text(), schema)))
     return parsed.withColumn("records", F.when(F.forall("records", lambda each: each.isNotNull()), F.col("records")))
 
@@ -25,7 +25,7 @@ def typed_records(downloads: DataFrame, columns: Sequence[str], *about_file: Col
     """One row per element of `records`, numbered from 1. A missing or mistyped value is null."""
     types = StructType.fromDDL(SCHEMAS["wire_results"])
     cells = [
-        typed_value(F.col("record")[_KEYS.get(name, name)], types[name].dataType.simpleString()).alias(name)
+        typed_value(F.col("record")[RECORD_KEYS.get(name, name)], types[name].dataType.simpleString()).alias(name)
         for name in columns
     ]
     exploded = downloads.select("*", F.posexplode("records").alias("index", "record"))

@@ -1,6 +1,5 @@
 WITH pages AS (
-    SELECT *, regexp_extract(file_name, '/(\d+)/', 1)::BIGINT * 10000000000 AS first_number
-    FROM night_files WHERE kind = 'results'
+    SELECT * FROM night_files WHERE kind = 'results'
     QUALIFY file_id = max(file_id) OVER (PARTITION BY statepostal, file_name, fetched_at)
 ), texts AS (
     SELECT *, regexp_extract(file_name, '([^/]*)\.txt$', 1) AS feed, array_to_string(
@@ -11,7 +10,8 @@ WITH pages AS (
     SELECT *, list_transform(string_split(line, ';'), lambda field: nullif(field, '')) AS f
     FROM texts, unnest(regexp_split_to_array(content, '\r?\n')) WITH ORDINALITY AS lines(line, number)
 )
-SELECT statepostal, feed, fetched_at, first_number + number AS line_no, fetched_at AS landed_at,
+SELECT statepostal, feed, fetched_at,
+    row_number() OVER (PARTITION BY statepostal, feed, fetched_at ORDER BY file_name, number) AS line_no, landed_at,
     f[2] AS county_id_sos, f[3] AS precinct_id, f[4] AS office_id, f[5] AS seatname,
     f[6] AS district, f[7] AS cand_order, f[8] AS full_name, f[9] AS suffix, f[10] AS incumbent, f[11] AS party,
     f[12] AS precinctsreporting, f[13] AS precinctstotal, f[14] AS votecount, f[15] AS votepct, f[16] AS votes_office

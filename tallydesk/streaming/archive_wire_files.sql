@@ -1,11 +1,10 @@
 WITH pages AS (
-    SELECT *, regexp_extract(file_name, '/(\d+)/', 1)::BIGINT * 10000000000 AS first_number
-    FROM night_files WHERE kind = 'wire'
+    SELECT * FROM night_files WHERE kind = 'wire'
     QUALIFY file_id = max(file_id) OVER (PARTITION BY statepostal, file_name, fetched_at)
 ), documents AS (
     SELECT *, try_cast(try(decode(payload)) AS JSON) AS document FROM pages WHERE starts_with(file_name, '2020-11-03/')
 ), records AS (
-    SELECT 'general' AS election, fetched_at, first_number + number AS record_no, fetched_at AS landed_at,
+    SELECT file_name, 'general' AS election, fetched_at, number AS record_no, landed_at,
         try_cast(r ->> 'raceid' AS BIGINT) AS raceid, r ->> 'reportingunitid' AS reportingunitid,
         try_cast(r ->> 'candidateid' AS BIGINT) AS candidateid, r ->> 'officename' AS officename,
         r ->> 'seatname' AS seatname, r ->> 'statepostal' AS statepostal, r ->> 'statename' AS statename,
@@ -21,5 +20,7 @@ WITH pages AS (
     WHERE json_type(document) = 'ARRAY'
     QUALIFY bool_and(json_type(r) IS NOT DISTINCT FROM 'OBJECT') OVER (PARTITION BY file_id)
 )
-SELECT * FROM records
+SELECT * EXCLUDE (file_name)
+    REPLACE (row_number() OVER (PARTITION BY fetched_at ORDER BY file_name, record_no) AS record_no)
+FROM records
 WHERE COLUMNS(['raceid', 'reportingunitid', 'candidateid', 'officename', 'statepostal', 'unit_level']) IS NOT NULL

@@ -1,27 +1,19 @@
 """From raw downloads to the two result tables that all other jobs read.
 
-Unlike other jobs, these write straight into `out_dir`, as `state_results.parquet` and `wire_results.parquet`,
-so that it can serve as the other jobs' data folder. What they can't use goes to `quarantine/`. Files come from
-the `night_files` table, or with `files_dir` from a folder into which a fetcher moves each finished file.
-
-The tables only grow, so that streams can follow them, and never get a line or record number twice. If a retry
-lands in a later batch than the try before it, it adds what that one lacked; where the two disagree, the stored
-row stays and the new one is quarantined. A row's `landed_at` is its fetch time, whichever try brought it.
+Unlike other jobs, these write straight into `out_dir`, as the archives `state_results/` and `wire_results/` (see
+`page_archive`), so that it can serve as the other jobs' data folder. Files come from the `night_files` table, or
+with `files_dir` from a folder into which a fetcher moves each finished file. A retry replaces its page, whenever
+it lands.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.election import GENERAL, GENERAL_DATE
-from tallydesk.operators.materialize import pin
 from tallydesk.session import output_root
-from tallydesk.sinks.files import open_folder
-from tallydesk.sinks.tables import StoredTable
-from tallydesk.sources import downloads, night_files, state_feed, wire_feed
-from tallydesk.sources.tables import read_table, rows_of
+from tallydesk.sources import downloads, night_files
+from tallydesk.sources.page_archive import PageArchive
+from tallydesk.sources.tables import read_table
 from tallydesk.streaming.runner import CATCH_UP, Pace, await_all, start_batches
 
 
@@ -33,12 +25,12 @@ def archive_result_files(
     files_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Append the well-formed lines of the states' result files to `state_results`, each line once.
+    """Keep the well-formed lines of the states' result files as `state_results`, from each page's last try.
 
-    A download's lines are numbered across its pages, with gaps.
+    A download's lines are numbered from 1 across its pages.
     """
-    files = _landing(spark, data_dir, files_dir, pace, "results")
-    return _archive(files, night_files.result_lines, "state_results", state_feed.DOWNLOAD, "line_no", out_dir, pace)
+    files = landing_files(spark, data_dir, files_dir, pace)
+    return _archive(files, night_files.result_pages(), "results", out_dir, pace)
 
 
 def archive_wire_files(
@@ -51,50 +43,28 @@ def archive_wire_files(
     election_day: str = GENERAL_DATE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Append the records of the wire's files to `wire_results`, each record once.
+    """Keep the records of the wire's files as `wire_results`, from each page's last try.
 
-    All pages of a fetch cycle make one poll, whose records are numbered across them, with gaps. Broken files,
+    All pages of a fetch cycle make one poll, whose records are numbered from 1 across them. Broken files,
     those of another election and records that don't say whose figures they are stay out.
     """
-    files = _landing(spark, data_dir, files_dir, pace, "wire")
-    parse = partial(night_files.wire_records, election=election, election_day=election_day)
-    return _archive(files, parse, "wire_results", wire_feed.POLL, "record_no", out_dir, pace, f"wire_{election}")
+    files = landing_files(spark, data_dir, files_dir, pace)
+    return _archive(files, night_files.wire_pages(election, election_day), f"wire_{election}", out_dir, pace)
 
 
-def _landing(spark: SparkSession, data_dir: str, files_dir: str | None, pace: Pace, kind: str) -> DataFrame:
+def landing_files(spark: SparkSession, data_dir: str, files_dir: str | None, pace: Pace) -> DataFrame:
+    """The night files as a stream."""
     if files_dir:
-        files = night_files.from_folder(downloads.stream_folder(spark, files_dir, kind, pace.files_per_batch))
-    else:
-        files = pace.read(spark, data_dir, "night_files")
-    return files.where(F.col("kind") == kind)
+        return night_files.from_folder(downloads.stream_folder(spark, files_dir, "results", pace.files_per_batch))
+    return pace.read(spark, data_dir, "night_files")
 
 
 def _archive(
-    files: DataFrame,
-    parse: Callable[[DataFrame], DataFrame],
-    table: str,
-    fetch: Sequence[str],
-    number: str,
-    out_dir: str | None,
-    pace: Pace,
-    stream: str = "results",
+    files: DataFrame, page_format: night_files.PageFormat, stream: str, out_dir: str | None, pace: Pace
 ) -> DataFrame:
     spark = files.sparkSession
     root = output_root(spark, out_dir)
-    open_folder(spark, root).create(f"{table}.parquet")
-    quarantine = StoredTable(spark, f"{root}/quarantine/{stream}", night_files.QUARANTINE_SCHEMA)
-    columns = read_table(spark, root, table).columns
-
-    def store(landed: DataFrame, batch: int) -> None:
-        archived = rows_of(read_table(spark, root, table), landed.select("fetched_at").distinct())
-        values = F.struct(*columns)
-        rows = pin(parse(landed).withColumn("landed_at", F.col("fetched_at")))
-        known = archived.select(*fetch, number, values.alias("archived"))
-        sound = rows.where("reason IS NULL").join(known, [*fetch, number], "left")
-        disputed = {"reason": F.lit("differs from an earlier try"), "content": F.to_json(values)}
-        conflicts = sound.where(values != F.col("archived")).withColumns(disputed).drop("archived")
-        quarantine.upsert(rows.where("reason IS NOT NULL").unionByName(conflicts), batch)
-        sound.where("archived IS NULL").select(*columns).write.parquet(f"{root}/{table}.parquet", "append")
-
-    await_all(start_batches(files, f"{root}/_streams/{stream}", pace, store))
-    return read_table(spark, root, table)
+    archive = PageArchive(spark, f"{root}/{page_format.table}", page_format)
+    own = files.where(F.col("kind") == page_format.kind)
+    await_all(start_batches(own, f"{root}/_streams/{stream}", pace, lambda landed, _: archive.take_in(landed)))
+    return read_table(spark, root, page_format.table)
