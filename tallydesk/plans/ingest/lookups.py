@@ -1,14 +1,21 @@
 """Loading the states' city, school district, ballot question and precinct lists."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydesk.functions.codes import composite_key, recode
 from tallydesk.operators.materialize import pin
+from tallydesk.operators.ranking import last_per_key
 from tallydesk.session import output_root
-from tallydesk.sinks.tables import save_json, save_table
+from tallydesk.sinks.tables import StoredTable, save_json, save_table
 from tallydesk.sources import downloads, night_files
-from tallydesk.sources.tables import LOOKUP_FIELDS, store_lookup
+from tallydesk.sources.lookup_versions import VERSION, LookupHistory
+from tallydesk.sources.tables import LOOKUP_FIELDS, SCHEMAS, read_table, store_lookup
+
+logger = logging.getLogger(__name__)
 
 # The fields that, run together, give the key by which results pages look a line up.
 LOOKUP_KEY_FIELDS = {
@@ -21,13 +28,18 @@ def supporting_tables_load(spark: SparkSession, data_dir: str, *, out_dir: str |
     """Load the four lookups from their downloaded text files, as one JSON table per kind.
 
     Each file's newest download is used, unless that is too short to be real; then the one before stays in
-    force. Lines with the wrong number of fields are quarantined. The lookups are also stored straight in `out_dir`,
-    where any job that is given it as its data folder finds them. Returns the lines that were loaded.
+    force, even if only an earlier run had it. Lines with the wrong number of fields are quarantined. The lookups are
+    also stored straight in `out_dir`, where any job that is given it as its data folder finds them. Returns the
+    lines in force.
     """
     root = output_root(spark, out_dir)
     folder = f"{root}/supporting_tables_load"
     usable = downloads.read_downloads(spark, data_dir, *LOOKUP_FIELDS).where(~downloads.is_short())
-    lines = pin(downloads.text_lines(downloads.newest_per_file(usable), downloads.latin1_text()))
+    files = _in_force(usable, StoredTable(spark, f"{folder}/downloads", SCHEMAS["feed_files"], ["file_name"]))
+    place = F.row_number().over(Window.partitionBy("kind", "statepostal").orderBy("file_name"))
+    # No file has 2^31 lines, so each file of a state's lookup has that many line numbers to itself.
+    first_lines = files.select("file_name", F.shiftleft((place - 1).cast("bigint"), 31).alias("first_line"))
+    lines = pin(downloads.text_lines(files.join(first_lines, "file_name"), downloads.latin1_text()))
     lines = lines.withColumn("field_values", downloads.fields_of(F.col("line")))
 
     kind = F.col("kind")
@@ -38,17 +50,54 @@ def supporting_tables_load(spark: SparkSession, data_dir: str, *, out_dir: str |
         F.when(kind == name, composite_key(*[_field(name, field) for field in fields]))
         for name, fields in LOOKUP_KEY_FIELDS.items()
     ]
+    lookup_key = F.coalesce(*keys).alias("lookup_key")
     loaded = lines.where(fits).select(
-        "file_name", "line_no", "kind", "statepostal", "field_values", F.coalesce(*keys).alias("lookup_key")
+        "file_name", "line_no", "kind", "statepostal", "field_values", lookup_key, "first_line"
     )
     for name, fields in LOOKUP_FIELDS.items():
         named = [_field(name, field).alias(field) for field in fields]
         key = ["lookup_key"] if name in LOOKUP_KEY_FIELDS else []
-        table = loaded.where(kind == name).select("statepostal", "file_name", "line_no", *named, *key)
-        save_json(table, f"{folder}/{name}")
-        numbered = table.withColumn("line_no", night_files.number_in_download(F.col("line_no")))
+        own = loaded.where(kind == name)
+        save_json(own.select("statepostal", "file_name", "line_no", *named, *key), f"{folder}/{name}")
+        numbered = own.select("statepostal", F.expr("first_line + line_no AS line_no"), *named)
         store_lookup(numbered.replace("", None), root, f"{name}_lookup")
-    return loaded
+    return loaded.drop("first_line")
+
+
+def lookup_version_history(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
+    """Keep every good version of each state's four lookups, with the time for which it was in force.
+
+    Files come from `night_files`, or from the folder `files_dir`, and may be only the new ones. The history is stored
+    straight in `out_dir`, where `LookupHistory.as_of` gives the lookups of any time, and other jobs find the newest.
+    A failed fetch erases nothing, and is reported. Returns every version's lines, with the fetches that failed
+    while it was in force.
+    """
+    history = LookupHistory(spark, output_root(spark, out_dir))
+    if files_dir:
+        history.take_in(night_files.from_folder(downloads.read_folder(spark, files_dir, "results")))
+    else:
+        history.take_in(read_table(spark, data_dir, "night_files"))
+    if n_failed := reduce(DataFrame.union, map(history.fetches, LOOKUP_FIELDS)).where("has_failed").count():
+        logger.warning("%d fetches of lookups have failed; the last good versions stayed in force", n_failed)
+
+    def listed(kind: str) -> DataFrame:
+        versions = pin(history.versions(kind))
+        lines = history.lines(kind, versions.select(*VERSION)).join(versions, VERSION)
+        values = F.array(*LOOKUP_FIELDS[kind]).alias("field_values")
+        return lines.select(F.lit(kind).alias("kind"), *VERSION, "valid_to", "line_no", values, "n_failed")
+
+    return reduce(DataFrame.union, map(listed, LOOKUP_FIELDS))
+
+
+def _in_force(usable: DataFrame, kept: StoredTable) -> DataFrame:
+    """Each file's newest usable download of this run and all earlier ones."""
+    both = usable.withColumn("is_kept", F.lit(False)).unionByName(kept.read().withColumn("is_kept", F.lit(True)))
+    newest = pin(last_per_key(both, ["file_name"], "fetched_at", "file_id", "is_kept"))
+    if not (newer := newest.where("NOT is_kept")).isEmpty():
+        kept.upsert(newer, kept.next_batch())
+    return newest
 
 
 def _field(kind: str, field: str) -> Column:

@@ -16,33 +16,37 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallydesk.functions.codes import row_hash
 from tallydesk.functions.numbers import or_false
 from tallydesk.functions.times import file_stamp
-from tallydesk.operators.materialize import broadcast_if_small, pin, total_bytes
+from tallydesk.operators.materialize import broadcast_if_small, no_rows, pin, total_bytes
 from tallydesk.operators.ordering import OrderedGroups, sequence_slice
 from tallydesk.plans.publishing.serving import Shelf
 from tallydesk.session import ROWS_PER_SLICE, output_folder
 from tallydesk.sinks.documents import FileFormat, document_name, part_number
-from tallydesk.sinks.tables import StoredTable
+from tallydesk.sinks.tables import PartitionedTable, Partitioning
 
 logger = logging.getLogger(__name__)
 
-PUBLISHED, UNCHANGED, REJECTED, SKIPPED = "published", "unchanged", "rejected", "skipped"
-NOT_DUE = "not due"
+PUBLISHED, UNCHANGED, REJECTED, SKIPPED, RETRACTED = "published", "unchanged", "rejected", "skipped", "retracted"
+NOT_DUE, GONE = "not due", "all rows retracted"
 
 VERSION = ["area", "version_at"]
 
-# `watched_digest` covers the sequence of watched values, `rows_digest` their line numbers too, and the input
-# figures the rows as they came, repeats included. `slices` says where each stretch of line numbers begins.
+# `n_named` counts the rows that a lookup named, and `n_called` those marked as winners. `watched_digest` covers
+# the sequence of watched values, `rows_digest` all that the files would show, and the input figures the rows as
+# they came, repeats included. `slices` says where each stretch of line numbers begins.
 LOG_SCHEMA = """
     area string, version_at timestamp_ntz, outcome string, reason string, n_rows bigint,
+    n_named bigint, n_called bigint, votes bigint,
     serving_version timestamp_ntz, is_latest boolean, is_verified boolean, opens_right boolean,
     watched_digest bigint, rows_digest bigint, n_input bigint, input_digest decimal(38,0),
     slices array<struct<slice: bigint, position: bigint>>"""
+TALLIES = ["n_rows", "n_named", "n_called", "votes"]
 _INPUT = ["n_input", "input_digest"]
-_FIGURES = [*VERSION, "n_rows", "opens_right", "watched_digest", "rows_digest", *_INPUT, "slices"]
+_FIGURES = [*VERSION, *TALLIES, "opens_right", "watched_digest", "rows_digest", *_INPUT, "slices"]
 _VERDICT = ["reason", "outcome", "serving_version", "is_latest", "is_verified"]
 
 
@@ -68,6 +72,11 @@ class Draft:
         """Also put some polls (`area`, `version_at`) on record as not due."""
         return replace(self, polls=self.polls.unionByName(polls.withColumn("reason", F.lit(NOT_DUE))))
 
+    def covering(self, polls: DataFrame) -> Self:
+        """Also put those of some polls that the draft doesn't have on record as no longer there."""
+        gone = polls.join(self.polls, VERSION, "left_anti").withColumn("reason", F.lit(GONE))
+        return replace(self, polls=self.polls.unionByName(gone))
+
     @cached_property
     def slice(self) -> Column:
         return F.xxhash64(sequence_slice(self.rows.sparkSession, self.order, self.sequence)).alias("slice")
@@ -90,15 +99,21 @@ class Publication:
         return self.select(*self.draft.columns)
 
 
-def publication_log(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/log", LOG_SCHEMA, VERSION)
+def publication_log(spark: SparkSession, folder: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{folder}/log", LOG_SCHEMA, Partitioning(["area"]), VERSION)
+
+
+def verdicts(draft: Draft) -> DataFrame:
+    """The log that publishing the draft into a new folder would leave. Nothing is written."""
+    nothing = no_rows(draft.rows.sparkSession, StructType.fromDDL(LOG_SCHEMA))
+    return _judge(draft, _figures(draft, _hashes(draft)), nothing)
 
 
 def publish(draft: Draft, out_dir: str | None) -> Publication:
     """Bring the draft's areas in line with it. Nothing of any other area is read or written.
 
-    A poll that the log already has is judged anew if its rows have changed, which is how late rows get in.
-    Polls outside the draft keep their figures.
+    A poll that the log already has is judged anew if its rows have changed, which is how late rows and retries
+    get in. Polls outside the draft keep their figures.
     """
     spark = draft.rows.sparkSession
     folder = output_folder(spark, out_dir, draft.product)
@@ -158,14 +173,21 @@ def _struct(*names: str) -> str:
 
 
 def _hashes(draft: Draft) -> DataFrame:
-    """The draft's rows cut down to their place in the order and some hashes."""
+    """The draft's rows cut down to their place in the order, some hashes and what the log counts."""
+
+    def shown(*names: str) -> list[str]:
+        return [name for name in names if name in draft.columns]
+
     return draft.rows.select(
         *VERSION,
         *draft.order,
         draft.slice,
         (F.lit(True) if draft.opening is None else or_false(draft.opening)).alias("may_open"),
         row_hash(draft.watched).alias("watched"),
-        row_hash(draft.order).alias("line"),
+        row_hash(dict.fromkeys([*draft.order, *draft.columns])).alias("line"),
+        F.coalesce(*shown("location_name", "precinct_name"), F.lit(None)).isNotNull().alias("is_named"),
+        F.expr(" OR ".join([*shown("winner", "manual_winner"), "false"])).alias("is_called"),
+        F.coalesce(*shown("votecount"), F.lit(0)).alias("votes"),
     )
 
 
@@ -182,6 +204,9 @@ def _figures(draft: Draft, hashes: DataFrame) -> DataFrame:
     numbered = ordered.with_running_total("position", F.expr("least(count, 1)"))
     slices = numbered.per_slice("slice").agg(
         F.expr("count(*) AS n_rows"),
+        F.expr("count_if(is_named) AS n_named"),
+        F.expr("count_if(is_called) AS n_called"),
+        F.expr("try_sum(votes) AS votes"),
         F.expr("bool_or(position = 1 AND may_open) AS opens_right"),
         F.expr("bit_xor(xxhash64(position, watched)) AS watched_digest"),
         F.expr("bit_xor(xxhash64(line, watched)) AS rows_digest"),
@@ -189,7 +214,7 @@ def _figures(draft: Draft, hashes: DataFrame) -> DataFrame:
         F.expr("min(position) AS position"),
     )
     return slices.groupBy(*VERSION).agg(
-        *[F.expr(f"sum({name}) AS {name}") for name in ("n_rows", *_INPUT)],
+        *[F.expr(f"try_sum({name}) AS {name}") for name in (*TALLIES, *_INPUT)],
         *[F.expr(f"bit_xor({name}) AS {name}") for name in ("watched_digest", "rows_digest")],
         F.expr("bool_or(opens_right) AS opens_right"),
         F.expr("sort_array(collect_list(struct(slice, position))) AS slices"),
@@ -228,6 +253,7 @@ def _judge(draft: Draft, figures: DataFrame, earlier: DataFrame) -> DataFrame:
     previous = f"last({accepted}, true) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     outcome = f"""CASE
         WHEN reason = '{NOT_DUE}' THEN '{SKIPPED}'
+        WHEN reason = '{GONE}' THEN '{RETRACTED}'
         WHEN reason IS NOT NULL THEN '{REJECTED}'
         WHEN {accepted} = {previous} THEN '{UNCHANGED}'
         ELSE '{PUBLISHED}' END"""

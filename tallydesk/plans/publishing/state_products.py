@@ -1,10 +1,14 @@
 """The products made from the states' own files, one document per state.
 
 A new version is due only when the counts change, compared as the feed spelt them: a corrected name
-alone doesn't make one.
+alone doesn't make one. A corrected lookup counts from the next poll on, so published versions keep their names.
+
+A draft takes a lookup either as one table for all polls, or with `fetched_at`, as the rows in force for each poll.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
+from typing import NamedTuple
 from urllib.parse import quote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,15 +19,15 @@ from tallydesk.functions.codes import recode
 from tallydesk.functions.formats import text
 from tallydesk.functions.numbers import two_decimal_ratio
 from tallydesk.functions.seats import office_class
-from tallydesk.plans.publishing.publisher import VERSION, Draft, publish
+from tallydesk.plans.publishing.publisher import VERSION, Draft, publication_log, publish
+from tallydesk.session import output_root, run_side_by_side
 from tallydesk.sinks.documents import CSV, JSON, FileFormat
 from tallydesk.sources.counties import one_per_code
+from tallydesk.sources.lookup_versions import LookupRecord, in_one_form, poll_column
 from tallydesk.sources.overrides import newest_overrides, read_overrides
-from tallydesk.sources.state_feed import COUNTY, PRECINCT, full_downloads, read_lines, with_numbers
+from tallydesk.sources.state_feed import COUNTY, POLL, PRECINCT, full_downloads, read_lines, with_numbers
 from tallydesk.sources.tables import RESULT_FIELDS, read_table
 
-POLL = ["statepostal", "fetched_at"]
-
 _JOINED_FIELDS = tuple(name for name in RESULT_FIELDS if name not in ("precinct_id", "cand_order"))
 JOINED_COLUMNS = ("officename", "line_no", "lookup_line", *_JOINED_FIELDS, "location_name", "precinctsreportingpct")
 JOINED_ORDER = ("feed_no", "line_no", "lookup_line")
@@ -53,8 +57,7 @@ def local_results_joined_publish(
     Write-ins are left out, and a place that spans counties is listed under each. One short or missing
     feed blocks the poll. Returns the rows of every published version.
     """
-    cities, schools = (read_table(spark, data_dir, name) for name in ("city_lookup", "school_lookup"))
-    return publish(joined_draft(read_lines(spark, data_dir), cities, schools), out_dir).rows
+    return _publish_with_lookups(JOINED, spark, data_dir, out_dir)
 
 
 def local_results_summary_publish(
@@ -89,17 +92,17 @@ def precinct_president_flat_publish(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the presidential precinct results as flat CSV for the web map, with names and FIPS codes."""
-    precincts, counties = (read_table(spark, data_dir, name) for name in ("precinct_lookup", "county_lookup"))
-    return publish(president_flat_draft(read_lines(spark, data_dir), precincts, counties), out_dir).rows
+    return _publish_with_lookups(PRESIDENT_FLAT, spark, data_dir, out_dir)
 
 
 def joined_rows(lines: DataFrame, cities: DataFrame, schools: DataFrame) -> DataFrame:
     """The court and local lines but for write-ins, once for each lookup row of their city or school district."""
+    cities, schools = in_one_form([cities, schools], lines)
     places = _places(cities, "local", "fips_code").unionByName(_places(schools, "school", "school_dist_num"))
     is_placed = F.col("lookup_line").isNotNull()
     return (
         _local_rows(lines.where(~F.col("full_name").eqNullSafe(WRITE_IN)), _JOINED_FIELDS)
-        .join(places, ["statepostal", "feed", "district"], "left")
+        .join(places, ["statepostal", "feed", "district", *poll_column(places)], "left")
         .withColumn("county_id_sos", F.when(is_placed, F.col("place_county")).otherwise(F.col("county_id_sos")))
     )
 
@@ -161,11 +164,11 @@ def major_party_draft(lines: DataFrame) -> Draft:
 
 def president_flat_draft(lines: DataFrame, precincts: DataFrame, counties: DataFrame) -> Draft:
     kept = lines.where((F.col("feed") == "precinct") & (F.col("office_id") == PRESIDENT_OFFICE_ID))
-    names = precincts.select(*PRECINCT, "precinct_name", F.col("line_no").alias("lookup_line"))
+    precinct, county = [*PRECINCT, *poll_column(precincts)], [*COUNTY, *poll_column(counties)]
     rows = (
         _rows(kept, ["county_id_sos", "precinct_id", *_RESULT])
-        .join(names, PRECINCT, "left")
-        .join(one_per_code(counties).select(*COUNTY, F.col("fips").alias("county_fips")), COUNTY, "left")
+        .join(precincts.select(*precinct, "precinct_name", F.col("line_no").alias("lookup_line")), precinct, "left")
+        .join(one_per_code(counties, county).select(*county, F.col("fips").alias("county_fips")), county, "left")
         .withColumns({"officename": F.lit("pres"), "unit_level": F.lit("p")})
     )
     place = ("precinct_id", "precinct_name")
@@ -180,6 +183,38 @@ def president_flat_draft(lines: DataFrame, precincts: DataFrame, counties: DataF
     )
 
 
+class NamedProduct(NamedTuple):
+    """A product whose `draft` takes the lines and then these `lookups`."""
+
+    name: str
+    draft: Callable[..., Draft]
+    lookups: Sequence[str]
+
+
+JOINED = NamedProduct("local_results_joined_publish", joined_draft, ("city_lookup", "school_lookup"))
+PRESIDENT_FLAT = NamedProduct(
+    "precinct_president_flat_publish", president_flat_draft, ("precinct_lookup", "county_lookup")
+)
+
+
+def recorded_lookup(product: str, name: str, polls: DataFrame, data_dir: str, root: str) -> DataFrame:
+    """A lookup table for some polls of a product: as it is now, but as it was for those that the log already has."""
+    spark, folder = polls.sparkSession, f"{root}/{product}"
+    record = LookupRecord(spark, f"{folder}/lookups", name)
+
+    def judged(states: DataFrame) -> DataFrame:
+        return publication_log(spark, folder).read(like=states.toDF("area")).select(*VERSION).toDF(*POLL)
+
+    return record.as_of(polls, read_table(spark, data_dir, name), judged)
+
+
+def _publish_with_lookups(product: NamedProduct, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    root, lines = output_root(spark, out_dir), read_lines(spark, data_dir)
+    polls = lines.select(*POLL).distinct()
+    steps = [partial(recorded_lookup, product.name, name, polls, data_dir, root) for name in product.lookups]
+    return publish(product.draft(lines, *run_side_by_side(spark, steps)), root).rows
+
+
 def _rows(lines: DataFrame, fields: Iterable[str]) -> DataFrame:
     """The lines typed, with the original text of the counts that are watched."""
     lines = lines.selectExpr(*POLL, "feed", "line_no", *fields)
@@ -209,6 +244,7 @@ def _uncalled(rows: DataFrame, unit_level: str) -> DataFrame:
 def _places(lookup: DataFrame, feed: str, code: str) -> DataFrame:
     return lookup.selectExpr(
         "statepostal",
+        *poll_column(lookup),
         f"'{feed}' AS feed",
         f"{code} AS district",
         "county_id_sos AS place_county",

@@ -1,5 +1,7 @@
 """The desk's list of counties (`county_lookup`)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.operators.materialize import splittable
@@ -8,12 +10,12 @@ from tallydesk.sources.state_feed import COUNTY
 from tallydesk.sources.tables import read_table
 
 
-def one_per_code(counties: DataFrame) -> DataFrame:
+def one_per_code(counties: DataFrame, code: Sequence[str] = COUNTY) -> DataFrame:
     """The county that each of a state's own codes stands for.
 
     The list is kept by FIPS code. If two rows claim one state code, the lower holds, so no result is multiplied.
     """
-    return splittable(first_per_key(counties, COUNTY, ["fipscode"]))
+    return splittable(first_per_key(counties, code, ["fipscode"]))
 
 
 def read_counties(spark: SparkSession, data_dir: str) -> DataFrame:
