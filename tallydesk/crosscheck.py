@@ -1,9 +1,11 @@
 """The jobs' results stated a second time, in plain SQL for DuckDB.
 
 A job's `.sql` file lies beside its code and is written for clarity, not for scale. The tests run both
-on the same tables and compare.
+on the same tables and compare. `{{job}}` stands for another job's whole statement, which reads whatever
+has the input tables' names where it is put.
 """
 
+import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -12,5 +14,10 @@ _PACKAGE = Path(__file__).parent
 def statements() -> dict[str, str]:
     """A complete statement for each job that has one, over views named like the input tables."""
     terms = (_PACKAGE / "sources" / "feed_terms.sql").read_text(encoding="utf-8")
-    files = [*_PACKAGE.glob("plans/*/*.sql"), *_PACKAGE.glob("streaming/*.sql")]
-    return {file.stem: f"{terms}SELECT * FROM (\n{file.read_text(encoding='utf-8')})" for file in sorted(files)}
+    files = {file.stem: file for file in sorted([*_PACKAGE.glob("plans/*/*.sql"), *_PACKAGE.glob("streaming/*.sql")])}
+
+    def complete(job: str) -> str:
+        own = re.sub(r"\{\{(\w+)}}", lambda other: complete(other[1]), files[job].read_text(encoding="utf-8"))
+        return f"{terms}SELECT * FROM (\n{own})"
+
+    return {job: complete(job) for job in files}

@@ -1,7 +1,7 @@
 """Results on maps. Shapes are handled as rows; drawing them is the map client's work."""
 
 from tallydesk.plans.maps.choropleths import electoral_map, national_county_map, state_county_map
-from tallydesk.plans.maps.documents import pack_map_collections, rebuild_map_documents
+from tallydesk.plans.maps.documents import pack_map_collections, rebuild_map_documents, serve_map_collections
 from tallydesk.plans.maps.neighbors import contiguous_leader_regions, neighbor_share_fill
 
 __all__ = [
@@ -11,5 +11,6 @@ __all__ = [
     "neighbor_share_fill",
     "pack_map_collections",
     "rebuild_map_documents",
+    "serve_map_collections",
     "state_county_map",
 ]

@@ -1,4 +1,4 @@
-"""Whole map documents for the map client. Each is one JSON value by nature, and so one row."""
+"""Whole map documents for the map client. Each is one JSON value."""
 
 from datetime import datetime
 
@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.election import DEM_NOMINEE, GOP_NOMINEE, NOMINEES
+from tallydesk.functions.formats import text
 from tallydesk.operators.materialize import pin
 from tallydesk.operators.verdicts import EVEN, NO_VOTES
 from tallydesk.plans.poll_run import PollRun
 from tallydesk.session import output_folder
-from tallydesk.sinks.documents import JSON, write_documents
+from tallydesk.sinks.single_files import JSON_VALUES, read_fragments, write_single_files
 from tallydesk.sinks.tables import save_json
 from tallydesk.sources import topology
 from tallydesk.sources.downloads import newest_per_file, read_downloads
@@ -22,8 +23,41 @@ COLLECTION = "GeometryCollection"
 def pack_map_collections(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Pack each state's county shapes, with the two main candidates' votes, into one JSON collection."""
+    """Pack each state's county shapes, with the two main candidates' votes, into one JSON collection.
+
+    The files are those of `serve_map_collections`. Each returned row is a whole collection, and so must fit a task.
+    """
     run = PollRun.start(spark, data_dir, "pack_map_collections", out_dir, run_time)
+    features = pin(_features(run))
+    _write_collections(features, run)
+    return features.groupBy("statepostal").agg(
+        F.lit(COLLECTION).alias("collection_type"),
+        F.count("*").alias("n_features"),
+        F.sort_array(F.collect_list(F.struct("feature_no", "geometry")))["geometry"].alias("geometries"),
+    )
+
+
+def serve_map_collections(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Write each state's county shapes and votes as one JSON collection of any size, and list its geometries.
+
+    No task holds a state's shapes, neither to write the file nor to read it back. Returns a row per geometry as
+    read from the files, numbered from 1 in each, with how many rings and arcs it has.
+    """
+    run = PollRun.start(spark, data_dir, "serve_map_collections", out_dir, run_time)
+    features = _features(run)
+    written = read_fragments(_write_collections(features, run), run.folder, JSON_VALUES)
+    return written.withColumn("geometry", F.from_json("text", features.schema["geometry"].dataType)).selectExpr(
+        "statepostal",
+        "fragment_no AS geometry_no",
+        *[f"geometry.{name}" for name in ("area_id", "area_name", "geom_type", "dem_votes", "gop_votes")],
+        "bigint(size(geometry.arcs)) AS n_rings",
+        "bigint(size(flatten(array_compact(geometry.arcs)))) AS n_arcs",
+    )
+
+
+def _features(run: PollRun) -> DataFrame:
     votes = (
         run.entries.where(presidential("county"))
         .groupBy(F.col("fipscode").alias("area_id"))
@@ -33,26 +67,22 @@ def pack_map_collections(
         )
     )
     geometry = F.struct("area_id", "area_name", "geom_type", "arcs", "dem_votes", "gop_votes").alias("geometry")
-    collections = pin(
-        run.table("map_features")
-        .where((F.col("layer") == "counties") & F.col("statepostal").isNotNull())
-        .join(votes, "area_id", "left")
-        .groupBy("statepostal")
-        .agg(
-            F.lit(COLLECTION).alias("collection_type"),
-            F.count("*").alias("n_features"),
-            F.sort_array(F.collect_list(F.struct("feature_no", geometry)))["geometry"].alias("geometries"),
-        )
-    )
-    write_documents(
-        collections,
-        run.folder,
-        JSON,
-        name=run.document("counties", F.col("statepostal")),
-        position=F.lit(1),
-        columns=[F.col("collection_type").alias("type"), "geometries"],
-    )
-    return collections
+    counties = run.table("map_features").where((F.col("layer") == "counties") & F.col("statepostal").isNotNull())
+    return counties.join(votes, "area_id", "left").select("statepostal", "feature_no", geometry)
+
+
+def _write_collections(features: DataFrame, run: PollRun) -> DataFrame:
+    """Write a file per state, from one fragment per feature. Returns the files' segments, with their states."""
+    document = run.document("counties", F.col("statepostal")).alias("document")
+    frame = {
+        "names": F.array(text(F.col("document"), ".json")),
+        "head": F.lit(f'{{"type":"{COLLECTION}","geometries":[\n'),
+        "tail": F.lit("\n]}\n"),
+    }
+    states = features.select("statepostal").distinct().select("statepostal", document)
+    geometry = F.to_json("geometry", {"ignoreNullFields": "false"}).alias("text")
+    fragments = features.select(document, F.lit(0).alias("section"), F.col("feature_no").alias("position"), geometry)
+    return write_single_files(states.withColumns(frame), fragments, run.folder, JSON_VALUES).join(states, "document")
 
 
 def rebuild_map_documents(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Publishing results as compressed files: a new version on every change, and a latest copy."""
 
+from tallydesk.plans.publishing.arrays import serve_json_arrays
 from tallydesk.plans.publishing.state_products import (
     city_results_publish,
     local_results_joined_publish,
@@ -25,6 +26,7 @@ __all__ = [
     "precinct_major_party_publish",
     "precinct_president_flat_publish",
     "rehearsal_publish",
+    "serve_json_arrays",
     "wire_county_publish",
     "wire_incumbents_publish",
     "wire_national_publish",

@@ -59,7 +59,7 @@ class Shelf:
     def faulty_latest(self, versions: Sequence[Row], schema: StructType) -> list[str]:
         """Read the areas' latest copies back, and name the newest versions that they don't hold exactly."""
         newest = {version.area_document: version for version in versions}
-        rows = read_documents(self._spark, self._latest.path, self._format, schema, newest)
+        rows = read_documents(self._spark, self._latest.path, self._format, schema, newest, skip_damaged=True)
         checksums = rows.groupBy("document").agg(F.count("*"), F.hex(F.bit_xor(content_hash(schema))))
         found = set(map(tuple, checksums.collect()))
         expected = [(v.document, v.n_rows, self.has(v) and self._entry(v)["checksum"]) for v in newest.values()]

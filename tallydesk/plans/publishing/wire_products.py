@@ -97,14 +97,12 @@ def rehearsal_publish(spark: SparkSession, data_dir: str, *, out_dir: str | None
 
 def wire_incumbents_publish(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Publish each state's list of incumbents in the primary. It shows no votes, so counting doesn't change it."""
-    records = read_records(spark, data_dir, PRIMARY)
-    return publish(_roster_draft("wire_incumbents_publish", records, "incumbent"), out_dir).rows
+    return publish(incumbents_draft(read_records(spark, data_dir, PRIMARY)), out_dir).rows
 
 
 def wire_uncontested_publish(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Publish each state's list of unopposed primary candidates, with whether they are incumbents."""
-    records = read_records(spark, data_dir, PRIMARY)
-    return publish(_roster_draft("wire_uncontested_publish", records, "uncontested", "incumbent"), out_dir).rows
+    return publish(uncontested_draft(read_records(spark, data_dir, PRIMARY)), out_dir).rows
 
 
 def national_draft(records: DataFrame) -> Draft:
@@ -137,6 +135,14 @@ def county_draft(records: DataFrame) -> Draft:
     )
 
 
+def incumbents_draft(records: DataFrame) -> Draft:
+    return _roster_draft("wire_incumbents_publish", records, "incumbent")
+
+
+def uncontested_draft(records: DataFrame) -> Draft:
+    return _roster_draft("wire_uncontested_publish", records, "uncontested", "incumbent")
+
+
 def _general_records(
     spark: SparkSession, data_dir: str, desk_calls: bool = False, rehearsal: bool = False
 ) -> DataFrame:

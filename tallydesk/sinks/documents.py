@@ -7,14 +7,15 @@ never changes, and the index is replaced last and in one step, so a reader gets
 
 import gzip
 import json
+import posixpath
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import cache, reduce
 from itertools import groupby
 from operator import itemgetter, xor
 from typing import Any, Self
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,7 +85,7 @@ def write_documents(
     """Write the `columns` of each row to the document that `name` gives it, in `position` order.
 
     Positions count from 1 in each document. Writing a document again replaces it, and with the same rows
-    leaves the same files. Other files in the folder are not touched.
+    leaves the same files. Other files in the folder are not touched. A name may begin with subfolders.
     """
     placed = rows.withColumn("_position", F.col(position) if isinstance(position, str) else position)
     part = part_number(rows.sparkSession, F.col("_position"))
@@ -153,14 +154,17 @@ def write_parts(
         .sortWithinPartitions("_file", *map(F.asc_nulls_last, keys))
         .drop("_task", "_content", *keys)
     )
+    create = cache(folder.create)
     with folder.staging() as staging:
 
         def move(staged: str) -> tuple[str, int, str, int, int]:
             digest, checksum, n_rows, stem = unquote(staged.removeprefix("_file=")).split("-", 3)
             document, number = stem.rsplit("-", 1)
-            target = f"{subfolder}/{file_format.file_name(f'{document}-{number:0>6}-{digest}')}"
+            home, own_name = posixpath.split(document)
+            target = f"{subfolder}/{file_format.file_name(f'{own_name}-{number:0>6}-{digest}')}"
             (file,) = folder.names(f"{staging}/{staged}")
-            folder.move(f"{staging}/{staged}/{file}", target)
+            create(posixpath.join(home, subfolder))
+            folder.move(f"{staging}/{staged}/{file}", posixpath.join(home, target))
             return document, int(number), target, int(n_rows), int(checksum, 16)
 
         by_file.write.partitionBy("_file").options(**folder.write_options, **file_format.options).save(
@@ -169,7 +173,6 @@ def write_parts(
             compression="gzip" if file_format.is_compressed else "none",
             maxRecordsPerFile=0,
         )
-        folder.create(subfolder)
         with ThreadPoolExecutor(folder.concurrent_moves) as pool:
             moved = sorted(pool.map(move, [each for each in folder.names(staging) if each.startswith("_file=")]))
 
@@ -185,8 +188,9 @@ def write_indexes(folder: Folder, indexes: Mapping[str, Index]) -> None:
     with folder.staging() as staging, ThreadPoolExecutor(folder.concurrent_moves) as pool:
 
         def swap(document: str) -> None:
-            folder.write_bytes(f"{staging}/{document}", json.dumps(indexes[document], indent=1).encode())
-            folder.move(f"{staging}/{document}", document + INDEX_ENDING)
+            staged = f"{staging}/{quote(document, safe='%+')}"
+            folder.write_bytes(staged, json.dumps(indexes[document], indent=1).encode())
+            folder.move(staged, document + INDEX_ENDING)
 
         folder.create(staging)
         list(pool.map(swap, indexes))
@@ -201,22 +205,29 @@ def read_index(folder: Folder, document: str) -> Index | None:
 
 
 def read_documents(
-    spark: SparkSession, path: str, file_format: FileFormat, schema: StructType, names: Iterable[str] | None = None
+    spark: SparkSession,
+    path: str,
+    file_format: FileFormat,
+    schema: StructType,
+    names: Iterable[str] | None = None,
+    *,
+    skip_damaged: bool = False,
 ) -> DataFrame:
-    """The rows of the named documents, or of all in the folder, as far as they can be read.
+    """The rows of the named documents, or of all in the folder, each with the `document` that it was written for.
 
-    Each row has the `document` that its part was written for.
+    A missing or corrupt part fails the read, unless the caller wants to `skip_damaged` ones and see what is left.
     """
     folder = open_folder(spark, path)
     if names is None:
         names = [name.removesuffix(INDEX_ENDING) for name in folder.names() if name.endswith(INDEX_ENDING)]
     indexes = filter(None, (read_index(folder, name) for name in names))
-    parts = [f"{folder.path}/{part}" for index in indexes for part in index["parts"] if folder.holds(part)]
+    listed = [part for index in indexes for part in index["parts"]]
+    parts = [f"{folder.path}/{part}" for part in listed if not skip_damaged or folder.holds(part)]
     if not parts:
         return no_rows(spark, StructType(list(schema)).add("document", "string"))
     multi_line = file_format.source == "csv"
     rows = spark.read.load(
-        parts, file_format.source, schema, multiLine=multi_line, ignoreCorruptFiles=True, **file_format.options
+        parts, file_format.source, schema, multiLine=multi_line, ignoreCorruptFiles=skip_damaged, **file_format.options
     )
     # Spark reports a file's name with its percent signs encoded once more.
     file_name = F.replace("_metadata.file_name", F.lit("%25"), F.lit("%"))

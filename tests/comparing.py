@@ -24,7 +24,8 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, job: str, data_dir: str | Path) -> None:
-    expected = run_sql(STATEMENTS[job], data_dir)
+    """Where files were written is not for SQL to know."""
+    result, expected = result.drop("out_path"), run_sql(STATEMENTS[job], data_dir)
     assert result.columns == expected.column_names
     assert_same_rows(result.toArrow().to_pylist(), expected.to_pylist())
 

@@ -125,7 +125,7 @@ def test_collections_bundles_and_the_template_are_written_as_json(spark, two_cou
     two_counties.add("state_results", [line(1, "Ada", 2), line(2, "Ben", 3), line(3, "", 9)])
     for job in (maps.pack_map_collections, races.race_bundles, desk.zeroed_results_template):
         job(spark, two_counties.path, out_dir=str(out))
-    (collection,) = json_lines(out / "pack_map_collections/counties_QV_20201104-02-00")
+    collection = json.loads(file_text(out / "pack_map_collections/counties_QV_20201104-02-00.json"))
     assert (collection["type"], collection["geometries"][0]["dem_votes"]) == ("GeometryCollection", 1200)
     (bundle,) = json_lines(out / "race_bundles/races_QV_local_20201104-02-00")
     assert [candidate["full_name"] for candidate in bundle["candidates"]] == ["Ben", "Ada"]
