@@ -46,6 +46,15 @@ def period_number(moment: Column, minutes: int) -> Column:
     return F.floor(seconds / (60 * minutes)).cast("bigint")
 
 
+def period_end(moment: Column, minutes: int) -> Column:
+    """The first time at or after the moment that is a whole number of periods from the start of 1970."""
+    return moment + F.pmod(-epoch_micros(moment), F.lit(minutes * 60 * 10**6)) * F.expr("INTERVAL 1 MICROSECOND")
+
+
+def epoch_micros(moment: Column | str) -> Column:
+    return F.timestamp_diff("MICROSECOND", time_literal(datetime(1970, 1, 1)), moment)
+
+
 def file_stamp(moment: Column) -> Column:
     """A time for a file name, like `20201104T031509`, with its fraction if it has one."""
     return F.translate(moment.cast("string"), " -:", "T")

@@ -16,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OUTPUT_SETTING = "spark.tallydesk.outputDir"
 SHARED_MOUNTS_SETTING = "spark.tallydesk.sharedMounts"
 WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,9 +32,7 @@ RECOMMENDED_SETTINGS = {
     # A live loop runs the same few hundred generated classes in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -61,6 +60,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_state_timers(spark: SparkSession) -> SparkSession:
+    """The session if its state store has timers. Otherwise a new one like it that has, so the caller's stays as is."""
+    provider = RECOMMENDED_SETTINGS[STATE_STORE_SETTING]
+    if spark.conf.get(STATE_STORE_SETTING) == provider:
+        return spark
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, STATE_STORE_SETTING: provider}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
