@@ -57,7 +57,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             )
             command.add_argument("--files-per-batch", type=int, metavar="N")
         elif parameter.annotation is bool:
-            command.add_argument(f"--{name.replace('_', '-')}", action="store_true")
+            switch = f"--{name.replace('_', '-')}"
+            command.add_argument(switch, action=argparse.BooleanOptionalAction, default=parameter.default)
         elif parameter.kind is parameter.KEYWORD_ONLY:
             kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
             parse = datetime.fromisoformat if kind is datetime else kind

@@ -2,17 +2,17 @@
 
 Each takes `out_dir` and a `Pace`, keeps its checkpoint and tables in the subfolder of its own name, and
 returns its stored result when the stream ends. Started again on the same folder, it resumes.
-`publish_from_raw_files` has no pace: it always catches up and ends.
 
-No job sets a watermark. Returns are corrected hours later and rows land out of order, and none may be
-dropped; state is therefore kept per key for the length of the election, which RocksDB holds on disk.
+No watermark drops a row. Returns are corrected hours later and rows land out of order; aggregations therefore
+keep their state per key for the length of the election, which RocksDB holds on disk. Only held polls have timers.
 """
 
 from tallydesk.streaming.archiving import archive_result_files, archive_wire_files
 from tallydesk.streaming.comparison import stream_source_comparison
 from tallydesk.streaming.live import live_results_loop, live_state_summary_loop
+from tallydesk.streaming.releases import stream_poll_release, stream_poll_schedule
 from tallydesk.streaming.states import stream_county_totals, stream_file_ingest
-from tallydesk.streaming.whole_night import publish_from_raw_files
+from tallydesk.streaming.whole_night import live_raw_files_loop, publish_from_raw_files
 from tallydesk.streaming.wire import (
     stream_latest_results,
     stream_race_calls,
@@ -23,12 +23,15 @@ from tallydesk.streaming.wire import (
 __all__ = [
     "archive_result_files",
     "archive_wire_files",
+    "live_raw_files_loop",
     "live_results_loop",
     "live_state_summary_loop",
     "publish_from_raw_files",
     "stream_county_totals",
     "stream_file_ingest",
     "stream_latest_results",
+    "stream_poll_release",
+    "stream_poll_schedule",
     "stream_race_calls",
     "stream_reporting_sessions",
     "stream_source_comparison",

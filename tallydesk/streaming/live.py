@@ -1,133 +1,77 @@
-"""The election-night loops, which publish products as the feeds stream in.
+"""The election-night loops, which publish products as the results tables grow (see `products`).
 
-Nothing marks the end of a poll, and its last rows may land after the next poll. So a loop keeps what it
-has received in an inbox, and in each batch judges again, whole, just those areas' polls that the batch added
-to. However the rows are split into batches, the log and what is served end up as if all had come at once.
+Both have two switches, off unless asked for. With `quiet_seconds`, a poll is held until no row of it has landed for
+that long (see `holding`). With `json_arrays`, each JSON product is also served as one array under `arrays/`.
 """
 
-import functools
-from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.election import GENERAL, LOCAL_FEEDS
-from tallydesk.operators.materialize import pin
-from tallydesk.plans.publishing import state_products, wire_products
-from tallydesk.plans.publishing.publisher import PUBLISHED, Draft, publication_log, publish
-from tallydesk.plans.publishing.state_products import POLL
-from tallydesk.session import output_folder, run_side_by_side
-from tallydesk.sinks.tables import StoredTable
-from tallydesk.sources.overrides import with_desk_calls
-from tallydesk.sources.tables import read_table, rows_of
-from tallydesk.streaming.runner import CATCH_UP, Pace, await_all, start_batches
-
-# The states limit how often they may be asked, so their products are built on every fifth poll only.
-STATE_POLL_STRIDE = 5
-
-LIVE_PRODUCTS = (
-    "wire_national_publish",
-    "wire_statewide_publish",
-    "wire_county_publish",
-    "local_results_joined_publish",
-    "precinct_president_flat_publish",
-)
+from tallydesk.plans.publishing.publisher import PUBLISHED
+from tallydesk.session import output_folder, with_state_timers
+from tallydesk.sources.state_feed import POLL
+from tallydesk.streaming.feeds import follow_feed
+from tallydesk.streaming.products import LIVE_PRODUCTS, LiveProducts
+from tallydesk.streaming.runner import CATCH_UP, Pace, await_all
+from tallydesk.streaming.schedule import STATE_POLL_STRIDE
 
 
 def live_results_loop(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, desk_calls: bool = False, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    desk_calls: bool = False,
+    stride: int = STATE_POLL_STRIDE,
+    quiet_seconds: int | None = None,
+    json_arrays: bool = False,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the three wire products fresh on every poll, and the two state products on every fifth.
 
-    The products are published side by side, each with its own log, so one that is rejected holds up no
-    other. With `desk_calls`, the wire products carry the desk's decisions. Returns the list of published versions.
+    `stride` sets another pace for the latter. With `desk_calls`, the wire products carry the desk's decisions.
+    Returns the list of published versions.
     """
+    spark = spark if quiet_seconds is None else with_state_timers(spark)
     folder = output_folder(spark, out_dir, "live_results_loop")
-    records = pace.read(spark, data_dir, "wire_results").where(F.col("election") == GENERAL)
-    lines = pace.read(spark, data_dir, "state_results")
-    wire_inbox = StoredTable(spark, f"{folder}/wire/inbox", records.schema)
-    state_inbox = StoredTable(spark, f"{folder}/states/inbox", lines.schema)
-    state_polls = StoredTable(spark, f"{folder}/states/polls", lines.select(*POLL).schema, POLL)
-    lookup = functools.partial(read_table, spark, data_dir)
-
-    def wire_draft(draft: Callable[[DataFrame], Draft], poll: list[str], touched: DataFrame) -> Draft:
-        own = rows_of(wire_inbox.read(), touched.select(*poll))
-        return draft(with_desk_calls(own, lookup("desk_overrides")) if desk_calls else own)
-
-    def state_draft(draft: Callable[..., Draft], lookups: list[str], touched: DataFrame) -> Draft:
-        poll_index = F.row_number().over(Window.partitionBy("statepostal").orderBy("fetched_at")) - 1
-        counted = state_polls.read().withColumn("is_due", poll_index % STATE_POLL_STRIDE == 0)
-        polls = pin(counted.join(touched, POLL, "left_semi"))
-        due_lines = rows_of(state_inbox.read(), polls.where("is_due").select(*POLL))
-        not_due = polls.where("NOT is_due").select(*POLL).toDF("area", "version_at")
-        return draft(due_lines, *map(lookup, lookups)).skipping(not_due)
-
-    def store_records(landed: DataFrame, batch: int) -> None:
-        wire_inbox.upsert(landed, batch)
-        _refresh(
-            landed,
-            folder,
-            functools.partial(wire_draft, wire_products.national_draft, ["fetched_at"]),
-            functools.partial(wire_draft, wire_products.statewide_draft, POLL),
-            functools.partial(wire_draft, wire_products.county_draft, POLL),
-        )
-
-    def store_lines(landed: DataFrame, batch: int) -> None:
-        # Of the feeds that no product shows, one line stands for its poll.
-        is_shown = F.col("feed").isin(*LOCAL_FEEDS, "precinct")
-        others = landed.where(~is_shown).groupBy(*POLL, "feed").agg(F.min("line_no").alias("line_no"))
-        state_inbox.upsert(landed.where(is_shown).unionByName(others, allowMissingColumns=True), batch)
-        state_polls.upsert(landed.select(*POLL).distinct(), batch)
-        _refresh(
-            landed,
-            folder,
-            functools.partial(state_draft, state_products.joined_draft, ["city_lookup", "school_lookup"]),
-            functools.partial(state_draft, state_products.president_flat_draft, ["precinct_lookup", "county_lookup"]),
-        )
-
+    products = LiveProducts(spark, data_dir, folder, desk_calls, json_arrays, stride)
+    follow = partial(follow_feed, spark, data_dir, pace=pace, quiet_seconds=quiet_seconds)
     await_all(
-        start_batches(records, f"{folder}/wire", pace, store_records),
-        start_batches(lines, f"{folder}/states", pace, store_lines),
+        follow("wire_results", f"{folder}/wire", products.refresh_wire, wanted=F.col("election") == GENERAL),
+        follow("state_results", f"{folder}/states", products.refresh_states, wanted=F.lit(True), condense=_shown_lines),
     )
-    logs = [
-        publication_log(spark, f"{folder}/{product}").read().withColumn("product", F.lit(product))
-        for product in LIVE_PRODUCTS
-    ]
-    published = functools.reduce(DataFrame.unionByName, logs).where(F.col("outcome") == PUBLISHED)
+    published = products.log(*LIVE_PRODUCTS).where(F.col("outcome") == PUBLISHED)
     return published.select("product", "area", "version_at", "n_rows", "is_latest")
 
 
 def live_state_summary_loop(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    quiet_seconds: int | None = None,
+    json_arrays: bool = False,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep each state's court and local summary fresh, publishing only when the counts change.
 
     With `pace=Pace()`, or `--follow` on the command line, it refreshes every 20 seconds until stopped.
     Returns every poll's outcome, with the version that was being served after it.
     """
+    spark = spark if quiet_seconds is None else with_state_timers(spark)
     folder = output_folder(spark, out_dir, "live_state_summary_loop")
-    lines = pace.read(spark, data_dir, "state_results").where(F.col("feed").isin(*LOCAL_FEEDS))
-    inbox = StoredTable(spark, f"{folder}/inbox", lines.schema)
-
-    def store(landed: DataFrame, batch: int) -> None:
-        inbox.upsert(landed, batch)
-        _refresh(landed, folder, lambda touched: state_products.summary_draft(rows_of(inbox.read(), touched)))
-
-    await_all(start_batches(lines, folder, pace, store))
-    log = publication_log(spark, f"{folder}/local_results_summary_publish").read()
-    log = log.withColumnsRenamed({"area": "statepostal", "version_at": "fetched_at"})
-    return log.select(*POLL, "n_rows", "outcome", "serving_version")
-
-
-def _refresh(landed: DataFrame, folder: str, *products: Callable[[DataFrame], Draft]) -> None:
-    """Publish each product, which is given as its draft of some states' polls."""
-
-    def refresh(draft_of: Callable[[DataFrame], Draft]) -> None:
-        # Late rows can make a version of the poll after theirs, which had been no change until then.
-        missing = publish(draft_of(touched), folder).missing
-        if missing is not None:
-            publish(draft_of(missing.toDF(*POLL)), folder)
-
-    touched = pin(landed.select(*POLL).distinct())
-    if not touched.isEmpty():
-        run_side_by_side(landed.sparkSession, [functools.partial(refresh, each) for each in products])
+    products = LiveProducts(spark, data_dir, folder, json_arrays=json_arrays)
+    follow = partial(follow_feed, spark, data_dir, pace=pace, quiet_seconds=quiet_seconds)
+    await_all(follow("state_results", folder, products.refresh_summary, wanted=F.col("feed").isin(*LOCAL_FEEDS)))
+    log = products.log("local_results_summary_publish")
+    return log.selectExpr("area AS statepostal", "version_at AS fetched_at", "n_rows", "outcome", "serving_version")
+
+
+def _shown_lines(lines: DataFrame) -> DataFrame:
+    """Of the feeds that no product shows, one line stands for its poll."""
+    is_shown = F.col("feed").isin(*LOCAL_FEEDS, "precinct")
+    others = lines.where(~is_shown).groupBy(*POLL, "feed").agg(F.min("line_no").alias("line_no"))
+    return lines.where(is_shown).unionByName(others, allowMissingColumns=True)

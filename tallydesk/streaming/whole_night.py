@@ -1,76 +1,104 @@
-"""Everything from raw downloads to served products, in one command."""
+"""Everything from raw downloads to served products, in one command.
 
-from functools import partial, reduce
+Files come from `night_files`, or from the folder `files_dir`. The subfolder `tables` gets the lookups and both
+archives, and so becomes a data folder for any other job. A late page, a retry, a late poll or a late lookup has
+just the polls that it affects judged and served again, and a rerun takes in only what is new.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallydesk.functions.numbers import or_zero
+from tallydesk.election import NATION
 from tallydesk.operators.materialize import pin
 from tallydesk.plans.agate import agate_general_export
-from tallydesk.plans.publishing import state_products, wire_products
-from tallydesk.plans.publishing.publisher import VERSION, Draft, publish
-from tallydesk.session import output_folder, run_side_by_side
-from tallydesk.sinks.tables import StoredTable
-from tallydesk.sources import downloads, night_files, state_feed, wire_feed
-from tallydesk.sources.tables import LOOKUP_FIELDS, read_table, store_lookup
-from tallydesk.streaming.archiving import archive_result_files, archive_wire_files
+from tallydesk.plans.publishing.publisher import PUBLISHED, TALLIES
+from tallydesk.session import output_folder, run_side_by_side, with_state_timers
+from tallydesk.sources import night_files
+from tallydesk.sources.lookup_versions import LookupHistory
+from tallydesk.sources.page_archive import PageArchive
+from tallydesk.sources.tables import read_table, store_lookup
+from tallydesk.streaming.archiving import landing_files
+from tallydesk.streaming.holding import start_polls
+from tallydesk.streaming.products import LIVE_PRODUCTS, WIRE_STATE_PRODUCTS, LiveProducts
+from tallydesk.streaming.runner import CATCH_UP, Pace, await_all
+from tallydesk.streaming.schedule import STATE_POLL_STRIDE
 
 
 def publish_from_raw_files(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    desk_calls: bool = False,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Load the lookups, archive both feeds, then publish the five live products and the agate sheets.
 
-    The subfolder `tables` becomes a data folder for any other job. Every poll goes through every product, and a
-    rerun takes in only what is new. Files come from `night_files`, or from the folder `files_dir`.
-    Returns the served versions, each with its rows, how many of them a lookup named, and their votes.
+    This is the night in hindsight: every poll goes through every product, with each state's newest lookups. The
+    sheets are set once the files have been caught up with. Returns the served versions, each with its rows, how
+    many of them a lookup named, and their votes.
     """
     folder = output_folder(spark, out_dir, "publish_from_raw_files")
-    tables = f"{folder}/tables"
-    if files_dir:
-        files = night_files.from_folder(downloads.read_folder(spark, files_dir, "results"))
-    else:
-        files = read_table(spark, data_dir, "night_files")
-    archives = (archive_result_files, archive_wire_files)
-    run_side_by_side(
-        spark,
-        [
-            *[partial(archive, spark, data_dir, out_dir=tables, files_dir=files_dir) for archive in archives],
-            *[partial(_load_lookup, files, kind, tables) for kind in LOOKUP_FIELDS],
-            partial(store_lookup, read_table(spark, data_dir, "county_lookup"), tables, "county_lookup"),
-        ],
-    )
+    history = LookupHistory(spark, f"{folder}/tables")
+    products = LiveProducts(spark, data_dir, folder, desk_calls, stride=1, history=history, newest_lookups=True)
+    _follow(products, files_dir, pace, quiet_seconds=None)
+    agate_general_export(spark, f"{folder}/tables", out_dir=folder)
+    published = products.log(*LIVE_PRODUCTS).where(F.col("outcome") == PUBLISHED)
+    return published.select("product", "area", "version_at", "n_rows", "n_named", "votes", "is_latest")
 
-    records, lines = wire_feed.read_records(spark, tables), state_feed.read_lines(spark, tables)
-    cities, schools, precincts, counties = (
-        read_table(spark, tables, f"{kind}_lookup") for kind in ("city", "school", "precinct", "county")
-    )
-    drafts = [
-        wire_products.national_draft(records),
-        wire_products.statewide_draft(records),
-        wire_products.county_draft(records),
-        state_products.joined_draft(lines, cities, schools),
-        state_products.president_flat_draft(lines, precincts, counties),
-    ]
-    steps = [partial(_publish, draft, folder) for draft in drafts]
-    *versions, _ = run_side_by_side(spark, [*steps, partial(agate_general_export, spark, tables, out_dir=folder)])
-    newest = F.max("version_at").over(Window.partitionBy("product", "area"))
-    return reduce(DataFrame.unionByName, versions).withColumn("is_latest", F.col("version_at") == newest)
-
-
-def _load_lookup(files: DataFrame, kind: str, tables: str) -> None:
-    lines = pin(night_files.lookup_lines(files, kind))
-    quarantine = StoredTable(files.sparkSession, f"{tables}/quarantine/{kind}", night_files.QUARANTINE_SCHEMA)
-    quarantine.replace_if_changed(lines.where("reason IS NOT NULL"))
-    store_lookup(lines.where("reason IS NULL"), tables, f"{kind}_lookup")
-
-
-def _publish(draft: Draft, folder: str) -> DataFrame:
-    names = [name for name in ("location_name", "precinct_name") if name in draft.columns]
-    rows = publish(draft, folder).select(*VERSION, "votecount", *names)
-    return rows.groupBy(F.lit(draft.product).alias("product"), *VERSION).agg(
-        F.count("*").alias("n_rows"),
-        F.count(F.coalesce(*names, F.lit(None))).alias("n_named"),
-        F.sum(or_zero("votecount")).alias("votes"),
+
+def live_raw_files_loop(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    desk_calls: bool = True,
+    stride: int = STATE_POLL_STRIDE,
+    quiet_seconds: int | None = None,
+    json_arrays: bool = False,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Keep the five live products fresh as raw files land, with the desk's calls and the lookups then in force.
+
+    The state products are built on every `stride`-th poll. `quiet_seconds` holds a poll's files until none has
+    landed for that long, and `json_arrays` also serves each JSON product as one array. Returns every poll's outcome
+    by product and area, with the version being served after it: its rows, how many are named and called, and its votes.
+    """
+    spark = spark if quiet_seconds is None else with_state_timers(spark)
+    folder = output_folder(spark, out_dir, "live_raw_files_loop")
+    history = LookupHistory(spark, f"{folder}/tables")
+    products = LiveProducts(spark, data_dir, folder, desk_calls, json_arrays, stride, history)
+    _follow(products, files_dir, pace, quiet_seconds)
+
+    log = products.log(*LIVE_PRODUCTS).where(~(F.col("product").isin(*WIRE_STATE_PRODUCTS) & (F.col("area") == NATION)))
+    so_far = Window.partitionBy("product", "area").orderBy("version_at")
+    served = F.last(F.when(F.col("outcome") == PUBLISHED, F.struct(*TALLIES)), ignorenulls=True).over(so_far)
+    tallies = [F.zeroifnull(served[name]).alias(name) for name in TALLIES]
+    return log.select("product", "area", F.expr("version_at AS fetched_at"), "outcome", "serving_version", *tallies)
+
+
+def _follow(products: LiveProducts, files_dir: str | None, pace: Pace, quiet_seconds: int | None) -> None:
+    spark, tables = products.spark, f"{products.folder}/tables"
+    store_lookup(read_table(spark, products.data_dir, "county_lookup"), tables, "county_lookup")
+    states, wire = (
+        PageArchive(spark, f"{tables}/{pages.table}", pages)
+        for pages in (night_files.result_pages(), night_files.wire_pages())
     )
+
+    def take_wire(files: DataFrame) -> None:
+        products.refresh_wire(wire, pin(wire.take_in(files)))
+
+    def take_states(files: DataFrame) -> None:
+        steps = [partial(states.take_in, files), partial(products.history.take_in, files)]
+        touched, with_new_lookups = run_side_by_side(spark, steps)
+        products.refresh_states(states, pin(touched), with_new_lookups)
+
+    def take(files: DataFrame) -> None:
+        run_side_by_side(spark, [partial(take_wire, files), partial(take_states, files)])
+
+    files = landing_files(spark, products.data_dir, files_dir, pace)
+    await_all(start_polls(files, "statepostal", f"{products.folder}/files", pace, quiet_seconds, take))

@@ -29,8 +29,8 @@ from tests.building import (
 from tests.comparing import assert_matches_sql
 
 ARCHIVES = ("state_results", "wire_results", "feed_files", "night_files")
-STREAMS = [job for job in streaming.__all__ if job != "publish_from_raw_files"]
-STATEFUL_JOBS = [*STREAMS, "results_upsert_latest", "results_history_intervals"]
+STREAMS = streaming.__all__
+STATEFUL_JOBS = [*STREAMS, "results_upsert_latest", "results_history_intervals", "lookup_version_history"]
 
 
 def thirds(rows, arrival):
@@ -183,7 +183,8 @@ def test_one_states_late_row_can_make_a_version_of_the_next_poll_and_touches_no_
     assert values(log_after(line(2, "Ben", 2)).where("statepostal = 'QV'"), "outcome") == ["published"] * 2
     assert served_versions(folder / "latest/local_results_summary_publish_QV") == ["020000", "021000"]
     assert len(json_lines(folder / "latest/local_results_summary_publish_QV")) == 1
-    assert set(values(spark.read.parquet(str(folder / "log/*")).where("_batch > 0"), "area")) == {"QV"}
+    logged = spark.read.parquet(str(folder / "log"), recursiveFileLookup=True)
+    assert set(values(logged.where("_batch > 0"), "area")) == {"QV"}
     assert file_states(folder / "latest")[f"{other.name}.index.json"] == other_index
 
 

@@ -1,42 +1,74 @@
 """From raw files to products. The payloads are made up, and some are broken on purpose."""
 
-import json
 import os
 
+import pytest
+
 from tallydesk import streaming
 from tallydesk.plans import printing
-from tests.building import at, county, document_text, download, file_states, served_versions, values
-
-
-def result_file(*votes):
-    lines = [f"QV;;;1001;Mayor (Ulm);43000;{n};Núñez {n};;;NP;3;4;{count};50;99" for n, count in enumerate(votes)]
-    return "\r\n".join(lines).encode("latin-1")
-
-
-def wire_file(state, *records):
-    unit = {"level": "county", "reportingunitid": state, "reportingunitname": "Åre", "fipscode": "1"}
-    about = {"raceid": 0, "officename": "President", "statepostal": state, **unit}
-    return json.dumps([about | each for each in records]).encode()
-
-
-def test_result_lines_are_archived_once_whenever_pages_retries_and_copies_land(spark, landing, out):
+from tallydesk.sources import night_files
+from tallydesk.sources.page_archive import PageArchive
+from tallydesk.sources.tables import read_table, store_lookup
+from tests.building import (
+    at,
+    county,
+    document_text,
+    download,
+    file_states,
+    result_file,
+    served_versions,
+    values,
+    wire_file,
+)
+
+
+def test_a_later_try_replaces_its_page_whenever_pages_retries_and_copies_land(spark, landing, out):
     def archived(*files):
         landing.add("night_files", [download(n, "results", content, file_name=name) for n, name, content in files])
         return values(streaming.archive_result_files(spark, landing.path, out_dir=str(out)), "line_no", "votecount")
 
     page, second_page = "QV/000000/local.txt", "QV/000002/local.txt"
     first = [(1, second_page, result_file(0, 0)), (2, second_page, result_file(3, 4)[:-9])]
-    assert archived(*first, (3, "QV/000000/notes.txt", result_file(9))) == [(20_000_000_001, "3")]
+    assert archived(*first, (3, "QV/000000/notes.txt", result_file(9))) == [(1, "3")]
     later = [(4, second_page, result_file(3, 4)), (5, page, result_file(1, 2)), (6, page, result_file(1, 2))]
-    whole = [(1, "1"), (2, "2"), (20_000_000_001, "3"), (20_000_000_002, "4")]
-    assert archived(*later) == whole
-    assert archived((7, page, result_file(1, 8))) == whole
-    quarantine = spark.read.parquet(str(out / "quarantine/results/*"))
-    assert values(quarantine, "file_id", "number_in_file", "reason") == [
-        (2, 2, "bad line"),
-        (3, None, "no feed"),
-        (7, 2, "differs from an earlier try"),
-    ]
+    assert archived(*later) == [(1, "1"), (2, "2"), (3, "3"), (4, "4")]
+    shorter = [(1, "8"), (2, "3"), (3, "4")]
+    assert archived((9, page, result_file(8) + b"\ncut;"), (0, second_page, result_file(7, 7, 7))) == shorter
+    quarantine = PageArchive(spark, str(out / "state_results"), night_files.result_pages()).quarantine.read()
+    replaced = [(file_id, None, "replaced by a later try") for file_id in (0, 1, 2, 5, 6)]
+    expected = sorted([*replaced, (3, None, "no feed"), (9, 2, "bad line")])
+    assert values(quarantine, "file_id", "number_in_file", "reason") == expected
+
+
+def test_no_page_is_lost_whatever_its_name_and_a_stop_before_the_list_of_pages_doubles_nothing(
+    spark, landing, out, monkeypatch
+):
+    archive = PageArchive(spark, str(out), night_files.result_pages())
+    names = ["03", "100000000", "100000001", "3", "9" * 30, "last"]
+    files = [download(n, "results", result_file(n), 0, f"QV/{page}/local.txt") for n, page in enumerate(names)]
+    landing.add("night_files", files[1::2])
+    archive.take_in(read_table(spark, landing.path, "night_files"))
+    landing.add("night_files", files[::2])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(archive.pages, "upsert", lambda *_: 1 / 0)
+        archive.take_in(read_table(spark, landing.path, "night_files"))
+    archive.take_in(read_table(spark, landing.path, "night_files"))
+    assert values(archive.rows.read(), "line_no", "votecount") == [(n + 1, str(n)) for n in range(6)]
+
+
+def test_streams_that_follow_an_archive_end_up_with_the_later_try(spark, landing, out):
+    def land(*files):
+        landing.add("night_files", [download(n, "results", *rest) for n, *rest in files])
+        streaming.archive_result_files(spark, landing.path, out_dir=str(out))
+        log = streaming.live_state_summary_loop(spark, str(out), out_dir=str(out))
+        return values(log, "fetched_at", "n_rows", "outcome")
+
+    local, precinct = "QV/000000/local.txt", "QV/000000/precinct.txt"
+    land((1, result_file(1, 2), 0, local), (2, result_file(3), 5, local), (3, result_file(9, 9), 0, precinct))
+    retries = (4, result_file(1), 0, local), (5, b"550 Try again", 5, local), (6, result_file(4), 0, precinct)
+    assert land(*retries) == [(at(0), 1, "published")]
+    store_lookup(read_table(spark, landing.path, "county_lookup"), str(out), "county_lookup")
+    assert values(streaming.stream_county_totals(spark, str(out)), "votes") == [4]
 
 
 def test_the_pages_of_a_fetch_cycle_make_one_poll_that_covers_every_state(spark, landing, out):
@@ -48,10 +80,11 @@ def test_the_pages_of_a_fetch_cycle_make_one_poll_that_covers_every_state(spark,
     for files in (batches[0], [*batches[1], (5, *batches[0][0][1:])]):
         landing.add("night_files", [download(n, "wire", content, 0, f"{page}/wire.json") for n, page, content in files])
         records = streaming.archive_wire_files(spark, landing.path, out_dir=str(out))
-    assert values(records, "record_no", "statepostal") == [(2, "QV"), (10_000_000_001, "ZZ")]
+    assert values(records, "record_no", "statepostal") == [(1, "QV"), (2, "ZZ")]
     assert values(printing.president_county_sheet(spark, str(out)).where("row_no = 1"), "statepostal") == ["QV", "ZZ"]
-    quarantine = spark.read.parquet(str(out / "quarantine/wire_general/*"))
+    quarantine = PageArchive(spark, str(out / "wire_results"), night_files.wire_pages()).quarantine.read()
     assert values(quarantine, "file_id", "reason") == [
+        (1, "replaced by a later try"),
         (2, "another election"),
         (3, "record without ids"),
         (4, "broken file"),
@@ -73,7 +106,7 @@ def test_a_folder_of_raw_files_becomes_the_joined_csv_and_agate_and_a_rerun_adds
 
     def run():
         versions = streaming.publish_from_raw_files(spark, landing.path, out_dir=str(out), files_dir=str(fetched))
-        tables = ("city_lookup", "state_results.parquet", "wire_results.parquet")
+        tables = ("city_lookup", "state_results/rows", "wire_results/rows")
         stored = [sorted(os.listdir(folder / "tables" / name)) for name in tables]
         return values(versions), stored, file_states(folder / "local_results_joined_publish/versions")
 
@@ -91,3 +124,35 @@ def test_a_folder_of_raw_files_becomes_the_joined_csv_and_agate_and_a_rerun_adds
     followed = streaming.live_state_summary_loop(spark, str(folder / "tables"))
     outcomes = [(at(0), "published"), (at(5), "unchanged"), (at(10), "published")]
     assert values(followed, "fetched_at", "outcome") == outcomes
+
+
+def test_a_retry_a_late_lookup_and_a_vanished_poll_correct_what_the_loop_serves(spark, landing, out):
+    def poll(file_id, minute, name="Núñez"):
+        content = result_file(minute, 1, office="0101", name=name)
+        return download(file_id, "results", content, minute, "QV/000000/precinct.txt")
+
+    def lookup(file_id, minute, name):
+        content = f"27;0001;{name};;;;;;;{'0' * 99}".encode()
+        return download(file_id, "precinct", content, minute, "QV/000000/precinct_table.txt")
+
+    def wire(file_id, state):
+        content = wire_file(state, {"candidateid": 1, "level": "state", "votecount": 5})
+        return download(file_id, "wire", content, 0, "2020-11-03/000000/wire.json")
+
+    def published_after(*files):
+        landing.add("night_files", files)
+        log = streaming.live_raw_files_loop(spark, landing.path, out_dir=str(out), stride=2)
+        return values(log.where("outcome = 'published'"), "area", "fetched_at", "n_named", "votes")
+
+    flat = out / "live_raw_files_loop/precinct_president_flat_publish/latest/precinct_president_flat_publish_QV"
+    first = published_after(poll(1, 0), poll(2, 10), poll(3, 20), poll(4, 30), lookup(5, 5, "Oldtown"), wire(6, "ZZ"))
+    assert first == [("QV", at(0), 0, 1), ("QV", at(20), 2, 21), ("ZZ", at(0), 0, 5)]
+
+    # Neither changes a count, but a single run would have served the new names.
+    assert published_after(poll(7, 20, "Nuñez"), lookup(8, 20, "Newtown"), lookup(9, 31, "Later")) == first
+    assert "Newtown,Nuñez 0,NP,20," in document_text(flat)
+
+    emptied = download(10, "results", None, 10, "QV/000000/precinct.txt")
+    assert published_after(emptied, wire(11, "YY")) == [first[0], ("QV", at(30), 2, 31), ("YY", at(0), 0, 5)]
+    assert served_versions(flat) == ["020000", "023000"] and "Newtown,Núñez 0,NP,30," in document_text(flat)
+    assert served_versions(out / "live_raw_files_loop/wire_county_publish/latest/wire_county_publish_ZZ") == []
