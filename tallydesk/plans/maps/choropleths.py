@@ -79,10 +79,11 @@ def national_county_map(
 def write_electoral_map(run: PollRun) -> DataFrame:
     names = run.table("state_votes").select(F.col("abbreviation").alias("statepostal"), "state_name")
     colored = (
-        area_standings(_nominees(run, "state"), ["statepostal"], rank_order())
+        area_standings(_nominees(run, "state"), [*run.apart, "statepostal"], rank_order())
         .join(names, "statepostal", "left")
         .join(_layer(run, "states", F.col("area_name").alias("state_name")), "state_name", "left")
         .select(
+            *run.apart,
             "statepostal",
             "feature_no",
             "state_name",
@@ -101,10 +102,11 @@ def write_state_county_maps(run: PollRun) -> DataFrame:
     entries = _nominees(run, "county").withColumnRenamed("reportingunitname", "county").dropna(subset="county")
     features = _layer(run, "counties", "statepostal", F.lower("area_name").alias("lower_name"))
     colored = (
-        area_standings(entries, ["statepostal", "county"], [F.desc("votes"), "record_no"])
+        area_standings(entries, [*run.apart, "statepostal", "county"], [F.desc("votes"), "record_no"])
         .withColumn("lower_name", F.lower("county"))
         .join(features, ["statepostal", "lower_name"], "left")
         .select(
+            *run.apart,
             "statepostal",
             "county",
             "feature_no",
@@ -141,6 +143,6 @@ def _write(areas: DataFrame, run: PollRun, product: str, area: str, per: Sequenc
         JSON,
         name=F.col("document"),
         position="position",
-        columns=areas.drop("document").columns,
+        columns=areas.drop("document", *run.apart).columns,
     )
     return in_order.rows.drop("document", *_SHAPE)

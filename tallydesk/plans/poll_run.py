@@ -1,10 +1,12 @@
 """What the files made from one wire poll have in common."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallydesk.functions.times import run_label
 from tallydesk.session import output_folder
@@ -12,16 +14,23 @@ from tallydesk.sinks.documents import document_name
 from tallydesk.sources import wire_feed
 from tallydesk.sources.tables import default_run_time, newest_fetch, read_table
 
+EDITION = "edition"
+
 
 @dataclass(frozen=True)
 class PollRun:
-    """The entries of one wire poll, and where and under which label their products are written."""
+    """The entries of one wire poll, and where and under which label their products are written.
+
+    A run can also make several `editions` at once. Then each entry has its edition's label as `edition`, so have the
+    products' rows, and each edition's products go into subfolders of its own.
+    """
 
     entries: DataFrame
     data_dir: str
     folder: str
     label: str
     has_poll: bool
+    editions: Sequence[str] = ()
 
     @classmethod
     def start(
@@ -39,4 +48,14 @@ class PollRun:
 
     def document(self, product: str, *area: Column) -> Column:
         """A product's document, like `senate_county_sheet_QV_20201104-14-35`."""
-        return document_name(product, *area, self.label)
+        if not self.editions:
+            return document_name(product, *area, self.label)
+        return F.concat_ws("/", EDITION, F.lit(product), document_name(product, *area, F.col(EDITION)))
+
+    @property
+    def apart(self) -> list[str]:
+        """The columns that keep editions apart, by which everything is also grouped."""
+        return [EDITION] if self.editions else []
+
+    def in_each_edition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(EDITION, F.explode(F.lit(list(self.editions)))) if self.editions else rows

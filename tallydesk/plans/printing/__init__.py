@@ -1,6 +1,7 @@
-"""Tables and toplines for the print desk, all from the current wire poll."""
+"""Tables and toplines for the print desk, from the current wire poll or as editions through the night."""
 
 from tallydesk.plans.printing.bundle import print_bundle_export
+from tallydesk.plans.printing.editions import scheduled_print_runs
 from tallydesk.plans.printing.sheets import electoral_vote_sheet, president_county_sheet, senate_county_sheet
 from tallydesk.plans.printing.topline import topline_report
 
@@ -8,6 +9,7 @@ __all__ = [
     "electoral_vote_sheet",
     "president_county_sheet",
     "print_bundle_export",
+    "scheduled_print_runs",
     "senate_county_sheet",
     "topline_report",
 ]

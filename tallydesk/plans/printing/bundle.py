@@ -42,10 +42,15 @@ def print_bundle_export(
     return constant_rows(spark, run_side_by_side(spark, steps) if run.has_poll else [], MANIFEST_SCHEMA)
 
 
+def write_empty_product(no_rows: DataFrame, folder: str, product: str, label: str) -> None:
+    _, file_format = PRODUCTS[product]
+    write_empty_document(no_rows.sparkSession, folder, file_format, f"{product}_{label}", sheets.printed(no_rows))
+
+
 def _write_product(run: PollRun, product: str) -> tuple[str, str, str, int, str]:
     write, file_format = PRODUCTS[product]
     folder = f"{run.folder}/{run.label}/{product}"
     rows = write(replace(run, folder=folder))
     if not (n_rows := rows.count()):
-        write_empty_document(rows.sparkSession, folder, file_format, f"{product}_{run.label}", sheets.printed(rows))
+        write_empty_product(rows, folder, product, run.label)
     return product, run.label, file_format.extension, n_rows, folder

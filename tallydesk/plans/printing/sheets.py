@@ -10,7 +10,7 @@ from tallydesk.election import NOMINEES, PRESIDENT, US_SENATE, WIRE_DEM, WIRE_GO
 from tallydesk.functions.formats import dash_if_zero, thousands, whole_percent
 from tallydesk.functions.numbers import or_zero
 from tallydesk.operators.ordering import OrderedGroups
-from tallydesk.plans.poll_run import PollRun
+from tallydesk.plans.poll_run import EDITION, PollRun
 from tallydesk.sinks.documents import SEMICOLON_CSV, write_documents
 from tallydesk.sources.wire_feed import presidential
 
@@ -49,10 +49,11 @@ def write_senate_sheets(run: PollRun) -> DataFrame:
 
 def write_electoral_sheet(run: PollRun) -> DataFrame:
     names = run.table("state_votes").select(F.col("abbreviation").alias("statepostal"), "state_name")
-    states = _side_by_side(run.entries.where(presidential("state")), ["statepostal"], "last_name", NOMINEES)
+    states = _side_by_side(run.entries.where(presidential("state")), [*run.apart, "statepostal"], "last_name", NOMINEES)
     order = ["state_name", "statepostal", "fraction"]
-    in_order = OrderedGroups.by_range(states.join(names, "statepostal", "left"), [], order)
+    in_order = OrderedGroups.by_range(states.join(names, "statepostal", "left"), run.apart, order)
     rows = in_order.with_row_number("row_no").rows.select(
+        *run.apart,
         "row_no",
         "statepostal",
         "state_name",
@@ -61,7 +62,10 @@ def write_electoral_sheet(run: PollRun) -> DataFrame:
         *_vote_cells(),
     )
     electoral = [or_zero(F.sum(f"{side}.electwon")).cast("string").alias(f"{side}_electoral") for side in SIDES]
-    total = in_order.rows.agg(*_total_cells("state_name"), *electoral)
+    # A blank row adds nothing, but gives a sheet without states its total too.
+    blank = run.in_each_edition(run.entries.sparkSession.sql("SELECT string(NULL) AS statepostal"))
+    totalled = in_order.rows.unionByName(blank, allowMissingColumns=True)
+    total = totalled.groupBy(*run.apart).agg(*_total_cells("state_name"), *electoral)
     sheet = rows.unionByName(total, allowMissingColumns=True)
     _write(sheet, run, run.document("electoral_vote_sheet"))
     return sheet
@@ -69,19 +73,20 @@ def write_electoral_sheet(run: PollRun) -> DataFrame:
 
 def printed(sheets: DataFrame) -> list[str]:
     """The columns that go into a sheet's file."""
-    return [name for name in sheets.columns if name not in ("statepostal", "row_no")]
+    return [name for name in sheets.columns if name not in (EDITION, "statepostal", "row_no")]
 
 
 def _write_county_sheets(run: PollRun, product: str, office: str, told_by: str, sides: Sequence[str]) -> DataFrame:
     in_county = F.col("fipscode").isNotNull() & F.col("reportingunitname").isNotNull()
     entries = run.entries.where((F.col("officename") == office) & in_county)
     entries = entries.withColumnRenamed("reportingunitname", "county")
-    counties = _side_by_side(entries, ["statepostal", "county"], told_by, sides)
-    in_order = OrderedGroups.by_range(counties, ["statepostal"], ["county", "fraction"])
+    sheet = [*run.apart, "statepostal"]
+    counties = _side_by_side(entries, [*sheet, "county"], told_by, sides)
+    in_order = OrderedGroups.by_range(counties, sheet, ["county", "fraction"])
     rows = in_order.with_row_number("row_no").rows.select(
-        "statepostal", "row_no", "county", whole_percent(F.col("fraction")).alias("precinct_pct"), *_vote_cells()
+        *sheet, "row_no", "county", whole_percent(F.col("fraction")).alias("precinct_pct"), *_vote_cells()
     )
-    totals = in_order.rows.groupBy("statepostal").agg(*_total_cells("county"))
+    totals = in_order.rows.groupBy(*sheet).agg(*_total_cells("county"))
     sheets = rows.unionByName(totals, allowMissingColumns=True)
     _write(sheets, run, run.document(product, F.col("statepostal")))
     return sheets
@@ -112,7 +117,7 @@ def _vote_cells() -> list[Column]:
 
 def _total_cells(label_column: str) -> list[Column]:
     votes = [thousands(or_zero(F.sum(f"{side}.votecount"))).alias(f"{side}_votes") for side in SIDES]
-    return [(F.count("*") + 1).alias("row_no"), F.lit(TOTAL).alias(label_column), *votes]
+    return [(F.count("statepostal") + 1).alias("row_no"), F.lit(TOTAL).alias(label_column), *votes]
 
 
 def _write(sheets: DataFrame, run: PollRun, document: Column) -> None:

@@ -32,9 +32,9 @@ def topline_report(
 
 def write_topline(run: PollRun) -> DataFrame:
     office_no = recode(F.col("officename"), {name: number for number, name in enumerate((PRESIDENT, *CHAMBERS))})
-    figures = _figures(run.entries).withColumns({"office_no": office_no, "is_state": F.col("area") != NATION})
+    figures = _figures(run).withColumns({"office_no": office_no, "is_state": F.col("area") != NATION})
     section = F.struct(*_SECTION)
-    in_order = OrderedGroups.by_range(figures, [], ["is_state", "area", "office_no", "caption"])
+    in_order = OrderedGroups.by_range(figures, run.apart, ["is_state", "area", "office_no", "caption"])
     paragraphs = in_order.with_row_number("position").with_previous("previous_section", section).rows
     write_documents(
         paragraphs,
@@ -47,14 +47,15 @@ def write_topline(run: PollRun) -> DataFrame:
     return in_order.rows.drop("office_no", "is_state")
 
 
-def _figures(entries: DataFrame) -> DataFrame:
+def _figures(run: PollRun) -> DataFrame:
     """One row per section and caption: a presidential candidate, or a party with called seats."""
     office, party = F.col("officename"), F.col("party")
     is_president = office == PRESIDENT
     is_nominee = presidential("national") & F.col("last_name").isin(*NOMINEES)
     is_listed = (office != US_SENATE) | party.isin(*SENATE_HOLDOVERS)
     adds_a_seat = F.col("winner") & F.col("lastupdated").isNotNull() & is_listed
-    counted = entries.where(is_nominee | (at_level("state") & office.isin(*CHAMBERS))).select(
+    counted = run.entries.where(is_nominee | (at_level("state") & office.isin(*CHAMBERS))).select(
+        *run.apart,
         office,
         F.when(is_president, NATION).otherwise(chamber_area()).alias("area"),
         F.when(is_president, F.col("last_name")).when(adds_a_seat, party).alias("caption"),
@@ -63,19 +64,20 @@ def _figures(entries: DataFrame) -> DataFrame:
         F.when(is_president, F.struct("record_no", "updated_at", "electwon", "votes", "votepct")).alias("nominee"),
     )
     captions = (
-        counted.unionByName(_holdovers(entries.sparkSession), allowMissingColumns=True)
-        .groupBy(*_SECTION, "caption")
+        counted.unionByName(run.in_each_edition(_holdovers(counted.sparkSession)), allowMissingColumns=True)
+        .groupBy(*run.apart, *_SECTION, "caption")
         .agg(F.sum("n_seats").alias("n_seats"), *[F.max(name).alias(name) for name in ("updated_at", "nominee")])
     )
 
     # Entries that add no seat gather under a null caption; that row is kept only if its chamber has no other.
-    section, has_caption = Window.partitionBy(*_SECTION), F.col("caption").isNotNull()
+    section, has_caption = Window.partitionBy(*run.apart, *_SECTION), F.col("caption").isNotNull()
     updated_at = F.when(is_president, F.min("nominee").over(section).updated_at)
     return (
         captions.withColumn("updated_at", updated_at.otherwise(F.max("updated_at").over(section)))
         .withColumn("n_captions", F.count("caption").over(section))
         .where(has_caption | (F.col("n_captions") == 0))
         .select(
+            *run.apart,
             *_SECTION,
             F.coalesce("caption", F.lit(NOTHING_CALLED)).alias("caption"),
             F.when(is_president, F.col("nominee.electwon")).when(has_caption, F.col("n_seats")).alias("figure"),

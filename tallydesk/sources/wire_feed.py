@@ -5,6 +5,7 @@ one reporting unit. An *entry* is one candidate of one contest in one poll; if t
 candidate twice, the later record holds. The *current* poll is the general election's newest.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,15 +22,16 @@ CANDIDATE = [*CONTEST, "candidateid"]
 POLL = ["election", "fetched_at"]
 
 
-def entries(records: DataFrame) -> DataFrame:
+def entries(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The entries of every poll, with `votes` (null as 0) and `updated_at` added.
 
-    Null flags become false, and fractions that are NaN or infinite become null.
+    Null flags become false, and fractions that are NaN or infinite become null. Repeats are resolved
+    separately `within` each value of the given columns.
     """
     flags = {name: or_false(name) for name in ("incumbent", "uncontested", "winner")}
     fractions = {name: finite(F.col(name)) for name in ("votepct", "precinctsreportingpct")}
     added = {"votes": or_zero("votecount"), "updated_at": update_time(F.col("lastupdated"))}
-    return last_per_key(records, [*CANDIDATE, *POLL], "record_no").withColumns({**flags, **fractions, **added})
+    return last_per_key(records, [*CANDIDATE, *POLL, *within], "record_no").withColumns(flags | fractions | added)
 
 
 def entries_where(records: DataFrame, condition: Column) -> DataFrame:
