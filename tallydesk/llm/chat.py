@@ -8,7 +8,7 @@ and text. A repeated row is a repeated turn. No text is ever shortened, and an e
 import hashlib
 from collections.abc import Collection, Iterator
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -19,11 +19,12 @@ from tallydesk.llm.frames import null_last_key
 from tallydesk.llm.streams import map_rows
 from tallydesk.llm.text import whole_text
 from tallydesk.operators.materialize import broadcast_if_small, measure, pin
+from tallydesk.operators.ordering import OrderedGroups
 
 _FORMATTED = """part struct<block: bigint, piece: bigint>, text string, n_turns bigint, n_escaped bigint,
-    loss_spans array<struct<start: bigint, end: bigint>>"""
+    loss_spans array<struct<start: bigint, end: bigint>>, is_whole boolean"""
 _DIGESTS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-_LAST_BLOCK = 2**63 - 1
+_ORDER = ("turn", "role", "text")
 
 
 def format_conversations(
@@ -32,12 +33,14 @@ def format_conversations(
     *,
     loss_roles: Collection[str] = ("assistant",),
     turns_per_part: int = 1024,
+    bytes_per_part: int = 16 << 20,
 ) -> DataFrame:
-    """Each conversation's `text`, checked by parsing it, with `n_turns` and the `n_escaped` among them.
+    """Each conversation's `text` in parts, checked by parsing it, with `n_turns` and the `n_escaped` among them.
 
-    `loss_spans` has the start and end, in code points, of each text of the `loss_roles`. A conversation of up
-    to `turns_per_part` turns is one row, with `is_whole` set. A longer one is spread over tasks and comes in
-    rows of at most that many turns, whose texts add up to it in the order of `part`.
+    Every conversation is cut by one rule: into blocks of `turns_per_part` consecutive turns, and a block into
+    pieces that end once their turns have `bytes_per_part`. A row is one `part`, and they add up in that order; a
+    conversation's only part `is_whole`. `loss_spans` has the start and end, in code points of the part, of each
+    text of the `loss_roles`.
     """
     rows = turns.select(
         "conv_id",
@@ -46,24 +49,12 @@ def format_conversations(
         whole_text("role").alias("role"),
         whole_text("text").alias("text"),
     )
-    render = partial(_render_parts, template=template, loss_roles=loss_roles, turns_per_part=turns_per_part)
-
-    def formatted(some: DataFrame, is_whole: bool) -> DataFrame:
-        block = "0L" if is_whole else f"coalesce(turn div {turns_per_part}, {_LAST_BLOCK})"
-        in_order = (
-            some.selectExpr("conv_id", f"{block} AS block", "turn", "role", "text")
-            .repartition("conv_id", "block")
-            .sortWithinPartitions("conv_id", "block", F.asc_nulls_last("turn"), "role", "text")
-            .drop("turn")
-        )
-        return map_rows(in_order, render, f"{_id_field(turns)}, {_FORMATTED}").withColumn("is_whole", F.lit(is_whole))
-
-    long = pin(rows.groupBy("conversation").count().where(F.col("count") > turns_per_part))
-    if not (n_bytes := measure(long)):
-        return formatted(rows, is_whole=True)
-    long = broadcast_if_small(long, n_bytes)
-    whole = formatted(rows.join(long, "conversation", "left_anti"), is_whole=True)
-    return whole.unionByName(formatted(rows.join(long, "conversation", "left_semi"), is_whole=False))
+    blocks = _in_blocks(rows, turns_per_part).select("conv_id", "block", "is_only_block", *_ORDER)
+    in_order = blocks.repartition("conv_id", "block").sortWithinPartitions(
+        "conv_id", "block", *map(F.asc_nulls_last, _ORDER)
+    )
+    render = partial(_render_parts, template=template, loss_roles=loss_roles, bytes_per_part=bytes_per_part)
+    return map_rows(in_order.drop("turn"), render, f"{_id_field(turns)}, {_FORMATTED}")
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = BRACKETS) -> DataFrame:
@@ -83,16 +74,41 @@ def _id_field(rows: DataFrame) -> str:
     return f"conv_id {rows.select('conv_id').dtypes[0][1]}"
 
 
+def _in_blocks(rows: DataFrame, turns_per_block: int) -> DataFrame:
+    """Add each turn's `block`. Only the turns of long conversations have to be numbered for that."""
+    first_block = {"block": F.lit(0).cast("bigint"), "is_only_block": F.lit(True)}
+    long = pin(rows.groupBy("conversation").count().where(F.col("count") > turns_per_block))
+    if not (n_bytes := measure(long)):
+        return rows.withColumns(first_block)
+    long = broadcast_if_small(long, n_bytes)
+    # Copies of a turn are told apart only so that they can be numbered by several tasks.
+    of_long = rows.join(long, "conversation", "left_semi").withColumn("copy", F.monotonically_increasing_id())
+    numbered = OrderedGroups.by_range(of_long, ["conversation"], [*_ORDER, "copy"]).with_row_number("position").rows
+    own_block = {"block": F.expr(f"(position - 1) div {turns_per_block}"), "is_only_block": F.lit(False)}
+    of_short = rows.join(long, "conversation", "left_anti").withColumns(first_block)
+    return of_short.unionByName(numbered.withColumns(own_block).drop("copy", "position"))
+
+
 def _render_parts(
-    rows: Iterator[tuple], template: ChatTemplate, loss_roles: Collection[str], turns_per_part: int
+    rows: Iterator[tuple], template: ChatTemplate, loss_roles: Collection[str], bytes_per_part: int
 ) -> Iterator[tuple]:
-    for (conv_id, block), members in groupby(rows, itemgetter(0, 1)):
-        piece = 0
-        while turns := [Turn(role, text) for _, _, role, text in islice(members, turns_per_part)]:
+    for (conv_id, block, is_only_block), members in groupby(rows, itemgetter(0, 1, 2)):
+        for piece, (turns, is_last) in enumerate(_pieces((Turn(*row[3:]) for row in members), bytes_per_part)):
             text, parsed, n_escaped = template.render(turns)
             spans = [(start, end) for turn, start, end in parsed if turn.role in loss_roles]
-            yield conv_id, (block, piece), text, len(parsed), n_escaped, spans
-            piece += 1
+            yield conv_id, (block, piece), text, len(parsed), n_escaped, spans, is_only_block and is_last and not piece
+
+
+def _pieces(turns: Iterator[Turn], n_bytes: int) -> Iterator[tuple[list[Turn], bool]]:
+    """Consecutive turns of about `n_bytes`, and whether they are the last."""
+    piece, size = [], 0
+    for turn in turns:
+        if size >= n_bytes:
+            yield piece, False
+            piece, size = [], 0
+        piece.append(turn)
+        size += len(turn.role.encode()) + len(turn.text.encode())
+    yield piece, True
 
 
 def _digests(rows: Iterator[tuple], template: ChatTemplate) -> Iterator[tuple]:

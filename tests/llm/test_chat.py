@@ -69,3 +69,13 @@ def test_odd_conversations_read_back_whole_and_long_ones_in_parts(spark):
     parts = sorted(formatted.collect(), key=lambda row: (str(row.conv_id), row.part))
     assert {key: "".join(row.text for row in own) for key, own in groupby(parts, lambda row: row.conv_id)} == texts
     assert [row.conv_id for row in parts if row.is_whole] == [1, 2, 3] and max(row.n_turns for row in parts) == 8
+
+
+def test_parts_are_cut_by_position_and_bytes_whatever_the_length_and_the_gaps_between_turns(strained):
+    lengths = {1: 8, 2: 9, 3: 41}
+    rows = [(conv_id, 5000 * turn, "user", "hi") for conv_id, length in lengths.items() for turn in range(length)]
+    rows += [(4, turn, "user", "é" * 30) for turn in range(3)]
+    formatted = format_conversations(table(strained, rows, TURNS), turns_per_part=8, bytes_per_part=100)
+    expected = [(1, 0, 0, 8, True), (2, 0, 0, 8, False), (2, 1, 0, 1, False), (4, 0, 0, 2, False), (4, 0, 1, 1, False)]
+    expected += [(3, block, 0, 8 if block < 5 else 1, False) for block in range(6)]
+    assert bag(formatted.select("conv_id", "part.*", "n_turns", "is_whole")) == bag(expected)
