@@ -1,10 +1,11 @@
-"""The parts of a page that its own markup declares to be something other than the article."""
+"""The parts of a page that its own markup declares or suggests to be something other than the article."""
 
 import re
+from typing import NamedTuple
 
 import numpy as np
 
-from tallydesk.llm.dom import HEADINGS, TEXT, Dom
+from tallydesk.llm.dom import BLOCKS, HEADINGS, TEXT, Dom
 
 # Elements, ARIA roles, and words of class names and ids that stand for page furniture.
 _ELEMENTS = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
@@ -14,8 +15,10 @@ _WORDS = frozenset(
     cookies copyright footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
     recommended related replies reply share sharing sidebar signup social sponsor sponsored subscribe topbar""".split()
 )
-# Class names that begin like this describe an element's state or subject, as in `has-sidebar`.
-_QUALIFIER = re.compile(r"(?:category|has|is|no|tag|with|without)[-_]")
+# Words of the names of articles, and of what is wrapped around them.
+_ARTICLE_WORDS = frozenset("article content entry layout main page post story".split())
+# Class names that begin or end like this describe an element's state or subject, as in `has-sidebar`.
+_QUALIFIER = re.compile(r"^(?:category|has|is|no|tag|with|without)[-_]|[-_](?:closed|disabled|enabled)$")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PAGE_HEADER = re.compile(r"(?:(?:global|main|page|site|top)[-_]?)?header", re.IGNORECASE)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -25,25 +28,35 @@ _COMMENTS_HEADING = re.compile(
 )
 
 
-def furniture(dom: Dom, unlinked_chars: np.ndarray) -> np.ndarray:
-    """Which nodes are in menus, headers, footers, sidebars, notices, adverts, forms, comments or hidden parts."""
-    prose = dom.subtree_sums(unlinked_chars)
-    # A form or a suggestive class name may well be wrapped around the whole article.
-    wraps_article = (dom.subtree_sums(dom.named("main")) > 0) | (
-        (dom.subtree_sums(dom.named("h1")) > 0) & (dom.subtree_sums(dom.named("p")) > 0) & (2 * prose > prose[0])
-    )
+class Signs(NamedTuple):
+    """For each node, what its markup says about it; not yet passed on to its descendants."""
+
+    is_declared: np.ndarray  # its element, role or heading makes it furniture, or it is hidden
+    is_suspect: np.ndarray  # it is a form, or has a name that furniture has
+    is_doubtful: np.ndarray  # a suspect that is a form, or also has a name that articles and their wrappers have
+
+
+def signs_of_furniture(dom: Dom, own_chars: np.ndarray) -> Signs:
+    """Signs of menus, headers, footers, sidebars, notices, adverts, forms, comments and hidden parts."""
     in_article, in_code = dom.inside(dom.named("article", "main", "section")), dom.inside(dom.named("code", "pre"))
-    marked = dom.named(*_ELEMENTS) | (dom.named("header") & ~in_article) | (dom.named("form") & ~wraps_article)
+    in_sentence = ~dom.named(*BLOCKS) & (dom.child_sums(own_chars) > 0)[dom.parents]
+    may_be_suspect = (dom.subtree_sums(dom.named("main")) == 0) & ~(in_code | in_sentence | dom.named(*HEADINGS))
+    declared = dom.named(*_ELEMENTS) | (dom.named("header") & ~in_article)
+    suspect = dom.named("form") & may_be_suspect
+    doubtful = suspect.copy()
     for node, (tag, value) in enumerate(zip(dom.tags, dom.values)):
         if tag == TEXT:
             heading = dom.parents[node]
-            if dom.tags[heading] in HEADINGS and _COMMENTS_HEADING.fullmatch(value.strip()) and not marked[heading]:
-                marked[heading : dom.ends[dom.parents[heading]]] = dom.tags[heading] != "h1"
+            if dom.tags[heading] in HEADINGS and _COMMENTS_HEADING.fullmatch(value.strip()) and not declared[heading]:
+                declared[heading : dom.ends[dom.parents[heading]]] = dom.tags[heading] != "h1"
         elif value and (tag != "a" or "class" in value):
             attributes = dom.attributes(node)
-            may_be_named = not (wraps_article[node] or in_code[node] or tag in HEADINGS)
-            marked[node] |= _is_declared(attributes) or may_be_named and _is_named(tag, attributes, in_article[node])
-    return dom.inside(marked)
+            declared[node] |= _is_declared(attributes)
+            names = _names(tag, attributes) if may_be_suspect[node] else []
+            if suggestive := [name for name in names if _is_suggestive(name, in_article[node])]:
+                suspect[node] = True
+                doubtful[node] = any(_words(name) & _ARTICLE_WORDS for name in names if name not in suggestive)
+    return Signs(declared, suspect, doubtful)
 
 
 def _is_declared(attributes: dict[str, str]) -> bool:
@@ -55,11 +68,16 @@ def _is_declared(attributes: dict[str, str]) -> bool:
     )
 
 
-def _is_named(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    names = [name for name in attributes.get("class", "").split() if not _QUALIFIER.match(name)]
+def _names(tag: str, attributes: dict[str, str]) -> list[str]:
+    names = [name for name in attributes.get("class", "").split() if not _QUALIFIER.search(name)]
     anchor = attributes.get("id", "")
     # A section's id is usually made from its title, which may have any word in it.
-    if tag != "section" or anchor.isalpha():
-        names.append(anchor)
-    is_page_header = not in_article and any(map(_PAGE_HEADER.fullmatch, names))
-    return is_page_header or any(word.lower() in _WORDS for name in names for word in _NAME_WORD.findall(name))
+    return [*names, anchor] if tag != "section" or anchor.isalpha() else names
+
+
+def _is_suggestive(name: str, in_article: bool) -> bool:
+    return bool(_words(name) & _WORDS or not in_article and _PAGE_HEADER.fullmatch(name))
+
+
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}

@@ -4,6 +4,8 @@ A node's density is its characters per tag, scaled down by how much of it is lin
 whose children's densities have the largest sum. The lowest density on the path from there to the body is the
 threshold: neighbors must reach it to be taken in, and lists of links below it are left out.
 Text that the markup itself declares to be furniture weighs like link text, and is never returned.
+A form or a suggestive class name only lowers the sums within it. If the largest lies there all the same, it is
+wrapped around the article; otherwise it is furniture too.
 A container that has the headline, or is declared the article, can outrank a subtree with a larger sum.
 """
 
@@ -15,9 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.llm.dom import BLOCKS, CONTAINERS, TEXT, Dom
-from tallydesk.llm.furniture import furniture
+from tallydesk.llm.furniture import Signs, signs_of_furniture
 from tallydesk.llm.text import whole_text
 
+# On a page with no links at all, the formula would make a word as dense as a paragraph.
+_LEAST_LINK_SHARE = 0.05
+# What is left of a density sum within a suspect element, and within one that may as well wrap the article.
+_SUSPECT_WEIGHT, _DOUBTFUL_WEIGHT = 1 / 16, 1 / 2
+
 
 def main_text(html: Column | str) -> Column:
     """The page's article: its blocks in order, a line each, with references decoded and white space collapsed.
@@ -33,13 +40,13 @@ def main_text(html: Column | str) -> Column:
 
 
 def with_main_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:
-    """Add each row's `main_text`, replacing a column of that name. Rows are neither shuffled nor merged."""
+    """Add each row's `main_text`, replacing a column of that name. Every row stays, and none is shuffled."""
     return pages.withColumn(text_column, main_text(html_column))
 
 
 def composite_density(chars: np.ndarray, tags: np.ndarray, link_chars: np.ndarray, links: np.ndarray) -> np.ndarray:
     """The density of each node from the counts below it; the first node is the body."""
-    body_link_share = max(link_chars[0], 1) / max(chars[0], 1)
+    body_link_share = max(link_chars[0] / max(chars[0], 1), _LEAST_LINK_SHARE)
     some_chars, tags = np.maximum(chars, 1), np.maximum(tags, 1)
     base = np.log(chars / np.maximum(chars - link_chars, 1) * link_chars + body_link_share * some_chars + np.e)
     plainness = some_chars / np.maximum(link_chars, 1) * tags / np.maximum(links, 1)
@@ -54,9 +61,16 @@ class Page:
         self.is_text, is_link = dom.named(TEXT), dom.named("a")
         own_chars = np.array([len(value.strip()) for value in dom.values]) * self.is_text
         in_link = dom.inside(is_link)
-        self.is_furniture = furniture(dom, own_chars * ~in_link)
-
-        like_link = in_link | self.is_furniture
+        signs = signs_of_furniture(dom, own_chars)
+        self._measure(own_chars, is_link, in_link, dom.inside(signs.is_declared))
+        if signs.is_suspect.any():
+            is_furniture = signs.is_suspect.copy()
+            is_furniture[dom.path_to_body(self._discounted_sums(signs).argmax())] = False
+            self._measure(own_chars, is_link, in_link, dom.inside(signs.is_declared | is_furniture))
+
+    def _measure(self, own_chars: np.ndarray, is_link: np.ndarray, in_link: np.ndarray, furniture: np.ndarray) -> None:
+        dom, self.is_furniture = self.dom, furniture
+        like_link = in_link | furniture
         self.density = composite_density(
             chars=dom.subtree_sums(own_chars),
             tags=dom.subtree_sums(~self.is_text) - ~self.is_text,
@@ -90,6 +104,20 @@ class Page:
         blocks = ("".join(dom.values[node] for node in nodes) for _, nodes in groupby(kept, breaks.cumsum().item))
         return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
+    def _discounted_sums(self, signs: Signs) -> np.ndarray:
+        """The density sums without headlines, each child's share lowered by the suspects that it is or lies in."""
+        dom, paragraphs = self.dom, self.dom.subtree_sums(self.n_paragraphs)
+        is_first_headline = self.is_headline & (self.is_headline.cumsum() == 1)
+        is_titled = (dom.subtree_sums(is_first_headline | dom.named("h1")) > 0) & (paragraphs > 0)
+        is_most = 2 * self.prose_chars > self.prose_chars[0]
+        may_wrap = signs.is_doubtful & (is_titled | (paragraphs > 1)) | is_titled & is_most
+        in_suspect, in_plain = dom.inside(signs.is_suspect), dom.inside(signs.is_suspect & ~may_wrap)
+        # A notice, or a thread beside an article with a headline, is furniture however long it is.
+        is_headed = (dom.child_sums(self.is_headline) > 0) & (self.n_paragraphs > 0) & ~in_plain
+        may_win = (self.n_paragraphs > 2)[dom.parents] & ~is_headed.any()
+        weight = np.where(in_plain, _SUSPECT_WEIGHT * may_win, np.where(in_suspect, _DOUBTFUL_WEIGHT, 1))
+        return dom.child_sums(self.density * weight * ~self.has_headline)
+
     def _densest_container(self) -> int:
         """The node with the largest sum, or the container around it if it is a mere paragraph, list or table."""
         path = self.dom.path_to_body(self.density_sum.argmax())
@@ -97,7 +125,19 @@ class Page:
         is_headed = (self.dom.child_sums(self.is_headline) > 0) & (self.n_paragraphs > 0)
         is_declared = self.dom.named("article", "main") & (self.has_headline | self.is_frame[best])
         rival = (self.density_sum * (is_headed | is_declared)).argmax()
-        return rival if rival and self._outranks(rival, best) else best
+        return self._leading_article(rival if rival and self._outranks(rival, best) else best)
+
+    def _leading_article(self, best: int) -> int:
+        """Of a container that is mostly `<article>`s, as a story and its comments are, the one with the headline."""
+        dom = self.dom
+        inner = dom.named("article")
+        inner[: best + 1] = inner[dom.ends[best] :] = False
+        if dom.tags[best] == "article" or np.count_nonzero(inner) < 2:
+            return best
+        in_articles = dom.subtree_sums(self.prose_chars * (self.is_text & dom.inside(inner)))[best]
+        headline = best + self.is_headline[best:].argmax()
+        leading = [node for node in dom.path_to_body(headline) if inner[node]]
+        return leading[0] if leading and 4 * in_articles > 3 * self.prose_chars[best] else best
 
     def _outranks(self, headed: int, best: int) -> bool:
         """Beside a short article, the scraps of the page's frame or a thread of comments can add up to more."""
@@ -131,12 +171,17 @@ class Page:
         return parts
 
     def _dense_articles(self, path: list[int], threshold: float) -> list[int]:
-        """The `<article>` that starts the path, and the dense neighbors that are articles or merely wrap some."""
+        """The `<article>` that starts the path, and the neighbors that continue it.
+
+        Those are articles or merely wrap some, and unlike comments they have several paragraphs and a like length.
+        """
         dom = self.dom
         other_articles = dom.named("article")
         other_articles[path] = False
         other_prose = dom.subtree_sums(self.prose_chars * (self.is_text & ~dom.inside(other_articles)))
-        joins = (self.prose_chars > 0) & (other_prose == 0) & (self.density >= threshold)
+        is_long = 2 * self.prose_chars >= self.prose_chars[path[0]]
+        is_like = other_articles & is_long & (dom.subtree_sums(self.n_paragraphs) > 1)
+        joins = (dom.subtree_sums(is_like) > 0) & (other_prose == 0) & (self.density >= threshold)
         parts = path[:1]
         for node, parent in zip(path, path[1:]):
             if dom.tags[node] == "main":

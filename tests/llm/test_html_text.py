@@ -3,6 +3,7 @@
 import html
 import math
 import re
+from itertools import count, starmap
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ TITLE = prose(7, "title")
 TEXTS = [prose(n_words, n_words) for n_words in (60, 4, 90, 45, 70, 30)]
 ARTICLE = "\n".join([TITLE, *TEXTS])
 
-H1 = f"<h1>{TITLE}</h1>"
+H1, H2 = f"<h1>{TITLE}</h1>", f"<h2>{TITLE}</h2>"
 P = [f"<p>{text}</p>" for text in TEXTS]
 BODY, FIRST, SECOND = "".join(P), "".join(P[:3]), "".join(P[3:])
 LINKS = "<ul>" + "".join(f"<li><a href='/{i}'>{prose(3, i)}</a></li>" for i in range(8)) + "</ul>"
@@ -46,6 +47,15 @@ LAYOUTS = {
     "links inside": f"{LINKS}<div>{H1}{FIRST}{LINKS}{SECOND}<form><p>{NOTE}</p></form></div>",
     "comments inside": f"{LINKS}<article>{H1}{BODY}<h2>8 Comments</h2>{LONG_COMMENTS}</article>",
     "in a form": f"<form><div>{LINKS}</div><div>{H1}{BODY}</div></form>",
+    "in a form, minor headline": f"<form><div>{LINKS}</div><div>{H2}{BODY}</div></form>",
+    "suggestive body": f"{LINKS}<article>{H1}<div class='article-body share-enabled'>{BODY}</div></article>",
+    "suggestive body after a lead": f"{LINKS}<div>{H1}{P[0]}<div class='story social-on'>{''.join(P[1:])}</div></div>",
+    "only a suggestive name": f"{LINKS}<article>{H1}<div class=share-wrap>{BODY}</div></article>",
+    "suggestive article": f"{LINKS}<article class='post comments-open'>{H2}{BODY}</article><div>{NOTE}</div>",
+    "suggestive layout": f"""{LINKS}<div class='layout sidebar-right'><div>{H2}{BODY}</div>
+        <div class=sidebar><p>{NOTE}</p></div><div class='box comments'>{LONG_COMMENTS * 9}</div></div>""",
+    "comments as articles": f"{LINKS}<main><article>{H1}{BODY}</article>{COMMENTS.replace('div>', 'article>')}"
+    f"<article><p>{NOTE}</p><p>{NOTE}</p></article><article><p>{prose(200)}</p></article></main>",
     "bare body": f"<title>Site</title><script>a = '</p><p>{NOTE}'</script>{H1}{BODY}<p hidden>{NOTE}<!-- <p>x",
     "unclosed": f"<NAV>{LINKS}</NAV><ARTICLE>{H1}<P><B>{'<br><P><B>'.join(TEXTS)}</ARTICLE></div><footer>{NOTE}",
 }
@@ -71,6 +81,57 @@ def test_references_white_space_and_inline_markup():
     assert Page(page).main_text() == "1 < 2 &amp; café 😀 unbroken link < 3\nnext"
 
 
+def test_a_suggestive_name_takes_no_words_out_of_a_sentence_and_a_lone_notice_is_no_article():
+    page = "<article><p>It fell to <span class=share-price>12 euros</span>.</p><p><span class=ad>Buy now</span></p>"
+    assert Page(page).main_text() == "It fell to 12 euros."
+    assert Page(f"<div class=cookie-notice><p>{NOTE}</p></div><form><p>{NOTE}</p></form>{LINKS}").main_text() == ""
+
+
+TREES = st.recursive(
+    st.tuples(st.sampled_from("pa"), st.integers(1, 300)),
+    lambda trees: st.tuples(st.just("div"), st.lists(trees, min_size=1, max_size=4)),
+)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(TREES, min_size=1, max_size=4))
+def test_densities_and_the_chosen_subtree_equal_a_plain_recursion(forest):
+    def markup(tag, content):
+        return f"<{tag}>{'x' * content if isinstance(content, int) else ''.join(starmap(markup, content))}</{tag}>"
+
+    def counts(tag, content):
+        """The characters, tags, link characters and links below a node."""
+        if isinstance(content, int):
+            return np.array([content, 0, content * (tag == "a"), 0])
+        return sum(counts(*child) + [0, 1, 0, child[0] == "a"] for child in content)
+
+    def density(tag, content):
+        (chars, tags, linked, links), (all_chars, _, all_linked, _) = counts(tag, content), counts("body", forest)
+        base = math.log(chars / max(chars - linked, 1) * linked + max(all_linked / all_chars, 0.05) * chars + math.e)
+        return chars / max(tags, 1) * math.log(chars / max(linked, 1) * max(tags, 1) / max(links, 1), base)
+
+    def walk(tag, content, container):
+        """Each node's sum of its children's densities, and the number of the container that it is or lies in."""
+        number = next(numbers)
+        if isinstance(content, int):
+            next(numbers)
+            return [(density(tag, content), container), (0, container)]
+        return sum((walk(*child, number) for child in content), [(sum(starmap(density, content)), number)])
+
+    numbers, page = count(), Page("".join(starmap(markup, forest)))
+    sums, containers = zip(*walk("body", forest, 0))
+    assert page.density_sum == pytest.approx(sums)
+    assert page._densest_container() in [node for own, node in zip(sums, containers) if own >= max(sums) - 1e-9]
+
+
+def test_density_alone_finds_an_unmarked_article_and_of_equal_ones_the_first(spark, tmp_path):
+    scraps, twin = f"<div>{'<p>more</p>' * 40}</div>", BODY.replace("a", "o")
+    pages = [(1, "", f"{scraps}<div>{BODY}</div>{scraps}"), (2, "", f"<div>{H1}{BODY}</div><div>{H1}{twin}</div>")]
+    table(spark, pages, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = jobs.extract_main_text(spark, str(tmp_path))
+    assert bag(found.select("page_id", "text")) == bag([(1, "\n".join(TEXTS)), (2, ARTICLE)])
+
+
 def test_the_density_follows_the_published_formula():
     found = composite_density(*np.array([[1000, 400], [50, 8], [200, 40], [20, 2]]))
     base = math.log(400 / 360 * 40 + 200 / 1000 * 400 + math.e)
