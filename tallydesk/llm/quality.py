@@ -3,6 +3,9 @@
 Prose compresses within a narrow band that depends on its length. Boilerplate, tables and looping text fall
 below it, and encoded or random data above. A whole document can hide such a part, so its chunks are held to
 the band as well. The default bands admit any kind of prose; `calibrated` narrows them to the corpus at hand.
+
+UTF-8 spends two or three bytes on a letter of most alphabets, and the extra ones compress to nothing. So text in
+such an alphabet is measured at a byte a letter, like Latin text. Scripts with thousands of signs need `fit_bands`.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -27,6 +30,8 @@ _BYTES_PER_SLICE = 256 << 10
 _HASHES_AT_ONCE = 8 << 10
 # A class of lengths with this many different texts moves its limit half way to where they put it.
 _TEXTS_FOR_HALF_TRUST = 10
+# A text is in an alphabet if 128 letters make up this much of its characters beyond ASCII.
+_ALPHABET_SHARE = 0.99
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_chunks", "n_odd_chunks")
 _RATIOS = ("ratio", "lowest_ratio", "highest_ratio")
 
@@ -39,7 +44,7 @@ class Band(NamedTuple):
     highest: float
 
 
-# Limits for prose in Latin script at Zstandard level 3. For other scripts or levels, see `fit_bands`.
+# Limits for prose in an alphabet at Zstandard level 3. For other scripts or levels, see `fit_bands`.
 PROSE_BANDS = (
     Band(64, 0.55, 1.25),
     Band(256, 0.48, 0.85),
@@ -79,7 +84,8 @@ def with_quality(docs: DataFrame, text_column: str = "text", rules: QualityRules
     - `base_failed` (too few words or too many repeated), the first `reason` for rejection, and `kept`.
 
     Every row is judged alone and on its whole text, so repeated rows get the same verdict and nothing is
-    shuffled. A figure exactly on a limit passes. A null text is empty: no words, ratio 1, not kept.
+    shuffled. A figure exactly on a limit passes. A null text is empty: no words, ratio 1, not kept. An empty table
+    gives an empty result.
     """
     judged = _judged(docs, text_column, rules)
     figures = {name: F.col("figures")[name] for name in (*_COUNTS, *_RATIOS)}
@@ -170,14 +176,28 @@ def _ratios(docs: DataFrame, text_column: str, level: int) -> DataFrame:
     use_small_batches(docs.sparkSession)
 
     def measure(texts: pa.Array) -> pa.Array:
-        compress, contents = _compressor(level), texts.cast(pa.binary()).to_pylist()
-        rows = [(len(compress(text)) / max(len(text), 1), _least_passage(text)) for text in contents]
-        return pa.array(rows, pa.struct([("ratio", pa.float64()), ("kin", pa.int64())]))
-
-    figures = F.arrow_udf(measure, "ratio double, kin bigint").asNondeterministic()(whole_text(text_column))
-    n_bytes = F.octet_length(text_column)
-    measured = docs.where(n_bytes > 0).select(F.round(F.log2(n_bytes)).cast("int"), figures).toDF("octave", "figures")
-    return measured.select("octave", "figures.*")
+        compress = _compressor(level)
+        rows = [(len(text), len(compress(text)) / max(len(text), 1), _least_passage(text)) for text in _narrow(texts)]
+        return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("ratio", pa.float64()), ("kin", pa.int64())]))
+
+    figures = F.arrow_udf(measure, "n_bytes bigint, ratio double, kin bigint").asNondeterministic()
+    measured = docs.where(F.octet_length(text_column) > 0).select(figures(whole_text(text_column)).alias("figures"))
+    return measured.select(F.round(F.log2("figures.n_bytes")).cast("int").alias("octave"), "figures.*")
+
+
+def _narrow(texts: pa.Array) -> list[bytes]:
+    """The texts as they are compressed: in UTF-8, unless a fifth of that is the extra bytes of an alphabet."""
+    contents = texts.cast(pa.binary()).to_pylist()
+    for row in np.flatnonzero(pc.binary_length(texts).to_numpy() > 1.25 * pc.utf8_length(texts).to_numpy()):
+        text = contents[row].decode()
+        points, counts = np.unique(np.frombuffer(text.encode("utf-32-le"), "<u4"), return_counts=True)
+        points, counts = points[points >= 0x80], counts[points >= 0x80]
+        letters = np.sort(np.argsort(-counts, kind="stable")[:0x80])
+        if counts[letters].sum() >= _ALPHABET_SHARE * counts.sum():
+            spelling = {point: chr(point).encode().decode("latin-1") for point in points.tolist()}
+            spelling |= {point: chr(byte) for byte, point in enumerate(points[letters].tolist(), 0x80)}
+            contents[row] = text.translate(spelling).encode("latin-1")
+    return contents
 
 
 def _least_passage(text: bytes) -> int:
@@ -235,14 +255,14 @@ def _byte_figures(texts: pa.Array, rules: QualityRules) -> dict[str, np.ndarray]
     compress = _compressor(rules.level)
     size = rules.chunk_bytes
     fewest, most = (float(limit) * size for limit in rules.limits(size))
-    rows = []
-    for text in texts.cast(pa.binary()).to_pylist():
-        lines = [line for line in text.split(b"\n") if line.strip()]
+    rows, narrow = [], _narrow(texts)
+    for original, text in zip(texts.cast(pa.binary()).to_pylist(), narrow):
+        lines = [line for line in original.split(b"\n") if line.strip()]
         # The last chunk overlaps the one before it, so that all have the same length.
         starts = [*range(0, len(text) - size, size), len(text) - size] if len(text) > size else []
         n_odd = sum(not fewest <= len(compress(text[start : start + size])) <= most for start in starts)
         ratio = len(compress(text)) / len(text) if text else 1.0
         n_symbols = len(text) - len(text.translate(None, SYMBOLS))
         rows.append((n_symbols, len(lines) - len(set(lines)), len(starts), n_odd, ratio))
-    columns = [*map(np.array, zip(*rows)), *rules.limits(pc.binary_length(texts).to_numpy())]
+    columns = [*map(np.array, zip(*rows)), *rules.limits(np.array([len(text) for text in narrow]))]
     return dict(zip(["n_symbols", "n_dup_lines", "n_chunks", "n_odd_chunks", *_RATIOS], columns))

@@ -49,7 +49,8 @@ def test_every_stages_decisions_take_effect(spark):
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
-    for name, schema in (("documents", DOCUMENTS), ("pages", "page_id bigint, url string, html string")):
+    pages, embeddings = "page_id bigint, url string, html string", "vec_id bigint, embedding array<float>"
+    for name, schema in (("documents", DOCUMENTS), ("pages", pages), ("embeddings", embeddings)):
         table(spark, [], schema).write.parquet(str(folder / f"{name}.parquet"))
     return folder
 

@@ -1,6 +1,9 @@
 import base64
 import random
 from collections import Counter
+from string import ascii_lowercase
+
+import zstandard
 
 from tallydesk.llm import jobs
 from tallydesk.llm.quality import QualityRules, calibrated, drop_low_quality, fit_bands, with_quality
@@ -73,6 +76,37 @@ def test_the_bands_reject_what_the_counts_miss(spark):
     assert bag(kept) == bag(docs.where("doc_id < 3"))
 
 
+def test_the_verdicts_equal_the_brute_force(spark, sample_dir):
+    rules, compress = QualityRules(), zstandard.ZstdCompressor(write_content_size=False).compress
+
+    def is_in_band(content):
+        lowest, highest = rules.limits(len(content))
+        return lowest <= len(compress(content)) / len(content) <= highest
+
+    def is_kept(text):
+        content = text.encode()
+        chunks = [content[: start + 2048][-2048:] for start in range(0, len(content), 2048)] * (len(content) > 2048)
+        few_are_odd = 4 * sum(not is_in_band(chunk) for chunk in chunks) <= len(chunks)
+        return not brute_force(0, text)[-1] and is_in_band(content) and few_are_odd
+
+    texts = [text for (text,) in sample_rows(sample_dir, "documents", "text")]
+    texts += [f"{prose(1500)} {odd(n_words)}" for odd in (noise, listing) for n_words in range(100, 2000, 150)]
+    judged = with_quality(table(spark, list(enumerate(texts))))
+    assert bag(judged.select("doc_id", "kept")) == bag(enumerate(map(is_kept, texts)))
+
+
+def test_texts_in_two_and_three_byte_alphabets_are_judged_like_latin_ones(spark, sample_dir):
+    documents = sample_rows(sample_dir, "documents", "doc_id", "text")
+    quality = dict(sample_rows(sample_dir, "labels", "doc_id", "quality"))
+    rules, rejected = calibrated(table(spark, documents)), []
+    for first_letter in "aаक":
+        alphabet = {ord(letter): ord(first_letter) + place for place, letter in enumerate(ascii_lowercase)}
+        docs = table(spark, [(doc_id, text.translate(alphabet)) for doc_id, text in documents if doc_id in quality])
+        by_bands = with_quality(docs, rules=rules).where("NOT kept AND NOT base_failed").collect()
+        rejected.append(Counter(quality[row.doc_id] for row in by_bands))
+    assert all(each[1] == 0 and each[0] >= rejected[0][0] - 1 > 10 for each in rejected)
+
+
 def test_fitted_bands_accept_the_kind_of_text_that_they_were_fitted_to(spark):
     rules = QualityRules(bands=fit_bands(table(spark, [(n, noise(n)) for n in range(60, 900, 7)])))
     held_out = table(spark, [(1, noise(333)), (2, prose(333))])
