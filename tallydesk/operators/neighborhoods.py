@@ -50,6 +50,7 @@ class Neighborhoods:
         if crowded.isEmpty():
             return cls(pin(pairs.distinct()))
 
+        crowded = pin(crowded.join(_one_arc_per_crowd(crowded), "arc", "left_semi"))
         own_arcs = pin(crowded.groupBy("area_id").agg(F.sort_array(F.collect_list("arc")).alias("arcs")))
         joining = own_arcs.where(F.size("arcs") <= MOST_CROWDS_JOINED)
         crowds = joining.selectExpr("*", "explode(sequence(1, shiftleft(1, size(arcs)) - 1)) AS subset").selectExpr(
@@ -79,6 +80,13 @@ class Neighborhoods:
         return passed.withColumnRenamed("neighbor", "area_id")
 
 
+def _one_arc_per_crowd(crowded: DataFrame) -> DataFrame:
+    """Arcs that have the same areas on them make the same neighbors, so the lowest can stand for all."""
+    hashes = [F.sum(F.xxhash64(F.lit(seed), "area_id").cast("decimal(20,0)")) for seed in (1, 2)]
+    crowds = crowded.groupBy("arc").agg(F.array(*hashes).alias("areas"))
+    return crowds.groupBy("areas").agg(F.min("arc").alias("arc"))
+
+
 def spread(cells: DataFrame, series: str, neighborhoods: Neighborhoods) -> DataFrame:
     """Fill the null `value`s of the cells (`series`, `area_id`), and add the `ring` in which each was set.
 

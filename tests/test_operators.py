@@ -180,6 +180,14 @@ def test_spreading_equals_filling_ring_by_ring(session, is_crowded, request):
 
 
 def test_overlapping_crowded_borders_make_no_table_of_pairs(spark):
-    borders = spark.range(1800).selectExpr("string(id) AS area_id", "explode(array(-1, -2, id div 9)) AS arc")
+    borders = spark.range(1800).selectExpr("string(id) AS area_id", "explode(array(-1, -2 - id % 2, id div 9)) AS arc")
     neighborhoods = Neighborhoods.of(borders)
     assert (neighborhoods.pairs.count(), neighborhoods.crowds.count()) == (0, 7 * 1800)
+
+
+def test_areas_on_many_common_borders_are_one_crowd_and_not_pairs(spark):
+    borders = spark.range(400 * 9).selectExpr("string(id div 9) AS area_id", "id % 9 AS arc")
+    neighborhoods = Neighborhoods.of(borders)
+    assert (neighborhoods.pairs.count(), neighborhoods.crowds.count()) == (0, 400)
+    cells = spark.range(400).selectExpr("0 AS poll", "string(id) AS area_id", "if(id < 2, double(id), NULL) AS value")
+    assert {(row.ring, row.value) for row in spread(cells, "poll", neighborhoods).collect() if row.ring} == {(1, 0.5)}
