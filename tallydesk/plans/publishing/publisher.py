@@ -26,7 +26,7 @@ from tallydesk.operators.ordering import OrderedGroups, sequence_slice
 from tallydesk.plans.publishing.serving import Shelf
 from tallydesk.session import ROWS_PER_SLICE, output_folder
 from tallydesk.sinks.documents import FileFormat, document_name, part_number
-from tallydesk.sinks.tables import PartitionedTable, Partitioning
+from tallydesk.sinks.tables import POLLS_BY_AREA, PartitionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -100,7 +100,7 @@ class Publication:
 
 
 def publication_log(spark: SparkSession, folder: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{folder}/log", LOG_SCHEMA, Partitioning(["area"]), VERSION)
+    return PartitionedTable(spark, f"{folder}/log", LOG_SCHEMA, POLLS_BY_AREA, VERSION)
 
 
 def verdicts(draft: Draft) -> DataFrame:

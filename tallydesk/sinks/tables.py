@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallydesk.operators.materialize import broadcast_if_small, no_rows, pin, total_bytes
+from tallydesk.session import shuffle_partitions
 from tallydesk.sinks.files import Folder, open_folder
 
 # After this many batches of changes, a keyed table is written out whole so that reads stay cheap.
@@ -131,6 +132,7 @@ class Partitioning:
 
     columns: Sequence[str]
     n_buckets: int | None = None
+    is_small: bool = False  # whether each partition is sure to fit one task, as with a row per poll
 
     def name(self, known: Collection[str]) -> Column:
         """A row's partition, as far as the `known` columns tell."""
@@ -154,6 +156,8 @@ BY_STATE = Partitioning(["statepostal"])
 BY_POLL = Partitioning(["fetched_at"])
 BY_STATE_AND_POLL = Partitioning(["statepostal", "fetched_at"])
 BY_REPORTING_UNIT = Partitioning(["reportingunitid"], n_buckets=16)
+POLLS_BY_AREA = Partitioning(["area"], is_small=True)
+POLLS_BY_STATE = Partitioning(["statepostal"], is_small=True)
 
 
 class PartitionedTable(StoredTable):
@@ -229,8 +233,12 @@ class PartitionedTable(StoredTable):
         self._folder.write_bytes(f"{folder}/_SUCCESS", b"")
 
     def _write_pieces(self, rows: DataFrame, folder: str) -> list[str]:
-        # Rebalancing gives a small partition one file, and spreads a hot one over as many tasks as it needs.
-        dealt = rows.withColumn(_PARTITION, self._partitioning.name(rows.columns)).hint("rebalance", F.col(_PARTITION))
+        named = rows.withColumn(_PARTITION, self._partitioning.name(rows.columns))
+        if self._partitioning.is_small:
+            dealt = named.repartition(shuffle_partitions(self._spark), _PARTITION)
+        else:
+            # This gives a small partition one file, and spreads a hot one over as many tasks as it needs.
+            dealt = named.hint("rebalance", F.col(_PARTITION))
         options = {**self._folder.write_options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
         dealt.write.partitionBy(_PARTITION).options(**options).parquet(f"{self._folder.path}/{folder}")
         return [name.partition("=")[2] for name in self._folder.names(folder) if name.startswith(f"{_PARTITION}=")]

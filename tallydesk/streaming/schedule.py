@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.numbers import or_false
 from tallydesk.operators.materialize import pin
-from tallydesk.sinks.tables import BY_STATE, PartitionedTable
+from tallydesk.sinks.tables import POLLS_BY_STATE, PartitionedTable
 from tallydesk.sources.state_feed import POLL
 
 # The states limit how often they may be asked, so their products are built on every fifth poll only.
@@ -25,7 +25,7 @@ class PollSchedule:
     def __init__(self, spark: SparkSession, path: str, stride: int = STATE_POLL_STRIDE):
         if stride < 1:
             raise ValueError("the stride must be at least 1")
-        self._table, self._stride = PartitionedTable(spark, path, _SCHEMA, BY_STATE, POLL), stride
+        self._table, self._stride = PartitionedTable(spark, path, _SCHEMA, POLLS_BY_STATE, POLL), stride
 
     def read(self) -> DataFrame:
         return self._table.read().where("poll_no IS NOT NULL")
