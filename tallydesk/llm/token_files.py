@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.llm.streams import map_rows
+from tallydesk.llm.text import whole_text
 from tallydesk.llm.token_format import LAYOUT_FILE, Layout, TokenFiles, file_name, write_file
-from tallydesk.llm.token_ids import TokenIds, as_binary
+from tallydesk.llm.token_ids import Encode, TokenIds, as_binary
 from tallydesk.operators.ordering import OrderedGroups
 from tallydesk.sinks.files import open_folder
 
@@ -51,17 +52,16 @@ def write_token_files(
     Files get their names when all tasks have succeeded and the layout is written last, so a lost or retried task
     leaves nothing behind, and a folder that has a layout is complete.
     """
-    folder, token_ids = open_folder(docs.sparkSession, path), token_ids or TokenIds()
+    spark, token_ids = docs.sparkSession, token_ids or TokenIds()
+    folder = open_folder(spark, path)
     if any(not name.startswith("_staging") for name in folder.names()):
         raise FileExistsError(f"{path} is not empty")
     layout = Layout(token_ids.id_bytes, sequence_length, sequences_per_batch)
-    rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
+    rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), whole_text(text_column).alias("text"))
     keyed = rows.withColumn("key", _sort_key())
     splitters = _splitters(keyed, text_bytes_per_file, max_files)
-    placed = token_ids.encode(keyed).mapInArrow(
-        partial(_with_file, splitters=docs.sparkSession.sparkContext.broadcast(splitters)),
-        "doc_id bigint, key binary, ids binary, file int",
-    )
+    place = partial(_with_file, encode=token_ids.in_tasks(spark), splitters=spark.sparkContext.broadcast(splitters))
+    placed = keyed.mapInArrow(place, "doc_id bigint, key binary, ids binary, file int")
     in_order = placed.repartitionById(len(splitters) + 1, "file").sortWithinPartitions("file", "key")
 
     with folder.staging() as staging, ThreadPoolExecutor(folder.concurrent_moves) as pool:
@@ -94,7 +94,7 @@ def _sort_key() -> Column:
 
 def _splitters(keyed: DataFrame, bytes_per_file: int, max_files: int) -> list[bytes]:
     """The first key of each file but the first, in order."""
-    sizes = keyed.selectExpr("key", "zeroifnull(octet_length(text)) + 1L AS size")
+    sizes = keyed.selectExpr("key", "octet_length(text) + 1L AS size")
     in_order = OrderedGroups.by_range(sizes, [], ["key"])
     total = in_order.rows.agg(F.zeroifnull(F.sum("size"))).first()[0]
     per_file = max(bytes_per_file, -(-total // max_files))
@@ -103,8 +103,8 @@ def _splitters(keyed: DataFrame, bytes_per_file: int, max_files: int) -> list[by
     return sorted(bytes(key) for (key,) in opening.select("key").collect())
 
 
-def _with_file(batches: Iterator[pa.RecordBatch], splitters: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _with_file(batches: Iterator[pa.RecordBatch], encode: Encode, splitters: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in encode(batches):
         files = [bisect_right(splitters.value, key) for key in batch["key"].to_pylist()]
         yield batch.append_column("file", pa.array(files, pa.int32()))
 

@@ -2,20 +2,21 @@
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 from tallydesk.llm import lexicon
-from tallydesk.llm.text import SPACES, whole_text
+from tallydesk.llm.text import SPACES
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
+Encode = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 _BYTES_AT_ONCE = 4 << 20
 _TEXTS_AT_ONCE = 1 << 16
 _IS_SPACE = np.isin(np.arange(256), list(SPACES.encode()))
@@ -46,12 +47,10 @@ class TokenIds:
         highest = max(end_id, *lexicon.load_tokenizer(self._definition).get_vocab().values())
         self.id_bytes = 2 if highest < 1 << 16 else 4
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """The rows with `ids` in place of `text`: little-endian numbers of `id_bytes` each. Null is an empty text."""
-        encoder = lexicon.PerWorker(rows.sparkSession, WordEncoder, self._definition)
-        encode = partial(_encode, encoder=encoder, end_id=self._end_id, id_bytes=self.id_bytes)
-        schema = StructType(list(rows.drop("text").schema)).add("ids", "binary")
-        return rows.withColumn("text", whole_text("text")).mapInArrow(encode, schema)
+    def in_tasks(self, spark: SparkSession) -> Encode:
+        """For `mapInArrow`: puts `ids`, little-endian numbers of `id_bytes` each, in place of a non-null `text`."""
+        encoder = lexicon.PerWorker(spark, WordEncoder, self._definition)
+        return partial(_encode, encoder=encoder, end_id=self._end_id, id_bytes=self.id_bytes)
 
 
 class WordEncoder:
