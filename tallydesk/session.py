@@ -60,14 +60,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def with_state_timers(spark: SparkSession) -> SparkSession:
-    """The session if its state store has timers. Otherwise a new one like it that has, so the caller's stays as is."""
-    provider = RECOMMENDED_SETTINGS[STATE_STORE_SETTING]
-    if spark.conf.get(STATE_STORE_SETTING) == provider:
-        return spark
+def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with this one's settings but for the given ones, so that the caller's stays as it is."""
     session = spark.newSession()
     inherited = session.conf.getAll
-    for name, value in {**spark.conf.getAll, STATE_STORE_SETTING: provider}.items():
+    for name, value in {**spark.conf.getAll, **settings}.items():
         if inherited.get(name) != value:
             session.conf.set(name, value)
     return session

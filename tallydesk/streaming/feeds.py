@@ -71,5 +71,7 @@ def follow_feed(
         inbox.add(condense(landed))
         refresh(inbox, pin(landed.select(*POLL).distinct()))
 
-    rows = pace.read(spark, data_dir, table).where(wanted)
-    return start_polls(rows, "election" if is_wire else "statepostal", folder, pace, quiet_seconds, take)
+    def read(session: SparkSession) -> DataFrame:
+        return pace.read(session, data_dir, table).where(wanted)
+
+    return start_polls(spark, read, "election" if is_wire else "statepostal", folder, pace, quiet_seconds, take)

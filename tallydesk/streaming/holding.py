@@ -12,38 +12,46 @@ import threading
 import time
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.times import epoch_micros
-from tallydesk.operators.materialize import broadcast_if_small, pin
+from tallydesk.operators.materialize import broadcast_if_small, no_rows, pin
+from tallydesk.session import RECOMMENDED_SETTINGS, STATE_STORE_SETTING, session_like
 from tallydesk.sinks.tables import PartitionedTable, Partitioning
 from tallydesk.streaming import quiet_timers
 from tallydesk.streaming.runner import Pace, RunningStream, start_batches
 
 DEFAULT_QUIET_SECONDS = 60
 
+# Timers need RocksDB, which opens a store for every shuffle partition. One record per open poll needs few of them.
+_TIMER_SETTINGS = {STATE_STORE_SETTING: RECOMMENDED_SETTINGS[STATE_STORE_SETTING], "spark.sql.shuffle.partitions": "2"}
+
+Read = Callable[[SparkSession], DataFrame]
 Take = Callable[[DataFrame], None]
 
 
 def start_polls(
-    rows: DataFrame, owner: str, folder: str, pace: Pace, quiet_seconds: int | None, take: Take
+    spark: SparkSession, read: Read, owner: str, folder: str, pace: Pace, quiet_seconds: int | None, take: Take
 ) -> RunningStream:
-    """Hand a stream's rows to `take`: as they land, or with `quiet_seconds`, as their polls are released.
+    """Hand the rows that `read` streams to `take`: as they land, or with `quiet_seconds`, as polls are released.
 
     A poll is the rows of one `owner` and `fetched_at`. After a stop, `take` may get rows a second time.
     """
     if quiet_seconds is None:
-        return start_batches(rows, folder, pace, lambda landed, _: take(landed))
-    return HeldStream(rows, owner, f"{folder}/holding", pace, quiet_seconds, take)
+        return start_batches(read(spark), folder, pace, lambda landed, _: take(landed))
+    return HeldStream(spark, read, owner, f"{folder}/holding", pace, quiet_seconds, take)
 
 
 class HeldStream:
-    """A running stream that releases quiet polls. Its session must be one `with_state_timers`."""
+    """A running stream that releases quiet polls. It has a session of its own, but the rows go on in the caller's."""
 
-    def __init__(self, rows: DataFrame, owner: str, folder: str, pace: Pace, quiet_seconds: int, take: Take):
+    def __init__(
+        self, spark: SparkSession, read: Read, owner: str, folder: str, pace: Pace, quiet_seconds: int, take: Take
+    ):
+        self._spark, rows = spark, read(session_like(spark, _TIMER_SETTINGS))
         self._owner, self._pace, self._quiet_seconds, self._take = owner, pace, quiet_seconds, take
-        self._held = PartitionedTable(rows.sparkSession, f"{folder}/held", rows.schema, Partitioning([owner]))
+        self._held = PartitionedTable(spark, f"{folder}/held", rows.schema, Partitioning([owner]))
         self._lock, self._last_busy = threading.Lock(), time.monotonic()
         both = self._clocked(rows).unionByName(self._releases(rows), allowMissingColumns=True)
         self.query = start_batches(both, folder, pace, self._step)
@@ -87,8 +95,9 @@ class HeldStream:
 
     def _step(self, batch: DataFrame, _: int) -> None:
         with self._lock:
-            # Pinning runs the batch once and to its end, which is what commits the state.
-            batch = pin(batch)
+            # Pinning runs the batch once and to its end, which is what commits the state. A union belongs
+            # to the session of its first table.
+            batch = no_rows(self._spark, batch.schema).union(pin(batch))
             n_landed, n_due = batch.agg(F.count("row"), F.count("through")).first()
             landed = batch.where("row IS NOT NULL").select("row.*")
             if n_due:

@@ -14,7 +14,7 @@ from tallydesk.election import NATION
 from tallydesk.operators.materialize import pin
 from tallydesk.plans.agate import agate_general_export
 from tallydesk.plans.publishing.publisher import PUBLISHED, TALLIES
-from tallydesk.session import output_folder, run_side_by_side, with_state_timers
+from tallydesk.session import output_folder, run_side_by_side
 from tallydesk.sources import night_files
 from tallydesk.sources.lookup_versions import LookupHistory
 from tallydesk.sources.page_archive import PageArchive
@@ -68,7 +68,6 @@ def live_raw_files_loop(
     landed for that long, and `json_arrays` also serves each JSON product as one array. Returns every poll's outcome
     by product and area, with the version being served after it: its rows, how many are named and called, and its votes.
     """
-    spark = spark if quiet_seconds is None else with_state_timers(spark)
     folder = output_folder(spark, out_dir, "live_raw_files_loop")
     history = LookupHistory(spark, f"{folder}/tables")
     products = LiveProducts(spark, data_dir, folder, desk_calls, json_arrays, stride, history)
@@ -100,5 +99,5 @@ def _follow(products: LiveProducts, files_dir: str | None, pace: Pace, quiet_sec
     def take(files: DataFrame) -> None:
         run_side_by_side(spark, [partial(take_wire, files), partial(take_states, files)])
 
-    files = landing_files(spark, products.data_dir, files_dir, pace)
-    await_all(start_polls(files, "statepostal", f"{products.folder}/files", pace, quiet_seconds, take))
+    read = partial(landing_files, data_dir=products.data_dir, files_dir=files_dir, pace=pace)
+    await_all(start_polls(spark, read, "statepostal", f"{products.folder}/files", pace, quiet_seconds, take))
