@@ -1,10 +1,20 @@
-"""The exact edit distance of two texts that are expected to be close."""
+"""The exact edit distances of texts that are expected to be close."""
+
+from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+TOO_FAR = -1
 
 _GRAM = 8
-# The most characters compared at once while following diagonals.
-_STRIDE_CELLS = 1 << 18
+_GRAM_FACTORS = np.uint64(0x9E3779B97F4A7C15) ** np.arange(1, _GRAM + 1, dtype=np.uint64)
+# A signature has at least this many bits per character, so that few runs hide behind others.
+_BITS_PER_CHAR = 16
+# The most elements that one array operation works on, and the most characters it follows on one diagonal.
+_MOST_CELLS = 1 << 17
+_LONGEST_STRIDE = 2048
 
 
 def code_points(text: str) -> np.ndarray:
@@ -12,48 +22,112 @@ def code_points(text: str) -> np.ndarray:
 
 
 def bounded_distance(one: str, other: str, limit: int) -> int | None:
-    """The Levenshtein distance in code points, or None if it is above `limit`.
-
-    Each edit extends the furthest point reached on every diagonal (Landau and Vishkin, 1989), so near
-    copies cost about their length plus the square of their distance.
-    """
+    """The Levenshtein distance in code points, or None if it is above `limit`."""
     if one == other:
         return 0
-    a, b = code_points(one), code_points(other)
-    goal = len(b) - len(a)
-    if abs(goal) > limit or _lost_grams(a, b) > _GRAM * limit:
+    if abs(len(one) - len(other)) > limit:
         return None
-    closed_a, closed_b = np.append(a, np.int32(-1)), np.append(b, np.int32(-2))
-    outside = np.full(2, -len(a) - len(b) - limit - 2)
-    reach = np.zeros(1, np.int64)
-    for n_edits in range(limit + 1):
-        diagonals = np.arange(-n_edits, n_edits + 1)
-        reach = np.minimum(reach, np.minimum(len(a), len(b) - diagonals))
-        _follow_matches(closed_a, closed_b, reach, diagonals)
-        if abs(goal) <= n_edits and reach[n_edits + goal] == len(a):
-            return n_edits
-        before = np.concatenate([outside, reach, outside])
-        reach = np.maximum(before[:-2], np.maximum(before[1:-1], before[2:]) + 1)
-    return None
-
-
-def _lost_grams(a: np.ndarray, b: np.ndarray) -> int:
-    """How many runs of `_GRAM` characters of `a` are surely not in `b`. One edit spoils at most `_GRAM`."""
-    if min(len(a), len(b)) < _GRAM:
-        return 0
-    powers = np.uint64(1_000_003) ** np.arange(_GRAM, dtype=np.uint64)
-    wanted, present = (np.sort(np.convolve(each.astype(np.uint64), powers, "valid")) for each in (a, b))
-    return np.count_nonzero(present.take(np.searchsorted(present, wanted), mode="clip") != wanted)
+    (distance,) = Tape([one, other]).distances(np.array([0]), np.array([1]), np.array([limit])).tolist()
+    return None if distance == TOO_FAR else distance
+
+
+class Tape:
+    """Some texts end to end, so that many pairs of them are compared with one array operation per edit."""
+
+    def __init__(self, texts: Sequence[str]):
+        self.lengths = np.array([len(text) for text in texts], np.int64)
+        ends = np.cumsum(self.lengths + 1) - 1
+        self._starts = ends - self.lengths
+        self._symbols = code_points("\0".join([*texts, "\0" * _LONGEST_STRIDE])).copy()
+        # Every text ends in a mark of its own, at which all comparisons stop.
+        self._symbols[ends] = -1 - np.arange(len(texts))
+
+    def distances(self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """For pairs of texts, given by their numbers: the Levenshtein distance, or `TOO_FAR` above the pair's limit."""
+        found = np.where(ones == others, 0, TOO_FAR)
+        shorts, longs = np.where(self.lengths[ones] <= self.lengths[others], (ones, others), (others, ones))
+        pairs = np.flatnonzero((ones != others) & (self.lengths[longs] - self.lengths[shorts] <= limits))
+        pairs = pairs[self._lost_grams(shorts[pairs], longs[pairs]) <= _GRAM * limits[pairs]]
+        if len(pairs):
+            pairs = pairs[np.argsort(limits[pairs], kind="stable")]
+            for part in split_by_total(pairs, limits[pairs] + 1, _MOST_CELLS):
+                found[part] = self._search(shorts[part], longs[part], limits[part])
+        return found
+
+    def _lost_grams(self, shorts: np.ndarray, longs: np.ndarray) -> np.ndarray:
+        """How many runs of `_GRAM` characters one text of a pair surely lacks. An edit spoils at most `_GRAM`."""
+        lost = np.zeros(len(shorts), np.int64)
+        hash_sizes = np.ceil(np.log2(_BITS_PER_CHAR * (self.lengths[longs] + _GRAM))).astype(int)
+        for hash_size in set(hash_sizes.tolist()):
+            pairs = np.flatnonzero(hash_sizes == hash_size)
+            texts, ends = np.unique(np.concatenate([shorts[pairs], longs[pairs]]), return_inverse=True)
+            signatures = np.array([self._signature(text, hash_size) for text in texts])
+            n_set = np.bitwise_count(signatures).sum(axis=1)
+            step = max(1, _MOST_CELLS // signatures.shape[1])
+            for start in range(0, len(pairs), step):
+                a, b = ends.reshape(2, -1)[:, start : start + step]
+                n_shared = np.bitwise_count(signatures[a] & signatures[b]).sum(axis=1)
+                lost[pairs[start : start + step]] = np.maximum(n_set[a], n_set[b]) - n_shared
+        return lost
+
+    def _signature(self, text: int, hash_size: int) -> np.ndarray:
+        """A bit for every hash of `hash_size` bits, which is set if one of the text's runs has it."""
+        bits = np.zeros(1 << hash_size, bool)
+        if self.lengths[text] >= _GRAM:
+            own = self._symbols[self._starts[text] :][: self.lengths[text]].astype(np.uint64)
+            bits[(np.convolve(own, _GRAM_FACTORS, "valid") >> np.uint64(64 - hash_size)).view(np.int64)] = True
+        return np.packbits(bits).view(np.uint64)
+
+    def _search(self, shorts: np.ndarray, longs: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Each edit extends the furthest point reached on every diagonal (Landau and Vishkin, 1989).
+
+        `reach` has a row per undecided pair and a column per diagonal from which some pair can still get to its
+        end. So near copies cost about their length plus the square of their distance.
+        """
+        found = np.full(len(shorts), TOO_FAR)
+        about = [self._starts[shorts], self.lengths[shorts], self._starts[longs], self.lengths[longs], limits]
+        facts, pairs = np.array(about)[:, :, None], np.arange(len(shorts))
+        reach, lowest = np.zeros((len(pairs), 1), np.int64), 0
+        windows = sliding_window_view(self._symbols, _LONGEST_STRIDE)
+        for n_edits in count():
+            a_start, a_length, b_start, b_length, limit = facts
+            diagonals = np.arange(lowest, lowest + reach.shape[1])
+            detour = np.abs(b_length - a_length - diagonals)
+            reach = np.minimum(reach, np.minimum(a_length, b_length - diagonals))
+            is_open = (reach >= np.maximum(0, -diagonals)) & (detour <= limit - n_edits)
+            in_a, in_b = (a_start + reach)[is_open], (b_start + reach + diagonals)[is_open]
+            reach[is_open] += _matching_lengths(windows, in_a, in_b)
+
+            has_arrived = ((detour == 0) & (reach == a_length)).any(axis=1)
+            found[pairs[has_arrived]] = n_edits
+            goes_on = ~has_arrived & (limit[:, 0] > n_edits)
+            if not goes_on.any():
+                return found
+            if not goes_on.all():
+                facts, pairs, reach = facts[:, goes_on], pairs[goes_on], reach[goes_on]
+            first, last = np.flatnonzero(is_open.any(axis=0))[[0, -1]]
+            before = np.full((len(pairs), last - first + 5), -len(self._symbols))
+            before[:, 2:-2] = reach[:, first : last + 1]
+            reach = np.maximum(before[:, :-2], np.maximum(before[:, 1:-1], before[:, 2:]) + 1)
+            lowest += first - 1
+
+
+def split_by_total(items: np.ndarray, sizes: np.ndarray, total: int) -> list[np.ndarray]:
+    """Consecutive parts of the items, each with sizes that add up to about `total`."""
+    return np.split(items, np.flatnonzero(np.diff(np.cumsum(sizes) // total)) + 1)
 
 
-def _follow_matches(a: np.ndarray, b: np.ndarray, reach: np.ndarray, diagonals: np.ndarray) -> None:
-    """Advance each `reach` while the texts agree along its diagonal. Their last elements never agree."""
-    moving = np.flatnonzero((reach >= 0) & (reach + diagonals >= 0))
-    stride = 4
+def _matching_lengths(windows: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For how many characters the tape agrees with itself, from each two places on."""
+    symbols = windows[:, 0]
+    lengths = (symbols[ones] == symbols[others]).astype(np.int64)
+    moving, stride = np.flatnonzero(lengths), 8
     while len(moving):
-        places = reach[moving, None] + np.arange(stride)
-        differs = a.take(places, mode="clip") != b.take(places + diagonals[moving, None], mode="clip")
-        stops = differs.any(axis=1)
-        reach[moving] += np.where(stops, differs.argmax(axis=1), stride)
+        ahead, so_far = windows[:, :stride], lengths[moving]
+        differs = ahead[ones[moving] + so_far] != ahead[others[moving] + so_far]
+        first = differs.argmax(axis=1)
+        stops = (first > 0) | differs[:, 0]
+        lengths[moving] = so_far + np.where(stops, first, stride)
         moving = moving[~stops]
-        stride = max(4, min(8 * stride, _STRIDE_CELLS // max(1, len(moving))))
+        stride = max(8, min(8 * stride, _LONGEST_STRIDE, 4 * _MOST_CELLS // max(1, len(moving))))
+    return lengths

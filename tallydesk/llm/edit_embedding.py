@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallydesk.llm.edit_distance import bounded_distance, code_points
+from tallydesk.llm.edit_distance import TOO_FAR, Tape, bounded_distance, code_points
 
 _N_SYMBOLS = 256
 _END = 0
@@ -152,6 +152,11 @@ class EditEmbedding:
         """The exact edit distance, or None if it is too large for near copies."""
         return bounded_distance(one, other, int(self.max_edit_share * max(len(one), len(other))))
 
+    def are_near(self, tape: Tape, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For pairs of the tape's texts, whether their exact edit distance is small enough for near copies."""
+        limits = (self.max_edit_share * np.maximum(tape.lengths[ones], tape.lengths[others])).astype(np.int64)
+        return tape.distances(ones, others, limits) != TOO_FAR
+
     def _gram_keys(self, text: str) -> np.ndarray:
         """Hash bands of min-hashes, each of which is the first of the runs' hashes from a random origin on.
 

@@ -11,15 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.llm.edit_embedding import EditEmbedding, Fingerprint
-from tallydesk.llm.frames import stacked, stored
+from tallydesk.llm.edit_links import BLOCK_BYTES, verified_links
+from tallydesk.llm.frames import stored
 from tallydesk.llm.text import whole_text
-from tallydesk.operators.components import with_component, with_component_totals
-from tallydesk.operators.materialize import constant_rows, pin, splittable
-from tallydesk.operators.ranking import first_per_key, top_per_key
+from tallydesk.operators.components import with_component_totals
+from tallydesk.operators.materialize import pin
+from tallydesk.operators.ranking import first_per_key
 
 # How much text a task walks side by side.
 _BYTES_PER_WALK = 4 << 20
-_MOST_PIVOTS_PER_PASS = 512
 
 _COMPARISON = pa.struct(
     [("fingerprint", pa.string()), ("likeness", pa.float64()), ("shares_band", pa.bool_()), ("distance", pa.int64())]
@@ -68,12 +68,17 @@ def compared(text: Column | str, *others: Column | str, embedding: EditEmbedding
 
 
 def near_copy_classes(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", embedding: EditEmbedding | None = None
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    embedding: EditEmbedding | None = None,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Each row's id and `class_id`: the smallest id that equal texts and verified near copies connect it to.
 
     Repeated rows stay repeated. A null id is a member like any other, and names a class only if all its ids are
-    null. Other columns are ignored, and an empty table gives an empty result.
+    null. Other columns are ignored, and an empty table gives an empty result. A task verifies about twice
+    `block_bytes` of text at a time, or two texts if they are longer; the result doesn't depend on it.
     """
     embedding = embedding or EditEmbedding()
 
@@ -85,59 +90,14 @@ def near_copy_classes(
     distinct = stored(
         first_per_key(rows, ["digest"], [F.asc_nulls_last("id")])
         .withColumn("bands", F.arrow_udf(band_keys, "array<bigint>")("text"))
-        .withColumn("node", F.substring("digest", 1, 24))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    links = _verified_links(distinct, embedding)
+    links = verified_links(distinct, embedding, block_bytes)
     classes = with_component_totals(distinct.select("node", "id", "digest"), "node", links, class_id=F.min("id"))
     labels = pin(classes.select("digest", "class_id"))
     return rows.join(labels, "digest").select(F.col("id").alias(id_column), "class_id")
 
 
-def _verified_links(distinct: DataFrame, embedding: EditEmbedding) -> DataFrame:
-    """Enough verified pairs (`a`, `b`) to connect all that verifying every pair of every bucket would.
-
-    A bucket's first members are compared with those not yet known to be in their class, and then leave it.
-    The bucket is done when the rest are of one class, which for a crowd of near copies is almost at once.
-    """
-
-    def are_near(ones: pa.Array, others: pa.Array) -> pa.Array:
-        distances = (embedding.verified_distance(one.as_py(), other.as_py()) for one, other in zip(ones, others))
-        return pa.array([distance is not None for distance in distances], pa.bool_())
-
-    def text_of(end: str) -> DataFrame:
-        return texts.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text"))
-
-    # Most texts are alone in all their buckets, and need not be shuffled in any pass.
-    members = distinct.select("node", F.col("node").alias("label"), F.explode("bands").alias("bucket"))
-    shared = stored(members.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = stored(members.join(shared, "bucket", "left_semi"))
-    texts = stored(distinct.select("node", "text").join(stored(members.select("node").distinct()), "node", "left_semi"))
-
-    found = [constant_rows(distinct.sparkSession, [], "a string, b string")]
-    n_pivots = 1
-    while True:
-        mixed = members.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("is_mixed")).where("is_mixed")
-        members = pin(members.join(splittable(mixed), "bucket", "left_semi"))
-        if members.isEmpty():
-            return stacked(found)
-        pivots = pin(top_per_key(members, ["bucket"], ["node"], n_pivots, "place"))
-        links = pin(
-            members.join(pivots.selectExpr("bucket", "node AS pivot", "label AS a"), "bucket")
-            .where("pivot < node AND a <> label")
-            .select("pivot", "node", "a", F.col("label").alias("b"))
-            .distinct()
-            .join(text_of("node"), "node")
-            .join(text_of("pivot"), "pivot")
-            .withColumn("is_near", F.arrow_udf(are_near, "boolean").asNondeterministic()("pivot_text", "node_text"))
-            .where("is_near")
-            .select("a", "b")
-        )
-        found.append(links)
-        rest = members.join(pivots, ["bucket", "node"], "left_anti")
-        members = pin(with_component(rest, "label", links, "label"))
-        n_pivots = min(8 * n_pivots, _MOST_PIVOTS_PER_PASS)
-
-
 def _fingerprint_columns(embedding: EditEmbedding, *columns: pa.Array) -> list[list[Fingerprint]]:
     """Each column's fingerprints. A text that recurs is walked once, and texts of like length together."""
     digests = [[xxhash.xxh3_128_digest(text.as_buffer()) for text in column] for column in columns]

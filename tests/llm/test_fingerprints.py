@@ -1,12 +1,14 @@
 import random
+from collections import Counter
 from itertools import combinations, cycle, islice
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.accumulators import AddingAccumulatorParam
 
-from tallydesk.llm.edit_distance import bounded_distance
+from tallydesk.llm.edit_distance import TOO_FAR, Tape, bounded_distance
 from tallydesk.llm.edit_embedding import EditEmbedding
 from tallydesk.llm.fingerprints import compared, fingerprint, likeness, near_copy_classes
 from tests.llm.samples import bag, component_labels, prose, table, with_clashing_columns
@@ -39,6 +41,15 @@ def test_the_bounded_distance_is_the_levenshtein_distance(a, b, limit):
     assert bounded_distance(a, b, limit) == (distance if distance <= limit else None)
 
 
+@settings(deadline=None, database=None, max_examples=100)
+@given(st.lists(st.text("ab\0😀", max_size=24), min_size=1, max_size=6), st.integers(0, 2**32))
+def test_many_pairs_at_once_each_get_their_own_distance(texts, seed):
+    ones, others = np.indices((len(texts), len(texts))).reshape(2, -1)
+    limits = np.random.default_rng(seed).integers(0, 16, len(ones))
+    exact = np.array([levenshtein(texts[a], texts[b]) for a, b in zip(ones, others)])
+    assert Tape(texts).distances(ones, others, limits).tolist() == np.where(exact <= limits, exact, TOO_FAR).tolist()
+
+
 def test_the_distance_of_longer_texts_is_exact_right_at_the_limit():
     for seed in range(12):
         text = prose(50, seed)
@@ -72,6 +83,24 @@ def test_another_ending_changes_the_fingerprint_of_a_long_text(percent):
         assert 0.85 < EMBEDDING.likeness(EMBEDDING.parse(one), EMBEDDING.parse(another)) < 1
 
 
+def test_likeness_is_the_share_of_steps_whose_sample_agrees():
+    def counted_step_by_step(one, other):
+        agreements = []
+        for walk, sampled in enumerate(EMBEDDING._sampled_steps.T):
+            a, b = ([symbol for symbol in each.samples[:, walk] if symbol] for each in (one, other))
+            for step in range(max(one.n_steps[walk], other.n_steps[walk])):
+                stretch = np.count_nonzero(EMBEDDING._edges <= step) - 1
+                if step > sampled[max(len(a), len(b)) - 1]:
+                    agreements.append(one.n_steps[walk] == other.n_steps[walk])
+                else:
+                    agreements.append(a[stretch : stretch + 1] == b[stretch : stretch + 1])
+        return np.mean(agreements)
+
+    texts = ["", "a", prose(60), mistyped(prose(60), 3, 0), prose(60)[:200], prose(70, 1)]
+    for one, other in combinations(EMBEDDING.fingerprints(texts), 2):
+        assert EMBEDDING.likeness(one, other) == pytest.approx(counted_step_by_step(one, other), abs=1e-12)
+
+
 def test_likeness_falls_with_the_edits_and_covers_the_whole_of_a_long_text():
     text, other = prose(30_000, 1), prose(30_000, 2)
     cuts = [len(text) * tenths // 10 for tenths in (10, 8, 5, 2, 0)]
@@ -156,3 +185,43 @@ def test_classes_equal_those_of_verifying_every_pair_that_shares_a_band(spark):
 
     found = near_copy_classes(with_clashing_columns(table(spark, rows)))
     assert bag(found) == bag((i, first[label[text or ""]]) for i, text in rows)
+
+
+def classes_and_comparisons(spark, texts, **options):
+    """The classes by id, and how often each pair of texts was verified."""
+    seen = spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+
+    class Watched(EditEmbedding):
+        def are_near(self, tape, ones, others):
+            names = [tape._symbols[start : start + n].tobytes() for start, n in zip(tape._starts, tape.lengths)]
+            seen.add(Counter(frozenset([names[a], names[b]]) for a, b in zip(ones, others)))
+            return super().are_near(tape, ones, others)
+
+    classes = near_copy_classes(table(spark, [*enumerate(texts)]), embedding=Watched(), **options)
+    return dict(classes.collect()), seen.value
+
+
+def test_tiles_of_small_blocks_lose_no_link_and_verify_no_pair_twice(strained):
+    template = prose(120)
+    letters = [template + prose(20, f"letter {i}")[:70] for i in range(30)]
+    replies = [mistyped(letter, 5, seed) for seed, letter in enumerate(letters[:12])]
+    crowd = [mistyped(letters[0], 2, seed) for seed in range(25)]
+    # Only neighbours in this chain are near copies.
+    chain = [letters[-1][: -15 * n] + "#" * 15 * n for n in range(1, 7)]
+    texts = list(dict.fromkeys([*letters, *replies, *crowd, *chain]))
+
+    bands = [set(EMBEDDING.bands(each)) for each in EMBEDDING.fingerprints(texts)]
+    candidates = [(a, b) for a, b in combinations(range(len(texts)), 2) if bands[a] & bands[b]]
+    is_near = EMBEDDING.are_near(Tape(texts), *np.array(candidates).T)
+    label = component_labels(range(len(texts)), [pair for pair, near in zip(candidates, is_near) if near])
+    first = {label[i]: i for i in reversed(range(len(texts)))}
+
+    classes, comparisons = classes_and_comparisons(strained, texts, block_bytes=6000)
+    assert classes == {i: first[label[i]] for i in range(len(texts))} and len(first) == len(letters)
+    assert set(comparisons.values()) == {1} and len(comparisons) <= len(candidates)
+
+
+def test_a_crowd_of_near_copies_costs_about_one_comparison_per_text(spark):
+    crowd = [mistyped(prose(150), 3, seed) for seed in range(400)]
+    classes, comparisons = classes_and_comparisons(spark, crowd)
+    assert set(classes.values()) == {0} and comparisons.total() < 1.2 * len(crowd)
