@@ -8,6 +8,7 @@ and `n_dropped` are added, replacing columns of those names. Rows with the same
 a null id is the smallest. An empty table gives no rows.
 """
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,10 @@ from tallydesk.llm.frames import boxed, stacked, stored, unboxed
 from tallydesk.llm.line_index import HASH, LineIndex
 from tallydesk.llm.text import SPACES, whole_text
 from tallydesk.operators.materialize import broadcast_if_small, pin
-from tallydesk.session import scratch_folder
+from tallydesk.session import scratch_folder, shuffle_partitions
 
 _SMALLEST_ID, _LARGEST_ID = -(2**63), 2**63 - 1
+_LINES_PER_BUCKET = 8_000_000
 
 
 def drop_common_lines(
@@ -39,7 +41,7 @@ def drop_common_lines(
     """
     spark = docs.sparkSession
     lines = stored(_line_hashes(docs, id_column, text_column, min_chars))
-    index = LineIndex(spark, scratch_folder(spark))
+    index = LineIndex(spark, scratch_folder(spark), _n_buckets(lines))
     batches = [lines.where(F.col("doc").between(*ids)) for ids in _descending_ranges(lines, n_batches)]
     first_holders = stacked(index.add(batch, number) for number, batch in enumerate(batches))
 
@@ -90,6 +92,13 @@ def _line_hashes(docs: DataFrame, id_column: str, text_column: str, min_chars: i
     )
 
 
+def _n_buckets(lines: DataFrame) -> int:
+    """Enough that a task can merge a bucket of any run, and that every core has one."""
+    spark = lines.sparkSession
+    wanted = max(shuffle_partitions(spark), math.ceil(lines.count() / _LINES_PER_BUCKET))
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def _descending_ranges(lines: DataFrame, n_batches: int) -> list[tuple[int, int]]:
     """Ranges of ids, ends included, with about as many lines each."""
     shares = [(i + 1) / n_batches for i in range(n_batches)]

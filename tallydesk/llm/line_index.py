@@ -2,7 +2,8 @@
 
 A run is a Parquet table, bucketed and sorted by hash, of the lines that some consecutive batches were the
 first to hold. A batch adds a run at level 0, and two runs of one level are compacted into one of the next, so
-a batch meets a logarithmic number of runs. All runs have the same buckets: only the batch is ever shuffled.
+a batch meets a logarithmic number of runs. All runs have the same buckets: only the batch is ever shuffled or
+sorted.
 """
 
 import re
@@ -20,6 +21,8 @@ from tallydesk.sinks.files import open_folder
 # The two halves of a line's 128-bit hash.
 HASH = ["high", "low"]
 
+# Only with this does Spark rely on the order in which a bucket's one file is stored.
+_STORED_ORDER_SETTING = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 _RUN_FOLDER = re.compile(r"batches-(\d+)-(\d+)-buckets-(\d+)-[0-9a-f]+")
 
 
@@ -34,6 +37,17 @@ class Run(NamedTuple):
         return (self.last_batch - self.first_batch).bit_length()
 
 
+@contextmanager
+def trusting_stored_order(spark: SparkSession) -> Iterator[None]:
+    """Joins that are planned meanwhile merge the runs as they lie, without sorting them again."""
+    before = spark.conf.get(_STORED_ORDER_SETTING)
+    spark.conf.set(_STORED_ORDER_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STORED_ORDER_SETTING, before)
+
+
 class LineIndex:
     """The runs in one folder, which a later session can open again. There must be one writer at a time.
 
@@ -93,7 +107,7 @@ class LineIndex:
         name = f"batches-{first_batch}-{last_batch}-buckets-{self._n_buckets}-{uuid.uuid4().hex[:8]}"
         run = Run(first_batch, last_batch, self._n_buckets, f"{self._folder.path}/{name}")
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "parquet.enable.dictionary": "false"}
-        with self._table_name() as table:
+        with self._table_name() as table, trusting_stored_order(self._spark):
             writer = holders.write.bucketBy(run.n_buckets, *HASH).sortBy(*HASH)
             writer.saveAsTable(table, "parquet", path=run.path, **options)
         return run

@@ -6,7 +6,7 @@ import pytest
 
 from tallydesk.llm import jobs
 from tallydesk.llm.line_dedup import drop_common_lines, drop_seen_lines
-from tallydesk.llm.line_index import HASH, LineIndex
+from tallydesk.llm.line_index import HASH, LineIndex, trusting_stored_order
 from tests.llm.samples import (
     ascii_lower,
     bag,
@@ -74,6 +74,18 @@ def test_the_index_compacts_into_sorted_levels_and_admits_each_hash_once(spark,
         index.add(hashes, 7)
 
 
+def test_a_merge_sorts_only_the_batch_and_leaves_the_session_as_it_was(spark, out):
+    hashes = table(spark, [(-n, n % 3, 0) for n in range(40)], HASHES)
+    run = LineIndex(spark, str(out)).add(hashes, 0)
+
+    def n_sorts():
+        return plan_of(hashes.join(run.hint("merge"), HASH, "left_anti")).count("Sort [")
+
+    with trusting_stored_order(spark):
+        assert n_sorts() == 1
+    assert n_sorts() == 2
+
+
 def test_a_later_batch_loses_the_lines_seen_before_and_can_be_replayed(spark, out):
     old, new = prose(12, 1), prose(12, 2)
     index = LineIndex(spark, str(out))
