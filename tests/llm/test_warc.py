@@ -1,7 +1,10 @@
 """The pages here are made up for the tests, as are the forged records inside some of them."""
 
+import base64
 import gzip
+import hashlib
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -81,3 +84,31 @@ def test_a_cut_file_fails_the_read_unless_damage_is_allowed(spark, out):
 
 def test_the_job_equals_its_sql(spark, sample_dir):
     assert bag(jobs.archive_pages(spark, str(sample_dir))) == by_sql(jobs.ARCHIVE_PAGES_SQL, sample_dir, "pages")
+
+
+def records_in_sequence(file):
+    """Each record's fields and block, read from the file's start with no search for boundaries."""
+    with (gzip.open if file.suffix == ".gz" else open)(file, "rb") as stream:
+        while version := stream.readline():
+            assert version.startswith(b"WARC/1.")
+            fields = dict(line.decode().rstrip("\r\n").split(": ", 1) for line in iter(stream.readline, b"\r\n"))
+            yield fields, stream.read(int(fields["Content-Length"]))
+            assert stream.read(4) == b"\r\n\r\n"
+
+
+def test_the_job_equals_reading_its_files_in_sequence(spark, sample_dir, out):
+    found = jobs.archive_pages(spark, str(sample_dir), out_dir=str(out))
+    records = [each for file in (out / "archive_pages").glob("*.warc*") for each in records_in_sequence(file)]
+    captures = [(fields, block) for fields, block in records if "WARC-Page-ID" in fields]
+    by_record_id = {fields["WARC-Record-ID"]: (fields, block) for fields, block in captures}
+    pages = {page["page_id"]: page["html"] or "" for page in pq.read_table(sample_dir / "pages.parquet").to_pylist()}
+
+    expected = []
+    for fields, _ in captures:
+        original, block = by_record_id[fields.get("WARC-Refers-To", fields["WARC-Record-ID"])]
+        page_id, payload = int(fields["WARC-Page-ID"]), block.partition(b"\r\n\r\n")[2]
+        assert payload == pages[page_id].encode()
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        refers_to = None if original is fields else int(original["WARC-Page-ID"])
+        expected.append((page_id, len(payload), digest, fields["WARC-Type"], refers_to))
+    assert bag(found) == bag(expected) and len(expected) == len(pages)
