@@ -14,7 +14,8 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,22 +82,31 @@ class Draft:
     def slice(self) -> Column:
         return F.xxhash64(sequence_slice(self.rows.sparkSession, self.order, self.sequence)).alias("slice")
 
+    @cached_property
+    def schema(self) -> StructType:
+        """That of the published files."""
+        return self.rows.selectExpr(*self.columns).schema
+
 
 @dataclass(frozen=True)
 class Publication:
     draft: Draft
     versions: DataFrame  # the published polls of the draft's areas
     missing: DataFrame | None  # polls outside the draft that have turned out to need writing, if there are any
+    shelf: Shelf
+    filed: Sequence[Row]  # the draft's own versions, as the shelf knows them
+    is_sound: bool  # whether all latest copies read back right
 
     def select(self, *columns: str) -> DataFrame:
-        """These columns of the draft, for each row of its polls that are published versions."""
+        """The same rows as `rows`, from the draft, for callers that need columns which the files don't show."""
         rows = self.draft.rows.join(self.versions, VERSION, "left_semi")
         distinct = rows.selectExpr(*dict.fromkeys([*VERSION, *self.draft.order, *columns])).distinct()
         return distinct.selectExpr(*columns)
 
     @property
     def rows(self) -> DataFrame:
-        return self.select(*self.draft.columns)
+        """The rows of the draft's published versions, from the served files unless those are known to be damaged."""
+        return self.shelf.rows(self.filed, self.draft.schema) if self.is_sound else self.select(*self.draft.columns)
 
 
 def publication_log(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -140,9 +150,11 @@ def publish(draft: Draft, out_dir: str | None) -> Publication:
         logger.warning("%s: %d polls rejected; see %s/log", draft.product, status.n_rejected, folder)
 
     shelf = Shelf(spark, folder, draft.file_format, status.areas)
-    unfiled = [each for each in status.versions if each.was_faulty or not shelf.has(each)]
+    own = [each for each in status.versions if each.in_draft]
+    lacking = shelf.lacking(own)
+    unfiled = [each for each in status.versions if each.was_faulty or each.document in lacking or not shelf.has(each)]
     if to_write := [each.document for each in unfiled if each.in_draft]:
-        slices = log.where(_is_one_of(to_write)).selectExpr(*VERSION, "document", "inline(slices)")
+        slices = _of_documents(log, to_write).selectExpr(*VERSION, "document", "inline(slices)")
         slices = broadcast_if_small(slices, status.n_bytes)
         placed = draft.rows.select("*", draft.slice).join(slices, [*VERSION, "slice"])
         rows = placed.selectExpr(*dict.fromkeys(["document", "position", *draft.order, *draft.columns]))
@@ -153,19 +165,19 @@ def publish(draft: Draft, out_dir: str | None) -> Publication:
     shelf.serve(status.versions)
 
     missing = [each.document for each in unfiled if not each.in_draft]
-    faulty = shelf.faulty_latest(status.versions, draft.rows.selectExpr(*draft.columns).schema)
+    faulty = shelf.faulty_latest(status.versions, draft.schema)
     if n_faulty := len(set(faulty) - set(missing)):
         logger.error("%s: %d latest copies don't read back right and will be rewritten", draft.product, n_faulty)
-    verified = log.withColumn("is_verified", F.col("is_latest") & ~_is_one_of(faulty))
+    verified = log.withColumn("is_verified", F.col("is_latest") & ~F.col("document").isin(faulty))
     stored.upsert(verified.where(f"{_struct(*_FIGURES, *_VERDICT)} IS DISTINCT FROM logged"), batch)
 
     versions = broadcast_if_small(log.where(is_published).select(*VERSION), status.n_bytes)
-    return Publication(draft, versions, log.where(_is_one_of(missing)).select(*VERSION) if missing else None)
+    unwritten = _of_documents(log, missing).select(*VERSION) if missing else None
+    return Publication(draft, versions, unwritten, shelf, own, is_sound=not faulty)
 
 
-def _is_one_of(documents: Sequence[str]) -> Column:
-    """Document names are percent-encoded, so they need no escaping."""
-    return F.expr("document IN ('" + "', '".join(documents) + "')")
+def _of_documents(log: DataFrame, documents: Sequence[str]) -> DataFrame:
+    return log.join(log.sparkSession.createDataFrame(pa.table({"document": documents})), "document", "left_semi")
 
 
 def _struct(*names: str) -> str:

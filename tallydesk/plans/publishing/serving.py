@@ -6,6 +6,7 @@ newest version, and under `versions` it lists every published version in the sam
 and withdraws versions in a single step. An area whose versions have all been withdrawn has no parts.
 """
 
+import posixpath
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -18,6 +19,7 @@ from tallydesk.sinks.documents import (
     content_hash,
     read_documents,
     read_index,
+    read_parts,
     write_indexes,
     write_parts,
 )
@@ -35,6 +37,7 @@ class Shelf:
     def __init__(self, spark: SparkSession, path: str, file_format: FileFormat, area_documents: Iterable[str]):
         self._spark, self._format = spark, file_format
         self._root, self._latest = open_folder(spark, path), open_folder(spark, f"{path}/latest")
+        self._versions = open_folder(spark, f"{path}/versions")
         self._served = {name: read_index(self._latest, name) or _NOTHING for name in area_documents}
         self._listed = {entry["version"]: entry for index in self._served.values() for entry in index["versions"]}
         self._written: dict[str, Index] = {}
@@ -42,6 +45,12 @@ class Shelf:
     def has(self, version: Row) -> bool:
         return self._entry(version) is not None
 
+    def lacking(self, versions: Sequence[Row]) -> set[str]:
+        """The documents of the versions that are listed, but of which a part has been lost."""
+        listed = list(filter(self.has, versions))
+        stored = set(self._versions.names() if listed else [])
+        return {version.document for version in listed if not stored.issuperset(self._parts(version))}
+
     def file(self, rows: DataFrame, part: Column, order: Sequence[str], columns: Sequence[str]) -> None:
         """Write the versions that the rows' `document` names, with repeated rows once. They are not served yet."""
         self._written |= write_parts(
@@ -56,6 +65,11 @@ class Shelf:
             wanted[version.area_document] = {**entry, "versions": [*wanted[version.area_document]["versions"], entry]}
         write_indexes(self._latest, {name: index for name, index in wanted.items() if index != self._served[name]})
 
+    def rows(self, versions: Sequence[Row], schema: StructType) -> DataFrame:
+        """The rows of some filed versions. Parts never change, so later runs don't alter them."""
+        parts = [part for version in versions for part in self._parts(version)]
+        return read_parts(self._spark, self._versions, parts, self._format, schema)
+
     def faulty_latest(self, versions: Sequence[Row], schema: StructType) -> list[str]:
         """Read the areas' latest copies back, and name the newest versions that they don't hold exactly."""
         newest = {version.area_document: version for version in versions}
@@ -65,6 +79,9 @@ class Shelf:
         expected = [(v.document, v.n_rows, self.has(v) and self._entry(v)["checksum"]) for v in newest.values()]
         return [each[0] for each in expected if each not in found]
 
+    def _parts(self, version: Row) -> list[str]:
+        return [posixpath.basename(part) for part in self._entry(version)["parts"]]
+
     def _entry(self, version: Row) -> Index | None:
         about = {"version": version.document, "digest": f"{version.rows_digest % 2**64:016x}"}
         if written := self._written.get(version.document):

@@ -8,6 +8,7 @@ never changes, and the index is replaced last and in one step, so a reader gets
 import gzip
 import json
 import posixpath
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
@@ -225,10 +226,32 @@ def read_documents(
     parts = [f"{folder.path}/{part}" for part in listed if not skip_damaged or folder.holds(part)]
     if not parts:
         return no_rows(spark, StructType(list(schema)).add("document", "string"))
-    multi_line = file_format.source == "csv"
-    rows = spark.read.load(
-        parts, file_format.source, schema, multiLine=multi_line, ignoreCorruptFiles=skip_damaged, **file_format.options
-    )
+    rows = _load(spark, parts, file_format, schema, ignoreCorruptFiles=skip_damaged)
     # Spark reports a file's name with its percent signs encoded once more.
     file_name = F.replace("_metadata.file_name", F.lit("%25"), F.lit("%"))
     return rows.withColumn("document", F.regexp_replace(file_name, r"-\d+-[^-]+\z", ""))
+
+
+def read_parts(
+    spark: SparkSession, folder: Folder, parts: Sequence[str], file_format: FileFormat, schema: StructType
+) -> DataFrame:
+    """The rows of some of a folder's files just as they were written, with empty text apart from null.
+
+    The folder is listed once, where Spark would look for each path with a task of its own. Damage fails the read.
+    """
+    if not parts:
+        return no_rows(spark, schema)
+    if lost := set(parts) - set(folder.names()):
+        raise FileNotFoundError(f"{folder.path} lacks {len(lost)} listed parts, such as {min(lost)}")
+    # Names are percent-encoded, so they hold nothing that a glob would take for its own.
+    only_these = "{" + ",".join(parts) + "}"
+    # CSV quotes empty text and leaves null bare. Spark keeps them apart if null has a spelling that no text has.
+    options = {"pathGlobFilter": only_these, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+    return _load(spark, [folder.path], file_format, schema, **options)
+
+
+def _load(
+    spark: SparkSession, paths: list[str], file_format: FileFormat, schema: StructType, **options: str | bool
+) -> DataFrame:
+    multi_line = file_format.source == "csv"
+    return spark.read.load(paths, file_format.source, schema, multiLine=multi_line, **file_format.options, **options)

@@ -162,3 +162,38 @@ def test_a_repeated_record_is_written_once_however_often_it_comes(strained, land
     assert publishing.wire_county_publish(strained, landing.path, out_dir=str(out)).count() == 2
     assert served_votes(out / "wire_county_publish") == [1, 2]
     assert values(publication_log(strained, str(out / "wire_county_publish")).read(), "is_verified") == [True]
+
+
+# Names made up to strain the file formats.
+AWKWARD_NAMES = [None, "", " ", '"', '""', 'a "b", c', "\\", '\\"', "a\nb", "a\r\nb", "a\r", "#1", "null", "\ufeffé😀\t"]
+
+
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [(publishing.precinct_major_party_publish, "precinct"), (publishing.local_results_summary_publish, "local")],
+)
+def test_returned_rows_come_from_the_served_files_unaltered(spark, landing, out, job, feed):
+    about = {"feed": feed, "party": "R", "statepostal": "Q{,*"}
+    landing.add("state_results", [line(n, name, n, **about) for n, name in enumerate(AWKWARD_NAMES)])
+    published = job(spark, landing.path, out_dir=str(out))
+    assert values(published, "line_no", "full_name") == [*enumerate(AWKWARD_NAMES)]
+    assert {file.split("/")[-2] for file in published.inputFiles()} == {"versions"}
+
+
+def test_returned_rows_leave_out_the_parts_that_late_rows_have_replaced(spark, landing, out):
+    first, second = poll(0, 1, 2)
+    landing.add("wire_results", [first])
+    early = publishing.wire_county_publish(spark, landing.path, out_dir=str(out))
+    landing.add("wire_results", [second])
+    late = publishing.wire_county_publish(spark, landing.path, out_dir=str(out))
+    assert (values(early, "votecount"), values(late, "votecount")) == ([1], [1, 2])
+
+
+def test_an_older_version_that_has_lost_a_part_is_written_again(spark, landing, out):
+    landing.add("wire_results", [*poll(0, 1, 2), *poll(1, 3, 4)])
+    publishing.wire_county_publish(spark, landing.path, out_dir=str(out))
+    older, newer = sorted((out / "wire_county_publish/versions").iterdir())
+    older.unlink()
+    written_at = newer.stat().st_mtime_ns
+    assert values(publishing.wire_county_publish(spark, landing.path, out_dir=str(out)), "votecount") == [1, 2, 3, 4]
+    assert older.exists() and newer.stat().st_mtime_ns == written_at
