@@ -39,6 +39,14 @@ class Inbox:
         return polls
 
 
+def open_feed(spark: SparkSession, data_dir: str, table: str, folder: str) -> Inbox | PageArchive:
+    """The table itself if it is an archive, or else the inbox that the loop in `folder` keeps of it."""
+    if not is_archive(spark, data_dir, table):
+        return Inbox(spark, f"{folder}/inbox", table)
+    page_format = night_files.wire_pages() if table == "wire_results" else night_files.result_pages()
+    return PageArchive(spark, f"{data_dir}/{table}", page_format)
+
+
 def follow_feed(
     spark: SparkSession,
     data_dir: str,
@@ -56,22 +64,19 @@ def follow_feed(
     The `wanted` rows of a plain table are gathered in an inbox, as `condense` leaves them. An archive already has
     its rows by poll, and may retract them. So there only its list of pages is followed, and the archive is the feed.
     """
-    is_wire = table == "wire_results"
-    if is_archive(spark, data_dir, table):
+    feed = open_feed(spark, data_dir, table, folder)
+    if isinstance(feed, PageArchive):
         if quiet_seconds is not None:
             raise ValueError("polls are held before they are archived; give live_raw_files_loop the quiet time")
-        page_format = night_files.wire_pages() if is_wire else night_files.result_pages()
-        archive = PageArchive(spark, f"{data_dir}/{table}", page_format)
-        pages = archive.pages.follow(file_stream(spark, SCHEMAS[table], pace.files_per_batch)).where(wanted)
-        return start_batches(pages, folder, pace, lambda new, _: refresh(archive, pin(archive.touched_polls(new))))
-
-    inbox = Inbox(spark, f"{folder}/inbox", table)
+        pages = feed.pages.follow(file_stream(spark, SCHEMAS[table], pace.files_per_batch)).where(wanted)
+        return start_batches(pages, folder, pace, lambda new, _: refresh(feed, pin(feed.touched_polls(new))))
 
     def take(landed: DataFrame) -> None:
-        inbox.add(condense(landed))
-        refresh(inbox, pin(landed.select(*POLL).distinct()))
+        feed.add(condense(landed))
+        refresh(feed, pin(landed.select(*POLL).distinct()))
 
     def read(session: SparkSession) -> DataFrame:
         return pace.read(session, data_dir, table).where(wanted)
 
-    return start_polls(spark, read, "election" if is_wire else "statepostal", folder, pace, quiet_seconds, take)
+    owner = "election" if table == "wire_results" else "statepostal"
+    return start_polls(spark, read, owner, folder, pace, quiet_seconds, take)

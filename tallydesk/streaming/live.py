@@ -13,7 +13,7 @@ from tallydesk.election import GENERAL, LOCAL_FEEDS
 from tallydesk.plans.publishing.publisher import PUBLISHED
 from tallydesk.session import output_folder
 from tallydesk.sources.state_feed import POLL
-from tallydesk.streaming.feeds import follow_feed
+from tallydesk.streaming.feeds import follow_feed, open_feed
 from tallydesk.streaming.products import LIVE_PRODUCTS, LiveProducts
 from tallydesk.streaming.runner import CATCH_UP, Pace, await_all
 from tallydesk.streaming.schedule import STATE_POLL_STRIDE
@@ -32,11 +32,12 @@ def live_results_loop(
 ) -> DataFrame:
     """Keep the three wire products fresh on every poll, and the two state products on every fifth.
 
-    `stride` sets another pace for the latter. With `desk_calls`, the wire products carry the desk's decisions.
-    Returns the list of published versions.
+    `stride` sets another pace for the latter. With `desk_calls`, the wire products carry the desk's decisions,
+    also those that come in after the polls that they count for. Returns the list of published versions.
     """
     folder = output_folder(spark, out_dir, "live_results_loop")
     products = LiveProducts(spark, data_dir, folder, desk_calls, json_arrays, stride)
+    products.refresh_calls(open_feed(spark, data_dir, "wire_results", f"{folder}/wire"))
     follow = partial(follow_feed, spark, data_dir, pace=pace, quiet_seconds=quiet_seconds)
     await_all(
         follow("wire_results", f"{folder}/wire", products.refresh_wire, wanted=F.col("election") == GENERAL),

@@ -1,8 +1,8 @@
 """Bringing the live products in line with a feed, for just the polls that a change has affected.
 
 Nothing marks the end of a poll, and its last rows may land after the next poll. So a poll is judged again, whole,
-whenever its rows, its turn or its lookups change. However the input is split into batches, the logs and what is
-served end up as if all had come at once.
+whenever its rows, its turn, its lookups or the desk's calls for it change. However the input is split into batches,
+the logs and what is served end up as if all had come at once.
 """
 
 from collections.abc import Callable
@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.election import GENERAL, LOCAL_FEEDS, NATION
+from tallydesk.operators.materialize import constant_rows, pin
 from tallydesk.plans.publishing import state_products, wire_products
 from tallydesk.plans.publishing.arrays import ArrayShelf, Offer
 from tallydesk.plans.publishing.publisher import RETRACTED, VERSION, Draft, publication_log, publish
 from tallydesk.session import run_side_by_side
+from tallydesk.sinks.tables import PartitionedTable
 from tallydesk.sources.lookup_versions import LookupHistory
 from tallydesk.sources.overrides import with_desk_calls
 from tallydesk.sources.state_feed import POLL
 from tallydesk.sources.tables import read_table
+from tallydesk.streaming.decisions import DecisionLedger
 from tallydesk.streaming.feeds import Feed
 from tallydesk.streaming.schedule import STATE_POLL_STRIDE, PollSchedule
 
@@ -46,21 +49,18 @@ class LiveProducts:
     newest_lookups: bool = False  # whether all polls get the history's newest versions, not those then in force
 
     def refresh_wire(self, feed: Feed, touched: DataFrame) -> None:
-        def draft_of(draft: Callable[[DataFrame], Draft], is_national: bool, polls: DataFrame) -> Draft:
-            like = polls.toDF(*POLL).select("fetched_at" if is_national else POLL)
-            records = feed.rows_of(like).where(F.col("election") == GENERAL)
-            if self.desk_calls:
-                records = with_desk_calls(records, read_table(self.spark, self.data_dir, "desk_overrides"))
-            return draft(records).covering(polls)
-
-        if not touched.isEmpty():
-            of_nation = touched.withColumn("statepostal", F.lit(NATION)).distinct()
-            steps = [
-                partial(self._publish, partial(draft_of, wire_products.national_draft, True), of_nation),
-                partial(self._publish, partial(draft_of, wire_products.statewide_draft, False), touched),
-                partial(self._publish, partial(draft_of, wire_products.county_draft, False), touched),
-            ]
-            run_side_by_side(self.spark, steps)
+        if not self.desk_calls:
+            self._publish_wire(feed, touched)
+            return
+        ledger = DecisionLedger(self.spark, f"{self.folder}/wire/decisions")
+        with ledger.review(read_table(self.spark, self.data_dir, "desk_overrides"), self._wire_log) as review:
+            affected = touched if review.outdated is None else pin(touched.unionByName(review.outdated).distinct())
+            self._publish_wire(feed, affected, review.decisions)
+
+    def refresh_calls(self, feed: Feed) -> None:
+        """Take in what the desk has changed while the loop was not running, without waiting for the next poll."""
+        if self.desk_calls and not self._wire_log.is_empty():
+            self.refresh_wire(feed, constant_rows(self.spark, [], "statepostal string, fetched_at timestamp_ntz"))
 
     def refresh_states(self, feed: Feed, touched: DataFrame, with_new_lookups: DataFrame | None = None) -> None:
         schedule = PollSchedule(self.spark, f"{self.folder}/states/schedule", self.stride)
@@ -94,6 +94,26 @@ class LiveProducts:
         ]
         return reduce(DataFrame.unionByName, logs).where(F.col("outcome") != RETRACTED)
 
+    @property
+    def _wire_log(self) -> PartitionedTable:
+        """Either of the wire's products by state has every state's every poll on record."""
+        return publication_log(self.spark, f"{self.folder}/{WIRE_STATE_PRODUCTS[0]}")
+
+    def _publish_wire(self, feed: Feed, affected: DataFrame, decisions: DataFrame | None = None) -> None:
+        def draft_of(draft: Callable[[DataFrame], Draft], is_national: bool, polls: DataFrame) -> Draft:
+            like = polls.toDF(*POLL).select("fetched_at" if is_national else POLL)
+            records = feed.rows_of(like).where(F.col("election") == GENERAL)
+            return draft(records if decisions is None else with_desk_calls(records, decisions)).covering(polls)
+
+        if not affected.isEmpty():
+            of_nation = affected.withColumn("statepostal", F.lit(NATION)).distinct()
+            steps = [
+                partial(self._publish, partial(draft_of, wire_products.national_draft, True), of_nation),
+                partial(self._publish, partial(draft_of, wire_products.statewide_draft, False), affected),
+                partial(self._publish, partial(draft_of, wire_products.county_draft, False), affected),
+            ]
+            run_side_by_side(self.spark, steps)
+
     def _publish(self, draft_of: Callable[[DataFrame], Draft], polls: DataFrame) -> None:
         polls = polls.select(*POLL).toDF(*VERSION)
         draft = draft_of(polls)

@@ -1,7 +1,7 @@
 """Everything from raw downloads to served products, in one command.
 
 Files come from `night_files`, or from the folder `files_dir`. The subfolder `tables` gets the lookups and both
-archives, and so becomes a data folder for any other job. A late page, a retry, a late poll or a late lookup has
+archives, and so becomes a data folder for any other job. A retry, or a late page, poll, lookup or desk call has
 just the polls that it affects judged and served again, and a rerun takes in only what is new.
 """
 
@@ -99,5 +99,6 @@ def _follow(products: LiveProducts, files_dir: str | None, pace: Pace, quiet_sec
     def take(files: DataFrame) -> None:
         run_side_by_side(spark, [partial(take_wire, files), partial(take_states, files)])
 
+    products.refresh_calls(wire)
     read = partial(landing_files, data_dir=products.data_dir, files_dir=files_dir, pace=pace)
     await_all(start_polls(spark, read, "statepostal", f"{products.folder}/files", pace, quiet_seconds, take))
