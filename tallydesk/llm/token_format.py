@@ -109,9 +109,13 @@ def _batch(content: bytearray, owners: list[int | None], starts: list[int], layo
 
 
 class TokenFiles:
-    """The sequences of a folder by number. On a mounted disk, reading one copies nothing."""
+    """The sequences of a folder by number. On a mounted disk, reading one copies nothing.
+
+    It can be sent to a data loader's worker processes, each of which maps the files for itself.
+    """
 
     def __init__(self, uri: str):
+        self._uri = uri
         file_system, self._path = locate(uri.rstrip("/"))
         self._file_system = fs.LocalFileSystem(use_mmap=True) if file_system.type_name == "local" else file_system
         with self._file_system.open_input_file(f"{self._path}/{LAYOUT_FILE}") as file:
@@ -120,6 +124,9 @@ class TokenFiles:
         self._first_sequences = bounds_of([-(-each // layout.sequence_length) for each in layout.tokens_by_file])
         self._reader = lru_cache(_OPEN_FILES)(self._open)
 
+    def __reduce__(self) -> tuple[type[Self], tuple[str]]:
+        return type(self), (self._uri,)
+
     def __len__(self) -> int:
         return int(self._first_sequences[-1])
 

@@ -1,4 +1,5 @@
 import json
+import pickle
 import zlib
 from collections import Counter
 from itertools import accumulate, islice
@@ -124,3 +125,13 @@ def test_an_empty_table_gives_a_complete_folder_that_is_never_overwritten(spark,
     assert read_back(spark, tmp_path) == [] and len(TokenFiles(str(tmp_path))) == 0
     with pytest.raises(FileExistsError):
         write_token_files(table(spark, []), str(tmp_path))
+
+
+def test_open_files_can_be_sent_to_a_loaders_workers(spark, tmp_path):
+    docs = spark.range(9).selectExpr("id AS doc_id", "repeat('one more word ', id) AS text")
+    write_token_files(docs, str(tmp_path), **SMALL)
+    files = TokenFiles(str(tmp_path))
+    sequences = [(each.input_ids.tolist(), each.documents) for each in files]
+    sent = pickle.loads(pickle.dumps(files))
+    assert len(files.layout.tokens_by_file) > 1
+    assert [(each.input_ids.tolist(), each.documents) for each in sent] == sequences
