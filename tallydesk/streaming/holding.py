@@ -24,8 +24,13 @@ from tallydesk.streaming.runner import Pace, RunningStream, start_batches
 
 DEFAULT_QUIET_SECONDS = 60
 
-# Timers need RocksDB, which opens a store for every shuffle partition. One record per open poll needs few of them.
-_TIMER_SETTINGS = {STATE_STORE_SETTING: RECOMMENDED_SETTINGS[STATE_STORE_SETTING], "spark.sql.shuffle.partitions": "2"}
+# Timers need RocksDB, which opens a store for every shuffle partition. One record per open poll needs few of them,
+# and none of the megabytes of disk that each would reserve ahead.
+_TIMER_SETTINGS = {
+    STATE_STORE_SETTING: RECOMMENDED_SETTINGS[STATE_STORE_SETTING],
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 Read = Callable[[SparkSession], DataFrame]
 Take = Callable[[DataFrame], None]
