@@ -1,5 +1,6 @@
 """The Spark session that the jobs are tuned for, and the settings they read from it."""
 
+import logging
 import sys
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -10,6 +11,8 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -80,18 +83,23 @@ def send_with_tasks(module_name: str) -> None:
 
 
 def require_shared(spark: SparkSession, path: str) -> None:
-    """Refuse a path on the submitting machine's own disk if tasks run on other machines.
+    """Refuse a path on the submitting machine's own disk if tasks run on other machines."""
+    if not _is_shared(spark, path):
+        path = _qualified(spark, path)
+        raise ValueError(f"executors may not see {path}; if they all mount it, list it in {SHARED_MOUNTS_SETTING}")
 
-    A mounted path counts as shared if it lies in a folder that the session's settings name.
-    """
+
+def _is_shared(spark: SparkSession, path: str) -> bool:
+    """Whether all tasks reach the path. A mounted one counts if it lies in a folder that the settings name."""
     if spark.sparkContext.master.split("[")[0] == "local" or not (path := _qualified(spark, path)).startswith("file:"):
-        return
-    settings = (CHECKPOINT_SETTING, OUTPUT_SETTING, WAREHOUSE_SETTING, SHARED_MOUNTS_SETTING)
+        return True
+    settings = (CHECKPOINT_SETTING, OUTPUT_SETTING, SHARED_MOUNTS_SETTING)
     named = [folder for setting in settings for folder in spark.conf.get(setting, "").split(",")]
     shared = {_qualified(spark, folder) for folder in [*named, spark.sparkContext.getCheckpointDir()] if folder}
     # Nobody has vouched for the warehouse that Spark picks by itself.
-    if not path.startswith(tuple(shared - {_qualified(spark, "spark-warehouse", "file:///")})):
-        raise ValueError(f"executors may not see {path}; if they all mount it, list it in {SHARED_MOUNTS_SETTING}")
+    warehouse = spark.conf.get(WAREHOUSE_SETTING)
+    shared |= {_qualified(spark, warehouse)} - {_qualified(spark, "spark-warehouse", "file:///")}
+    return path.startswith(tuple(shared))
 
 
 def _qualified(spark: SparkSession, path: str, on: str | None = None) -> str:
@@ -119,10 +127,18 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession, out_dir: str | None) -> str:
-    """`out_dir`, or without one a new folder where the session keeps products. Unless set, that is the warehouse."""
+    """`out_dir`, or without one a new folder where the session keeps products.
+
+    Unless set, that is the warehouse, or the shared folder if executors aren't known to reach the warehouse.
+    """
     if out_dir:
         return out_dir.rstrip("/")
-    runs = spark.conf.get(OUTPUT_SETTING, None) or f"{spark.conf.get(WAREHOUSE_SETTING)}/tallydesk-runs"
+    runs = spark.conf.get(OUTPUT_SETTING, None)
+    if not runs:
+        runs = f"{spark.conf.get(WAREHOUSE_SETTING)}/tallydesk-runs"
+        if not _is_shared(spark, runs):
+            runs = f"{shared_folder(spark)}/tallydesk-runs"
+            logger.warning("executors may not see the warehouse; without %s, products go to %s", OUTPUT_SETTING, runs)
     return f"{runs.rstrip('/')}/{uuid.uuid4().hex}"
 
 
