@@ -1,12 +1,18 @@
 """Putting rows where a plan needs them: pinned, broadcast, spread out, or written into the plan itself."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tallydesk.session import shared_folder
+from tallydesk.session import ROWS_PER_SLICE, shared_folder, shuffle_partitions
+
+# So many rows of each slice's worth are drawn to tell how large a table and its groups are.
+DRAWN_PER_SLICE = 100
+# An input with no more stored bytes than this for each row of a slice is not worth measuring.
+STORED_BYTES_PER_ROW = 32
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -50,6 +56,31 @@ def splittable(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
+def dealt_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal out all the rows ahead of windows whose partition columns include the key.
+
+    Left alone, Spark sorts each file split whole to thin it before the shuffle, and a split of repeated snapshots
+    unpacks to many millions of rows. Here scans pass rows on as they come, and only shuffled shares are sorted.
+    A sample picks the layout, which never changes a result.
+    """
+    spark = rows.sparkSession
+    limit = ROWS_PER_SLICE.of(spark)
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= STORED_BYTES_PER_ROW * limit:
+        return rows
+    n_drawn = min(DRAWN_PER_SLICE, limit)
+    sizes = rows.select(*key).sample(n_drawn / limit, seed=0).groupBy(*key).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if not total or total <= n_drawn:
+        return rows
+    if largest > n_drawn:
+        # Adaptive execution cuts a hot key's share into pieces, each thinned before the window's own shuffle.
+        return rows.withColumn("_share", F.xxhash64(*key)).hint("rebalance", F.col("_share")).drop("_share")
+    # With more shares than this, a scan would buffer its output after all.
+    most_shares = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    n_shares = min(math.ceil(total / n_drawn), most_shares)
+    return rows.repartition(n_shares, *key) if n_shares > shuffle_partitions(spark) else rows.repartition(*key)
+
+
 def constant_rows(spark: SparkSession, rows: Sequence[Sequence[str | int]], schema: str) -> DataFrame:
     """A few rows as literals in the plan, which unlike `createDataFrame` starts no Python workers."""
     fields = StructType.fromDDL(schema)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydesk.functions.numbers import or_false
-from tallydesk.operators.materialize import broadcast_if_small
+from tallydesk.operators.materialize import broadcast_if_small, dealt_by
 from tallydesk.operators.ranking import last_per_key
 from tallydesk.plans.history.incremental import SnapshotFold
 from tallydesk.session import output_folder
@@ -53,7 +53,8 @@ def _record_appearances(records: DataFrame) -> DataFrame:
 
 def _merge_downloads(stored: DataFrame, lines: DataFrame, downloads: DataFrame) -> DataFrame:
     """A stored row stands in for all of its candidate's earlier appearances."""
-    appearances = last_per_key(lines, [*state_feed.CANDIDATE, "fetched_at"], "line_no").select(
+    by_candidate = dealt_by(lines, state_feed.CANDIDATE)
+    appearances = last_per_key(by_candidate, [*state_feed.CANDIDATE, "fetched_at"], "line_no").select(
         *state_feed.CANDIDATE,
         "full_name",
         *_STATE_FIGURES,
@@ -87,7 +88,7 @@ def _extend_intervals(stored: DataFrame, records: DataFrame, polls: DataFrame) -
     numbers = {"poll_no": F.row_number().over(in_order), "next_at": F.lead("fetched_at").over(in_order)}
     polls = broadcast_if_small(polls.withColumns(numbers))
     appearances = (
-        last_per_key(records, [*_WIRE_CANDIDATE, "fetched_at"], "record_no")
+        last_per_key(dealt_by(records, _WIRE_CANDIDATE), [*_WIRE_CANDIDATE, "fetched_at"], "record_no")
         .join(polls, wire_feed.POLL)
         .withColumns({"valid_from": F.col("fetched_at"), "n_polls": F.lit(1)})
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.election import STATE_DEM, STATE_GOP
 from tallydesk.functions.numbers import or_zero, readable_count, readable_percent, votes_where
-from tallydesk.operators.materialize import broadcast_if_small, measure, pin
+from tallydesk.operators.materialize import broadcast_if_small, dealt_by, measure, pin
 from tallydesk.operators.ranking import last_per_key
 from tallydesk.sources.tables import RESULT_FIELDS, newest_fetches, read_table
 
@@ -38,7 +38,7 @@ def with_numbers(lines: DataFrame) -> DataFrame:
 
 def entries(lines: DataFrame) -> DataFrame:
     """The typed entries of every download, with `votes` as the count in which null is 0."""
-    resolved = last_per_key(lines, [*CANDIDATE, "fetched_at"], "line_no")
+    resolved = last_per_key(dealt_by(lines, CANDIDATE), [*CANDIDATE, "fetched_at"], "line_no")
     return with_numbers(resolved).withColumn("votes", or_zero("votecount"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallydesk.election import DEM_NOMINEE, GENERAL, GOP_NOMINEE, NATION, NATIONAL_CHAMBERS, PRESIDENT
 from tallydesk.functions.numbers import finite, or_false, or_zero, votes_where
 from tallydesk.functions.times import time_literal, update_time
+from tallydesk.operators.materialize import dealt_by
 from tallydesk.operators.ranking import last_per_key
 from tallydesk.sources.tables import newest_fetch, read_table
 
@@ -31,7 +32,8 @@ def entries(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     flags = {name: or_false(name) for name in ("incumbent", "uncontested", "winner")}
     fractions = {name: finite(F.col(name)) for name in ("votepct", "precinctsreportingpct")}
     added = {"votes": or_zero("votecount"), "updated_at": update_time(F.col("lastupdated"))}
-    return last_per_key(records, [*CANDIDATE, *POLL, *within], "record_no").withColumns(flags | fractions | added)
+    resolved = last_per_key(dealt_by(records, CANDIDATE), [*CANDIDATE, *POLL, *within], "record_no")
+    return resolved.withColumns(flags | fractions | added)
 
 
 def entries_where(records: DataFrame, condition: Column) -> DataFrame:
